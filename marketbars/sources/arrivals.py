@@ -1,0 +1,28 @@
+"""Streams of the Parquet files that arrive in a landing folder."""
+
+from __future__ import annotations
+
+import math
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+REPLAY_BATCHES = 3
+
+
+def stream_folder(spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int) -> DataFrame:
+    """The rows of the files in a folder, present and future, read with a declared schema."""
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+
+
+def replay(rows: DataFrame, folder: str, batches: int = REPLAY_BATCHES) -> DataFrame:
+    """Stream an archived table, to backfill a streaming job: land it in a new folder and read that.
+
+    Rows are copied as they are, in no particular order, into enough files to occupy all cores in
+    each of the batches.
+    """
+    spark = rows.sparkSession
+    rows_per_file = math.ceil(rows.count() / (batches * spark.sparkContext.defaultParallelism))
+    rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
+    files = spark.read.format("binaryFile").load(folder).count()
+    return stream_folder(spark, folder, rows.schema, math.ceil(files / batches))
