@@ -25,6 +25,7 @@ def align_returns(bars: DataFrame, benchmark: str) -> DataFrame:
 def benchmark_beta(bars: DataFrame, benchmark: str) -> DataFrame:
     """The least-squares line of each ticker's return on the benchmark's, over the dates they share."""
     pair = "daily_return", "benchmark_return"
+    centred_sums = [total(*pair) for total in (F.regr_sxy, F.regr_sxx, F.regr_syy)]
     return (
         align_returns(bars, benchmark)
         .groupBy("ticker")
@@ -32,7 +33,7 @@ def benchmark_beta(bars: DataFrame, benchmark: str) -> DataFrame:
             F.regr_count(*pair).alias("n_obs"),
             F.when(_varies(*reversed(pair)), F.regr_slope(*pair)).alias("beta"),
             F.when(_varies(*reversed(pair)), F.regr_intercept(*pair)).alias("alpha"),
-            F.when(_varies(*pair) & _varies(*reversed(pair)), pearson(*_centred_sums())).alias("corr"),
+            F.when(_varies(*pair) & _varies(*reversed(pair)), pearson(*centred_sums)).alias("corr"),
         )
     )
 
@@ -40,18 +41,15 @@ def benchmark_beta(bars: DataFrame, benchmark: str) -> DataFrame:
 def rolling_benchmark_correlation(bars: DataFrame, benchmark: str, window: int = ROLLING_WINDOW) -> DataFrame:
     """Each other ticker's correlation with the benchmark over its last ``window`` shared dates."""
     shared = align_returns(bars, benchmark).where(F.col("ticker") != benchmark).dropna()
+    moments = F.covar_pop("daily_return", "benchmark_return"), F.var_pop("daily_return"), F.var_pop("benchmark_return")
     return shared.withColumns(
         {
             "n_obs": F.least(TICKER.bar_number(), F.lit(window)),
-            "corr": pearson(*[total.over(TICKER.last(window)) for total in _centred_sums()]),
+            "corr": pearson(*[total.over(TICKER.last(window)) for total in moments]),
         }
     )
 
 
-def _centred_sums() -> list[Column]:
-    return [total("daily_return", "benchmark_return") for total in (F.regr_sxy, F.regr_sxx, F.regr_syy)]
-
-
 def _varies(name: str, other: str) -> Column:
     """Aggregate: whether a return takes two values on the shared dates. Exact, unlike a tiny variance."""
     shared = F.when(F.isnotnull(other), F.col(name))

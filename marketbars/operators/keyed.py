@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -63,8 +63,8 @@ def salted_join(
     return dealt.join(copied, [key, "_shard"], how).drop("_shard")
 
 
-def only_tickers(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The rows whose ticker occurs in ``wanted``, by the cheapest way that its measured size allows.
+def only_tickers(wanted: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A transform that keeps the rows whose ticker is in ``wanted``, as cheaply as its measured size allows.
 
     A handful of tickers become a filter that reaches the Parquet scan, a moderate number are
     broadcast, and any more are joined with the heavy tickers salted.
@@ -72,10 +72,11 @@ def only_tickers(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     tickers = wanted.select("ticker").where(F.isnotnull("ticker")).distinct()
     count, text_bytes = tickers.agg(F.count("*"), F.coalesce(F.sum(F.octet_length("ticker")), F.lit(0))).first()
     if text_bytes + count * _BROADCAST_BYTES_PER_ROW > MAX_BROADCAST_BYTES:
-        return salted_join(rows, tickers, "ticker", rows.columns, "left_semi").select(*rows.columns)
+        return lambda rows: salted_join(rows, tickers, "ticker", rows.columns, "left_semi").select(*rows.columns)
     if count > MAX_LISTED_TICKERS:
-        return rows.join(F.broadcast(tickers), "ticker", "left_semi").select(*rows.columns)
-    return rows.where(F.col("ticker").isin([row.ticker for row in tickers.collect()]))
+        return lambda rows: rows.join(F.broadcast(tickers), "ticker", "left_semi").select(*rows.columns)
+    listed = F.col("ticker").isin([row.ticker for row in tickers.collect()])
+    return lambda rows: rows.where(listed)
 
 
 def join_by_date(rows: DataFrame, per_date: DataFrame, how: str = "inner") -> DataFrame:

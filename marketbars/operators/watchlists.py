@@ -11,7 +11,7 @@ from marketbars.functions.numeric import growth_factor
 from marketbars.functions.parsing import label
 from marketbars.functions.series import WATCHLIST
 from marketbars.operators.indicators import daily_returns
-from marketbars.operators.keyed import for_each_list, only_tickers, salted_join
+from marketbars.operators.keyed import for_each_list, salted_join
 from marketbars.operators.signals import latest_signals
 from marketbars.settings import EXCHANGE_SUFFIX
 from marketbars.sources.workspace import stage
@@ -49,7 +49,7 @@ def return_matrices(bars: DataFrame, watchlists: DataFrame) -> DataFrame:
 
     No group is larger than one row of the result.
     """
-    returns = stage(daily_returns(only_tickers(bars, watchlists)), "watched-returns")
+    returns = stage(daily_returns(bars), "returns")
     members = for_each_list(watchlists, returns.select("ticker").distinct())
     headers = stage(members.groupBy("list_id").agg(F.sort_array(F.collect_list("ticker")).alias("tickers")), "headers")
     columns = headers.select("list_id", F.posexplode("tickers").alias("position", "ticker"))

@@ -15,9 +15,11 @@ from marketbars.operators.indicators import enrich
 from marketbars.operators.summaries import ticker_summary
 from marketbars.plans.running import RunReport, publish_bars, recorded, side_by_side
 from marketbars.plans.stages import NO_BAR_IN_FILES
+from marketbars.schemas import BAR_COLUMNS
 from marketbars.settings import DEFAULTS, IndicatorSettings
 from marketbars.sources.outputs import Outputs
 from marketbars.sources.quote_files import read_quote_files, rejected_quote_files
+from marketbars.sources.workspace import cached
 
 DOWNLOADED_TICKER = Series(("download_id", "ticker"))
 
@@ -32,11 +34,12 @@ def run_quote_files(
     """
 
     def job() -> RunReport:
-        report, _ = side_by_side(
-            outputs.spark,
-            lambda: publish_bars(dedupe_bars(read_quote_files(files)), outputs, settings, updated_at, NO_BAR_IN_FILES),
-            lambda: outputs.table("quarantine").replace(rejected_quote_files(files)),
-        )
+        with cached(dedupe_bars(read_quote_files(files)).select(*BAR_COLUMNS)) as winners:
+            report, _ = side_by_side(
+                outputs.spark,
+                lambda: publish_bars(winners, outputs, settings, updated_at, NO_BAR_IN_FILES),
+                lambda: outputs.table("quarantine").replace(rejected_quote_files(files)),
+            )
         return report
 
     return recorded(outputs, job)

@@ -27,6 +27,11 @@ def read_quote_feed(spark: SparkSession, path: str) -> DataFrame:
     return _spread(read_declared(spark, path, schemas.QUOTE_FEED, optional=["adj_close"]), "ticker")
 
 
+def read_daily_bars(spark: SparkSession, path: str) -> DataFrame:
+    """Clean bars, one per ticker and date."""
+    return _spread(read_declared(spark, path, schemas.DAILY_BARS), "ticker")
+
+
 def read_quote_file_table(spark: SparkSession, path: str) -> DataFrame:
     """Delivered CSV files that have been archived as a table with one row per file."""
     return _spread(read_declared(spark, path, schemas.QUOTE_FILES), "file_id")
@@ -44,7 +49,7 @@ def watchlist_of(spark: SparkSession, tickers: Iterable[str]) -> DataFrame:
 
 
 def _spread(rows: DataFrame, key: str) -> DataFrame:
-    """Let all cores share the parsing of an input that has fewer splits than there are cores.
+    """Let all cores share the work on an input that has fewer splits than there are cores.
 
     Such an input is a few megabytes per core at most. Anything larger is left as it is, and gets
     aggregated before its first shuffle.
@@ -76,7 +81,7 @@ class DataFolder:
         return read_declared(self.spark, self.table_path("deliveries"), schemas.DELIVERIES)
 
     def daily_bars(self) -> DataFrame:
-        return read_declared(self.spark, self.table_path("daily_bars"), schemas.DAILY_BARS)
+        return read_daily_bars(self.spark, self.table_path("daily_bars"))
 
     def corporate_actions(self) -> DataFrame:
         return read_declared(self.spark, self.table_path("corporate_actions"), schemas.CORPORATE_ACTIONS)

@@ -37,6 +37,9 @@ class BarStore:
     A write of more than ``max_ticker_folders`` tickers is partitioned by a hash of the ticker
     instead, since a small file for each of millions of tickers would swamp the file system. Jobs
     that write often pass 0 to always do so. Readers need not know which layout was used.
+
+    A write returns its bars as read back from the files. It takes, as ``tickers``, a cheap table that
+    lists at least the tickers written; that spares computing the bars twice.
     """
 
     def __init__(self, spark: SparkSession, path: str, max_ticker_folders: int = MAX_TICKER_FOLDERS) -> None:
@@ -50,25 +53,19 @@ class BarStore:
         latest = self._versions.latest()
         return latest.name if latest else None
 
-    def replace(self, bars: DataFrame) -> None:
+    def replace(self, bars: DataFrame, tickers: DataFrame | None = None) -> DataFrame:
         """Make ``bars`` the whole store."""
-        self._write(bars, None, self._max_ticker_folders)
-
-    def save(self, bars: DataFrame, also_drop: DataFrame | None = None) -> None:
-        """Replace the history of the tickers in ``bars`` and keep all others.
+        return self._write(bars, _buckets_for(_distinct(tickers, bars), self._max_ticker_folders), None)
 
-        Tickers listed in ``also_drop`` lose their history even if ``bars`` brings no new one.
-        """
-        replaced = bars.select("ticker")
-        if also_drop is not None:
-            replaced = replaced.union(also_drop.select("ticker"))
-        index = self._index_for(bars)
-        kept = None if index is None else index.join(replaced.distinct(), "ticker", "left_anti")
-        self._write(bars, kept, self._max_ticker_folders)
+    def save(self, bars: DataFrame, tickers: DataFrame | None = None) -> DataFrame:
+        """Replace the history of some tickers and keep all others. One listed without bars is dropped."""
+        tickers, index = _distinct(tickers, bars), self._index_for(bars)
+        kept = None if index is None else index.join(tickers, "ticker", "left_anti")
+        return self._write(bars, _buckets_for(tickers, self._max_ticker_folders), kept)
 
-    def append(self, bars: DataFrame) -> None:
+    def append(self, bars: DataFrame, tickers: DataFrame | None = None) -> DataFrame:
         """Add bars of new days. They are few per ticker, so tickers always share files."""
-        self._write(bars, self._index_for(bars), max_ticker_folders=0)
+        return self._write(bars, _buckets_for(_distinct(tickers, bars), 0), self._index_for(bars))
 
     def load(self) -> DataFrame:
         """All bars. Stray files in the store's folders are ignored."""
@@ -93,19 +90,18 @@ class BarStore:
         latest = self._versions.latest()
         return self._versions.paths_except([latest, *self._earlier_live(latest)] if latest else [])
 
-    def _write(self, bars: DataFrame, kept: DataFrame | None, max_ticker_folders: int) -> None:
-        tickers = require_columns(bars, BAR_KEY).select("ticker").distinct()
-        count = tickers.count()
-        buckets = None if count <= max_ticker_folders else max(_MIN_BUCKETS, math.ceil(count / _TICKERS_PER_BUCKET))
+    def _write(self, bars: DataFrame, buckets: int | None, kept: DataFrame | None) -> DataFrame:
         if buckets:
-            laid_out = bars.withColumn("bucket", _bucket(F.col("ticker"), buckets)).repartition(buckets, "ticker")
+            laid_out = bars.repartition(buckets, "ticker").withColumn("bucket", _bucket(F.col("ticker"), buckets))
             writer = laid_out.sortWithinPartitions("bucket", *BAR_KEY).write.partitionBy("bucket")
         else:
             writer = bars.repartition("ticker").sortWithinPartitions(*BAR_KEY).write.partitionBy("ticker")
         with self._versions.publish(bars.schema, buckets=buckets, whole=kept is None) as version:
             writer.parquet(f"{version.path}/bars", compression="snappy")
-            index = tickers.withColumn("version", F.lit(version.name))
+            written = self._read(version)
+            index = written.select("ticker").distinct().withColumn("version", F.lit(version.name))
             (index if kept is None else index.unionByName(kept)).write.parquet(f"{version.path}/index")
+        return written
 
     def _index_for(self, bars: DataFrame) -> DataFrame | None:
         """The present index, once it is clear that ``bars`` can be stored beside the present bars."""
@@ -143,6 +139,17 @@ class BarStore:
             return reader.parquet(literal_path(f"{root}/{folder}")).select(*version.schema.names)
 
 
+def _distinct(tickers: DataFrame | None, bars: DataFrame) -> DataFrame:
+    require_columns(bars, BAR_KEY)
+    return (bars if tickers is None else tickers).select("ticker").distinct()
+
+
+def _buckets_for(tickers: DataFrame, max_ticker_folders: int) -> int | None:
+    """The number of hash buckets to write, or None for a folder per ticker."""
+    count = tickers.count()
+    return None if count <= max_ticker_folders else max(_MIN_BUCKETS, math.ceil(count / _TICKERS_PER_BUCKET))
+
+
 def _bucket(ticker: Column, buckets: int) -> Column:
     """Uses the hash of ``repartition``, so that each task writes exactly one bucket."""
     return F.pmod(F.hash(ticker), F.lit(buckets))

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from marketbars.sources.files import literal_path
 from marketbars.sources.versions import Versions
-from marketbars.sources.workspace import cached
 
 ROWS_PER_FILE = 5_000_000
 
@@ -44,12 +43,11 @@ class SummaryCsv:
         """
         moment = updated_at or datetime.now(timezone.utc)
         moment = moment if moment.tzinfo else moment.replace(tzinfo=timezone.utc)
-        with cached(summary):
-            files = max(1, math.ceil(summary.count() / ROWS_PER_FILE))
-            stamped = summary.withColumn("updated_at", F.lit(moment))
-            ordered = stamped.repartitionByRange(files, "ticker").sortWithinPartitions("ticker")
-            with self._versions.publish(ordered.schema) as version:
-                ordered.write.options(**_FORMAT).csv(version.path)
+        files = max(1, math.ceil(summary.select("ticker").count() / ROWS_PER_FILE))
+        stamped = summary.withColumn("updated_at", F.lit(moment))
+        ordered = stamped.repartitionByRange(files, "ticker").sortWithinPartitions("ticker")
+        with self._versions.publish(ordered.schema) as version:
+            ordered.write.options(**_FORMAT).csv(version.path)
         return version.path
 
     def read(self) -> DataFrame:

@@ -11,7 +11,6 @@ from marketbars.operators.signals import cross_signals
 from marketbars.schemas import BAR_KEY
 from marketbars.settings import DEFAULTS, IndicatorSettings
 from marketbars.sources.outputs import Outputs
-from marketbars.sources.workspace import cached
 from marketbars.streaming.batches import UpsertTable, append_once, has_batch, start_batches
 
 _ALERT = ("list_id", "ticker", "date", "signal", "close")
@@ -35,15 +34,14 @@ def start_cross_alerts(
         if has_batch(outbox, batch_id):
             return
         closes.upsert(batch.select(*BAR_KEY, "close"), batch_id)
-        with cached(batch.select("ticker").distinct()) as touched:
-            crosses = cross_signals(closes.read(touched), settings)
-            changes = for_each_list(watchlists, crosses).select(*_ALERT, F.lit(1).alias("change"))
-            if outbox.exists():
-                sent = only_tickers(outbox.read(), touched)
-                changes = changes.unionByName(sent.select(*_ALERT, (-_change_of_action()).alias("change")))
-            action = F.when(F.sum("change") > 0, "raise").when(F.sum("change") < 0, "withdraw")
-            news = changes.groupBy(*_ALERT).agg(action.alias("action")).where(F.isnotnull("action"))
-            append_once(outbox, news.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
+        touched = only_tickers(batch)
+        crosses = cross_signals(closes.read_tickers(touched), settings)
+        changes = for_each_list(watchlists, crosses).select(*_ALERT, F.lit(1).alias("change"))
+        if outbox.exists():
+            changes = changes.union(touched(outbox.read()).select(*_ALERT, -_change_of_action()))
+        action = F.when(F.sum("change") > 0, "raise").when(F.sum("change") < 0, "withdraw")
+        news = changes.groupBy(*_ALERT).agg(action.alias("action")).where(F.isnotnull("action"))
+        append_once(outbox, news.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
 
     return start_batches(bars, handle, outputs, every)
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from marketbars.operators.keyed import best_per_key, only_tickers
+from marketbars.operators.keyed import best_per_key
 from marketbars.sources.outputs import Outputs
 from marketbars.sources.table import Table
 
@@ -41,7 +41,7 @@ def append_once(table: Table, rows: DataFrame, batch_id: int) -> None:
 class UpsertTable:
     """A table with one row per key: the one of highest ``precedence``, then of the latest batch.
 
-    A batch writes only its own rows and readers pick the winners. Every ``max_parts`` batches the
+    A batch writes only its own rows, one per key, and readers pick the winners. Every ``max_parts`` batches the
     parts are merged into one, so the cost of reading does not grow with the age of the stream.
     """
 
@@ -71,10 +71,12 @@ class UpsertTable:
         else:
             self._table.replace(self._winners(self._table.read().unionByName(rows)), batch_id=batch_id)
 
-    def read(self, tickers: DataFrame | None = None) -> DataFrame:
-        """The current rows, of all tickers or of those given."""
-        rows = self._table.read()
-        return self._winners(rows if tickers is None else only_tickers(rows, tickers)).drop("batch_id")
+    def read(self) -> DataFrame:
+        return self._winners(self._table.read()).drop("batch_id")
+
+    def read_tickers(self, only: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The rows that a transform from ``only_tickers`` keeps, partitioned for windows by ticker."""
+        return self._winners(only(self._table.read()).repartition("ticker")).drop("batch_id")
 
     def _winners(self, rows: DataFrame) -> DataFrame:
         return best_per_key(rows, self._key, [*self._precedence(rows), F.col("batch_id")])

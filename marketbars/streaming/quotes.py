@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from marketbars.functions.numeric import percent_change
 from marketbars.operators.cleaning import arrival_precedence, dedupe_bars, usable_quotes
-from marketbars.operators.keyed import top_per_key
+from marketbars.operators.keyed import only_tickers, top_per_key
 from marketbars.plans.running import side_by_side
 from marketbars.schemas import BAR_COLUMNS, BAR_KEY
 from marketbars.sources.outputs import Outputs
@@ -50,7 +50,7 @@ def start_quote_board(feed: DataFrame, outputs: Outputs, every: str | None = Non
         quotes = usable_quotes(batch).select("ticker", "date", "close", "volume", "received_at", "seq")
         with cached(_two_newest(quotes)) as newest:
             if board.exists():
-                standing = board.read(newest).select("ticker", F.inline("quotes"))
+                standing = board.read_tickers(only_tickers(newest)).select("ticker", F.inline("quotes"))
                 board.upsert(_board_rows(_two_newest(newest.unionByName(standing).repartition("ticker"))), batch_id)
             else:
                 board.upsert(_board_rows(newest), batch_id)

@@ -9,12 +9,12 @@ from pyspark.sql.streaming import StreamingQuery
 from marketbars.operators.cleaning import arrival_precedence, coerce_types, complete_bars, dedupe_bars, rejected, usable
 from marketbars.operators.collection import adjust_prices, within
 from marketbars.operators.indicators import enrich
-from marketbars.operators.summaries import EXTENT, ticker_summary
-from marketbars.plans.running import side_by_side
+from marketbars.operators.summaries import ticker_summary
+from marketbars.plans.running import publish_summary, side_by_side
 from marketbars.schemas import BAR_KEY
 from marketbars.settings import DEFAULTS, IndicatorSettings, Period
 from marketbars.sources.outputs import Outputs
-from marketbars.sources.workspace import cached
+from marketbars.sources.workspace import stage
 from marketbars.streaming.batches import UpsertTable, append_once, start_batches
 
 
@@ -33,34 +33,30 @@ def start_refresh(
     left alone, unless the job restarts with another period, other settings or other tickers.
     """
     delivered = UpsertTable(outputs.table("delivered"), BAR_KEY, arrival_precedence)
-    summary_table = outputs.table("tickers")
-    watched = watchlists.select("ticker").distinct()
-    setup = f"{period} {settings} {watched.agg(F.bit_xor(F.xxhash64('ticker'))).first()[0]}"
+    summaries, watched = outputs.table("tickers"), outputs.table("watched")
 
-    def rebuild(tickers: DataFrame, keep_others: bool) -> None:
-        with cached(enrich(complete_bars(within(delivered.read(tickers), period)), settings)) as enriched:
-            summary = ticker_summary(enriched, settings)
-            if keep_others:
-                outputs.store.save(enriched, also_drop=tickers)
-                summary = summary.unionByName(summary_table.read().join(tickers, "ticker", "left_anti"))
-            else:
-                outputs.store.replace(enriched)
-            with cached(summary):
-                outputs.summary.replace(summary.drop(*EXTENT))
-                summary_table.replace(summary, setup=setup)
+    def rebuilt(tickers: DataFrame) -> DataFrame:
+        return enrich(complete_bars(within(delivered.read_tickers(only_tickers(tickers)), period)), settings)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        with cached(coerce_types(batch)) as typed:
-            quotes = adjust_prices(usable(typed).drop("delivery_id"))
-            side_by_side(
-                outputs.spark,
-                lambda: delivered.upsert(dedupe_bars(quotes).drop("copies"), batch_id),
-                lambda: append_once(outputs.table("quarantine"), rejected(typed), batch_id),
-            )
-            touched = within(quotes, period).select("ticker").distinct().join(watched, "ticker", "left_semi")
-            with cached(touched):
-                rebuild(touched, keep_others=summary_table.exists())
-
-    if delivered.exists() and summary_table.tag("setup") != setup:
-        rebuild(watched, keep_others=False)
+        typed = coerce_types(batch)
+        quotes = adjust_prices(usable(typed).drop("delivery_id"))
+        tickers = batch.select("ticker").distinct().join(watched.read(), "ticker", "left_semi")
+        touched, *_ = side_by_side(
+            outputs.spark,
+            lambda: stage(tickers, "touched-tickers"),
+            lambda: delivered.upsert(dedupe_bars(quotes).drop("copies"), batch_id),
+            lambda: append_once(outputs.table("quarantine"), rejected(typed), batch_id),
+        )
+        summary = ticker_summary(outputs.store.save(rebuilt(touched), touched), settings)
+        if summaries.exists():
+            summary = summary.unionByName(summaries.read().join(touched, "ticker", "left_anti"))
+        publish_summary(summary, outputs)
+
+    requested = watchlists.select("ticker").distinct()
+    setup = f"{period} {settings} {requested.agg(F.bit_xor(F.xxhash64('ticker'))).first()[0]}"
+    if watched.tag("setup") != setup:
+        if delivered.exists():
+            publish_summary(ticker_summary(outputs.store.replace(rebuilt(requested), requested), settings), outputs)
+        watched.replace(requested, setup=setup)
     return start_batches(feed, handle, outputs, every)
