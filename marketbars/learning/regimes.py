@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketbars.functions.series import MARKET
-from marketbars.learning.segments import learn_centres, nearest_segment
+from marketbars.learning.segments import learn_centres
 from marketbars.operators.indicators import is_heavy_volume
 
 MOOD = ("mean_move", "market_move", "one_sidedness", "heavy_volume_share")
@@ -14,6 +14,8 @@ SMOOTHING_SESSIONS = 10
 
 # Moves are clipped to this many percent, so that splits and bad ticks do not pass for turbulence.
 _MAX_MOVE = 10.0
+# Within this distance of halfway between the centres, a day stays in the phase of the day before.
+_UNDECIDED = 0.1
 
 
 def market_mood(enriched: DataFrame) -> DataFrame:
@@ -39,10 +41,29 @@ def train_regimes(mood: DataFrame) -> DataFrame:
 
 
 def label_regimes(centres: DataFrame, mood: DataFrame) -> DataFrame:
-    """Each date's ``regime`` and the date on which that phase began. A date without returns is calm."""
-    turbulent = F.isnotnull("mean_move") & (nearest_segment(centres) == 1)
-    labelled = mood.withColumn("regime", F.when(turbulent, "turbulent").otherwise("calm"))
-    changed_on = F.when(~F.col("regime").eqNullSafe(MARKET.previous("regime")), F.col("date"))
-    return labelled.withColumn("phase_start", changed_on).select(
-        "date", "regime", F.max("phase_start").over(MARKET.so_far).alias("phase_start"), *MOOD
+    """Each date's ``regime``, the date on which that phase began, and the ``turbulence`` behind it.
+
+    Turbulence is 0 at the calm centre and 1 at the other. The market starts calm, and a phase ends
+    only once a full smoothing window lies clearly on the other side, so that labels do not flicker.
+    """
+    lean = F.col("turbulence") - 0.5
+    is_clear = (F.abs(lean) > _UNDECIDED) & (MARKET.bar_number() >= SMOOTHING_SESSIONS)
+    turbulent = F.last("verdict", ignorenulls=True).over(MARKET.so_far)
+    return (
+        mood.withColumn("turbulence", _turbulence(centres))
+        .withColumn("verdict", F.when(is_clear, lean > 0))
+        .withColumn("regime", F.when(turbulent, "turbulent").otherwise("calm"))
+        .withColumn("changed_on", F.when(~F.col("regime").eqNullSafe(MARKET.previous("regime")), F.col("date")))
+        .select("date", "regime", F.max("changed_on").over(MARKET.so_far).alias("phase_start"), "turbulence", *MOOD)
     )
+
+
+def _turbulence(centres: DataFrame) -> Column:
+    """A day's projection on the line between the two centres; null if there are not two."""
+    learned = centres.orderBy("segment", "feature").collect()
+    along, length = F.lit(0.0), 0.0
+    for calm, turbulent in zip(learned, learned[len(MOOD) :]):
+        step = (turbulent.centre - calm.centre) / calm.scale
+        along += (F.col(calm.feature) - calm.centre) / calm.scale * step
+        length += step * step
+    return F.try_divide(along, F.lit(length))

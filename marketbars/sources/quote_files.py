@@ -7,6 +7,7 @@ and outer spaces, and the first of equal names counts. Nothing here shuffles a f
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,12 +19,19 @@ _BINARY_FILES = "path string, modificationTime timestamp, length bigint, content
 
 
 def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The CSV files under a folder as ``file_id, file_name, received_at, body``."""
-    return _as_file_table(_csv_files(spark.read).load(folder))
+    """The CSV files under a folder as ``file_id, file_name, received_at, body``.
+
+    Spark lists files of zero bytes but reads no row from them. They are added by name, with a null
+    body, so that a delivery that failed to copy is reported.
+    """
+    files = _csv_files(spark.read).load(folder)
+    listed = spark.createDataFrame(pa.table({"path": pa.array(files.inputFiles(), pa.string())}))
+    unread = listed.join(files.select(F.input_file_name().alias("path")), "path", "left_anti")
+    return _as_file_table(files.unionByName(unread, allowMissingColumns=True))
 
 
 def stream_landing_folder(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
-    """``read_landing_folder`` as a stream of the files that arrive."""
+    """``read_landing_folder`` as a stream of the files that arrive, except those of zero bytes."""
     return _as_file_table(_csv_files(spark.readStream).option("maxFilesPerTrigger", files_per_batch).load(folder))
 
 

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from marketbars.operators.cleaning import arrival_precedence, coerce_types, complete_bars, dedupe_bars, rejected, usable
 from marketbars.operators.collection import adjust_prices, within
 from marketbars.operators.indicators import enrich
+from marketbars.operators.keyed import only_tickers
 from marketbars.operators.summaries import ticker_summary
 from marketbars.plans.running import publish_summary, side_by_side
 from marketbars.schemas import BAR_KEY

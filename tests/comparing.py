@@ -18,7 +18,7 @@ def run_sql(data_dir, sql):
         for table in Path(data_dir).glob("*.parquet"):
             files = table / "*.parquet" if table.is_dir() else table
             connection.execute(f"CREATE VIEW {table.stem} AS SELECT * FROM read_parquet('{files}')")
-        return connection.execute(sql).to_arrow_table()
+        return connection.sql(sql).to_arrow_table()
 
 
 def assert_same_table(actual, expected):
@@ -40,6 +40,17 @@ def assert_identical(actual, expected):
     assert sorted(actual.collect(), key=repr) == sorted(expected.collect(), key=repr)
 
 
+def connected_sets(edges):
+    """Brute force: the set that each node is in, and the edges that joined two sets."""
+    sets, joining = {}, []
+    for edge in edges:
+        one, other = (sets.setdefault(node, {node}) for node in edge[:2])
+        if one is not other:
+            joining.append(edge)
+            sets.update(dict.fromkeys(one | other, one | other))
+    return sets, joining
+
+
 def _describe(field):
     if pa.types.is_list(field.type):
         return field.name, f"list of {field.type.value_type}"

@@ -1,27 +1,26 @@
 import os
 
 import pytest
-from pyspark.sql import SparkSession
 
+from marketbars.session import build_session
 from marketbars.sources.outputs import Outputs
+from tests.awkward_tables import write_awkward_tables
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = (
-        SparkSession.builder.master("local[*]")
-        .appName("marketbars-tests")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.driver.memory", "4g")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "4g",
+        # The inputs are so small that the optimizing compiler would cost more time than it saves.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m",
+        "spark.ui.showConsoleProgress": "false",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # Far from UTC on purpose: no result may depend on the session's time zone.
-        .config("spark.sql.session.timeZone", "Asia/Kathmandu")
-        .config("spark.log.level", "ERROR")
-        .getOrCreate()
-    )
+        "spark.sql.session.timeZone": "Asia/Kathmandu",
+        "spark.log.level": "ERROR",
+    }
+    session = build_session("local[*]", settings)
     if not session.conf.get("spark.checkpoint.dir", None):
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
     yield session
@@ -33,6 +32,13 @@ def sample_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory):
+    folder = tmp_path_factory.mktemp("awkward")
+    write_awkward_tables(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"), folder)
+    return str(folder)
+
+
 @pytest.fixture
 def outputs(spark, tmp_path):
     return Outputs(spark, str(tmp_path / "out"))

@@ -100,11 +100,9 @@ STATED_IN_SQL = [
     (streams.stream_overdue_requests, streams_sql.OVERDUE_REQUESTS),
 ]
 
-each_query = pytest.mark.parametrize(
-    ("query", "sql"), STATED_IN_SQL, ids=[query.__name__ for query, _ in STATED_IN_SQL]
-)
-
 
-@each_query
-def test_on_sample_tables(spark, sample_dir, query, sql):
-    assert_same_table(query(spark, sample_dir).toArrow(), run_sql(sample_dir, sql))
+@pytest.mark.parametrize(("query", "sql"), STATED_IN_SQL, ids=[query.__name__ for query, _ in STATED_IN_SQL])
+def test_query_matches_its_sql(spark, awkward_dir, query, sql):
+    expected = run_sql(awkward_dir, sql)
+    assert expected.num_rows
+    assert_same_table(query(spark, awkward_dir).toArrow(), expected)
