@@ -16,7 +16,7 @@ from marketbars import schemas
 from marketbars.operators.summaries import indicator_panels
 from marketbars.plans.analysis import run_analysis
 from marketbars.plans.daily import run_daily, run_scheduled_days
-from marketbars.plans.imports import run_quote_files, run_wide_downloads
+from marketbars.plans.imports import run_bar_import, run_quote_files, run_wide_downloads
 from marketbars.plans.maintenance import extend_store
 from marketbars.plans.running import RunReport
 from marketbars.session import build_session
@@ -60,6 +60,11 @@ class Commands:
         """Run the whole job on each download that has one column group per ticker."""
         return [run_wide_downloads(inputs.read_wide_quotes(self.spark, self.options.wide), self.outputs, self.settings)]
 
+    def import_store(self) -> list[RunReport]:
+        """Take over a folder of Parquet partitioned by ticker that another tool wrote."""
+        bars = inputs.read_ticker_folders(self.spark, self.options.source)
+        return [run_bar_import(bars, self.outputs, self.settings)]
+
     def extend(self) -> None:
         """Append new trading days to the store, continuing every indicator."""
         added = extend_store(inputs.read_daily_bars(self.spark, self.options.bars), self.outputs, self.settings)
@@ -74,6 +79,11 @@ class Commands:
         history = BarStore(self.spark, self.options.store).load_ticker(self.options.ticker)
         self.outputs.table("indicator_panel").replace(indicator_panels(history, self.settings))
 
+    def superseded(self) -> None:
+        """List the folders of old versions, which can be expired once their readers are done."""
+        for path in self.outputs.superseded():
+            print(path)
+
     def refresh(self) -> StreamingQuery:
         """Keep the store and its summary current from a landing folder of feed files."""
         feed, every = self._feed_stream(), self.options.every
@@ -136,6 +146,7 @@ _OPTIONS = {
     "wide": dict(required=True, help="Parquet of wide downloads"),
     "deliveries": dict(required=True, help="Parquet of requests to the provider"),
     "folder": dict(required=True, help="landing folder of CSV files"),
+    "source": dict(required=True, help="folder with a ticker=… folder for each ticker"),
     "store": dict(required=True, help="a written bar store, such as OUT/store of a daily run"),
     "ticker": dict(required=True),
     "run-date": dict(type=date.fromisoformat, help="last day of the period; today at the exchange by default"),
@@ -152,9 +163,11 @@ _JOBS = {
     Commands.scheduled: ("feed", "universe", *_PERIOD, "first-date"),
     Commands.csv_folder: ("folder",),
     Commands.wide_downloads: ("wide",),
+    Commands.import_store: ("source",),
     Commands.extend: ("bars",),
     Commands.analyse: ("store", "universe"),
     Commands.panel: ("store", "ticker"),
+    Commands.superseded: (),
     Commands.refresh: ("feed", "universe", *_PERIOD, *_STREAM),
     Commands.ingest_files: ("folder", *_STREAM),
     Commands.quote_board: ("feed", *_STREAM),

@@ -49,7 +49,8 @@ def fit_logistic(examples: DataFrame, label: str, width: int, penalty: float) ->
 
 def linear_score(model) -> Column:
     """A linear model's output as a plain expression over ``features``, which stays in generated code."""
-    terms = [F.col("features")[position] * float(weight) for position, weight in enumerate(model.coefficients.toArray())]
+    weights = model.coefficients.toArray().tolist()
+    terms = [F.col("features")[position] * weight for position, weight in enumerate(weights)]
     return sum(terms, F.lit(model.intercept))
 
 

@@ -51,7 +51,8 @@ def learn_centres(points: DataFrame, features: Sequence[str], segments: int) ->
         for segment, centre in enumerate(sorted(centres))
         for name, value, scale in zip(features, centre, scales)
     ]
-    return points.sparkSession.range(1, numPartitions=1).select(F.inline(F.array(*rows).cast(f"array<struct<{_CENTRE_SCHEMA}>>")))
+    table = F.array(*rows).cast(f"array<struct<{_CENTRE_SCHEMA}>>")
+    return points.sparkSession.range(1, numPartitions=1).select(F.inline(table))
 
 
 def nearest_segment(centres: DataFrame) -> Column:
@@ -62,7 +63,9 @@ def nearest_segment(centres: DataFrame) -> Column:
         distances[row.segment] = distances.get(row.segment, 0.0) + difference * difference
     if not distances:
         return F.lit(None).cast("int")
-    options = [F.struct(distance.alias("distance"), F.lit(segment).alias("segment")) for segment, distance in distances.items()]
+    options = [
+        F.struct(distance.alias("distance"), F.lit(segment).alias("segment")) for segment, distance in distances.items()
+    ]
     return F.array_min(F.array(*options))["segment"]
 
 

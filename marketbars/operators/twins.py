@@ -57,7 +57,9 @@ class Banding:
         return cls(bands, bits, math.ceil(expected + 5 * math.sqrt(expected * (1 - differ))))
 
 
-def twin_tickers(bars: DataFrame, min_similarity: float = TWIN_SIMILARITY, block_tickers: int = BLOCK_TICKERS) -> DataFrame:
+def twin_tickers(
+    bars: DataFrame, min_similarity: float = TWIN_SIMILARITY, block_tickers: int = BLOCK_TICKERS
+) -> DataFrame:
     """Pairs whose return vectors have a cosine of at least ``min_similarity`` in magnitude."""
     if not 0 < min_similarity < 1:
         raise ValueError("min_similarity must lie between 0 and 1")

@@ -58,7 +58,8 @@ def return_matrices(bars: DataFrame, watchlists: DataFrame) -> DataFrame:
         .groupBy("list_id", "date")
         .agg(F.sort_array(F.collect_list(F.struct("position", "daily_return"))).alias("cells"))
     )
-    labelled = rows.join(headers.select("list_id", F.transform("tickers", lambda t: label(t)).alias("labels")), "list_id")
+    labels = F.transform("tickers", lambda ticker: label(ticker))
+    labelled = rows.join(headers.select("list_id", labels.alias("labels")), "list_id")
     return labelled.select(
         "list_id", "date", "labels", _spread_out(F.col("cells"), F.size("labels")).alias("daily_returns")
     )

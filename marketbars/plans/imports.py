@@ -1,4 +1,4 @@
-"""The whole job on the other two forms in which quotes come: CSV files and wide downloads."""
+"""The whole job on the other forms in which quotes come: CSV files, wide downloads and plain tables."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from marketbars.functions.parsing import whole_volume
 from marketbars.functions.series import Series
-from marketbars.operators.cleaning import complete_bars, dedupe_bars
+from marketbars.operators.cleaning import complete_bars, dedupe_bars, quoted_bars
 from marketbars.operators.collection import missing_from_downloads, unpivot_quotes
 from marketbars.operators.indicators import enrich
 from marketbars.operators.summaries import ticker_summary
@@ -45,6 +45,12 @@ def run_quote_files(
     return recorded(outputs, job)
 
 
+def run_bar_import(bars: DataFrame, outputs: Outputs, settings: IndicatorSettings = DEFAULTS) -> RunReport:
+    """Clean and enrich any table that has the seven bar columns, and replace the store and the summary."""
+    with cached(quoted_bars(bars).select(*BAR_COLUMNS)) as winners:
+        return recorded(outputs, lambda: publish_bars(winners, outputs, settings, None, "The table has no bar"))
+
+
 def run_wide_downloads(wide: DataFrame, outputs: Outputs, settings: IndicatorSettings = DEFAULTS) -> RunReport:
     """Clean and enrich each download by itself, all in one job, by making it part of the series key.
 

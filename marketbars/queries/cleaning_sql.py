@@ -17,7 +17,8 @@ FILLED_PRICES = f"""{_CELLS}, known AS (SELECT * FROM cells WHERE price IS NOT N
            CASE WHEN earlier.date IS NOT NULL THEN 'forward' WHEN later.date IS NOT NULL THEN 'backward'
                 ELSE 'none' END AS direction
     FROM (SELECT * FROM cells WHERE price IS NULL) gap
-    ASOF LEFT JOIN known earlier ON gap.ticker = earlier.ticker AND gap.field = earlier.field AND gap.date > earlier.date
+    ASOF LEFT JOIN known earlier
+        ON gap.ticker = earlier.ticker AND gap.field = earlier.field AND gap.date > earlier.date
     ASOF LEFT JOIN known later ON gap.ticker = later.ticker AND gap.field = later.field AND gap.date < later.date"""
 
 UNPRICED_TICKERS = f"""{_CELLS}

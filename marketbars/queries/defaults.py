@@ -9,6 +9,7 @@ CHARTED_TICKER = "QAVOR4.SA"
 
 RUN_PERIOD = Period.ending(date(2025, 3, 31))
 SCHEDULED_DAYS = (date(2025, 3, 29), date(2025, 3, 30), date(2025, 3, 31))
+AUDITED_MOMENT = run_cutoff(date(2025, 2, 28))
 
 HISTORY_UPDATED_AT = run_cutoff(date(2023, 3, 31))
 LOAD_BOUNDARIES = (date(2023, 2, 28), date(2023, 3, 30))

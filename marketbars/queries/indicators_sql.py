@@ -17,7 +17,8 @@ VOLUME_RATIOS = f"""
 
 SHORT_TERM_SUMMARY = f"""
     SELECT ticker,
-           {last_values("close sma_10 sma_30 rsi_7 bb_upper bb_lower bb_pct volume_ratio golden_cross death_cross".split())}
+           {last_values(["close", "sma_10", "sma_30", "rsi_7", "bb_upper", "bb_lower", "bb_pct", "volume_ratio"])},
+           {last_values(["golden_cross", "death_cross"])}
     FROM ({enriched("SELECT * FROM daily_bars", SHORT_TERM_SETTINGS)}) GROUP BY ticker"""
 
 EXPONENTIAL_INDICATORS = """

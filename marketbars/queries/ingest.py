@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from marketbars.functions.parsing import whole_volume
 from marketbars.operators import audit, collection
 from marketbars.operators.cleaning import coerce_types, usable_quotes
 from marketbars.plans.stages import run_collection, run_file_reading, run_file_validation
 from marketbars.queries.defaults import RUN_PERIOD
 from marketbars.schemas import BAR_COLUMNS
 from marketbars.settings import Period
+from marketbars.sources import quote_files
 from marketbars.sources.inputs import DataFolder
 from marketbars.sources.outputs import Outputs
 
@@ -40,7 +43,25 @@ def read_quote_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unpivot_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wide downloads as long bars, without the empty ones."""
-    return collection.unpivot_quotes(DataFolder(spark, data_dir).wide_quotes()).select("seq", "download_id", *BAR_COLUMNS)
+    bars = collection.unpivot_quotes(DataFolder(spark, data_dir).wide_quotes())
+    return bars.select("seq", "download_id", *BAR_COLUMNS)
+
+
+def missing_from_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tickers that each wide download lacks, and whether they were absent or only empty."""
+    return collection.missing_from_downloads(DataFolder(spark, data_dir).wide_quotes())
+
+
+def union_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The adjusted bars of all three sources in one table, repeats included, each with its origin."""
+    data = DataFolder(spark, data_dir)
+    sources = {
+        "feed": collection.adjust_prices(usable_quotes(data.quote_feed())),
+        "file": quote_files.read_quote_files(data.quote_files()),
+        "download": collection.unpivot_quotes(data.wide_quotes()).withColumn("volume", whole_volume(F.col("volume"))),
+    }
+    stacked = collection.union_feeds(*[bars.withColumn("source", F.lit(name)) for name, bars in sources.items()])
+    return stacked.select("source", "delivery_id", "file_id", "download_id", *BAR_COLUMNS)
 
 
 def ticker_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,12 +12,13 @@ from marketbars.queries.shared_sql import (
 from marketbars.schemas import BAR_COLUMNS, VALUES
 
 ADJUSTED_QUOTES = f"""
-    SELECT seq, received_at, ticker, date,
+    SELECT seq, delivery_id, received_at, ticker, date,
            {for_each("if(adj_close IS NULL, $, $ * (adj_close / nullif(close, 0))) AS $", ["open", "high", "low"])},
            coalesce(adj_close, close) AS close, volume
     FROM ({USABLE_QUOTES})"""
 
-WATCHED_QUOTES = f"SELECT * FROM ({ADJUSTED_QUOTES}) WHERE ticker IN (SELECT ticker FROM watchlists)"
+WATCHED_QUOTES = f"""
+    SELECT * EXCLUDE (delivery_id) FROM ({ADJUSTED_QUOTES}) WHERE ticker IN (SELECT ticker FROM watchlists)"""
 
 COLLECTED_QUOTES = f"{WATCHED_QUOTES} AND {IN_RUN_PERIOD}"
 
@@ -36,10 +37,10 @@ _FILES = rf"""
     ), fields AS (
         SELECT file_id, received_at, line_no::INT AS line_no,
                {for_each("nullif(string_split(line, ',')[list_position(header, '$')], '') AS $", BAR_COLUMNS)}
-        FROM (SELECT file_id, received_at, header, unnest(lines) AS line, generate_subscripts(lines, 1) AS line_no FROM files)
+        FROM (SELECT * EXCLUDE (lines), unnest(lines) AS line, generate_subscripts(lines, 1) AS line_no FROM files)
         WHERE line_no > 1 AND line <> ''
     ), counts AS (
-        SELECT file_id, count(*) AS data_lines, count(*) FILTER (date IS NOT NULL AND {date_of("date")} IS NULL) AS bad_dates
+        SELECT file_id, count(*) AS data_lines, count(date) - count({date_of("date")}) AS bad_dates
         FROM fields GROUP BY file_id
     ), verdicts AS (
         SELECT file_id,
@@ -47,7 +48,8 @@ _FILES = rf"""
                     WHEN bad_dates > 0 THEN 'bad_date' ELSE 'accepted' END AS status,
                missing_columns, data_lines, bad_dates
         FROM (
-            SELECT file_id, [name FOR name IN {sorted(BAR_COLUMNS)} IF NOT list_contains(header, name)] AS missing_columns,
+            SELECT file_id,
+                   [name FOR name IN {sorted(BAR_COLUMNS)} IF NOT list_contains(header, name)] AS missing_columns,
                    coalesce(data_lines, 0) AS data_lines, coalesce(bad_dates, 0) AS bad_dates
             FROM files LEFT JOIN counts USING (file_id)
         )
@@ -68,6 +70,24 @@ UNPIVOTED_QUOTES = f"""
     FROM (UNPIVOT wide_quotes ON COLUMNS(* EXCLUDE (seq, download_id, date)) INTO NAME name VALUE bar)
     WHERE date IS NOT NULL AND ({for_each("NOT isnan(bar.$)", VALUES, " OR ")})"""
 
+DOWNLOAD_QUOTES = f"""
+    SELECT * REPLACE (coalesce(try_cast(trunc(volume) AS BIGINT), 0) AS volume) FROM ({UNPIVOTED_QUOTES})"""
+
+MISSING_FROM_DOWNLOADS = f"""
+    SELECT download_id, ticker, if(answered, 'empty', 'absent') AS reason FROM (
+        SELECT download_id, replace(upper(name), '_', '.') AS ticker, bool_or(answered) AS answered FROM (
+            UNPIVOT (SELECT download_id, COLUMNS(* EXCLUDE (seq, download_id, date)) IS NOT NULL FROM wide_quotes)
+            ON COLUMNS(* EXCLUDE (download_id)) INTO NAME name VALUE answered
+        ) GROUP BY download_id, ticker
+    ) ANTI JOIN ({UNPIVOTED_QUOTES}) USING (download_id, ticker)"""
+
+STACKED_SOURCES = f"""
+    SELECT source, delivery_id, file_id, download_id, ticker, date, open, high, low, close, volume FROM (
+        SELECT 'feed' AS source, * FROM ({ADJUSTED_QUOTES})
+        UNION ALL BY NAME SELECT 'file' AS source, * FROM ({FILE_QUOTES})
+        UNION ALL BY NAME SELECT 'download' AS source, * FROM ({DOWNLOAD_QUOTES})
+    )"""
+
 TICKER_COUNTS = f"""
     SELECT ticker, count(*) AS row_count, count(DISTINCT date) AS bars, count(DISTINCT delivery_id) AS deliveries,
            min(date) AS first_date, max(date) AS last_date, max(received_at) AS last_received_at
@@ -79,7 +99,8 @@ DELIVERY_AUDIT = f"""
                list(DISTINCT ticker) FILTER (status = 'ok') AS answered, max(received_at) AS received_at
         FROM ({TYPED_FEED}) GROUP BY delivery_id
     ), matched AS (
-        SELECT *, list_sort([t FOR t IN list_distinct(tickers) IF NOT list_contains(coalesce(answered, []), t)]) AS skipped
+        SELECT *,
+               list_sort([t FOR t IN list_distinct(tickers) IF NOT list_contains(coalesce(answered, []), t)]) AS skipped
         FROM deliveries FULL JOIN arrived USING (delivery_id)
     )
     SELECT delivery_id,

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from marketbars.learning import anomalies, direction, jumps, regimes, segments, volume
 from marketbars.learning.models import save_model, split_at
 from marketbars.operators.indicators import enrich
+from marketbars.operators.keyed import join_by_date
+from marketbars.operators.signals import signal_forward_returns
 from marketbars.queries.defaults import TRAINING_CUTOFF
 from marketbars.sources.inputs import DataFolder
 from marketbars.sources.outputs import Outputs
@@ -66,3 +68,9 @@ def market_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
     centres = Outputs.fresh(spark, "regimes").table("centres")
     centres.replace(regimes.train_regimes(mood))
     return regimes.label_regimes(centres.read(), mood)
+
+
+def signal_returns_by_regime(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What prices did after each kind of signal, apart for the calm and the turbulent phases."""
+    phases = market_regimes(spark, data_dir).select("date", "regime")
+    return signal_forward_returns(join_by_date(enrich(DataFolder(spark, data_dir).daily_bars()), phases), by=["regime"])

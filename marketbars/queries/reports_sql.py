@@ -35,7 +35,8 @@ _ROLLED_UP = """
     FROM daily_bars GROUP BY ticker, period_start"""
 
 RESAMPLED_BARS = f"""
-    SELECT *, (close / nullif(lag(close) OVER (PARTITION BY ticker, grain ORDER BY period_start), 0) - 1) * 100 AS period_return
+    SELECT *, (close / nullif(lag(close) OVER (PARTITION BY ticker, grain ORDER BY period_start), 0) - 1) * 100
+              AS period_return
     FROM ({for_each(_ROLLED_UP, ["week", "month"], " UNION ALL ")})"""
 
 RISK_SUMMARY = f"""

@@ -3,7 +3,7 @@
 from marketbars.plans.daily import NOTHING_COLLECTED
 from marketbars.queries.correlation_sql import WATCHLIST_CORRELATION
 from marketbars.queries.defaults import SCHEDULED_DAYS
-from marketbars.queries.ingest_sql import COLLECTED_QUOTES, RECEIVED_FILE_QUOTES, UNPIVOTED_QUOTES, WATCHED_QUOTES
+from marketbars.queries.ingest_sql import COLLECTED_QUOTES, DOWNLOAD_QUOTES, RECEIVED_FILE_QUOTES, WATCHED_QUOTES
 from marketbars.queries.reports_sql import INDICATOR_PANELS, LATEST_BARS, LATEST_SNAPSHOT, REBASED_PRICES
 from marketbars.queries.shared_sql import LIST_MEMBERS, SUMMARY_VALUES, cleaned, enriched, for_each, winners_of
 from marketbars.schemas import SIGNALS
@@ -22,7 +22,8 @@ SCHEDULED_SUMMARIES = f"""
 
 WATCHLIST_RUNS = f"""
     WITH lists AS (
-        SELECT list_id, count(ticker) AS requested, count(quotes) AS collected, sum(bars) AS bars, count(bars) AS tickers
+        SELECT list_id, count(ticker) AS requested, count(quotes) AS collected, sum(bars) AS bars,
+               count(bars) AS tickers
         FROM (SELECT DISTINCT * FROM watchlists)
         LEFT JOIN (SELECT ticker, count(*) AS quotes FROM ({COLLECTED_QUOTES}) GROUP BY ticker) USING (ticker)
         LEFT JOIN (SELECT ticker, count(*) AS bars FROM ({DAILY_STORE}) GROUP BY ticker) USING (ticker)
@@ -31,7 +32,8 @@ WATCHLIST_RUNS = f"""
     SELECT list_id, 'success' AS status, requested, collected, coalesce(bars, 0)::BIGINT AS row_count,
            tickers AS ticker_count, 22 AS column_count, NULL::VARCHAR AS error
     FROM lists WHERE collected > 0
-    UNION ALL SELECT list_id, 'error', requested, 0, NULL, NULL, NULL, '{NOTHING_COLLECTED}' FROM lists WHERE collected = 0"""
+    UNION ALL
+    SELECT list_id, 'error', requested, 0, NULL, NULL, NULL, '{NOTHING_COLLECTED}' FROM lists WHERE collected = 0"""
 
 FILE_WINNERS = winners_of(RECEIVED_FILE_QUOTES, "received_at DESC, file_id DESC, line_no")
 
@@ -40,8 +42,7 @@ FILE_SUMMARY = f"""
     FROM ({enriched(cleaned(FILE_WINNERS))}) GROUP BY ticker"""
 
 _DOWNLOAD_KEYS = "download_id, ticker"
-_DOWNLOAD_QUOTES = f"SELECT * REPLACE (coalesce(try_cast(trunc(volume) AS BIGINT), 0) AS volume) FROM ({UNPIVOTED_QUOTES})"
-_DOWNLOAD_BARS = cleaned(winners_of(_DOWNLOAD_QUOTES, "seq", _DOWNLOAD_KEYS), _DOWNLOAD_KEYS)
+_DOWNLOAD_BARS = cleaned(winners_of(DOWNLOAD_QUOTES, "seq", _DOWNLOAD_KEYS), _DOWNLOAD_KEYS)
 
 DOWNLOAD_SUMMARIES = f"""
     SELECT {_DOWNLOAD_KEYS}, count(*) AS bars, max(date) AS last_date, {SUMMARY_VALUES}
@@ -52,7 +53,9 @@ ANALYSIS_OVERVIEW = f"""
            volume_ratio, signals, rebased, panel_bars, coalesce(strong_peers, 0) AS strong_peers
     FROM ({LIST_MEMBERS})
     JOIN ({LATEST_SNAPSHOT}) USING (ticker)
-    JOIN (SELECT ticker, {for_each("if($, ['$'], [])", sorted(SIGNALS), " || ")} AS signals FROM ({LATEST_BARS})) USING (ticker)
+    JOIN (
+        SELECT ticker, {for_each("if($, ['$'], [])", sorted(SIGNALS), " || ")} AS signals FROM ({LATEST_BARS})
+    ) USING (ticker)
     JOIN (SELECT ticker, arg_max(rebased, date) AS rebased FROM ({REBASED_PRICES}) GROUP BY ticker) USING (ticker)
     JOIN (SELECT ticker, count(*) AS panel_bars FROM ({INDICATOR_PANELS}) GROUP BY ticker) USING (ticker)
     LEFT JOIN (

@@ -25,7 +25,8 @@ def number_of(text: str) -> str:
 
 
 def date_of(text: str) -> str:
-    return f"CASE WHEN strftime(try_cast({text} AS DATE), '%Y-%m-%d') = {text} AND length({text}) = 10 THEN try_cast({text} AS DATE) END"
+    value = f"try_cast({text} AS DATE)"
+    return f"CASE WHEN strftime({value}, '%Y-%m-%d') = {text} AND length({text}) = 10 THEN {value} END"
 
 
 def last_values(names: Iterable[str]) -> str:
@@ -39,7 +40,8 @@ def winners_of(quotes: str, order: str = "received_at DESC, seq", keys: str = "t
 
 
 def cleaned(winners: str, keys: str = "ticker") -> str:
-    filled = for_each("coalesce(last_value($ IGNORE NULLS) OVER back, first_value($ IGNORE NULLS) OVER ahead) AS $", PRICES)
+    nearest = "coalesce(last_value($ IGNORE NULLS) OVER back, first_value($ IGNORE NULLS) OVER ahead) AS $"
+    filled = for_each(nearest, PRICES)
     return f"""
     SELECT * FROM (
         SELECT {keys}, date, {filled}, volume FROM ({winners})
@@ -60,7 +62,8 @@ def enriched(bars: str, settings: IndicatorSettings = DEFAULTS, keys: str = "tic
     return f"""
     SELECT {keys}, date, open, high, low, close, volume, {short}, {long}, {rsi}, bb_upper, bb_mid, bb_lower,
            {rounded("(close - bb_lower) / nullif(bb_upper - bb_lower, 0)", 4)} AS bb_pct,
-           daily_return, CASE WHEN daily_return IS NOT NULL THEN {rounded("(growth - 1) * 100", 4)} END AS cumulative_return,
+           daily_return,
+           CASE WHEN daily_return IS NOT NULL THEN {rounded("(growth - 1) * 100", 4)} END AS cumulative_return,
            {mean_volume}, {rounded(f"volume / nullif({mean_volume}, 0)", 3)} AS volume_ratio,
            golden_cross, death_cross,
            coalesce({rsi} < 30, false) AS rsi_oversold, coalesce({rsi} > 70, false) AS rsi_overbought

@@ -28,9 +28,9 @@ def _one_setting(short: int, long: int) -> str:
            coalesce(product(1 + daily_return / 100) FILTER (last_fast > last_slow), 1) AS growth
     FROM (
         SELECT *, lag(fast) OVER series AS last_fast, lag(slow) OVER series AS last_slow FROM (
-            SELECT *, {rounded(f"avg(close) OVER (PARTITION BY ticker ORDER BY date ROWS {short - 1} PRECEDING)", 4)} AS fast,
-                   {rounded(f"avg(close) OVER (PARTITION BY ticker ORDER BY date ROWS {long - 1} PRECEDING)", 4)} AS slow
-            FROM ({BARS_WITH_RETURNS})
+            SELECT *, {rounded(f"avg(close) OVER (days ROWS {short - 1} PRECEDING)", 4)} AS fast,
+                   {rounded(f"avg(close) OVER (days ROWS {long - 1} PRECEDING)", 4)} AS slow
+            FROM ({BARS_WITH_RETURNS}) WINDOW days AS (PARTITION BY ticker ORDER BY date)
         ) WINDOW series AS (PARTITION BY ticker ORDER BY date)
     ) GROUP BY ticker"""
 

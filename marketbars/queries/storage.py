@@ -13,7 +13,7 @@ from marketbars.operators.adjustments import back_adjust
 from marketbars.operators.cleaning import clean_bars, usable_quotes
 from marketbars.operators.indicators import enrich
 from marketbars.plans import maintenance
-from marketbars.queries.defaults import BENCHMARK, CHARTED_TICKER, HISTORY_UPDATED_AT, LOAD_BOUNDARIES
+from marketbars.queries.defaults import AUDITED_MOMENT, BENCHMARK, CHARTED_TICKER, HISTORY_UPDATED_AT, LOAD_BOUNDARIES
 from marketbars.sources.inputs import DataFolder
 from marketbars.sources.outputs import Outputs
 from marketbars.sources.summary_csv import SummaryCsv
@@ -35,6 +35,11 @@ def load_ticker(spark: SparkSession, data_dir: str, ticker: str = CHARTED_TICKER
     return store.load_ticker(ticker)
 
 
+def indicator_panel(spark: SparkSession, data_dir: str, ticker: str = CHARTED_TICKER) -> DataFrame:
+    """Store the enriched history of all tickers, and deliver the chart data of one from the store."""
+    return summaries.indicator_panels(load_ticker(spark, data_dir, ticker))
+
+
 def ticker_summary(spark: SparkSession, data_dir: str, updated_at: datetime | None = HISTORY_UPDATED_AT) -> DataFrame:
     """The dashboard's summary, as read back from its CSV."""
     summary = Outputs.fresh(spark, "summary").summary
@@ -75,6 +80,11 @@ def bar_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
+def bars_known_at(spark: SparkSession, data_dir: str, moment: datetime = AUDITED_MOMENT) -> DataFrame:
+    """Every bar as it was known at a past moment; ``valid_to`` tells when it was restated since."""
+    return history.known_at(history.bar_revisions(usable_quotes(DataFolder(spark, data_dir).quote_feed())), moment)
+
+
 def back_adjust_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored history adjusted backward for splits and dividends."""
     data = DataFolder(spark, data_dir)

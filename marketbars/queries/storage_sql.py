@@ -1,6 +1,7 @@
 """The results of the storage queries in DuckDB's SQL."""
 
-from marketbars.queries.defaults import CHARTED_TICKER, HISTORY_UPDATED_AT
+from marketbars.queries.defaults import AUDITED_MOMENT, CHARTED_TICKER, HISTORY_UPDATED_AT
+from marketbars.queries.reports_sql import INDICATOR_PANELS
 from marketbars.queries.shared_sql import (
     CLEAN_BARS,
     ENRICHED_BARS,
@@ -15,6 +16,8 @@ STORED_BARS = "SELECT ticker, date, open, high, low, close, volume FROM daily_ba
 
 ONE_TICKER = f"SELECT * FROM ({ENRICHED_BARS}) WHERE ticker = '{CHARTED_TICKER}'"
 
+ONE_PANEL = f"SELECT * FROM ({INDICATOR_PANELS}) WHERE ticker = '{CHARTED_TICKER}'"
+
 TICKER_SUMMARY = f"""
     SELECT ticker, {SUMMARY_VALUES}, TIMESTAMPTZ '{HISTORY_UPDATED_AT}' AS updated_at
     FROM ({ENRICHED_BARS}) GROUP BY ticker"""
@@ -41,9 +44,14 @@ BAR_REVISIONS = f"""
            received_at AS valid_from, lead(received_at) OVER bar AS valid_to
     FROM changes WINDOW bar AS (PARTITION BY ticker, date ORDER BY received_at)"""
 
+BARS_KNOWN_AT = f"""
+    SELECT * FROM ({BAR_REVISIONS}) WHERE valid_from <= TIMESTAMPTZ '{AUDITED_MOMENT}'
+    QUALIFY revision = max(revision) OVER (PARTITION BY ticker, date)"""
+
 BACK_ADJUSTED_BARS = f"""
     WITH actions AS (
-        SELECT *, (SELECT arg_max(close, date) FROM daily_bars b WHERE b.ticker = a.ticker AND date < ex_date) AS close_before
+        SELECT *, (SELECT arg_max(close, date) FROM daily_bars b
+                   WHERE b.ticker = a.ticker AND date < ex_date) AS close_before
         FROM (SELECT DISTINCT * FROM corporate_actions) a
         WHERE isfinite(amount) AND amount > 0
           AND ex_date <= (SELECT max(date) FROM daily_bars b WHERE b.ticker = a.ticker)

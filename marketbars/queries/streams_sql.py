@@ -19,7 +19,8 @@ CURRENT_INDICATORS = f"""
            golden_cross, death_cross, rsi_oversold, rsi_overbought
     FROM ({LATEST_BARS}) JOIN (SELECT ticker, count(*) AS bars FROM daily_bars GROUP BY ticker) USING (ticker)"""
 
-STANDING_ALERTS = f"SELECT list_id, ticker, date, signal, close FROM ({CROSS_SIGNALS}) JOIN ({LIST_MEMBERS}) USING (ticker)"
+STANDING_ALERTS = f"""
+    SELECT list_id, ticker, date, signal, close FROM ({CROSS_SIGNALS}) JOIN ({LIST_MEMBERS}) USING (ticker)"""
 
 FEED_HEALTH = f"""
     SELECT to_timestamp(floor(epoch(received_at) / 600) * 600) AS window_start, count(*) AS row_count,

@@ -33,6 +33,14 @@ class Folder:
         for position in reversed(range(len(entries))):
             yield entries[position].getPath().getName()
 
+    def create_for_this_run(self) -> None:
+        """Create the folder, which must be new, and have it removed when the application ends."""
+        path = self._to_path(self.path)
+        if self._files.exists(path):
+            raise FileExistsError(self.path)
+        self._files.mkdirs(path)
+        self._files.deleteOnExit(path)
+
     def create_text(self, name: str, text: str) -> None:
         """Write a small new file; fails if it exists."""
         stream = self._files.create(self._child(name), False)

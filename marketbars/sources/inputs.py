@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketbars import schemas
+from marketbars.functions.parsing import utc_day
 from marketbars.schemas import require_columns
+from marketbars.sources.workspace import session_setting, stage
 
 
 def read_declared(spark: SparkSession, path: str, schema: str, optional: Iterable[str] = ()) -> DataFrame:
@@ -42,6 +44,23 @@ def read_wide_quotes(spark: SparkSession, path: str) -> DataFrame:
     return _spread(require_columns(spark.read.parquet(path), ["seq", "download_id", "date"]), "download_id")
 
 
+def read_ticker_folders(spark: SparkSession, path: str) -> DataFrame:
+    """The bars in ``ticker=…`` folders of Parquet that another tool, such as pandas, wrote.
+
+    Other files are ignored. pandas stores days as nanosecond timestamps, which Spark reads only
+    under a session setting; the bars are staged so that the setting can be put back.
+    """
+    with (
+        session_setting(spark, "spark.sql.legacy.parquet.nanosAsLong", "true"),
+        session_setting(spark, "spark.sql.sources.partitionColumnTypeInference.enabled", "false"),
+    ):
+        stored = require_columns(spark.read.option("pathGlobFilter", "*.parquet").parquet(path))
+        bars = stored.select(*schemas.BAR_COLUMNS).toDF(*schemas.BAR_COLUMNS)
+        if dict(bars.dtypes)["date"] == "bigint":
+            bars = bars.withColumn("date", utc_day(F.timestamp_micros(F.expr("date div 1000"))))
+        return stage(bars, "imported-bars")
+
+
 def watchlist_of(spark: SparkSession, tickers: Iterable[str]) -> DataFrame:
     """A watchlist table that holds one list of the given tickers."""
     entries = F.lit(list(tickers)).cast("array<string>")

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
+from marketbars.sources.files import Folder
 from marketbars.sources.store import MAX_TICKER_FOLDERS, BarStore
 from marketbars.sources.summary_csv import SummaryCsv
 from marketbars.sources.table import Table
@@ -38,3 +39,9 @@ class Outputs:
 
     def table(self, name: str) -> Table:
         return Table(self.spark, self.path(name))
+
+    def superseded(self) -> list[str]:
+        """The folders of all old versions, which a retention job may expire once their readers are done."""
+        special = {"store": self.store, "summary": self.summary}
+        names = Folder(self.spark, self.root).names_descending("*")
+        return sorted(path for name in names for path in special.get(name, self.table(name)).superseded())

@@ -10,10 +10,12 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketbars.sources.files import literal_path
+from marketbars.sources.files import Folder, literal_path
 
 _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_staging_folders: dict[str, str] = {}
+
 
 def work_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh path inside the shared folder that the cluster names in ``spark.checkpoint.dir``."""
@@ -23,9 +25,10 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
 def stage(rows: DataFrame, purpose: str) -> DataFrame:
     """Write ``rows`` to the shared folder and read them back.
 
-    This cuts the lineage, and tells the optimizer the true size of the rows for later joins.
+    This cuts the lineage, and tells the optimizer the true size of the rows for later joins. Staged
+    tables last until the application ends.
     """
-    path = work_folder(rows.sparkSession, purpose)
+    path = f"{_staging_folder(rows.sparkSession)}/{purpose}-{uuid.uuid4().hex}"
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(path))
 
@@ -53,6 +56,15 @@ def session_setting(spark: SparkSession, name: str, value: object) -> Iterator[N
         spark.conf.set(name, before)
 
 
+def _staging_folder(spark: SparkSession) -> str:
+    shared = _shared_folder(spark)
+    if shared not in _staging_folders:
+        folder = Folder(spark, work_folder(spark, "staging"))
+        folder.create_for_this_run()
+        _staging_folders[shared] = folder.path
+    return _staging_folders[shared]
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(_SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()

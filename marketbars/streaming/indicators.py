@@ -64,7 +64,8 @@ def _recent_bars(bars: DataFrame, keep: int) -> DataFrame:
             seen = np.union1d(seen, arrived["day"])
         if len(seen) > known_before:
             state.update((seen.tobytes(), recent.tobytes()))
-            yield pd.DataFrame({"ticker": key, "bars": len(seen), **{name: [recent[name].copy()] for name in bar_type.names}})
+            arrays = {name: [recent[name].copy()] for name in bar_type.names}
+            yield pd.DataFrame({"ticker": key, "bars": len(seen), **arrays})
 
     numbered = bars.select("ticker", F.unix_date("date").alias("day"), "close", "volume")
     return numbered.groupBy("ticker").applyInPandasWithState(

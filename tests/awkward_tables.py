@@ -55,9 +55,10 @@ def _deliveries(schema):
 
 def _quote_files(schema):
     bodies = [
-        *(None, "", "﻿", "\n\n", _HEADER, f"{_HEADER}\r\n\r\n", f"\n{_HEADER}\n", f"{_HEADER}\n \n"),
+        *(None, "", "\ufeff", "\n\n", _HEADER, f"{_HEADER}\r\n\r\n", f"\n{_HEADER}\n", f"{_HEADER}\n \n"),
         f"{_HEADER},close\n2024-01-02,1,2,0.5,1.5,10.9,007,99,surplus\n\n2024-01-03,1\n,,,,,,\n2024-01-04,,,,,,007",
-        "﻿ TICKER , volume,close,low,high,open,date\r\n PAD.SA ,x,1e2,,nan, 3 ,2024-01-02\r\n ,1,1,1,1,1,2024-01-02",
+        "\ufeff TICKER , volume,close,low,high,open,date\r\n"
+        " PAD.SA ,x,1e2,,nan, 3 ,2024-01-02\r\n ,1,1,1,1,1,2024-01-02",
         f"{_HEADER}\n2024-01-02,1,1,1,1,1,007\n 2024-01-03,1,1,1,1,1,007\n",
         f"{_HEADER}\n2024-01-02,7,7,7,7,7,007\n2024-01-02,8,8,8,8,8,007\n",
         "ticker,close\n007,1\n",
@@ -69,7 +70,8 @@ def _quote_files(schema):
 
 
 def _wide_quotes(schema):
-    values = [(math.inf,) * 5, (math.nan,) * 5, (None,) * 5, (1, 2, 0.5, 1.5, -7.9), (1, 1, 1, 1, 1e30), (2, 2, 2, None, None)]
+    values = [(math.inf,) * 5, (math.nan,) * 5, (None,) * 5]
+    values += [(1, 2, 0.5, 1.5, -7.9), (1, 1, 1, 1, 1e30), (2, 2, 2, None, None)]
     return [
         {
             "seq": _NEW_IDS + number,
@@ -107,7 +109,8 @@ def _corporate_actions(schema):
         *(("dividend", 5.0, 5), ("Split", 2.0, 4), ("split", 0.5, 8), ("split", 4.0, 9)),
     ]
     rows = [("ZERO", date(2022, 7, 1) + timedelta(days=offset), kind, amount) for kind, amount, offset in notices]
-    return [dict(zip(schema.names, row)) for row in [*rows, ("ZERO", None, "split", 2.0), ("NONE", FIRST_DAY, "split", 2.0)]]
+    rows += [("ZERO", None, "split", 2.0), ("NONE", FIRST_DAY, "split", 2.0)]
+    return [dict(zip(schema.names, row)) for row in rows]
 
 
 def _watchlists(schema):
@@ -116,7 +119,7 @@ def _watchlists(schema):
         ["LONE", "FLAT", "ZERO", "RALLY", "STEADY", "ANCIENT", "JUNK", "DATES", "RESTATED", "CUTOFF", "EXPIRES"],
         *([None], ["", "  ", "HOLLOW"], ["NO_OPEN"], ["LONE"]),
     ]
-    return [dict(list_id=_NEW_IDS + number, ticker=ticker) for number, tickers in enumerate(lists) for ticker in tickers]
+    return [dict(list_id=number, ticker=ticker) for number, tickers in enumerate(lists, _NEW_IDS) for ticker in tickers]
 
 
 _EXTRA_ROWS = {

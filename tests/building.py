@@ -19,7 +19,8 @@ def day(number):
 
 def arrow_table(rows, schema):
     fields = to_arrow_schema(StructType.fromDDL(schema))
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows], fields)
+    records = [row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows]
+    return pa.Table.from_pylist(records, fields)
 
 
 def frame(spark, rows, schema):
@@ -53,7 +54,7 @@ def market_rows(tickers, days, seed, common=1.0, sectors=3):
         closes = closes_from(market + sector[number % sectors] + random.normal(0, random.uniform(0.3, 2), days))
         traded = (random.random(days) > 0.03) & (np.arange(days) >= random.integers(0, days // 4))
         volumes = random.integers(0, 10_000, days)
-        rows += bar_rows(f"T{number:03d}", [close if trades else None for close, trades in zip(closes, traded)], volumes)
+        rows += bar_rows(f"T{number:03d}", np.where(traded, closes, None), volumes)
     return rows
 
 

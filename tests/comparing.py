@@ -30,7 +30,8 @@ def assert_same_table(actual, expected):
         differs = _differences(name, actual[name], expected[name])
         first = np.flatnonzero(differs)[:2]
         assert not differs.any(), (
-            f"{name} differs in {differs.sum()} rows: {actual.take(first).to_pylist()} != {expected.take(first).to_pylist()}"
+            f"{name} differs in {differs.sum()} rows: "
+            f"{actual.take(first).to_pylist()} != {expected.take(first).to_pylist()}"
         )
 
 

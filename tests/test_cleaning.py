@@ -23,7 +23,8 @@ def parsed(spark, parser, texts):
 
 def test_only_finite_decimal_numbers_are_prices(spark):
     expected = {"2.5": 2.5, " +1e2 ": 100.0, "-.5": -0.5, "5.": 5.0}
-    expected |= dict.fromkeys(["NaN", "inf", "1e999", "12,50", "12d", "0x10", "\t5", "5\n", "", ".", "9" * 10_000 + "x", None])
+    expected |= dict.fromkeys(["NaN", "inf", "1e999", "12,50", "12d", "0x10", "\t5", "5\n", "", ".", None])
+    expected["9" * 10_000 + "x"] = None
     assert parsed(spark, parse_number, expected) == expected
 
 
@@ -48,7 +49,8 @@ def test_volumes_are_truncated_and_default_to_zero(spark):
 
 def test_only_real_iso_dates_are_dates(spark):
     expected = {"2024-02-29": date(2024, 2, 29)}
-    expected |= dict.fromkeys(["2023-02-29", "2024-1-5", "20240105", "2024-01-05 ", "2024-01-05\n", "0000-01-01", "2024", ""])
+    expected |= dict.fromkeys(["2023-02-29", "0000-01-01", "2024", ""])
+    expected |= dict.fromkeys(["2024-1-5", "20240105", "2024-01-05 ", "2024-01-05\n"])
     assert parsed(spark, parse_date, expected) == expected
 
 
@@ -58,7 +60,8 @@ def test_every_missing_column_is_named(spark):
 
 
 def test_rejected_rows_keep_their_text_and_reason(spark):
-    quotes = quote(" ", 0, 1, date=None), quote("A", 0, 2, date=None), quote("A", 0, "?", date="5/1/24"), quote("A", 0, 4)
+    quotes = [quote(" ", 0, 1, date=None), quote("A", 0, 2, date=None), quote("A", 0, "?", date="5/1/24")]
+    quotes.append(quote("A", 0, 4))
     rejected = cleaning.rejected(cleaning.coerce_types(feed(spark, *quotes, quote("A", 1, None, volume=None))))
     assert tuples(rejected, "seq", "date", "close", "reason") == [
         (1, None, "1", "no_ticker"),
@@ -111,7 +114,8 @@ def test_collection_keeps_the_period_and_adjusts_prices(spark):
 
 
 def test_feeds_are_stacked_by_column_name(spark):
-    one, other = frame(spark, [("A", 1.0)], "ticker string, close double"), frame(spark, [(5, "A")], "volume int, ticker string")
+    one = frame(spark, [("A", 1.0)], "ticker string, close double")
+    other = frame(spark, [(5, "A")], "volume int, ticker string")
     assert tuples(collection.union_feeds(one, other, one), "*") == [("A", 1.0, None), ("A", 1.0, None), ("A", None, 5)]
 
 

@@ -47,7 +47,7 @@ def test_long_histories_in_small_blocks_match_pandas(spark):
     expected = return_matrix(history).corr()
     pairs = correlation.return_correlation(history, block_tickers=2).collect()
     assert len(pairs) == 14 * 15 / 2
-    assert [row.corr for row in pairs] == pytest.approx([expected[row.ticker_a][row.ticker_b] for row in pairs], abs=1e-12)
+    assert all(abs(row.corr - expected[row.ticker_a][row.ticker_b]) < 1e-12 for row in pairs)
 
 
 @pytest.mark.parametrize(
@@ -87,17 +87,19 @@ def test_the_market_factor_is_the_leading_singular_vector(spark, max_dates_in_on
 
 def test_twins_and_mirror_images_are_found_with_their_exact_cosine(spark):
     random = np.random.default_rng(10)
-    series = [market_rows(60, 200, seed=10), bar_rows("FLAT", [5] * 90), bar_rows("SHORT", [1, 2]), bar_rows("SHORT2", [1, 2])]
+    series = [market_rows(60, 200, seed=10), bar_rows("FLAT", [5] * 90)]
+    series += [bar_rows("SHORT", [1, 2]), bar_rows("SHORT2", [1, 2])]
     for family in range(12):
         shared = random.normal(0, 1, 200)
         for member, sign in enumerate([1, 1, -1] * (10 if family == 0 else 1)):
-            series.append(bar_rows(f"F{family}_{member}", closes_from(sign * shared + random.normal(0, 0.03 * family, 200))))
+            returns = sign * shared + random.normal(0, 0.03 * family, 200)
+            series.append(bar_rows(f"F{family}_{member}", closes_from(returns)))
     history = bars(spark, *series)
 
     vectors = return_matrix(history).drop(columns="FLAT").fillna(0)
     vectors /= np.linalg.norm(vectors, axis=0)
     cosine = vectors.T @ vectors
-    true = {(one, other): cosine[one][other] for one, other in combinations(vectors, 2) if abs(cosine[one][other]) >= 0.9}
+    true = {pair: cosine.loc[pair] for pair in combinations(vectors, 2) if abs(cosine.loc[pair]) >= 0.9}
     found = twins.twin_tickers(history).collect()
     assert 0.98 * len(true) <= len(found) == len({row[:2] for row in found})
     assert [row.similarity for row in found] == pytest.approx([true[row[:2]] for row in found], abs=1e-12)

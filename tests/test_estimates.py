@@ -31,8 +31,10 @@ def test_quantiles_are_returns_of_nearly_the_right_rank(spark, data_dir):
 def test_coverage_is_within_five_percent(spark, data_dir):
     coverage = f"""
         WITH quotes AS (SELECT ticker, date, received_at::DATE AS received_day FROM ({USABLE_QUOTES}))
-        SELECT received_day, count(*) AS row_count, count(DISTINCT ticker) AS tickers, count(DISTINCT (ticker, date)) AS bars,
-               (SELECT count(DISTINCT (ticker, date)) FROM quotes WHERE received_day <= today.received_day) AS bars_so_far
+        SELECT received_day, count(*) AS row_count, count(DISTINCT ticker) AS tickers,
+               count(DISTINCT (ticker, date)) AS bars,
+               (SELECT count(DISTINCT (ticker, date)) FROM quotes
+                WHERE received_day <= today.received_day) AS bars_so_far
         FROM quotes today GROUP BY received_day ORDER BY received_day"""
     exact = run_sql(data_dir, coverage).to_pydict()
     estimated = approx_feed_coverage(spark, data_dir).toArrow().sort_by("received_day").to_pydict()

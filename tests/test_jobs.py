@@ -3,7 +3,9 @@
 import json
 import os
 from datetime import timedelta
+from pathlib import Path
 
+import pandas as pd
 import pytest
 
 from marketbars import cli
@@ -53,9 +55,13 @@ def test_a_failed_day_blocks_no_other_and_is_made_up_for(spark, outputs, monkeyp
         reports = daily.run_scheduled_days(raw, watched, days, outputs, lookback="2d")
         return [(report.run_date, report.status) for report in reports]
 
-    replace = SummaryCsv.replace
+    def fail_on_second_day(csv, summary, updated_at, replace=SummaryCsv.replace):
+        if updated_at == run_cutoff(day(2)):
+            raise OSError("stopped by the test")
+        return replace(csv, summary, updated_at)
+
     with monkeypatch.context() as patch:
-        patch.setattr(SummaryCsv, "replace", lambda *given: 1 / 0 if given[2] == run_cutoff(day(2)) else replace(*given))
+        patch.setattr(SummaryCsv, "replace", fail_on_second_day)
         assert run() == [(day(1), "success"), (day(2), "error"), (day(3), "success")]
     assert run() == [(day(2), "success"), (day(3), "success")]
     assert run() == []
@@ -94,7 +100,8 @@ def test_wide_downloads_report_the_tickers_they_skip(spark, outputs):
     group = "struct<open: double, high: double, low: double, close: double, volume: double>"
     bar = dict.fromkeys(("open", "high", "low", "close", "volume"), 1.0)
     rows = [(1, 1, day(0), bar, None), (2, 2, day(0), {"close": float("nan")}, bar)]
-    report = imports.run_wide_downloads(frame(spark, rows, f"seq long, download_id long, date date, a {group}, b {group}"), outputs)
+    wide = frame(spark, rows, f"seq long, download_id long, date date, a {group}, b {group}")
+    report = imports.run_wide_downloads(wide, outputs)
     assert (report.rows, report.tickers) == (2, 2)
     assert tuples(outputs.table("skipped_tickers").read(), "*") == [(1, "B", "absent"), (2, "A", "empty")]
 
@@ -116,7 +123,8 @@ def test_a_landing_folder_is_read_file_by_file(spark, outputs, tmp_path, capsys)
     folder = tmp_path / "landing"
     (folder / "later").mkdir(parents=True)
     files = {
-        "first.csv": "﻿Date,Open,High,Low,Close,Volume,ticker\r\n2024-01-01,1,1,1,1,9,A\r\n2024-01-02,2,2,2,2,9,A\r\n",
+        "first.csv": "\ufeffDate,Open,High,Low,Close,Volume,ticker\r\n"
+        "2024-01-01,1,1,1,1,9,A\r\n2024-01-02,2,2,2,2,9,A\r\n",
         "later/second.CSV": "ticker, CLOSE,volume,low,high,open,date\nA,3,9,3,3,3,2024-01-02\n",
         "wrong.csv": "date,open,high,low,close,volume,ticker\n02/01/2024,4,4,4,4,9,A\n",
         "blank.csv": "",
@@ -130,7 +138,25 @@ def test_a_landing_folder_is_read_file_by_file(spark, outputs, tmp_path, capsys)
         assert run_command(spark, capsys, "csv-folder", "--folder", folder, "--out", outputs.root)[0] == 0
     assert column(outputs.store.load(), "close") == [1, 3]
     rejected = outputs.table("quarantine").read().collect()
-    assert {os.path.basename(row.file_name): row.status for row in rejected} == {"wrong.csv": "bad_date", "blank.csv": "empty"}
+    verdicts = {Path(row.file_name).name: row.status for row in rejected}
+    assert verdicts == {"wrong.csv": "bad_date", "blank.csv": "empty"}
+
+
+def test_a_store_that_pandas_appended_to_twice_can_be_taken_over(spark, outputs, tmp_path, capsys):
+    prices = dict.fromkeys(("Open", "High", "Low", "Close"), [1.0, 2.0])
+    history = pd.DataFrame({"ticker": "007", "Date": pd.to_datetime([day(0), day(1)]), **prices, "Volume": 5})
+    command = "import-store", "--source", tmp_path / "old", "--out", outputs.root
+    for _ in range(2):
+        history.to_parquet(tmp_path / "old", partition_cols=["ticker"])
+        (tmp_path / "old" / "summary.csv").write_text("ticker\n007\n")
+        assert run_command(spark, capsys, *command)[0] == 0
+    assert tuples(outputs.store.load(), "ticker", "date", "sma_20") == [("007", day(0), 1), ("007", day(1), 1.5)]
+
+    cli.main(["superseded", "--out", outputs.root], spark)
+    old_versions = [Path(line) for line in capsys.readouterr().out.splitlines()]
+    assert [(path.parent.name, path.name[:9]) for path in old_versions] == [
+        (name, "v00000001") for name in ("store", "summary", "tickers")
+    ]
 
 
 def test_the_analysis_writes_every_table_from_a_store(spark, outputs, capsys):
@@ -140,7 +166,7 @@ def test_the_analysis_writes_every_table_from_a_store(spark, outputs, capsys):
     assert run_command(spark, capsys, "panel", *places, "--ticker", "T002")[0] == 0
     assert run_command(spark, capsys, "panel", *places, "--ticker", "T00")[0] == 1
     stored = outputs.store.load().count()
-    sizes = {"overview": 2, "correlations": 4, "latest_snapshot": 3, "rebased_prices": stored, "indicator_panels": stored}
+    sizes = dict(overview=2, correlations=4, latest_snapshot=3, rebased_prices=stored, indicator_panels=stored)
     assert {name: outputs.table(name).read().count() for name in sizes} == sizes
     assert outputs.table("active_signals").exists()
     assert set(column(outputs.table("indicator_panel").read(), "ticker")) == {"T002"}

@@ -12,10 +12,11 @@ from marketbars.learning import anomalies, direction, jumps, regimes, segments,
 from marketbars.learning.models import load_model, save_model, split_at
 from marketbars.operators.indicators import enrich
 from marketbars.queries import learning
+from marketbars.queries.signals_sql import SIGNAL_FORWARD_RETURNS
 from marketbars.sources.inputs import DataFolder
 from marketbars.sources.workspace import stage
 from tests.building import bar_rows, bars, closes_from, day, frame
-from tests.comparing import assert_identical
+from tests.comparing import assert_identical, run_sql
 
 
 def as_pandas(rows):
@@ -94,7 +95,8 @@ def test_tickers_lie_nearest_to_the_mean_of_their_own_segment(spark, sample_dir)
 
 @pytest.mark.parametrize("distinct", [[], [1.0], [1.0, 2.0], [1.0, 1.001, 1.002, 1e6]])
 def test_as_many_segments_are_used_as_there_are_distinct_points(spark, distinct):
-    points = frame(spark, [(value, 7.0) for value in distinct + distinct[:1] * 30], "typical_move double, liquidity double")
+    rows = [(value, 7.0) for value in distinct + distinct[:1] * 30]
+    points = frame(spark, rows, "typical_move double, liquidity double")
     centres = segments.learn_centres(points, segments.PROFILE, segments.SEGMENTS)
     assert {row[0] for row in points.select(segments.nearest_segment(centres)).collect()} == set(range(len(distinct)))
 
@@ -125,10 +127,23 @@ def test_a_planted_turbulent_phase_is_recovered(spark):
     stormy = (np.arange(300) >= 120) & (np.arange(300) < 190)
     market = random.normal(0, np.where(stormy, 2.5, 0.6))
     series = [
-        bar_rows(f"T{number}", closes_from(market + random.normal(0, 1, 300)), random.lognormal(10 + abs(market) / 4, 0.3))
+        bar_rows(
+            f"T{number}", closes_from(market + random.normal(0, 1, 300)), random.lognormal(10 + abs(market) / 4, 0.3)
+        )
         for number in range(20)
     ]
     mood = stage(regimes.market_mood(enrich(bars(spark, *series, bar_rows("BAD_TICK", [1, 1, 900, 1])))), "mood")
     days = as_pandas(regimes.label_regimes(regimes.train_regimes(mood), mood)).sort_values("date")
     assert ((days.regime == "turbulent") == stormy).mean() > 0.93
     assert days.phase_start.nunique() <= 5
+
+
+def test_the_regimes_divide_the_events_of_each_signal_between_them(spark, awkward_dir):
+    by_regime = as_pandas(learning.signal_returns_by_regime(spark, awkward_dir))
+    overall = run_sql(awkward_dir, SIGNAL_FORWARD_RETURNS).to_pandas()
+    divided, whole = (
+        rows.assign(total=rows.events * rows.mean_return).groupby(["signal", "horizon"])[["events", "total"]].sum()
+        for rows in (by_regime, overall)
+    )
+    assert set(by_regime.regime) == {"calm", "turbulent"}
+    assert divided.to_numpy() == pytest.approx(whole.to_numpy())

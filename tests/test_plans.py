@@ -32,7 +32,8 @@ def steps(plan):
 
 def test_all_indicators_share_one_shuffle_and_sort(plan_of, table):
     found = steps(plan_of(enrich(table("daily_bars"))))
-    assert [step for step in found if step != "Project"] == ["Scan", "Exchange", "Sort", "Window", "Window", "AdaptiveSparkPlan"]
+    beyond_projections = [step for step in found if step != "Project"]
+    assert beyond_projections == ["Scan", "Exchange", "Sort", "Window", "Window", "AdaptiveSparkPlan"]
 
 
 @pytest.mark.parametrize(
@@ -67,7 +68,8 @@ def test_boards_are_trimmed_before_they_are_shuffled(plan_of, table):
 
 
 def test_quote_files_are_read_without_a_shuffle_or_python(plan_of, table):
-    assert not re.search("Exchange|Python|Arrow|Pandas", " ".join(steps(plan_of(read_quote_files(table("quote_files"))))))
+    found = steps(plan_of(read_quote_files(table("quote_files"))))
+    assert not re.search("Exchange|Python|Arrow|Pandas", " ".join(found))
 
 
 def test_a_short_watchlist_and_the_benchmark_reach_the_scan(spark, plan_of, table):

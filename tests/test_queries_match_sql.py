@@ -39,6 +39,8 @@ STATED_IN_SQL = [
     (ingest.validate_quote_files, ingest_sql.FILE_VERDICTS),
     (ingest.read_quote_files, ingest_sql.FILE_QUOTES),
     (ingest.unpivot_quotes, ingest_sql.UNPIVOTED_QUOTES),
+    (ingest.missing_from_downloads, ingest_sql.MISSING_FROM_DOWNLOADS),
+    (ingest.union_feeds, ingest_sql.STACKED_SOURCES),
     (ingest.ticker_counts, ingest_sql.TICKER_COUNTS),
     (ingest.delivery_audit, ingest_sql.DELIVERY_AUDIT),
     (cleaning.clean_bars, shared_sql.CLEAN_BARS),
@@ -49,11 +51,13 @@ STATED_IN_SQL = [
     (cleaning.cleaning_report, cleaning_sql.CLEANING_REPORT),
     (storage.store_round_trip, storage_sql.STORED_BARS),
     (storage.load_ticker, storage_sql.ONE_TICKER),
+    (storage.indicator_panel, storage_sql.ONE_PANEL),
     (storage.ticker_summary, storage_sql.TICKER_SUMMARY),
     (storage.upsert_bars, storage_sql.UPSERTED_BARS),
     (storage.extend_store, shared_sql.ENRICHED_BARS),
     (storage.compact_store, storage_sql.COMPACTION_COUNTS),
     (storage.bar_revisions, storage_sql.BAR_REVISIONS),
+    (storage.bars_known_at, storage_sql.BARS_KNOWN_AT),
     (storage.back_adjust_history, storage_sql.BACK_ADJUSTED_BARS),
     (quality.flag_jumps, quality_sql.FLAGGED_JUMPS),
     (quality.explain_jumps, quality_sql.EXPLAINED_JUMPS),

@@ -86,7 +86,8 @@ def test_bars_with_other_columns_cannot_be_mixed_in(spark, outputs):
 
 
 def test_the_summary_is_one_csv_that_loses_nothing(spark, outputs):
-    summary = frame(spark, [(ticker, 0.1 + 0.2, None) for ticker in [*ODD_TICKERS, "A\\B", "#1", "null"]], "ticker string, close double, rsi double")
+    rows = [(ticker, 0.1 + 0.2, None) for ticker in [*ODD_TICKERS, "A\\B", "#1", "null"]]
+    summary = frame(spark, rows, "ticker string, close double, rsi double")
     outputs.summary.replace(summary.limit(1))
     age = F.lit(datetime.now(timezone.utc)) - F.col("updated_at")
     assert timedelta(0) <= outputs.summary.read().select(age).first()[0] < timedelta(minutes=5)

@@ -149,10 +149,11 @@ def test_health_counts_survive_a_replay_and_take_very_late_rows(outputs, feed_la
     with_replay(lambda: monitoring.start_feed_health(feed_landing.stream, outputs))
     feed_landing.drop(quote("", 0, 1, minutes=3))
     monitoring.start_feed_health(feed_landing.stream, outputs).awaitTermination()
-    assert tuples(monitoring.feed_health(outputs), "row_count", "unusable_rows", "missing_closes") == [(1, 0, 0), (3, 1, 1)]
+    counts = tuples(monitoring.feed_health(outputs), "row_count", "unusable_rows", "missing_closes")
+    assert counts == [(1, 0, 0), (3, 1, 1)]
 
 
-def test_an_overdue_request_is_cleared_by_a_timely_answer_read_later(spark, outputs, tmp_path, feed_landing, with_replay):
+def test_a_timely_answer_read_later_clears_an_overdue_request(spark, outputs, tmp_path, feed_landing, with_replay):
     requests = Landing(spark, tmp_path / "requests", schemas.DELIVERIES)
 
     def start():
