@@ -2,19 +2,28 @@
 
 Spark's CSV reader applies one header to a whole folder, so these files are split with column
 expressions instead. A file is comma-separated without quoting. Header names match ignoring case
-and outer spaces, and the first of equal names counts. Nothing here shuffles a file's lines.
+and outer spaces, and the first of equal names counts.
+
+An ordinary file is judged and parsed where it is read, without a shuffle. A large one is cut into
+pieces of lines that are spread over the cluster, and its verdict is summed from theirs.
 """
 
 from __future__ import annotations
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from marketbars.functions.numeric import holds
 from marketbars.functions.parsing import evaluated_once, is_blank, parse_date, parse_number, parse_volume
-from marketbars.functions.reshape import names_where
+from marketbars.functions.reshape import names_where, one_row_each
 from marketbars.schemas import BAR_COLUMNS, PRICES, VALUES
+from marketbars.sources.workspace import stage
+
+LARGE_FILE_BYTES = 4 * 1024 * 1024
+LINES_PER_PIECE = 10_000
 
+_FIRST_DATA_LINE = 2
 _BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -35,27 +44,52 @@ def stream_landing_folder(spark: SparkSession, folder: str, files_per_batch: int
     return _as_file_table(_csv_files(spark.readStream).option("maxFilesPerTrigger", files_per_batch).load(folder))
 
 
-def validate_quote_files(files: DataFrame) -> DataFrame:
-    """Each file's verdict: the first that applies of empty, missing_columns, bad_date and accepted."""
-    return _inspect(files).select(*files.drop("body").columns, "verdict.*")
+def read_quote_files(files: DataFrame) -> DataFrame:
+    """The typed bars of those files that are accepted."""
+    return file_quotes(judge_files(files))
+
 
+def judge_files(files: DataFrame) -> DataFrame:
+    """The ``lines`` of each file, in one or more pieces, with the verdict on the whole file.
 
-def rejected_quote_files(files: DataFrame) -> DataFrame:
+    ``status`` is the first that applies of empty, missing_columns, bad_date and accepted.
+    """
+    is_large = holds(F.octet_length("body") > LARGE_FILE_BYTES)
+    pieces = _counted(_split_lines(files.where(~is_large)))
+    if not files.where(is_large).isEmpty():
+        spread = _cut(_split_lines(files.where(is_large))).repartition("file_id", "first_line")
+        pieces = pieces.unionByName(_with_file_totals(stage(_counted(spread), "file-pieces")))
+    missing = names_where({name: F.col("place")[name] == 0 for name in BAR_COLUMNS})
+    status = (
+        F.when(F.col("data_lines") == 0, "empty")
+        .when(F.size("missing_columns") > 0, "missing_columns")
+        .when(F.col("bad_dates") > 0, "bad_date")
+        .otherwise("accepted")
+    )
+    return pieces.withColumn("missing_columns", missing).withColumn("status", status)
+
+
+def file_verdicts(judged: DataFrame) -> DataFrame:
+    """Each file of ``judge_files`` once, with its status, missing columns, data lines and bad dates."""
+    return judged.where(F.col("first_line") == _FIRST_DATA_LINE).drop("lines", "place", "first_line")
+
+
+def rejected_files(judged: DataFrame) -> DataFrame:
     """The files to quarantine, whole and with their verdict."""
-    return _inspect(files).select(*files.columns, "verdict.*").where(F.col("status") != "accepted")
+    return file_verdicts(judged).where(F.col("status") != "accepted")
 
 
-def read_quote_files(files: DataFrame) -> DataFrame:
+def file_quotes(judged: DataFrame) -> DataFrame:
     """The typed bars of the accepted files. Lines without a ticker, a date or any value give none."""
-    accepted = _inspect(files).where(F.col("verdict.status") == "accepted")
-    lines = accepted.select("file_id", "received_at", "place", F.posexplode("lines").alias("position", "line"))
-    split = lines.where(F.col("position") > 0).withColumn("fields", evaluated_once(F.split("line", ",")))
+    accepted = judged.where(F.col("status") == "accepted")
+    lines = accepted.select("*", F.posexplode("lines").alias("position", "line"))
+    split = lines.withColumn("fields", evaluated_once(F.split("line", ",")))
     text = {name: _field(F.col("fields"), name) for name in BAR_COLUMNS}
     has_value = F.coalesce(*[text[name] for name in VALUES]).isNotNull()
     return split.where(~is_blank(text["ticker"]) & text["date"].isNotNull() & has_value).select(
         "file_id",
         "received_at",
-        (F.col("position") + 1).alias("line_no"),
+        (F.col("first_line") + F.col("position")).alias("line_no"),
         text["ticker"].alias("ticker"),
         text["date"].try_cast("date").alias("date"),
         *[parse_number(text[name]).alias(name) for name in PRICES],
@@ -63,36 +97,47 @@ def read_quote_files(files: DataFrame) -> DataFrame:
     )
 
 
-def _inspect(files: DataFrame) -> DataFrame:
-    """Add each file's ``lines``, the ``place`` of each required column (0 if absent) and its ``verdict``."""
+def _split_lines(files: DataFrame) -> DataFrame:
+    """Add the ``lines`` below the header, and the ``place`` in them of each required column, 0 if absent."""
     lines = F.split(F.replace(F.coalesce("body", F.lit("")), F.lit("\r\n"), F.lit("\n")), "\n")
     header = F.regexp_replace(F.col("lines")[0], "\\A\ufeff", "")
     names = F.transform(F.split(header, ","), lambda name: F.lower(F.trim(name)))
-    place = F.struct(*[F.array_position(names, name).cast("int").alias(name) for name in BAR_COLUMNS])
+    place = F.struct(*[F.array_position("names", name).cast("int").alias(name) for name in BAR_COLUMNS])
+    below_header = F.slice("lines", _FIRST_DATA_LINE, F.size("lines"))
+    return (
+        files.withColumn("lines", evaluated_once(lines))
+        .withColumn("names", names)
+        .withColumn("place", evaluated_once(place))
+        .withColumns({"first_line": F.lit(_FIRST_DATA_LINE), "lines": below_header})
+        .drop("names")
+    )
+
+
+def _cut(files: DataFrame) -> DataFrame:
+    """A row for each ``LINES_PER_PIECE`` lines. Only the first keeps the file's ``body``."""
+    offset = F.explode(F.sequence(F.lit(0), F.size("lines"), F.lit(LINES_PER_PIECE)))
+    piece = {
+        "first_line": F.col("first_line") + F.col("offset"),
+        "lines": F.slice("lines", F.col("offset") + 1, LINES_PER_PIECE),
+        "body": F.when(F.col("offset") == 0, F.col("body")),
+    }
+    return files.withColumn("offset", offset).withColumns(piece).drop("offset")
 
+
+def _counted(pieces: DataFrame) -> DataFrame:
     def has_bad_date(line: Column) -> Column:
         text = F.split_part(line, F.lit(","), F.col("place.date"))
         return parse_date(text).isNull() & (text != "")
 
-    data = F.array_remove(F.slice("lines", 2, F.size("lines")), "")
-    bad_dates = F.when(F.col("place.date") > 0, F.size(F.filter(data, has_bad_date))).otherwise(0)
-    counts = F.struct(
-        names_where({name: F.col("place")[name] == 0 for name in BAR_COLUMNS}).alias("missing_columns"),
-        F.size(data).cast("bigint").alias("data_lines"),
-        bad_dates.cast("bigint").alias("bad_dates"),
-    )
-    status = (
-        F.when(F.col("counts.data_lines") == 0, "empty")
-        .when(F.size("counts.missing_columns") > 0, "missing_columns")
-        .when(F.col("counts.bad_dates") > 0, "bad_date")
-        .otherwise("accepted")
-    )
-    return (
-        files.withColumn("lines", evaluated_once(lines))
-        .withColumn("place", evaluated_once(place))
-        .withColumn("counts", evaluated_once(counts))
-        .withColumn("verdict", F.struct(status.alias("status"), "counts.*"))
-    )
+    bad_dates = F.when(F.col("place.date") > 0, F.size(F.filter("lines", has_bad_date))).otherwise(0)
+    counts = {"data_lines": F.size(F.array_remove("lines", "")).cast("bigint"), "bad_dates": bad_dates.cast("bigint")}
+    return pieces.select("*", one_row_each(counts))
+
+
+def _with_file_totals(pieces: DataFrame) -> DataFrame:
+    counts = "data_lines", "bad_dates"
+    totals = [F.sum(name).over(Window.partitionBy("file_id")).alias(name) for name in counts]
+    return pieces.drop(*counts).join(pieces.select("file_id", "first_line", *totals), ["file_id", "first_line"])
 
 
 def _field(fields: Column, name: str) -> Column:

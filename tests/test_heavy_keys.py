@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from marketbars.operators import graphs, history, keyed
 from marketbars.operators.cleaning import usable_quotes
 from marketbars.operators.medians import exact_medians
-from marketbars.sources import summary_csv
+from marketbars.sources import quote_files, summary_csv
 from marketbars.streaming.batches import UpsertTable
 from tests.building import feed, frame, quote
 from tests.comparing import assert_identical, connected_sets
@@ -63,6 +63,15 @@ def test_revisions_of_a_heavy_ticker_are_stitched_from_slices(spark):
     assert_identical(history.bar_revisions(quotes, max_quotes_per_task=10), history.bar_revisions(quotes))
 
 
+@pytest.mark.parametrize("view", [quote_files.file_verdicts, quote_files.file_quotes])
+def test_cutting_large_files_into_pieces_changes_nothing(spark, awkward_dir, monkeypatch, view):
+    files = spark.read.parquet(f"{awkward_dir}/quote_files.parquet")
+    whole = view(quote_files.judge_files(files))
+    monkeypatch.setattr(quote_files, "LARGE_FILE_BYTES", 20)
+    monkeypatch.setattr(quote_files, "LINES_PER_PIECE", 3)
+    assert_identical(view(quote_files.judge_files(files)), whole)
+
+
 @pytest.fixture(scope="module")
 def edges():
     """A shuffled chain, a star around its highest node and a dense clump, cheapest edge first."""
