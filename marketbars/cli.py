@@ -5,7 +5,8 @@ from __future__ import annotations
 import argparse
 import json
 import logging
-from collections.abc import Sequence
+import pkgutil
+from collections.abc import Callable, Sequence
 from dataclasses import asdict
 from datetime import date, datetime, timedelta
 
@@ -79,6 +80,15 @@ class Commands:
         history = BarStore(self.spark, self.options.store).load_ticker(self.options.ticker)
         self.outputs.table("indicator_panel").replace(indicator_panels(history, self.settings))
 
+    def query(self) -> None:
+        """Run a ready-made query and write its result to a table of the same name."""
+        query = self.options.name
+        self.outputs.table(query.__name__).replace(query(self.spark, self.options.data))
+
+    def consolidate(self) -> None:
+        """Rewrite the store as one version, once many saves or appends have made it slow to read."""
+        self.outputs.store.replace(self.outputs.store.load())
+
     def superseded(self) -> None:
         """List the folders of old versions, which can be expired once their readers are done."""
         for path in self.outputs.superseded():
@@ -137,6 +147,13 @@ class Commands:
         return Period.ending(self._run_date(), self.options.lookback)
 
 
+def _ready_made_query(name: str) -> Callable[[SparkSession, str], DataFrame]:
+    try:
+        return pkgutil.resolve_name("marketbars.queries." + name.replace(".", ":"))
+    except (ImportError, AttributeError) as error:
+        raise argparse.ArgumentTypeError(f"no query is named {name}") from error
+
+
 _OPTIONS = {
     "out": dict(required=True, help="folder for the results"),
     "settings": dict(type=IndicatorSettings.from_toml, default=DEFAULTS, help="TOML file with an [indicators] table"),
@@ -149,6 +166,8 @@ _OPTIONS = {
     "source": dict(required=True, help="folder with a ticker=… folder for each ticker"),
     "store": dict(required=True, help="a written bar store, such as OUT/store of a daily run"),
     "ticker": dict(required=True),
+    "name": dict(required=True, type=_ready_made_query, help="module and query, such as reports.top_movers"),
+    "data": dict(required=True, help="folder that holds the input tables as <name>.parquet"),
     "run-date": dict(type=date.fromisoformat, help="last day of the period; today at the exchange by default"),
     "first-date": dict(type=date.fromisoformat, help="first day to backfill; the run date by default"),
     "lookback": dict(default=DEFAULT_LOOKBACK, help="length of the period, such as 5d, 3mo, 2y, ytd or max"),
@@ -167,6 +186,8 @@ _JOBS = {
     Commands.extend: ("bars",),
     Commands.analyse: ("store", "universe"),
     Commands.panel: ("store", "ticker"),
+    Commands.query: ("name", "data"),
+    Commands.consolidate: (),
     Commands.superseded: (),
     Commands.refresh: ("feed", "universe", *_PERIOD, *_STREAM),
     Commands.ingest_files: ("folder", *_STREAM),

@@ -1,4 +1,7 @@
-"""Train each model on the stored history, save it, and score with it."""
+"""Train each model on the stored history, save it, and score with it.
+
+A model is saved under ``model_path``, or else in a new part of the shared work folder.
+"""
 
 from __future__ import annotations
 
@@ -14,58 +17,64 @@ from marketbars.operators.keyed import join_by_date
 from marketbars.operators.signals import signal_forward_returns
 from marketbars.queries.defaults import TRAINING_CUTOFF
 from marketbars.sources.inputs import DataFolder
-from marketbars.sources.outputs import Outputs
+from marketbars.sources.table import Table
 from marketbars.sources.workspace import stage, work_folder
 
 
-def predict_next_direction(spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
+def predict_next_direction(
+    spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF, model_path: str | None = None
+) -> DataFrame:
     """The probability of a higher next close for the bars from the cutoff on, learned from those before."""
     examples = stage(direction.direction_examples(DataFolder(spark, data_dir).daily_bars()), "direction-examples")
     training, later = split_at(examples.where(F.isnotnull("next_date")), cutoff, "next_date")
     model = direction.train_direction(training)
-    save_model(spark, model, work_folder(spark, "direction-model"))
+    save_model(spark, model, model_path or work_folder(spark, "direction-model"))
     return direction.score_direction(model, later)
 
 
-def forecast_volume(spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
+def forecast_volume(
+    spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF, model_path: str | None = None
+) -> DataFrame:
     """A forecast of the next volume for the bars from the cutoff on, learned from those before."""
     examples = stage(volume.volume_examples(DataFolder(spark, data_dir).daily_bars()), "volume-examples")
     training, later = split_at(examples.where(F.isnotnull("next_date")), cutoff, "next_date")
     model = volume.train_volume(training)
-    save_model(spark, model, work_folder(spark, "volume-model"))
+    save_model(spark, model, model_path or work_folder(spark, "volume-model"))
     return volume.score_volume(model, later)
 
 
-def classify_jumps(spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
+def classify_jumps(
+    spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF, model_path: str | None = None
+) -> DataFrame:
     """The probability that a jump from the cutoff on is a split, learned from the jumps before."""
     data = DataFolder(spark, data_dir)
     examples = stage(jumps.jump_examples(data.daily_bars(), data.corporate_actions()), "jump-examples")
     training, later = split_at(examples, cutoff, "date")
     model = jumps.train_jumps(training)
-    save_model(spark, model, work_folder(spark, "jump-model"))
+    save_model(spark, model, model_path or work_folder(spark, "jump-model"))
     return jumps.score_jumps(model, later)
 
 
-def cluster_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
+def cluster_tickers(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Four segments of tickers with similar price movement and liquidity."""
     profiles = stage(segments.ticker_profiles(DataFolder(spark, data_dir).daily_bars()), "ticker-profiles")
-    centres = Outputs.fresh(spark, "segments").table("centres")
+    centres = Table(spark, model_path or work_folder(spark, "segment-centres"))
     centres.replace(segments.learn_centres(profiles, segments.PROFILE, segments.SEGMENTS))
     return profiles.withColumn("segment", segments.nearest_segment(centres.read()))
 
 
-def bar_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def bar_anomaly_scores(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """How unusual each bar is, why, and whether someone should look at it."""
     measures = stage(anomalies.bar_measures(DataFolder(spark, data_dir).daily_bars()), "bar-measures")
-    model = Outputs.fresh(spark, "anomalies").table("model")
+    model = Table(spark, model_path or work_folder(spark, "anomaly-model"))
     model.replace(anomalies.train_anomalies(measures))
     return anomalies.score_anomalies(model.read(), measures)
 
 
-def market_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
+def market_regimes(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Whether the market was calm or turbulent on each day, with the figures behind the label."""
     mood = stage(regimes.market_mood(enrich(DataFolder(spark, data_dir).daily_bars())), "market-mood")
-    centres = Outputs.fresh(spark, "regimes").table("centres")
+    centres = Table(spark, model_path or work_folder(spark, "regime-centres"))
     centres.replace(regimes.train_regimes(mood))
     return regimes.label_regimes(centres.read(), mood)
 

@@ -26,7 +26,7 @@ def read_declared(spark: SparkSession, path: str, schema: str, optional: Iterabl
 
 def read_quote_feed(spark: SparkSession, path: str) -> DataFrame:
     """Raw quotes as the provider sent them. Without ``adj_close`` they count as adjusted."""
-    return _spread(read_declared(spark, path, schemas.QUOTE_FEED, optional=["adj_close"]), "ticker")
+    return _spread(read_declared(spark, path, schemas.QUOTE_FEED, optional=["adj_close"]), "seq")
 
 
 def read_daily_bars(spark: SparkSession, path: str) -> DataFrame:
@@ -41,7 +41,7 @@ def read_quote_file_table(spark: SparkSession, path: str) -> DataFrame:
 
 def read_wide_quotes(spark: SparkSession, path: str) -> DataFrame:
     """Wide downloads. Their columns name the tickers, so the schema comes from the files."""
-    return _spread(require_columns(spark.read.parquet(path), ["seq", "download_id", "date"]), "download_id")
+    return _spread(require_columns(spark.read.parquet(path), ["seq", "download_id", "date"]), "seq")
 
 
 def read_ticker_folders(spark: SparkSession, path: str) -> DataFrame:
@@ -70,8 +70,8 @@ def watchlist_of(spark: SparkSession, tickers: Iterable[str]) -> DataFrame:
 def _spread(rows: DataFrame, key: str) -> DataFrame:
     """Let all cores share the work on an input that has fewer splits than there are cores.
 
-    Such an input is a few megabytes per core at most. Anything larger is left as it is, and gets
-    aggregated before its first shuffle.
+    Such an input is a few megabytes per core at most; anything larger is left as it is. The key must
+    not be one that can be skewed: a unique number, or the ticker of clean bars.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartition(cores, key) if rows.rdd.getNumPartitions() < cores else rows

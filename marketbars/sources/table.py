@@ -30,8 +30,10 @@ class Table:
         return latest.tags.get(name) if latest else None
 
     def read(self) -> DataFrame:
-        parts = self.parts() or [self._versions.require_latest()]
-        return self._spark.read.schema(parts[0].schema).parquet(*(literal_path(part.path) for part in parts))
+        return self._read(self.parts() or [self._versions.require_latest()])
+
+    def read_last_write(self) -> DataFrame:
+        return self._read([self._versions.require_latest()])
 
     def replace(self, rows: DataFrame, **tags: Any) -> None:
         self._write(rows, whole=True, **tags)
@@ -52,6 +54,9 @@ class Table:
         """Folders that new readers no longer use, for a retention job to expire."""
         return self._versions.paths_except(self.parts())
 
+    def _read(self, parts: list[Version]) -> DataFrame:
+        return self._spark.read.schema(parts[0].schema).parquet(*(literal_path(part.path) for part in parts))
+
     def _write(self, rows: DataFrame, **tags: Any) -> None:
         with self._versions.publish(rows.schema, **tags) as version:
             rows.write.parquet(version.path, compression="snappy")

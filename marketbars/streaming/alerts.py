@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -28,29 +28,32 @@ def start_cross_alerts(
     A late bar shifts the windows after it wherever it lands, so the closes are kept, and the crosses
     of each touched ticker are compared with the alerts that stand.
     """
-    closes, outbox = UpsertTable(outputs.table("closes"), BAR_KEY), outputs.table("outbox")
+    closes, outbox, sent = UpsertTable(outputs.table("closes"), BAR_KEY), outputs.table("outbox"), _last_sent(outputs)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        if has_batch(outbox, batch_id):
-            return
-        closes.upsert(batch.select(*BAR_KEY, "close"), batch_id)
+    def news(batch: DataFrame) -> DataFrame:
+        """An alert that is due and also stands appears with both actions, and so cancels out."""
         touched = only_tickers(batch)
         crosses = cross_signals(closes.read_tickers(touched), settings)
-        changes = for_each_list(watchlists, crosses).select(*_ALERT, F.lit(1).alias("change"))
-        if outbox.exists():
-            changes = changes.union(touched(outbox.read()).select(*_ALERT, -_change_of_action()))
-        action = F.when(F.sum("change") > 0, "raise").when(F.sum("change") < 0, "withdraw")
-        news = changes.groupBy(*_ALERT).agg(action.alias("action")).where(F.isnotnull("action"))
-        append_once(outbox, news.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
+        actions = for_each_list(watchlists, crosses).select(*_ALERT, F.lit("raise").alias("action"))
+        if not sent.exists():
+            return actions
+        both = actions.unionByName(touched(standing_alerts(outputs)).withColumn("action", F.lit("withdraw")))
+        return both.groupBy(*_ALERT).agg(F.when(F.count("*") == 1, F.max("action")).alias("action")).dropna()
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        if not has_batch(outbox, batch_id):
+            closes.upsert(batch.select(*BAR_KEY, "close"), batch_id)
+            append_once(outbox, news(batch).withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
+        sent.upsert(outbox.read_last_write(), batch_id)
 
     return start_batches(bars, handle, outputs, every)
 
 
 def standing_alerts(outputs: Outputs) -> DataFrame:
-    """The alerts in the outbox that have been raised and not withdrawn."""
-    balances = outputs.table("outbox").read().groupBy(*_ALERT).agg(F.sum(_change_of_action()).alias("balance"))
-    return balances.where(F.col("balance") > 0).drop("balance")
+    """The alerts that have been raised and not withdrawn since."""
+    return _last_sent(outputs).read().where(F.col("action") == "raise").drop("action")
 
 
-def _change_of_action() -> Column:
-    return F.when(F.col("action") == "raise", 1).otherwise(-1)
+def _last_sent(outputs: Outputs) -> UpsertTable:
+    """The last action on each alert, which spares reading the ever-growing outbox."""
+    return UpsertTable(outputs.table("last_sent"), _ALERT)

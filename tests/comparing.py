@@ -7,10 +7,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# Engines sum in different orders, so a value that lies on a rounding tie may fall one unit either way.
-ROUNDING_UNITS = {"cumulative_return": 1e-4, "rsi_14": 1e-2}
-MAX_SHARE_OF_TIES = 0.001
-
 
 def run_sql(data_dir, sql):
     with duckdb.connect() as connection:
@@ -27,7 +23,7 @@ def assert_same_table(actual, expected):
     assert actual.num_rows == expected.num_rows
     actual, expected = _in_order(actual), _in_order(expected)
     for name in actual.column_names:
-        differs = _differences(name, actual[name], expected[name])
+        differs = _differences(actual[name], expected[name])
         first = np.flatnonzero(differs)[:2]
         assert not differs.any(), (
             f"{name} differs in {differs.sum()} rows: "
@@ -69,11 +65,9 @@ def _in_order(table):
     return pa.table(columns).sort_by([(name, "ascending") for name in exact_first])
 
 
-def _differences(name, actual, expected):
+def _differences(actual, expected):
     nulls_differ = pc.not_equal(actual.is_null(), expected.is_null()).to_numpy()
     if not pa.types.is_floating(actual.type):
         return nulls_differ | pc.not_equal(actual, expected).fill_null(False).to_numpy()
     one, other = actual.fill_null(0).to_numpy(), expected.fill_null(0).to_numpy()
-    apart = ~np.isclose(one, other, rtol=1e-12, atol=1e-9)
-    ties = apart & (np.abs(one - other) <= ROUNDING_UNITS.get(name, 0) * 1.001)
-    return nulls_differ | (apart & ~ties if ties.sum() <= 1 + MAX_SHARE_OF_TIES * len(one) else apart)
+    return nulls_differ | ~np.isclose(one, other, rtol=1e-12, atol=1e-9)

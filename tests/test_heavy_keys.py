@@ -53,14 +53,14 @@ def test_medians_are_exact(spark, bins):
     assert medians.count() == len(groups)
 
 
-def test_revisions_of_a_heavy_ticker_are_stitched_from_slices(spark):
+def test_revisions_of_a_heavy_bar_are_stitched_from_slices(spark):
     random = np.random.default_rng(1)
     restated = [
         quote("HOT", random.integers(2), random.choice([1, 1, 1, 2, None]), minutes=int(random.integers(200)) / 4)
         for _ in range(300)
     ]
     quotes = usable_quotes(feed(spark, *restated, quote("COLD", 0, 1), quote("COLD", 0, 2, minutes=5)))
-    assert_identical(history.bar_revisions(quotes, max_quotes_per_task=10), history.bar_revisions(quotes))
+    assert_identical(history.bar_revisions(quotes, max_copies_in_window=10), history.bar_revisions(quotes))
 
 
 @pytest.mark.parametrize("view", [quote_files.file_verdicts, quote_files.file_quotes])

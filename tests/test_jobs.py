@@ -15,7 +15,7 @@ from marketbars.plans import daily, imports, stages
 from marketbars.settings import Period, run_cutoff
 from marketbars.sources.inputs import read_quote_feed, watchlist_of
 from marketbars.sources.summary_csv import SummaryCsv
-from tests.building import bars, column, day, feed, frame, market_rows, quote, tuples
+from tests.building import bar_rows, bars, column, day, feed, frame, market_rows, quote, tuples
 
 PERIOD = Period(day(-1), day(200))
 
@@ -159,6 +159,22 @@ def test_a_store_that_pandas_appended_to_twice_can_be_taken_over(spark, outputs,
     ]
 
 
+def test_any_ready_made_query_can_be_written_to_a_table(spark, outputs, awkward_dir, capsys):
+    command = "query", "--data", awkward_dir, "--out", outputs.root, "--name"
+    assert run_command(spark, capsys, *command, "quality.missing_sessions")[0] == 0
+    assert outputs.table("missing_sessions").read().columns == ["ticker", "gap_start", "gap_end", "sessions"]
+    with pytest.raises(SystemExit):
+        run_command(spark, capsys, *command, "quality.unheard_of")
+
+
+def test_consolidating_leaves_the_same_bars_in_one_version(spark, outputs, capsys):
+    for ticker in "AB":
+        outputs.store.save(bars(spark, bar_rows(ticker, [1, 2])))
+    assert run_command(spark, capsys, "consolidate", "--out", outputs.root)[0] == 0
+    assert column(outputs.store.load(), "ticker") == ["A", "A", "B", "B"]
+    assert len(outputs.superseded()) == 2
+
+
 def test_the_analysis_writes_every_table_from_a_store(spark, outputs, capsys):
     outputs.store.save(enrich(bars(spark, market_rows(3, 60, seed=6))))
     places = "--store", outputs.store.path, "--out", outputs.root
