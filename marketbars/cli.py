@@ -23,7 +23,6 @@ from marketbars.plans.running import RunReport
 from marketbars.session import build_session
 from marketbars.settings import DAILY_RUN_TIME, DEFAULT_LOOKBACK, DEFAULTS, IndicatorSettings, Period
 from marketbars.sources import inputs
-from marketbars.sources.arrivals import stream_folder
 from marketbars.sources.outputs import Outputs
 from marketbars.sources.quote_files import read_landing_folder, stream_landing_folder
 from marketbars.sources.store import MAX_TICKER_FOLDERS, BarStore
@@ -123,17 +122,20 @@ class Commands:
 
     def overdue_requests(self) -> StreamingQuery:
         """Keep a table of the requested tickers that were not answered in time."""
-        requests = stream_folder(self.spark, self.options.deliveries, schemas.DELIVERIES, self.options.files_per_batch)
+        requests = self._stream(self.options.deliveries, schemas.DELIVERIES)
         return monitoring.start_overdue_requests(requests, self._feed_stream(), self.outputs, every=self.options.every)
 
     def _feed(self) -> DataFrame:
         return inputs.read_quote_feed(self.spark, self.options.feed)
 
+    def _stream(self, folder: str, schema: str) -> DataFrame:
+        return inputs.stream_folder(self.spark, folder, schema, self.options.files_per_batch)
+
     def _feed_stream(self) -> DataFrame:
-        return stream_folder(self.spark, self.options.feed, schemas.QUOTE_FEED, self.options.files_per_batch)
+        return self._stream(self.options.feed, schemas.QUOTE_FEED)
 
     def _bar_stream(self) -> DataFrame:
-        return stream_folder(self.spark, self.options.bars, schemas.DAILY_BARS, self.options.files_per_batch)
+        return self._stream(self.options.bars, schemas.DAILY_BARS)
 
     def _watchlists(self) -> DataFrame:
         if self.options.tickers:

@@ -6,64 +6,56 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketbars.queries.defaults import RUN_PERIOD
 from marketbars.settings import DEFAULTS, Period
-from marketbars.sources.arrivals import replay
 from marketbars.sources.inputs import DataFolder
 from marketbars.sources.outputs import Outputs
 from marketbars.streaming import alerts, indicators, monitoring, quotes, refresh
+from marketbars.streaming.backfill import backfill
 
 
 def refresh_store(spark: SparkSession, data_dir: str, period: Period = RUN_PERIOD) -> DataFrame:
     """The enriched store after all deliveries have streamed in."""
     data, outputs = DataFolder(spark, data_dir), Outputs.fresh(spark, "refresh", max_ticker_folders=0)
-    feed = replay(data.quote_feed(), outputs.path("landing"))
-    refresh.start_refresh(feed, data.watchlists(), period, outputs).awaitTermination()
+    backfill(refresh.start_refresh, data.quote_feed(), outputs=outputs, watchlists=data.watchlists(), period=period)
     return outputs.store.load()
 
 
 def stream_quote_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of current bars after all CSV files have landed."""
     outputs = Outputs.fresh(spark, "file-ingest")
-    files = replay(DataFolder(spark, data_dir).quote_files(), outputs.path("landing"))
-    quotes.start_file_ingest(files, outputs).awaitTermination()
+    backfill(quotes.start_file_ingest, DataFolder(spark, data_dir).quote_files(), outputs=outputs)
     return quotes.current_file_bars(outputs)
 
 
 def stream_latest_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The board of each ticker's newest quote after the whole feed."""
     outputs = Outputs.fresh(spark, "quote-board")
-    feed = replay(DataFolder(spark, data_dir).quote_feed(), outputs.path("landing"))
-    quotes.start_quote_board(feed, outputs).awaitTermination()
+    backfill(quotes.start_quote_board, DataFolder(spark, data_dir).quote_feed(), outputs=outputs)
     return quotes.quote_board(outputs)
 
 
 def stream_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticker's current indicators after all bars have streamed in."""
     outputs = Outputs.fresh(spark, "live-indicators")
-    bars = replay(DataFolder(spark, data_dir).daily_bars(), outputs.path("landing"))
-    indicators.start_indicators(bars, outputs).awaitTermination()
+    backfill(indicators.start_indicators, DataFolder(spark, data_dir).daily_bars(), outputs=outputs)
     return indicators.current_indicators(outputs).drop("volume", "bb_mid", DEFAULTS.volume_sma)
 
 
 def stream_cross_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cross alerts that stand after all bars have streamed in."""
     data, outputs = DataFolder(spark, data_dir), Outputs.fresh(spark, "cross-alerts")
-    bars = replay(data.daily_bars(), outputs.path("landing"))
-    alerts.start_cross_alerts(bars, data.watchlists(), outputs).awaitTermination()
+    backfill(alerts.start_cross_alerts, data.daily_bars(), outputs=outputs, watchlists=data.watchlists())
     return alerts.standing_alerts(outputs)
 
 
 def stream_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's health in ten-minute windows."""
     outputs = Outputs.fresh(spark, "feed-health")
-    feed = replay(DataFolder(spark, data_dir).quote_feed(), outputs.path("landing"))
-    monitoring.start_feed_health(feed, outputs).awaitTermination()
+    backfill(monitoring.start_feed_health, DataFolder(spark, data_dir).quote_feed(), outputs=outputs)
     return monitoring.feed_health(outputs)
 
 
 def stream_overdue_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The requested tickers that were answered late or never."""
     data, outputs = DataFolder(spark, data_dir), Outputs.fresh(spark, "overdue-requests")
-    deliveries = replay(data.deliveries(), outputs.path("landing/deliveries"))
-    feed = replay(data.quote_feed(), outputs.path("landing/feed"))
-    monitoring.start_overdue_requests(deliveries, feed, outputs).awaitTermination()
+    backfill(monitoring.start_overdue_requests, data.deliveries(), data.quote_feed(), outputs=outputs)
     return monitoring.overdue_requests(outputs)

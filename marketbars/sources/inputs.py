@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from marketbars import schemas
 from marketbars.functions.parsing import utc_day
@@ -61,6 +62,11 @@ def read_ticker_folders(spark: SparkSession, path: str) -> DataFrame:
         return stage(bars, "imported-bars")
 
 
+def stream_folder(spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int) -> DataFrame:
+    """A stream of the Parquet files in a landing folder, present and future, with a declared schema."""
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+
+
 def watchlist_of(spark: SparkSession, tickers: Iterable[str]) -> DataFrame:
     """A watchlist table that holds one list of the given tickers."""
     entries = F.lit(list(tickers)).cast("array<string>")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import tempfile
+import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -14,6 +15,7 @@ from marketbars.sources.files import Folder, literal_path
 
 _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_lock = threading.RLock()
 _staging_folders: dict[str, str] = {}
 
 
@@ -36,24 +38,24 @@ def stage(rows: DataFrame, purpose: str) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` in the executors while several sinks read them. Lost blocks are recomputed."""
-    if rows.is_cached:
-        yield rows
-        return
+    with session_setting(rows.sparkSession, "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", "true"):
+        rows.persist()
     try:
-        yield rows.persist()
+        yield rows
     finally:
         rows.unpersist()
 
 
 @contextmanager
 def session_setting(spark: SparkSession, name: str, value: object) -> Iterator[None]:
-    """Change a setting of the session for the length of a block."""
-    before = spark.conf.get(name)
-    spark.conf.set(name, str(value))
-    try:
-        yield
-    finally:
-        spark.conf.set(name, before)
+    """Change a setting of the session for the length of a block, one thread at a time."""
+    with _lock:
+        before = spark.conf.get(name)
+        spark.conf.set(name, str(value))
+        try:
+            yield
+        finally:
+            spark.conf.set(name, before)
 
 
 def _staging_folder(spark: SparkSession) -> str:

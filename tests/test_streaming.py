@@ -12,8 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from marketbars import schemas
 from marketbars.operators.indicators import enrich
 from marketbars.settings import IndicatorSettings, Period
-from marketbars.sources.arrivals import stream_folder
-from marketbars.sources.inputs import watchlist_of
+from marketbars.sources.inputs import stream_folder, watchlist_of
 from marketbars.sources.quote_files import stream_landing_folder
 from marketbars.streaming import alerts, indicators, monitoring, quotes, refresh
 from tests.building import NOON, arrow_table, bar_rows, bars, day, market_rows, numbered, quote, tuples
