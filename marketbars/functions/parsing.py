@@ -7,8 +7,6 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from marketbars.settings import EXCHANGE_SUFFIX
-
 # Spark's casts also accept "2024-1-5", "12d" and hexadecimal floats, so the shape is checked first.
 # The possessive quantifiers keep the check linear on long junk.
 _ISO_DATE = r"\A(?!0000)\d{4}-\d\d-\d\d\z"
@@ -17,21 +15,6 @@ _DECIMAL = r"\A *+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+ *+\z"
 
 _LARGEST_EXACT_DOUBLE = 2.0**53
 _LONG_LIMIT = 2.0**63
-_SECONDS_PER_DAY = 86_400
-
-
-def evaluated_once(value: Column) -> Column:
-    """Use in ``withColumn`` for a parsed value that later filters test.
-
-    The optimizer copies a plain expression into every comparison that it pushes down, but leaves
-    the output of a generator alone.
-    """
-    return F.explode(F.array(value))
-
-
-def is_blank(text: Column) -> Column:
-    """Null, empty or only spaces."""
-    return text.isNull() | (F.trim(text) == "")
 
 
 def parse_date(text: Column) -> Column:
@@ -62,15 +45,5 @@ def parse_volume(text: Column) -> Column:
     return F.coalesce(volume, F.lit(0))
 
 
-def utc_day(moment: Column | str) -> Column:
-    """The UTC date of a timestamp, whatever the session's time zone."""
-    return F.date_from_unix_date(F.floor(F.unix_seconds(moment) / _SECONDS_PER_DAY).cast("int"))
-
-
-def label(ticker: Column | str = "ticker") -> Column:
-    """The ticker as reports show it, without the exchange suffix."""
-    return F.replace(ticker, F.lit(EXCHANGE_SUFFIX), F.lit(""))
-
-
 def _decimal_value(text: Column) -> Column:
     return F.when(text.rlike(_DECIMAL), text.try_cast("double"))

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketbars.functions.parsing import utc_day
 from marketbars.functions.series import MARKET
+from marketbars.functions.times import seconds_between, utc_day
 
 # 2**14 registers: a standard error of 0.8% in sketches of 16 KB at most.
 _SKETCH_PRECISION = 14
@@ -73,7 +73,7 @@ def delivery_audit(deliveries: DataFrame, typed: DataFrame) -> DataFrame:
         F.when(logged, F.coalesce("skipped", F.array())).alias("skipped"),
         "row_count",
         "usable_rows",
-        ((F.unix_micros("received_at") - F.unix_micros("requested_at")) / 1e6).alias("delay_sec"),
+        seconds_between("requested_at", "received_at").alias("delay_sec"),
     )
 
 

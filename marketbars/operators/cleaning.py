@@ -9,9 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketbars.functions.numeric import finite, is_jump
-from marketbars.functions.parsing import evaluated_once, is_blank, parse_date, parse_number, parse_volume, whole_volume
-from marketbars.functions.reshape import names_where
+from marketbars.functions.parsing import parse_date, parse_number, parse_volume, whole_volume
+from marketbars.functions.reshape import evaluated_once, names_where
 from marketbars.functions.series import TICKER, Series, date_if_valid
+from marketbars.functions.text import is_blank
 from marketbars.operators.keyed import best_per_key
 from marketbars.schemas import BAR_COLUMNS, PRICES, VALUES, has_column, require_columns
 

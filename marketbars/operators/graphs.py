@@ -1,6 +1,6 @@
 """Connected components and spanning forests of edge tables with ``source`` and ``target`` columns.
 
-Both contract the graph with joins and aggregates, shrinking it by a constant factor every step or
+Both merge nodes with joins and aggregates, shrinking the graph by a constant factor every step or
 two and staging each step in the shared folder. Once a count shows that at most ``task_edges`` edges
 are left, one task settles them, since a further step would cost more than the work that remains.
 Pass edges that are cheap to read again, such as a staged table.
@@ -27,7 +27,7 @@ def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> Data
         return stage(_components_in_task(edges), "components")
     lowest_nearby = _from_both_ends(edges).groupBy("node").agg(F.least("node", F.min("neighbour")).alias("component"))
     groups = _follow_to_roots(stage(lowest_nearby, "parents"))
-    between_groups = _contract(edges.select("source", "target"), groups).distinct()
+    between_groups = _collapse(edges.select("source", "target"), groups).distinct()
     merged = connected_components(stage(between_groups, "edges"), task_edges)
     return stage(_relabel(groups, "component", merged), "components")
 
@@ -41,7 +41,7 @@ def spanning_forest(edges: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame
         return _forest_in_task(edges)
     cheapest = _from_both_ends(edges).groupBy("node").agg(F.min(F.struct("cost", "source", "target")).alias("edge"))
     chosen = stage(cheapest.select("edge.*").distinct(), "forest-edges")
-    between_trees = _contract(edges, connected_components(chosen, task_edges))
+    between_trees = _collapse(edges, connected_components(chosen, task_edges))
     remaining = stage(between_trees.groupBy("source", "target").agg(F.min("cost").alias("cost")), "edges")
     return chosen.select("cost").union(spanning_forest(remaining, task_edges))
 
@@ -67,7 +67,7 @@ def _follow_to_roots(parents: DataFrame) -> DataFrame:
         parents = ancestors
 
 
-def _contract(edges: DataFrame, components: DataFrame) -> DataFrame:
+def _collapse(edges: DataFrame, components: DataFrame) -> DataFrame:
     """The edges between different components, with the components as their ends."""
     moved = _relabel(stage(_relabel(edges, "source", components), "edges"), "target", components)
     crossing = moved.where(F.col("source") != F.col("target"))

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketbars.functions.numeric import percent_change
-from marketbars.functions.parsing import label
 from marketbars.functions.reshape import one_row_each
 from marketbars.functions.series import TICKER, Series, date_if_valid, last_valid
+from marketbars.functions.text import label
 from marketbars.operators.indicators import daily_return
 from marketbars.schemas import CROSSES, VALUES, has_column, require_columns
 from marketbars.settings import DEFAULTS, PANEL_DAYS, SESSIONS_PER_YEAR, IndicatorSettings
@@ -47,7 +47,7 @@ def latest_snapshot(enriched: DataFrame, settings: IndicatorSettings = DEFAULTS)
 def rebase_prices(bars: DataFrame) -> DataFrame:
     """Closes as an index that is 100 on the ticker's first bar."""
     rebased = F.try_divide("close", F.first("close").over(TICKER.so_far)) * 100
-    return bars.select("ticker", label().alias("label"), "date", rebased.alias("rebased"))
+    return bars.select("ticker", label("ticker").alias("label"), "date", rebased.alias("rebased"))
 
 
 def trailing_days(bars: DataFrame, days: int = PANEL_DAYS) -> DataFrame:
@@ -62,7 +62,7 @@ def indicator_panels(enriched: DataFrame, settings: IndicatorSettings = DEFAULTS
     overlays = [settings.short_sma, settings.long_sma, "bb_upper", "bb_lower"]
     shown = ["close", *[name for name in overlays if has_column(enriched, name)], *oscillator]
     recent = trailing_days(require_columns(enriched, shown), days)
-    return recent.select("ticker", label().alias("label"), "date", *shown)
+    return recent.select("ticker", label("ticker").alias("label"), "date", *shown)
 
 
 def resample_bars(bars: DataFrame, grains: tuple[str, ...] = ("week", "month")) -> DataFrame:

@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketbars.functions.numeric import growth_factor
-from marketbars.functions.parsing import label
 from marketbars.functions.series import WATCHLIST
+from marketbars.functions.text import label
 from marketbars.operators.indicators import daily_returns
 from marketbars.operators.keyed import for_each_list, salted_join
 from marketbars.operators.signals import latest_signals
@@ -58,8 +58,7 @@ def return_matrices(bars: DataFrame, watchlists: DataFrame) -> DataFrame:
         .groupBy("list_id", "date")
         .agg(F.sort_array(F.collect_list(F.struct("position", "daily_return"))).alias("cells"))
     )
-    labels = F.transform("tickers", lambda ticker: label(ticker))
-    labelled = rows.join(headers.select("list_id", labels.alias("labels")), "list_id")
+    labelled = rows.join(headers.select("list_id", F.transform("tickers", label).alias("labels")), "list_id")
     return labelled.select(
         "list_id", "date", "labels", _spread_out(F.col("cells"), F.size("labels")).alias("daily_returns")
     )

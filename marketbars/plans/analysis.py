@@ -7,7 +7,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketbars.functions.parsing import label
+from marketbars.functions.text import label
 from marketbars.operators.correlation import watchlist_correlation
 from marketbars.operators.keyed import for_each_list
 from marketbars.operators.signals import latest_signals
@@ -61,7 +61,7 @@ def _overview(outputs: Outputs, watchlists: DataFrame, settings: IndicatorSettin
     )
     listed = for_each_list(watchlists, reduce(lambda one, other: one.join(other, "ticker"), per_ticker))
     return listed.join(strong_peers, ["list_id", "ticker"], "left").select(
-        *("list_id", "ticker", label().alias("label"), "close", "daily_return", "cumulative_return"),
+        *("list_id", "ticker", label("ticker").alias("label"), "close", "daily_return", "cumulative_return"),
         *(settings.rsi, "volume_ratio", "signals", "rebased", "panel_bars"),
         F.coalesce("strong_peers", F.lit(0)).alias("strong_peers"),
     )

@@ -18,7 +18,7 @@ from marketbars.plans.stages import NO_BAR_IN_FILES
 from marketbars.schemas import BAR_COLUMNS
 from marketbars.settings import DEFAULTS, IndicatorSettings
 from marketbars.sources.outputs import Outputs
-from marketbars.sources.quote_files import file_quotes, judge_files, rejected_files
+from marketbars.sources.quote_files import file_quotes, inspect_files, rejected_files
 from marketbars.sources.workspace import cached
 
 DOWNLOADED_TICKER = Series(("download_id", "ticker"))
@@ -34,12 +34,12 @@ def run_quote_files(
     """
 
     def job() -> RunReport:
-        judged = judge_files(files)
-        with cached(dedupe_bars(file_quotes(judged)).select(*BAR_COLUMNS)) as winners:
+        inspected = inspect_files(files)
+        with cached(dedupe_bars(file_quotes(inspected)).select(*BAR_COLUMNS)) as winners:
             report, _ = side_by_side(
                 outputs.spark,
                 lambda: publish_bars(winners, outputs, settings, updated_at, NO_BAR_IN_FILES),
-                lambda: outputs.table("quarantine").replace(rejected_files(judged)),
+                lambda: outputs.table("quarantine").replace(rejected_files(inspected)),
             )
         return report
 

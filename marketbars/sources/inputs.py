@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from marketbars import schemas
-from marketbars.functions.parsing import utc_day
+from marketbars.functions.times import utc_day
 from marketbars.schemas import require_columns
 from marketbars.sources.workspace import session_setting, stage
 

@@ -4,7 +4,7 @@ Spark's CSV reader applies one header to a whole folder, so these files are spli
 expressions instead. A file is comma-separated without quoting. Header names match ignoring case
 and outer spaces, and the first of equal names counts.
 
-An ordinary file is judged and parsed where it is read, without a shuffle. A large one is cut into
+An ordinary file is inspected and parsed where it is read, without a shuffle. A large one is cut into
 pieces of lines that are spread over the cluster, and its verdict is summed from theirs.
 """
 
@@ -15,8 +15,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketbars.functions.numeric import holds
-from marketbars.functions.parsing import evaluated_once, is_blank, parse_date, parse_number, parse_volume
-from marketbars.functions.reshape import names_where, one_row_each
+from marketbars.functions.parsing import parse_date, parse_number, parse_volume
+from marketbars.functions.reshape import evaluated_once, names_where, one_row_each
+from marketbars.functions.text import is_blank
 from marketbars.schemas import BAR_COLUMNS, PRICES, VALUES
 from marketbars.sources.workspace import stage
 
@@ -46,10 +47,10 @@ def stream_landing_folder(spark: SparkSession, folder: str, files_per_batch: int
 
 def read_quote_files(files: DataFrame) -> DataFrame:
     """The typed bars of those files that are accepted."""
-    return file_quotes(judge_files(files))
+    return file_quotes(inspect_files(files))
 
 
-def judge_files(files: DataFrame) -> DataFrame:
+def inspect_files(files: DataFrame) -> DataFrame:
     """The ``lines`` of each file, in one or more pieces, with the verdict on the whole file.
 
     ``status`` is the first that applies of empty, missing_columns, bad_date and accepted.
@@ -69,19 +70,19 @@ def judge_files(files: DataFrame) -> DataFrame:
     return pieces.withColumn("missing_columns", missing).withColumn("status", status)
 
 
-def file_verdicts(judged: DataFrame) -> DataFrame:
-    """Each file of ``judge_files`` once, with its status, missing columns, data lines and bad dates."""
-    return judged.where(F.col("first_line") == _FIRST_DATA_LINE).drop("lines", "place", "first_line")
+def file_verdicts(inspected: DataFrame) -> DataFrame:
+    """Each file of ``inspect_files`` once, with its status, missing columns, data lines and bad dates."""
+    return inspected.where(F.col("first_line") == _FIRST_DATA_LINE).drop("lines", "place", "first_line")
 
 
-def rejected_files(judged: DataFrame) -> DataFrame:
+def rejected_files(inspected: DataFrame) -> DataFrame:
     """The files to quarantine, whole and with their verdict."""
-    return file_verdicts(judged).where(F.col("status") != "accepted")
+    return file_verdicts(inspected).where(F.col("status") != "accepted")
 
 
-def file_quotes(judged: DataFrame) -> DataFrame:
+def file_quotes(inspected: DataFrame) -> DataFrame:
     """The typed bars of the accepted files. Lines without a ticker, a date or any value give none."""
-    accepted = judged.where(F.col("status") == "accepted")
+    accepted = inspected.where(F.col("status") == "accepted")
     lines = accepted.select("*", F.posexplode("lines").alias("position", "line"))
     split = lines.withColumn("fields", evaluated_once(F.split("line", ",")))
     text = {name: _field(F.col("fields"), name) for name in BAR_COLUMNS}

@@ -29,6 +29,9 @@ _MIN_BUCKETS = 8
 
 # The characters that Spark and Hive percent-encode in the name of a partition folder.
 _ESCAPED_IN_FOLDERS = "\"#%'*/:=?[\\]^{\x7f" + "".join(map(chr, range(1, 32)))
+# Junk that arrives as a ticker may be too long for a folder name once escaped, or not survive as one.
+_MAX_TICKER_BYTES = 80
+_NO_FOLDER_NAME = r"\x00|\A__HIVE_DEFAULT_PARTITION__\z"
 
 
 class BarStore:
@@ -55,26 +58,34 @@ class BarStore:
 
     def replace(self, bars: DataFrame, tickers: DataFrame | None = None) -> DataFrame:
         """Make ``bars`` the whole store."""
-        return self._write(bars, _buckets_for(_distinct(tickers, bars), self._max_ticker_folders), None)
+        return self._write(bars, _buckets_for(_distinct(tickers, bars), self._max_ticker_folders))
 
     def save(self, bars: DataFrame, tickers: DataFrame | None = None) -> DataFrame:
         """Replace the history of some tickers and keep all others. One listed without bars is dropped."""
-        tickers, index = _distinct(tickers, bars), self._index_for(bars)
-        kept = None if index is None else index.join(tickers, "ticker", "left_anti")
-        return self._write(bars, _buckets_for(tickers, self._max_ticker_folders), kept)
+        tickers, latest = _distinct(tickers, bars), self._latest_matching(bars)
+        if latest is None:
+            return self.replace(bars, tickers)
+        kept = self._index(latest).join(tickers, "ticker", "left_anti")
+        return self._write(bars, _buckets_for(tickers, self._max_ticker_folders), kept, intact_from=latest.number + 1)
 
     def append(self, bars: DataFrame, tickers: DataFrame | None = None) -> DataFrame:
         """Add bars of new days. They are few per ticker, so tickers always share files."""
-        return self._write(bars, _buckets_for(_distinct(tickers, bars), 0), self._index_for(bars))
+        tickers, latest = _distinct(tickers, bars), self._latest_matching(bars)
+        if latest is None:
+            return self.replace(bars, tickers)
+        return self._write(bars, _buckets_for(tickers, 0), self._index(latest), latest.tags["intact_from"])
 
     def load(self) -> DataFrame:
         """All bars. Stray files in the store's folders are ignored."""
         latest = self._versions.require_latest()
-        parts = [self._read(latest)]
-        for version in self._earlier_live(latest):
+
+        def live_bars(version: Version) -> DataFrame:
+            if version.number >= latest.tags["intact_from"]:
+                return self._read(version)
             current = self._index(latest).where(F.col("version") == version.name)
-            parts.append(self._read(version).join(current, "ticker", "left_semi"))
-        return reduce(DataFrame.unionByName, parts)
+            return self._read(version).join(current, "ticker", "left_semi")
+
+        return reduce(DataFrame.unionByName, map(live_bars, [latest, *self._earlier_live(latest)]))
 
     def load_ticker(self, ticker: str) -> DataFrame:
         """The bars of one ticker, matched exactly. Only its own folders are listed and read."""
@@ -90,27 +101,29 @@ class BarStore:
         latest = self._versions.latest()
         return self._versions.paths_except([latest, *self._earlier_live(latest)] if latest else [])
 
-    def _write(self, bars: DataFrame, buckets: int | None, kept: DataFrame | None) -> DataFrame:
+    def _write(
+        self, bars: DataFrame, buckets: int | None, kept: DataFrame | None = None, intact_from: int = 0
+    ) -> DataFrame:
+        """``kept`` is what stays of the index. Versions numbered ``intact_from`` or higher have lost no ticker."""
         if buckets:
             laid_out = bars.repartition(buckets, "ticker").withColumn("bucket", _bucket(F.col("ticker"), buckets))
             writer = laid_out.sortWithinPartitions("bucket", *BAR_KEY).write.partitionBy("bucket")
         else:
             writer = bars.repartition("ticker").sortWithinPartitions(*BAR_KEY).write.partitionBy("ticker")
-        with self._versions.publish(bars.schema, buckets=buckets, whole=kept is None) as version:
+        tags = {"buckets": buckets, "whole": kept is None, "intact_from": intact_from}
+        with self._versions.publish(bars.schema, **tags) as version:
             writer.parquet(f"{version.path}/bars", compression="snappy")
             written = self._read(version)
             index = written.select("ticker").distinct().withColumn("version", F.lit(version.name))
             (index if kept is None else index.unionByName(kept)).write.parquet(f"{version.path}/index")
         return written
 
-    def _index_for(self, bars: DataFrame) -> DataFrame | None:
-        """The present index, once it is clear that ``bars`` can be stored beside the present bars."""
+    def _latest_matching(self, bars: DataFrame) -> Version | None:
+        """The latest version, once it is clear that ``bars`` can be stored beside its bars."""
         latest = self._versions.latest()
-        if latest is None:
-            return None
-        if _column_types(bars.schema) != _column_types(latest.schema):
+        if latest and _column_types(bars.schema) != _column_types(latest.schema):
             raise ValueError(f"{self.path} holds {latest.schema.simpleString()}, not {bars.schema.simpleString()}")
-        return self._index(latest)
+        return latest
 
     def _index(self, version: Version) -> DataFrame:
         return self._spark.read.schema("ticker string, version string").parquet(literal_path(f"{version.path}/index"))
@@ -146,8 +159,11 @@ def _distinct(tickers: DataFrame | None, bars: DataFrame) -> DataFrame:
 
 def _buckets_for(tickers: DataFrame, max_ticker_folders: int) -> int | None:
     """The number of hash buckets to write, or None for a folder per ticker."""
-    count = tickers.count()
-    return None if count <= max_ticker_folders else max(_MIN_BUCKETS, math.ceil(count / _TICKERS_PER_BUCKET))
+    unfit = (F.octet_length("ticker") > _MAX_TICKER_BYTES) | F.col("ticker").rlike(_NO_FOLDER_NAME)
+    count, unfit_for_folders = tickers.agg(F.count("*"), F.count_if(unfit)).first()
+    if count <= max_ticker_folders and not unfit_for_folders:
+        return None
+    return max(_MIN_BUCKETS, math.ceil(count / _TICKERS_PER_BUCKET))
 
 
 def _bucket(ticker: Column, buckets: int) -> Column:

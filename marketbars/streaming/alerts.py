@@ -31,14 +31,14 @@ def start_cross_alerts(
     closes, outbox, sent = UpsertTable(outputs.table("closes"), BAR_KEY), outputs.table("outbox"), _last_sent(outputs)
 
     def news(batch: DataFrame) -> DataFrame:
-        """An alert that is due and also stands appears with both actions, and so cancels out."""
+        """The alerts that are due but do not stand, and those that stand but are no longer due."""
         touched = only_tickers(batch)
         crosses = cross_signals(closes.read_tickers(touched), settings)
-        actions = for_each_list(watchlists, crosses).select(*_ALERT, F.lit("raise").alias("action"))
-        if not sent.exists():
-            return actions
-        both = actions.unionByName(touched(standing_alerts(outputs)).withColumn("action", F.lit("withdraw")))
-        return both.groupBy(*_ALERT).agg(F.when(F.count("*") == 1, F.max("action")).alias("action")).dropna()
+        alerts = for_each_list(watchlists, crosses).select(*_ALERT, F.lit(1).alias("due"))
+        if sent.exists():
+            both = alerts.unionByName(touched(standing_alerts(outputs)).withColumn("due", F.lit(-1)))
+            alerts = both.groupBy(*_ALERT).agg(F.sum("due").alias("due")).where(F.col("due") != 0)
+        return alerts.select(*_ALERT, F.when(F.col("due") > 0, "raise").otherwise("withdraw").alias("action"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if not has_batch(outbox, batch_id):

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from marketbars.functions.parsing import utc_day
+from marketbars.functions.times import seconds_between, utc_day
 from marketbars.operators.audit import requested_tickers
 from marketbars.operators.cleaning import coerce_types, usable_quotes
 from marketbars.sources.outputs import Outputs
@@ -59,9 +59,8 @@ def start_overdue_requests(
     keeping the earliest time of each side needs neither, and lets an answer precede its request.
     """
     answers = usable_quotes(feed).select(*_REQUEST, "received_at")
-    outcome = F.when(F.isnull("answered_at"), "never").when(
-        F.unix_micros("answered_at") - F.unix_micros("requested_at") > deadline // timedelta(microseconds=1), "late"
-    )
+    is_late = seconds_between("requested_at", "answered_at") > deadline.total_seconds()
+    outcome = F.when(F.isnull("answered_at"), "never").when(is_late, "late")
     requests = (
         requested_tickers(deliveries)
         .unionByName(answers, allowMissingColumns=True)

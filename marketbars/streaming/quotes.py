@@ -12,7 +12,7 @@ from marketbars.operators.keyed import only_tickers, top_per_key
 from marketbars.plans.running import side_by_side
 from marketbars.schemas import BAR_COLUMNS, BAR_KEY
 from marketbars.sources.outputs import Outputs
-from marketbars.sources.quote_files import file_quotes, judge_files, rejected_files
+from marketbars.sources.quote_files import file_quotes, inspect_files, rejected_files
 from marketbars.sources.workspace import cached
 from marketbars.streaming.batches import UpsertTable, append_once, start_batches
 
@@ -24,11 +24,11 @@ def start_file_ingest(files: DataFrame, outputs: Outputs, every: str | None = No
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        judged = judge_files(batch)
+        inspected = inspect_files(batch)
         side_by_side(
             outputs.spark,
-            lambda: _file_bars(outputs).upsert(dedupe_bars(file_quotes(judged)).drop("copies"), batch_id),
-            lambda: append_once(outputs.table("quarantine"), rejected_files(judged), batch_id),
+            lambda: _file_bars(outputs).upsert(dedupe_bars(file_quotes(inspected)).drop("copies"), batch_id),
+            lambda: append_once(outputs.table("quarantine"), rejected_files(inspected), batch_id),
         )
 
     return start_batches(files, handle, outputs, every)

@@ -15,7 +15,7 @@ from marketbars.plans.running import publish_summary, side_by_side
 from marketbars.schemas import BAR_KEY
 from marketbars.settings import DEFAULTS, IndicatorSettings, Period
 from marketbars.sources.outputs import Outputs
-from marketbars.sources.workspace import stage
+from marketbars.sources.workspace import cached
 from marketbars.streaming.batches import UpsertTable, append_once, start_batches
 
 
@@ -39,21 +39,24 @@ def start_refresh(
     def rebuilt(tickers: DataFrame) -> DataFrame:
         return enrich(complete_bars(within(delivered.read_tickers(only_tickers(tickers)), period)), settings)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        typed = coerce_types(batch)
-        quotes = adjust_prices(usable(typed).drop("delivery_id"))
-        tickers = batch.select("ticker").distinct().join(watched.read(), "ticker", "left_semi")
-        touched, *_ = side_by_side(
-            outputs.spark,
-            lambda: stage(tickers, "touched-tickers"),
-            lambda: delivered.upsert(dedupe_bars(quotes).drop("copies"), batch_id),
-            lambda: append_once(outputs.table("quarantine"), rejected(typed), batch_id),
-        )
+    def update(touched: DataFrame) -> None:
         summary = ticker_summary(outputs.store.save(rebuilt(touched), touched), settings)
         if summaries.exists():
             summary = summary.unionByName(summaries.read().join(touched, "ticker", "left_anti"))
         publish_summary(summary, outputs)
 
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        typed = coerce_types(batch)
+        quotes = adjust_prices(usable(typed).drop("delivery_id"))
+        with cached(batch.select("ticker").distinct().join(watched.read(), "ticker", "left_semi")) as touched:
+            side_by_side(
+                outputs.spark,
+                touched.count,
+                lambda: delivered.upsert(dedupe_bars(quotes).drop("copies"), batch_id),
+                lambda: append_once(outputs.table("quarantine"), rejected(typed), batch_id),
+            )
+            update(touched)
+
     requested = watchlists.select("ticker").distinct()
     setup = f"{period} {settings} {requested.agg(F.bit_xor(F.xxhash64('ticker'))).first()[0]}"
     if watched.tag("setup") != setup:

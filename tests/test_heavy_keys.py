@@ -66,10 +66,10 @@ def test_revisions_of_a_heavy_bar_are_stitched_from_slices(spark):
 @pytest.mark.parametrize("view", [quote_files.file_verdicts, quote_files.file_quotes])
 def test_cutting_large_files_into_pieces_changes_nothing(spark, awkward_dir, monkeypatch, view):
     files = spark.read.parquet(f"{awkward_dir}/quote_files.parquet")
-    whole = view(quote_files.judge_files(files))
+    whole = view(quote_files.inspect_files(files))
     monkeypatch.setattr(quote_files, "LARGE_FILE_BYTES", 20)
     monkeypatch.setattr(quote_files, "LINES_PER_PIECE", 3)
-    assert_identical(view(quote_files.judge_files(files)), whole)
+    assert_identical(view(quote_files.inspect_files(files)), whole)
 
 
 @pytest.fixture(scope="module")

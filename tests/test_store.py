@@ -48,6 +48,12 @@ def test_odd_tickers_come_back_exactly_and_can_be_loaded_alone(spark, store):
         assert len(store.load_ticker(ticker).inputFiles()) == 1
 
 
+@pytest.mark.parametrize("ticker", ["error: " * 100, "A\0B", "__HIVE_DEFAULT_PARTITION__"], ids=["long", "nul", "hive"])
+def test_a_ticker_that_cannot_name_a_folder_is_stored_all_the_same(spark, outputs, ticker):
+    outputs.store.save(bars(spark, bar_rows(ticker, [1]), bar_rows("A", [2])))
+    assert tuples(outputs.store.load_ticker(ticker), "ticker", "close") == [(ticker, 1)]
+
+
 def test_a_save_replaces_only_its_own_tickers(spark, store):
     store.save(bars(spark, bar_rows("A", [1, 2]), bar_rows("B", [3]), bar_rows("C", [4])))
     for _ in range(2):
@@ -62,6 +68,9 @@ def test_appended_bars_join_the_history_until_it_is_replaced(spark, store):
     store.replace(bars(spark, bar_rows("A", [1]), bar_rows("B", [2])))
     store.append(bars(spark, bar_rows("A", [3], first_day=1)))
     assert column(store.load_ticker("A"), "close") == [1, 3]
+    store.save(bars(spark, bar_rows("A", [4])))
+    store.append(bars(spark, bar_rows("B", [5], first_day=1)))
+    assert column(store.load(), "close") == [4, 2, 5]
     store.replace(bars(spark))
     assert store.load().collect() == []
 
