@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from marketbars.functions.numeric import growth_factor, holds, percent_change, round_half_even
 from marketbars.functions.series import TICKER, Series
+from marketbars.operators.keyed import top_per_key
 from marketbars.schemas import SIGNALS
 from marketbars.settings import DEFAULTS, HEAVY_VOLUME_RATIO, IndicatorSettings
 
@@ -45,6 +46,15 @@ def enrich(bars: DataFrame, settings: IndicatorSettings = DEFAULTS, series: Seri
     ).select(*kept, *added)
 
 
+def enrich_latest(bars: DataFrame, settings: IndicatorSettings = DEFAULTS) -> DataFrame:
+    """Each ticker's latest row of ``enrich``, exactly, but without the cumulative return.
+
+    No other indicator reaches back more than ``settings.memory`` bars, so older ones need no shuffle.
+    """
+    within_reach = top_per_key(bars, ["ticker"], [F.desc("date")], settings.memory + 1)
+    return enrich(within_reach, settings).where(F.col("place") == 1).drop("place", "cumulative_return")
+
+
 def with_moving_averages(bars: DataFrame, settings: IndicatorSettings = DEFAULTS) -> DataFrame:
     """Add the short and long mean close, and the golden and death crosses between them.
 
@@ -84,7 +94,8 @@ def daily_returns(bars: DataFrame) -> DataFrame:
 
 
 def mean_close(bars: int, series: Series = TICKER) -> Column:
-    return round_half_even(F.avg("close").over(series.last(bars)), 4)
+    """A clean bar always has a close, so the frame need not count them, which is a third of its work."""
+    return round_half_even(F.sum("close").over(series.last(bars)) / F.least(series.bar_number(), F.lit(bars)), 4)
 
 
 def daily_return(previous_close: Column | str) -> Column:

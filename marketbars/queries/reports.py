@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marketbars.operators import market, summaries, watchlists
-from marketbars.operators.indicators import enrich
+from marketbars.operators.indicators import enrich, enrich_latest
 from marketbars.sources.inputs import DataFolder
 
 
@@ -37,7 +37,7 @@ def risk_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def active_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each watchlist, the tickers whose latest bar has a signal."""
     data = DataFolder(spark, data_dir)
-    return watchlists.active_signals(enrich(data.daily_bars()), data.watchlists())
+    return watchlists.active_signals(enrich_latest(data.daily_bars()), data.watchlists())
 
 
 def returns_pivot(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from marketbars.functions.series import TICKER
-from marketbars.operators.indicators import enrich
+from marketbars.operators.indicators import enrich_latest
 from marketbars.settings import DEFAULTS, IndicatorSettings
 from marketbars.sources.outputs import Outputs
 from marketbars.streaming.batches import UpsertTable, start_batches
@@ -23,16 +22,14 @@ def start_indicators(
 ) -> StreamingQuery:
     """After each batch, publish the indicators on the latest bar of every ticker that got a new bar.
 
-    The state store keeps just the bars that the windows can still reach, and ``enrich`` runs on those,
-    so the values are the batch job's to the last bit. The cumulative return needs the whole history
-    and is left out.
+    The state store keeps just the bars that the windows can still reach, and the batch operator runs on
+    those, so the values are the batch job's to the last bit. The cumulative return is left out.
     """
 
     def handle(changed: DataFrame, batch_id: int) -> None:
         recent = changed.select("ticker", "bars", F.inline(F.arrays_zip("day", "close", "volume")))
         dated = recent.select("ticker", F.date_from_unix_date("day").alias("date"), "bars", "close", "volume")
-        latest = enrich(dated.withColumn("is_latest", TICKER.following("date").isNull()), settings).where("is_latest")
-        _published(outputs).upsert(latest.drop("is_latest", "cumulative_return"), batch_id)
+        _published(outputs).upsert(enrich_latest(dated, settings), batch_id)
 
     return start_batches(_recent_bars(bars, settings.memory + 1), handle, outputs, every, "update")
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from marketbars.errors import MissingColumnsError
 from marketbars.operators import quality, signals, summaries, watchlists
 from marketbars.operators.exponential import exponential_indicators
-from marketbars.operators.indicators import enrich, with_returns, with_rsi, with_volume_ratio
+from marketbars.operators.indicators import enrich, enrich_latest, with_returns, with_rsi, with_volume_ratio
 from marketbars.sources.workspace import session_setting
 from tests.building import bar_rows, bars, column, day, market_rows, tuples
 from tests.comparing import assert_identical, assert_same_table
@@ -73,6 +73,13 @@ def test_later_bars_and_other_tickers_never_change_a_row(spark):
     assert_identical(enrich(market.where(part)), enrich(market).where(part))
 
 
+def test_the_latest_rows_do_not_depend_on_bars_beyond_the_windows(spark):
+    market = bars(spark, market_rows(40, 120, seed=2), bar_rows("LONE", [1]))
+    latest = enrich_latest(market)
+    last_dates = market.groupBy("ticker").agg(F.max("date").alias("date"))
+    assert_identical(latest, enrich(market).join(last_dates, ["ticker", "date"]).select(*latest.columns))
+
+
 def test_enriching_twice_changes_nothing(spark):
     enriched = enrich(bars(spark, market_rows(2, 60, seed=3)))
     assert_identical(enrich(enriched), enriched)
