@@ -7,6 +7,7 @@ date-sized matrices ever leave the executors.
 
 from __future__ import annotations
 
+import math
 import operator
 from collections.abc import Iterator
 
@@ -26,6 +27,7 @@ MAX_DATES_IN_ONE_PASS = 2_048
 _SUBSPACE_WIDTH = 16
 _MAX_PASSES = 500
 _MAX_ANGLE = 1e-5
+_IMAGES_PER_SUM = 16
 
 
 def market_factor(bars: DataFrame, max_dates_in_one_pass: int = MAX_DATES_IN_ONE_PASS) -> DataFrame:
@@ -95,5 +97,6 @@ def _gram_times(series: DataFrame, days: np.ndarray, basis: np.ndarray) -> np.nd
                 image[used] += scores.T @ (scores @ basis[used])
         yield pa.record_batch({"image": [image.tobytes()]})
 
-    partial_images = series.select("days", "scores").mapInArrow(multiply, "image binary").rdd
-    return partial_images.map(lambda row: np.frombuffer(row.image)).treeReduce(operator.add).reshape(basis.shape)
+    rows = series.select("days", "scores").mapInArrow(multiply, "image binary").rdd
+    depth = 1 + int(math.log(rows.getNumPartitions(), _IMAGES_PER_SUM))
+    return rows.map(lambda row: np.frombuffer(row.image)).treeReduce(operator.add, depth).reshape(basis.shape)

@@ -50,10 +50,10 @@ def ticker_summary(spark: SparkSession, data_dir: str, updated_at: datetime | No
 
 def upsert_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored history after the cleaned feed is merged into it, with what happened to each bar."""
-    data, table = DataFolder(spark, data_dir), Outputs.fresh(spark, "upsert").table("history")
-    table.replace(data.daily_bars())
-    maintenance.upsert_bars(table, clean_bars(data.quote_feed()))
-    return table.read()
+    data, store = DataFolder(spark, data_dir), Outputs.fresh(spark, "upsert", max_ticker_folders=0).store
+    store.replace(data.daily_bars().withColumn("action", F.lit("kept")))
+    maintenance.upsert_bars(store, clean_bars(data.quote_feed()))
+    return store.load()
 
 
 def extend_store(spark: SparkSession, data_dir: str, boundaries: Sequence[date] = LOAD_BOUNDARIES) -> DataFrame:

@@ -110,15 +110,18 @@ def test_the_summary_is_one_csv_that_loses_nothing(spark, outputs):
 
 
 def test_a_stopped_merge_leaves_the_old_table_and_a_repeated_one_changes_no_bar(spark, outputs, stopped_before_commit):
-    table, source = outputs.table("history"), bars(spark, bar_rows("A", [None, 2, 9, 4]))
-    table.replace(bars(spark, bar_rows("A", [1, 2, 3])))
-    stopped_before_commit(lambda: maintenance.upsert_bars(table, source))
-    assert column(table.read(), "close") == [1, 2, 3]
-    maintenance.upsert_bars(table, source)
-    assert column(table.read(), "action") == ["kept", "unchanged", "updated", "inserted"]
-    maintenance.upsert_bars(table, source)
-    assert column(table.read(), "close") == [1, 2, 9, 4]
-    assert len(table.superseded()) == 3
+    store, source = outputs.store, bars(spark, bar_rows("A", [None, 2, 9, 4]))
+    store.replace(bars(spark, bar_rows("A", [1, 2, 3]), bar_rows("B", [7])).withColumn("action", F.lit("kept")))
+    untouched = store.load_ticker("B").inputFiles()
+    stopped_before_commit(lambda: maintenance.upsert_bars(store, source))
+    assert column(store.load(), "close") == [1, 2, 3, 7]
+    maintenance.upsert_bars(store, source)
+    assert column(store.load(), "action") == ["kept", "unchanged", "updated", "inserted", "kept"]
+    maintenance.upsert_bars(store, source)
+    assert column(store.load(), "close") == [1, 2, 9, 4, 7]
+    assert store.load_ticker("B").inputFiles() == untouched
+    abandoned_and_first_merge = 2
+    assert len(store.superseded()) == abandoned_and_first_merge
 
 
 def test_a_stopped_compaction_loses_nothing_and_a_repeated_one_changes_nothing(spark, outputs, stopped_before_commit):
