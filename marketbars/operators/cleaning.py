@@ -29,8 +29,9 @@ def coerce_types(raw: DataFrame) -> DataFrame:
     """Type every raw row, text or not, and give it a ``status``.
 
     The status is the first that applies of no_ticker, no_date, bad_date, empty (no value at all)
-    and ok. Junk prices become null and junk volumes 0. Rejected rows keep their text in ``raw``.
-    Extra columns are dropped, except ``adj_close`` and those that tell where a row came from.
+    and ok. Junk prices become null and junk volumes 0. Rejected rows keep their text in ``raw``, and
+    all rows their ``date_text``. Extra columns are dropped, except ``adj_close`` and those that tell
+    where a row came from.
     """
     require_columns(raw)
     types = {name.lower(): data_type for name, data_type in raw.dtypes}
@@ -53,12 +54,13 @@ def coerce_types(raw: DataFrame) -> DataFrame:
         _volume(types["volume"]).alias("volume"),
         status.alias("status"),
         F.when(status.isin(*REJECTED), text).alias("raw"),
+        (F.col("date") if types["date"] == "string" else day.cast("string")).alias("date_text"),
     )
 
 
 def usable(typed: DataFrame) -> DataFrame:
     """The rows of ``coerce_types`` that have a ticker, a date and some value."""
-    return typed.where(F.col("status") == "ok").drop("status", "raw")
+    return typed.where(F.col("status") == "ok").drop("status", "raw", "date_text")
 
 
 def usable_quotes(raw: DataFrame) -> DataFrame:

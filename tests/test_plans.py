@@ -1,12 +1,13 @@
 """The shape of the physical plans, which decides how the operators scale."""
 
 import re
+from datetime import date
 
 import pytest
 
-from marketbars.operators import benchmark, cleaning, market, quality, signals, summaries
+from marketbars.operators import benchmark, cleaning, collection, market, quality, signals, summaries
 from marketbars.operators.indicators import enrich, with_moving_averages
-from marketbars.operators.keyed import only_tickers
+from marketbars.settings import Period
 from marketbars.sources.inputs import watchlist_of
 from marketbars.sources.quote_files import read_quote_files
 
@@ -72,7 +73,12 @@ def test_quote_files_are_read_without_a_shuffle_or_python(plan_of, table):
     assert not re.search("Exchange|Python|Arrow|Pandas", " ".join(found))
 
 
-def test_a_short_watchlist_and_the_benchmark_reach_the_scan(spark, plan_of, table):
-    quotes = cleaning.usable_quotes(table("quote_feed")).transform(only_tickers(watchlist_of(spark, ["A", "B"])))
-    assert re.search(r"PushedFilters: .*In\(ticker", plan_of(quotes))
+def test_the_period_and_a_short_watchlist_reach_the_scan(spark, plan_of, table):
+    typed, period = cleaning.coerce_types(table("quote_feed")), Period.ending(date(2025, 3, 31), "5d")
+    quotes = collection.collect_quotes(typed, watchlist_of(spark, ["A", "B"]), period)
+    (pushed,) = re.findall(r"PushedFilters: .*", plan_of(quotes))
+    assert "In(ticker" in pushed and "GreaterThan(date,2025-03-26)" in pushed
+
+
+def test_the_benchmark_is_picked_in_the_scan(plan_of, table):
     assert "EqualTo(ticker,FUND)" in plan_of(benchmark.benchmark_beta(table("daily_bars"), "FUND"))
