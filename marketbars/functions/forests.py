@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Hashable, Iterable
 
+import pyarrow as pa
+
 
 def grow_forest(edges: Iterable[tuple[Hashable, Hashable]]) -> tuple[list[int], dict]:
     """Add edges in the given order, skipping those that would close a cycle.
@@ -25,3 +27,21 @@ def grow_forest(edges: Iterable[tuple[Hashable, Hashable]]) -> tuple[list[int],
             parent[high] = low
             added.append(position)
     return added, {node: root(node) for node in parent}
+
+
+def stars(edges: pa.Table) -> pa.Table:
+    """Edges that connect the same nodes: one from each node to the lowest that it can reach."""
+    _, lowest = grow_forest(zip(edges["source"].to_pylist(), edges["target"].to_pylist()))
+    return pa.table({"source": list(lowest), "target": list(lowest.values())}, edges.schema)
+
+
+def cheapest_forest(edges: pa.Table) -> pa.Table:
+    """The edges of the minimum spanning forest, where ``cost`` is a struct that compares field by field."""
+    costs = [tuple(cost.values()) for cost in edges["cost"].to_pylist()]
+    return without_cycles(edges.take(sorted(range(len(costs)), key=costs.__getitem__)), "source", "target")
+
+
+def without_cycles(edges: pa.Table, source: str, target: str) -> pa.Table:
+    """The edges whose ends are not connected by the edges before them."""
+    added, _ = grow_forest(zip(edges[source].to_pylist(), edges[target].to_pylist()))
+    return edges.take(pa.array(added, pa.int64()))

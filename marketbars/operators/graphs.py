@@ -1,19 +1,20 @@
 """Connected components and spanning forests of edge tables with ``source`` and ``target`` columns.
 
-Both merge nodes with joins and aggregates, shrinking the graph by a constant factor every step or
-two and staging each step in the shared folder. Once a count shows that at most ``task_edges`` edges
-are left, one task settles them, since a further step would cost more than the work that remains.
-Pass edges that are cheap to read again, such as a staged table.
+Both take two kinds of step in turn, staging each in the shared folder. First every task thins out
+its own edges to a forest. Then joins and aggregates merge neighbouring nodes, which shrinks the graph
+by a constant factor. Once a count shows that at most ``task_edges`` edges are left, they are thinned
+out together, since another join would cost more than the work that remains.
 """
 
 from __future__ import annotations
 
-import numpy as np
+from collections.abc import Callable, Iterator
+
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketbars.functions.forests import grow_forest
+from marketbars.functions import forests
 from marketbars.functions.reshape import one_row_each
 from marketbars.operators.keyed import salted_join
 from marketbars.sources.workspace import stage
@@ -23,12 +24,12 @@ TASK_EDGES = 200_000
 
 def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
     """``node, component`` for every end of an edge; a component is named by its lowest node."""
+    edges = _thin_in_parts(edges.select("source", "target"), forests.stars)
     if edges.count() <= task_edges:
-        return stage(_components_in_task(edges), "components")
+        return stage(_thin_together(edges, forests.stars).toDF("node", "component"), "components")
     lowest_nearby = _from_both_ends(edges).groupBy("node").agg(F.least("node", F.min("neighbour")).alias("component"))
     groups = _follow_to_roots(stage(lowest_nearby, "parents"))
-    between_groups = _collapse(edges.select("source", "target"), groups).distinct()
-    merged = connected_components(stage(between_groups, "edges"), task_edges)
+    merged = connected_components(_collapse(edges, groups).distinct(), task_edges)
     return stage(_relabel(groups, "component", merged), "components")
 
 
@@ -37,12 +38,13 @@ def spanning_forest(edges: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame
 
     ``cost`` is a struct that orders the edges without ties, and so also identifies them.
     """
+    edges = _thin_in_parts(edges, forests.cheapest_forest)
     if edges.count() <= task_edges:
-        return _forest_in_task(edges)
+        return _thin_together(edges, forests.cheapest_forest).select("cost")
     cheapest = _from_both_ends(edges).groupBy("node").agg(F.min(F.struct("cost", "source", "target")).alias("edge"))
     chosen = stage(cheapest.select("edge.*").distinct(), "forest-edges")
     between_trees = _collapse(edges, connected_components(chosen, task_edges))
-    remaining = stage(between_trees.groupBy("source", "target").agg(F.min("cost").alias("cost")), "edges")
+    remaining = between_trees.groupBy("source", "target").agg(F.min("cost").alias("cost"))
     return chosen.select("cost").union(spanning_forest(remaining, task_edges))
 
 
@@ -74,21 +76,13 @@ def _collapse(edges: DataFrame, components: DataFrame) -> DataFrame:
     return crossing.withColumns({"source": F.least("source", "target"), "target": F.greatest("source", "target")})
 
 
-def _components_in_task(edges: DataFrame) -> DataFrame:
-    def settle(rest: pa.Table) -> pa.Table:
-        _, roots = grow_forest(zip(rest["source"].to_pylist(), rest["target"].to_pylist()))
-        node_type = rest["source"].type
-        return pa.table({"node": pa.array(roots.keys(), node_type), "component": pa.array(roots.values(), node_type)})
-
-    node_type = edges.schema["source"].dataType.simpleString()
-    return edges.select("source", "target").groupBy().applyInArrow(settle, f"node {node_type}, component {node_type}")
+def _thin_in_parts(edges: DataFrame, thin: Callable[[pa.Table], pa.Table]) -> DataFrame:
+    def thin_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from thin(pa.table(batch)).to_batches()
 
+    return stage(edges.mapInArrow(thin_each, edges.schema), "edges")
 
-def _forest_in_task(edges: DataFrame) -> DataFrame:
-    def settle(rest: pa.Table) -> pa.Table:
-        costs = [tuple(cost.values()) for cost in rest["cost"].to_pylist()]
-        ordered = rest.take(sorted(range(len(costs)), key=costs.__getitem__))
-        added, _ = grow_forest(zip(ordered["source"].to_pylist(), ordered["target"].to_pylist()))
-        return ordered.select(["cost"]).take(np.array(added, dtype=int))
 
-    return edges.groupBy().applyInArrow(settle, edges.select("cost").schema)
+def _thin_together(few_edges: DataFrame, thin: Callable[[pa.Table], pa.Table]) -> DataFrame:
+    return few_edges.groupBy().applyInArrow(thin, few_edges.schema)

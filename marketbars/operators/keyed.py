@@ -60,7 +60,8 @@ def salted_join(
     shards = F.when(F.col(key).isin([row[key] for row in heavy]), most_shards).otherwise(1)
     dealt = skewed.withColumn("_shard", F.pmod(F.hash(*spread_by), shards))
     copied = other.withColumn("_shard", F.explode(F.sequence(F.lit(0), shards - 1)))
-    return dealt.join(copied, [key, "_shard"], how).drop("_shard")
+    # Spread the copies now; if Spark chose to broadcast the other side, they would stay in one task.
+    return dealt.join(copied.repartition(key, "_shard"), [key, "_shard"], how).drop("_shard")
 
 
 def only_tickers(wanted: DataFrame) -> Callable[[DataFrame], DataFrame]:
