@@ -2,8 +2,9 @@
 
 from pyspark import cloudpickle
 
-from marketbars.functions import forests, matrices
+from marketbars.functions import forests, matrices, pairs
 
 # The array helpers travel with each task, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(forests)
 cloudpickle.register_pickle_by_value(matrices)
+cloudpickle.register_pickle_by_value(pairs)

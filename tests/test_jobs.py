@@ -1,4 +1,7 @@
-"""The batch jobs and the command line: what they write, report and do after a failure."""
+"""The batch jobs and the command line: what they write, report and do after a failure.
+
+The quotes and files here, broken ones included, are made up for the tests.
+"""
 
 import json
 import os

@@ -11,12 +11,12 @@ from marketbars import schemas
 from marketbars.learning import anomalies, direction, jumps, regimes, segments, volume
 from marketbars.learning.models import load_model, save_model, split_at
 from marketbars.operators.indicators import enrich
-from marketbars.queries import learning
+from marketbars.queries import learning, learning_sql
 from marketbars.queries.signals_sql import SIGNAL_FORWARD_RETURNS
 from marketbars.sources.inputs import DataFolder
 from marketbars.sources.workspace import stage
 from tests.building import bar_rows, bars, closes_from, day, frame
-from tests.comparing import assert_identical, run_sql
+from tests.comparing import assert_identical, assert_same_table, run_sql
 
 
 def as_pandas(rows):
@@ -28,6 +28,23 @@ def area_under_curve(outcomes, scores):
     return (scores.rank()[outcomes].sum() - positives * (positives + 1) / 2) / (positives * negatives)
 
 
+@pytest.mark.parametrize(
+    ("query", "sql", "learned", "highest"),
+    [
+        (learning.predict_next_direction, learning_sql.NEXT_DIRECTIONS, "p_up", 1),
+        (learning.forecast_volume, learning_sql.NEXT_VOLUMES, "forecast", 2**63),
+        (learning.classify_jumps, learning_sql.LABELLED_JUMPS, "p_split", 1),
+        (learning.cluster_tickers, learning_sql.TICKER_PROFILES, "segment", 3),
+        (learning.bar_anomaly_scores, learning_sql.SCORED_BARS, "score", 1e9),
+    ],
+    ids=["direction", "volume", "jumps", "segments", "anomalies"],
+)
+def test_every_expected_row_gets_a_learned_value(spark, awkward_dir, query, sql, learned, highest):
+    result, expected = query(spark, awkward_dir).toArrow(), run_sql(awkward_dir, sql)
+    assert_same_table(result.select(expected.column_names), expected)
+    assert result[learned].to_pandas().between(0, highest).all()
+
+
 def test_direction_beats_chance_on_later_bars(spark, sample_dir):
     scored = as_pandas(learning.predict_next_direction(spark, sample_dir))
     assert scored.date.min() >= date(2022, 10, 1) and scored.p_up.between(0, 1).all()

@@ -1,4 +1,7 @@
-"""The streaming jobs under late data, corrections, restarts and replayed batches."""
+"""The streaming jobs under late data, corrections, restarts and replayed batches.
+
+The quotes and files here, broken ones included, are made up for the tests.
+"""
 
 import uuid
 from datetime import timedelta
