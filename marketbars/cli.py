@@ -17,8 +17,8 @@ from marketbars import schemas
 from marketbars.operators.summaries import indicator_panels
 from marketbars.plans.analysis import run_analysis
 from marketbars.plans.daily import run_daily, run_scheduled_days
+from marketbars.plans.extension import extend_store
 from marketbars.plans.imports import run_bar_import, run_quote_files, run_wide_downloads
-from marketbars.plans.maintenance import extend_store
 from marketbars.plans.running import RunReport
 from marketbars.session import build_session
 from marketbars.settings import DAILY_RUN_TIME, DEFAULT_LOOKBACK, DEFAULTS, IndicatorSettings, Period

@@ -12,7 +12,6 @@ from marketbars.learning.models import feature_array, fit_logistic, probability
 from marketbars.operators.indicators import enrich
 from marketbars.settings import DEFAULTS
 
-_HABIT_BARS = 50
 _PENALTY = 0.001
 
 
@@ -21,11 +20,11 @@ def direction_examples(bars: DataFrame) -> DataFrame:
 
     No feature looks at a later bar.
     """
-    habit, change = TICKER.last(_HABIT_BARS), F.col("daily_return")
+    change = F.col("daily_return")
     described = enrich(bars).withColumns(
         {
-            "share_up": F.avg((change > 0).cast("double")).over(habit),
-            "share_flat": F.avg((change == 0).cast("double")).over(habit),
+            "share_up": F.avg((change > 0).cast("double")).over(TICKER.so_far),
+            "share_flat": F.avg((change == 0).cast("double")).over(TICKER.so_far),
             "previous_return": TICKER.previous("daily_return"),
             "next_date": TICKER.following("date"),
             "went_up": TICKER.following("close") > F.col("close"),

@@ -12,7 +12,7 @@ from marketbars.operators import history, summaries
 from marketbars.operators.adjustments import back_adjust
 from marketbars.operators.cleaning import clean_bars, usable_quotes
 from marketbars.operators.indicators import enrich
-from marketbars.plans import maintenance
+from marketbars.plans import extension, maintenance
 from marketbars.queries.defaults import AUDITED_MOMENT, BENCHMARK, CHARTED_TICKER, HISTORY_UPDATED_AT, LOAD_BOUNDARIES
 from marketbars.sources.inputs import DataFolder
 from marketbars.sources.outputs import Outputs
@@ -60,9 +60,9 @@ def extend_store(spark: SparkSession, data_dir: str, boundaries: Sequence[date]
     """An enriched store that is built load by load, each ending on a boundary but the last."""
     bars, outputs = DataFolder(spark, data_dir).daily_bars(), Outputs.fresh(spark, "extend", max_ticker_folders=0)
     for boundary in boundaries:
-        maintenance.extend_store(bars.where(F.col("date") <= boundary), outputs)
+        extension.extend_store(bars.where(F.col("date") <= boundary), outputs)
         bars = bars.where(F.col("date") > boundary)
-    maintenance.extend_store(bars, outputs)
+    extension.extend_store(bars, outputs)
     return outputs.store.load()
 
 

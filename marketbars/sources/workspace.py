@@ -38,6 +38,9 @@ def stage(rows: DataFrame, purpose: str) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` in the executors while several sinks read them. Lost blocks are recomputed."""
+    if rows.is_cached:
+        yield rows
+        return
     with session_setting(rows.sparkSession, "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", "true"):
         rows.persist()
     try:

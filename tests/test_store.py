@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from marketbars.errors import TickerNotFoundError
 from marketbars.operators.cleaning import usable_quotes
 from marketbars.operators.indicators import enrich
-from marketbars.plans import maintenance
+from marketbars.plans import extension, maintenance
 from marketbars.schemas import BAR_COLUMNS
 from marketbars.sources.files import Folder
 from marketbars.sources.store import MAX_TICKER_FOLDERS, BarStore
@@ -141,10 +141,10 @@ def test_extending_equals_enriching_everything_despite_stops_and_repeats(spark,
 
     outputs.store.replace(enrich(first))
     stored_files = set(outputs.store.load().inputFiles())
-    stopped_before_commit(lambda: maintenance.extend_store(second, outputs))
-    assert maintenance.extend_store(second, outputs) == second.where(F.col("date") > day(100)).count()
-    assert maintenance.extend_store(second, outputs) == 0
-    maintenance.extend_store(history.where(F.col("date") > day(131)), outputs)
+    stopped_before_commit(lambda: extension.extend_store(second, outputs))
+    assert extension.extend_store(second, outputs) == second.where(F.col("date") > day(100)).count()
+    assert extension.extend_store(second, outputs) == 0
+    extension.extend_store(history.where(F.col("date") > day(131)), outputs)
 
     assert_identical(outputs.store.load(), enrich(history.select(*BAR_COLUMNS)))
     assert stored_files <= set(outputs.store.load().inputFiles())
