@@ -125,6 +125,13 @@ def test_wide_columns_may_be_named_like_the_ticker(spark):
     assert tuples(collection.unpivot_quotes(wide), "*") == [("AB3.SA", day(0), 1.0, 2.0, 3.0, 4.0, 5.0)]
 
 
+def test_wide_columns_may_order_their_fields_differently(spark):
+    bar = dict(open=1, high=2, low=3, close=4, volume=5)
+    one, other = (", ".join(f"{name}: double" for name in names) for names in (bar, ["note", *reversed(bar)]))
+    wide = frame(spark, [(day(0), bar, bar)], f"date date, a struct<{one}>, b struct<{other}>")
+    assert tuples(collection.unpivot_quotes(wide), *bar) == [(1, 2, 3, 4, 5)] * 2
+
+
 def test_a_wide_download_needs_all_five_values(spark):
     with pytest.raises(MissingColumnsError, match="ab3_sa.volume"):
         collection.unpivot_quotes(frame(spark, [], "date date, ab3_sa struct<close: double>"))
