@@ -133,5 +133,5 @@ def test_wide_columns_may_order_their_fields_differently(spark):
 
 
 def test_a_wide_download_needs_all_five_values(spark):
-    with pytest.raises(MissingColumnsError, match="ab3_sa.volume"):
-        collection.unpivot_quotes(frame(spark, [], "date date, ab3_sa struct<close: double>"))
+    with pytest.raises(MissingColumnsError, match="xy4_sa.volume"):
+        collection.unpivot_quotes(frame(spark, [], "date date, xy4_sa struct<close: double>"))

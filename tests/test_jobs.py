@@ -11,7 +11,7 @@ from pathlib import Path
 import pandas as pd
 import pytest
 
-from marketbars import cli
+from marketbars import cli, schemas
 from marketbars.errors import MissingColumnsError, NoDataError
 from marketbars.operators.indicators import enrich
 from marketbars.plans import daily, imports, stages
@@ -122,6 +122,46 @@ def test_the_command_line_signals_success_and_failure(spark, outputs, tmp_path,
     assert (code, report["status"]) == (1, "error") and "NoDataError" in report["error"]
 
 
+@pytest.fixture(scope="module")
+def input_folders(spark, tmp_path_factory):
+    root = tmp_path_factory.mktemp("inputs")
+    history = bars(spark, bar_rows("A", range(1, 22)))
+    tables = {
+        "feed": feed(spark, quote("A", 0, 1, received_at=run_cutoff(day(0)))),
+        "bars": history,
+        "wide": history.selectExpr(
+            "bigint(close) AS seq", "1L AS download_id", "date", "struct(open, high, low, close, volume) AS a"
+        ),
+        "deliveries": frame(spark, [(1, run_cutoff(day(0)), "2d", ["B"], None)], schemas.DELIVERIES),
+    }
+    for name, rows in tables.items():
+        rows.write.parquet(str(root / name))
+    history.write.csv(str(root / "csv"), header=True)
+    return root
+
+
+@pytest.mark.parametrize(
+    ("command", "table"),
+    [
+        ("scheduled --feed {0}/feed --tickers A --first-date 2024-01-01 --run-date 2024-01-01", "tickers"),
+        ("wide-downloads --wide {0}/wide", "download_summary"),
+        ("extend --bars {0}/bars", "store_tail"),
+        ("refresh --feed {0}/feed --tickers A --lookback max", "tickers"),
+        ("ingest-files --folder {0}/csv", "file_bars"),
+        ("quote-board --feed {0}/feed", "quote_board"),
+        ("live-indicators --bars {0}/bars", "current_indicators"),
+        ("cross-alerts --bars {0}/bars --tickers A", "outbox"),
+        ("feed-health --feed {0}/feed", "feed_health"),
+        ("overdue-requests --deliveries {0}/deliveries --feed {0}/feed", "overdue_requests"),
+    ],
+    ids=lambda value: value.split()[0],
+)
+def test_each_further_command_writes_its_table(spark, outputs, input_folders, capsys, command, table):
+    arguments = [word.format(input_folders) for word in command.split()]
+    assert run_command(spark, capsys, *arguments, "--out", outputs.root)[0] == 0
+    assert not outputs.table(table).read().isEmpty()
+
+
 def test_a_landing_folder_is_read_file_by_file(spark, outputs, tmp_path, capsys):
     folder = tmp_path / "landing"
     (folder / "later").mkdir(parents=True)
