@@ -2,8 +2,7 @@
 
 Both take two kinds of step in turn, staging each in the shared folder. First every task thins out
 its own edges to a forest. Then joins and aggregates merge neighbouring nodes, which shrinks the graph
-by a constant factor. Once a count shows that at most ``task_edges`` edges are left, they are thinned
-out together, since another join would cost more than the work that remains.
+by a constant factor. The steps are the same at every size, and repeat until nothing is left to merge.
 """
 
 from __future__ import annotations
@@ -15,42 +14,38 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketbars.functions import forests
-from marketbars.functions.reshape import one_row_each
 from marketbars.operators.keyed import salted_join
 from marketbars.sources.workspace import stage
 
-TASK_EDGES = 200_000
 
-
-def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """``node, component`` for every end of an edge; a component is named by its lowest node."""
-    edges = _thin_in_parts(edges.select("source", "target"), forests.stars)
-    if edges.count() <= task_edges:
-        return stage(_thin_together(edges, forests.stars).toDF("node", "component"), "components")
-    lowest_nearby = _from_both_ends(edges).groupBy("node").agg(F.least("node", F.min("neighbour")).alias("component"))
-    groups = _follow_to_roots(stage(lowest_nearby, "parents"))
-    merged = connected_components(_collapse(edges, groups).distinct(), task_edges)
+    stars = _thin_in_parts(edges.select("source", "target"), forests.stars)
+    centres = stars.groupBy(F.col("source").alias("node")).agg(
+        F.min("target").alias("component"), (F.min("target") != F.max("target")).alias("disputed")
+    )
+    parents = stage(centres, "parents")
+    if parents.where("disputed").isEmpty():
+        return parents.drop("disputed")
+    groups = _follow_to_roots(parents.drop("disputed"))
+    merged = connected_components(_collapse(stars, groups).distinct())
     return stage(_relabel(groups, "component", merged), "components")
 
 
-def spanning_forest(edges: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
+def spanning_forest(edges: DataFrame) -> DataFrame:
     """The ``cost`` of each edge of the minimum spanning forest, by Borůvka's method.
 
     ``cost`` is a struct that orders the edges without ties, and so also identifies them.
     """
     edges = _thin_in_parts(edges, forests.cheapest_forest)
-    if edges.count() <= task_edges:
-        return _thin_together(edges, forests.cheapest_forest).select("cost")
-    cheapest = _from_both_ends(edges).groupBy("node").agg(F.min(F.struct("cost", "source", "target")).alias("edge"))
+    if edges.isEmpty():
+        return edges.select("cost")
+    ends = edges.withColumn("node", F.explode(F.array("source", "target")))
+    cheapest = ends.groupBy("node").agg(F.min(F.struct("cost", "source", "target")).alias("edge"))
     chosen = stage(cheapest.select("edge.*").distinct(), "forest-edges")
-    between_trees = _collapse(edges, connected_components(chosen, task_edges))
+    between_trees = _collapse(edges, connected_components(chosen))
     remaining = between_trees.groupBy("source", "target").agg(F.min("cost").alias("cost"))
-    return chosen.select("cost").union(spanning_forest(remaining, task_edges))
-
-
-def _from_both_ends(edges: DataFrame) -> DataFrame:
-    source, target = F.col("source"), F.col("target")
-    return edges.select("*", one_row_each({"node": source, "neighbour": target}, {"node": target, "neighbour": source}))
+    return chosen.select("cost").union(spanning_forest(remaining))
 
 
 def _relabel(rows: DataFrame, column: str, components: DataFrame) -> DataFrame:
@@ -82,7 +77,3 @@ def _thin_in_parts(edges: DataFrame, thin: Callable[[pa.Table], pa.Table]) -> Da
             yield from thin(pa.table(batch)).to_batches()
 
     return stage(edges.mapInArrow(thin_each, edges.schema), "edges")
-
-
-def _thin_together(few_edges: DataFrame, thin: Callable[[pa.Table], pa.Table]) -> DataFrame:
-    return few_edges.groupBy().applyInArrow(thin, few_edges.schema)

@@ -82,16 +82,17 @@ def edges():
     return [(*pairs[position], {"rank": rank}) for rank, position in enumerate(random.permutation(len(pairs)))]
 
 
-@pytest.mark.parametrize("task_edges", [3, graphs.TASK_EDGES])
-def test_components_are_named_by_their_lowest_node(spark, edges, task_edges):
-    table = frame(spark, edges, "source int, target int, cost struct<rank: int>")
+@pytest.mark.parametrize("tasks", [1, 9])
+def test_components_are_named_by_their_lowest_node(spark, edges, tasks):
+    table = frame(spark, edges, "source int, target int, cost struct<rank: int>").repartition(tasks)
     expected = {node: min(members) for node, members in connected_sets(edges)[0].items()}
-    assert sorted(map(tuple, graphs.connected_components(table, task_edges).collect())) == sorted(expected.items())
+    assert sorted(map(tuple, graphs.connected_components(table).collect())) == sorted(expected.items())
 
 
-@pytest.mark.parametrize("task_edges", [10, graphs.TASK_EDGES])
-def test_the_spanning_forest_is_the_cheapest(spark, edges, task_edges):
-    forest = graphs.spanning_forest(frame(spark, edges, "source int, target int, cost struct<rank: int>"), task_edges)
+@pytest.mark.parametrize("tasks", [1, 9])
+def test_the_spanning_forest_is_the_cheapest(spark, edges, tasks):
+    table = frame(spark, edges, "source int, target int, cost struct<rank: int>").repartition(tasks)
+    forest = graphs.spanning_forest(table)
     assert sorted(row.cost.rank for row in forest.collect()) == [cost["rank"] for *_, cost in connected_sets(edges)[1]]
 
 
