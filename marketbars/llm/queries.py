@@ -3,11 +3,105 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from marketbars.llm.corpus import read_documents
+from marketbars.llm.corpus import read_benchmark, read_documents, read_pages
+from marketbars.llm.decontamination import find_leaks
+from marketbars.llm.language import label_languages, learn_languages
+from marketbars.llm.licenses import scan_licenses
+from marketbars.llm.mixing import Census, Mix, cycled_weights, mix_report, plan_mix
+from marketbars.llm.quality import judge_quality
+from marketbars.llm.sharding import SlotMapStore, assign_shards, document_bytes, plan_slots
 from marketbars.llm.similarity.join import jaccard_join
+from marketbars.llm.urls import Rule, content_outcomes, judge_urls
+from marketbars.llm.warc import read_archives, resolve_revisits, write_archives
+from marketbars.sources.workspace import stage, work_folder
+
+WEIGHT_CYCLE = (5, 2, 1)
+MIX_BUDGET = 1.5
+MAX_PASSES = 2
+SHARDS = 16
+URL_RULES = (
+    Rule("block", "net", "/"),
+    Rule("allow", "example.net", "/en/"),
+    Rule("block", "example.com", "/de/"),
+    Rule("allow", "org", "/fr/"),
+)
+
+
+def default_mix(census: Census) -> Mix:
+    """150% of the words, with the sources weighing 5, 2 and 1 in turn and none taken more than twice."""
+    return plan_mix(census, cycled_weights(census.sources, WEIGHT_CYCLE), [MIX_BUDGET], MAX_PASSES)
+
+
+def in_default_shards(documents: DataFrame) -> DataFrame:
+    """Plan 16 shards, publish the slot map in the shared folder, and place the rows by the published version."""
+    store = SlotMapStore(documents.sparkSession, work_folder(documents.sparkSession, "slot-map"))
+    version = store.publish(plan_slots(documents, SHARDS))
+    return assign_shards(documents, store.load(version))
+
+
+def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's license phrases, and the labels of the notices that it contains."""
+    return scan_licenses(read_documents(spark, data_dir)).documents
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's words, its source's size and target, and the words that the default mix takes from it."""
+    census = Census.of(read_documents(spark, data_dir))
+    return mix_report(census, default_mix(census), MIX_BUDGET)
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's basic counts, whether it is kept, and its distance from its language and source."""
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    verdicts = judge_quality(read_documents(spark, data_dir))
+    return verdicts.select("doc_id", *counts, "base_failed", "kept", F.round("distance", 4).alias("distance"), "model")
 
 
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of 5-word shingles, its group of near duplicates and its number of links."""
     return jaccard_join(read_documents(spark, data_dir))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all pages and read them back: each one's payload size and digest, and the page that it revisits."""
+    records = read_archives(write_archives(read_pages(spark, data_dir), work_folder(spark, "archives")))
+    measured = records.withColumn("payload_bytes", F.length("payload").cast("long"))
+    index = stage(measured.drop("payload", "path", "offset", "length", "url", "date"), "records")
+    resolved = resolve_revisits(index, "payload_bytes", "payload_digest")
+    return resolved.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "error")
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's shard among 16 of near equal bytes, its place there, and a checksum of its text.
+
+    ``law`` says what is balanced. ``grown_shard`` is null, because a further shard is planned by rebalancing.
+    """
+    described = {
+        "size": document_bytes(),
+        "text_crc32": F.crc32(F.coalesce("text", F.lit("")).cast("binary")),
+        "law": F.lit("bytes"),
+        "grown_shard": F.lit(None).cast("int"),
+    }
+    placed = in_default_shards(read_documents(spark, data_dir).withColumns(described))
+    return placed.select("doc_id", "size", "text_crc32", "law", "shard", "slot", "grown_shard")
+
+
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language and number of spans, learned from the two thirds that are not held out."""
+    documents = read_documents(spark, data_dir)
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    labelled = label_languages(documents, learn_languages(documents.where(~held_out)))
+    return labelled.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", F.size("spans").alias("n_spans"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document and benchmark item that it holds, with the place and the similarity."""
+    return find_leaks(read_documents(spark, data_dir), read_benchmark(spark, data_dir))
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page is allowed, by the default rules or else by how good the pages of its host are."""
+    pages = read_pages(spark, data_dir)
+    return judge_urls(pages, content_outcomes(pages), URL_RULES)
