@@ -11,6 +11,8 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +23,7 @@ SECOND_LEVELS = ("ac", "co", "com", "edu", "gov", "net", "org")
 
 _LEVELS = ("suffix", "domain", "site")
 _WEAKEST_PRIOR, _STRONGEST_PRIOR = 2.0, 1_000.0
+_GRID_STEPS = 256
 
 
 def name_levels(host: Column, suffixes: Sequence[str] = ()) -> dict[str, Column]:
@@ -42,8 +45,8 @@ def name_levels(host: Column, suffixes: Sequence[str] = ()) -> dict[str, Column]
 def host_reputation(counts: DataFrame, confidence: float = 0.9, suffixes: Sequence[str] = ()) -> DataFrame:
     """``host, domain, suffix, bad_rate, bad_rate_bound`` for each row of ``host, labelled, bad``.
 
-    ``bad_rate`` is the posterior mean. The rate is at least ``bad_rate_bound`` with a posterior probability
-    of ``confidence`` or more, by Cantelli's inequality. A host without labels gets its prior.
+    ``bad_rate`` is the posterior mean, and the rate is above ``bad_rate_bound`` with a posterior probability
+    of ``confidence``. A host without labels gets its prior.
     """
     if not 0 < confidence < 1:
         raise ValueError("The confidence must lie in (0, 1)")
@@ -56,22 +59,43 @@ def host_reputation(counts: DataFrame, confidence: float = 0.9, suffixes: Sequen
         keys.append(level)
     weight = F.col("labelled") + F.col("strength")
     mean = (F.col("bad") + F.col("strength") * F.col("prior_mean")) / weight
-    bound = F.greatest(mean - F.sqrt(mean * (1 - mean) / (weight + 1) * confidence / (1 - confidence)), F.lit(0.0))
+
+    @F.arrow_udf("double")
+    def lower_bound(alpha: pa.Array, beta: pa.Array) -> pa.Array:
+        return pa.array(beta_quantile(alpha.to_numpy(), beta.to_numpy(), 1 - confidence))
+
+    bound = lower_bound(mean * weight, (1 - mean) * weight)
     rated = hosts.drop("labelled", "bad").join(above, keys)
     return rated.select("host", "domain", "suffix", mean.alias("bad_rate"), bound.alias("bad_rate_bound"))
 
 
+def beta_quantile(alpha: np.ndarray, beta: np.ndarray, probability: float) -> np.ndarray:
+    """To about three places, by summing the density of the log-odds on a grid that widens away from its peak."""
+    alpha, beta = np.maximum(alpha, 1e-6)[:, None], np.maximum(beta, 1e-6)[:, None]
+    width = np.sqrt(1 / alpha + 1 / beta)
+    unit = np.minimum(width, 1)
+    steps = np.arcsinh(10 * (width + width**2) / unit) * np.linspace(-1, 1, _GRID_STEPS + 1)
+    edges = np.log((alpha + 0.5) / (beta + 0.5)) + unit * np.sinh(steps)
+    middles = (edges[:, 1:] + edges[:, :-1]) / 2
+    log_density = -alpha * np.logaddexp(0, -middles) - beta * np.logaddexp(0, middles)
+    mass = np.exp(log_density - log_density.max(axis=1, keepdims=True)) * np.diff(edges) + np.finfo(float).eps
+    missing = probability * mass.sum(axis=1, keepdims=True) - (np.cumsum(mass, axis=1) - mass)
+    log_odds = edges[:, 0] + (np.clip(missing / mass, 0, 1) * np.diff(edges)).sum(axis=1)
+    return np.exp(-np.logaddexp(0, -log_odds))
+
+
 def _summed(hosts: DataFrame, keys: list[str]) -> DataFrame:
     return stage(hosts.groupBy(*keys).agg(F.sum("labelled").alias("labelled"), F.sum("bad").alias("bad")), "outcomes")
 
 
 def _shrink(children: DataFrame, parents: DataFrame, keys: list[str]) -> DataFrame:
-    """Give each child a prior: its parent's posterior mean without the child's own labels, and a strength."""
+    """Give each child a prior: its parent's posterior without the child's own labels, widened by the level's spread."""
     family = children.join(parents.select(*keys, F.struct("*").alias("parent")), keys)
     bad = F.col("parent.bad") - F.col("bad") + F.col("parent.strength") * F.col("parent.prior_mean")
     labelled = F.col("parent.labelled") - F.col("labelled") + F.col("parent.strength")
-    family = stage(family.withColumn("prior_mean", bad / labelled), "priors")
-    return family.withColumn("strength", F.lit(_prior_strength(family))).drop("parent")
+    family = stage(family.withColumns({"prior_mean": bad / labelled, "strength": labelled}), "priors")
+    of_parent, of_level = F.col("strength"), _prior_strength(family)
+    return family.withColumn("strength", of_parent * of_level / (of_parent + of_level + 1)).drop("parent")
 
 
 def _prior_strength(family: DataFrame) -> float:
