@@ -1,7 +1,8 @@
 """Score how unusual each bar is, to catch bad prices and volumes that stay under the jump limit.
 
 Each bar is measured against its own ticker's habits. The model is the mean and covariance of these
-measures over ordinary bars, and a bar's score is its Mahalanobis distance from them.
+measures over ordinary bars, and a bar's score is its Mahalanobis distance from them. A bar goes to
+review beyond a fixed distance, so their number follows the errors that there are.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from marketbars.operators.quality import flag_jumps
 from marketbars.schemas import PRICES
 
 MEASURES = ("close_move", "close_spike", "opening_gap", "day_range", "outside_range", "volume_level")
-REVIEW_SHARE = 0.005
+REVIEW_DISTANCE = 8.0
 
 _NEIGHBOURS = 10
 # Floors and caps, in log units, that keep halted tickers and zero prices from giving infinite measures.
@@ -38,7 +39,8 @@ def bar_measures(bars: DataFrame) -> DataFrame:
         {
             "move": close - TICKER.previous("close"),
             "next_move": TICKER.following("close") - close,
-            "gap": opening - TICKER.previous("close"),
+            "departure": _from_nearer_close(close),
+            "gap": _from_nearer_close(opening),
             "surprise": F.col("level") - F.avg("level").over(around),
         }
     )
@@ -51,7 +53,7 @@ def bar_measures(bars: DataFrame) -> DataFrame:
         }
     )
     price_measures = {
-        "close_move": move,
+        "close_move": F.col("departure"),
         "close_spike": F.when(move * next_move < 0, F.signum(move) * F.least(F.abs(move), F.abs(next_move))),
         "opening_gap": F.col("gap"),
         "day_range": high - low,
@@ -64,17 +66,17 @@ def bar_measures(bars: DataFrame) -> DataFrame:
     )
 
 
-def train_anomalies(measures: DataFrame, review_share: float = REVIEW_SHARE) -> DataFrame:
+def train_anomalies(measures: DataFrame, review_above: float = REVIEW_DISTANCE) -> DataFrame:
     """A one-row model: ``mean``, ``covariance`` and the score above which a bar goes to review."""
     ordinary = measures.where(F.greatest(*map(F.abs, MEASURES)) < _ORDINARY_LIMIT)
     products = [F.array(*[F.avg(F.col(one) * F.col(other)) for other in MEASURES]) for one in MEASURES]
     moments = ordinary.agg(F.array(*map(F.avg, MEASURES)), F.array(*products)).first()
     mean, second = (np.nan_to_num(np.array(moment, dtype=float)) for moment in moments)
     covariance = second - np.outer(mean, mean) + _VARIANCE_FLOOR * np.eye(len(MEASURES))
-    return measures.agg(
+    return measures.sparkSession.range(1, numPartitions=1).select(
         F.lit(mean.tolist()).alias("mean"),
         F.lit(covariance.tolist()).alias("covariance"),
-        F.percentile_approx(_distance(mean, covariance), 1 - review_share).alias("review_above"),
+        F.lit(float(review_above)).alias("review_above"),
     )
 
 
@@ -91,6 +93,12 @@ def score_anomalies(model: DataFrame, measures: DataFrame) -> DataFrame:
     return scored.select("ticker", "date", "score", "reason", review.alias("review"), "is_jump")
 
 
+def _from_nearer_close(price: Column) -> Column:
+    """The step from the nearer of the last two closes, so that the bar after a bad tick is not blamed for it."""
+    last, before_last = (price - TICKER.previous("close", bars) for bars in (1, 2))
+    return F.when(F.abs(before_last) < F.abs(last), before_last).otherwise(last)
+
+
 def _distance(mean: np.ndarray, covariance: np.ndarray) -> Column:
     deviations = [F.col(name) - float(centre) for name, centre in zip(MEASURES, mean)]
     whitened = [

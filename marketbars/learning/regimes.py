@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,7 +12,10 @@ from marketbars.learning.segments import learn_centres
 from marketbars.operators.indicators import is_heavy_volume
 
 MOOD = ("mean_move", "market_move", "one_sidedness", "heavy_volume_share")
+VOLATILITY = MOOD[:2]
 SMOOTHING_SESSIONS = 10
+MIN_VOLATILITY_RATIO = 1.2
+MIN_CLUSTERING = 4.0
 
 # Moves are clipped to this many percent, so that splits and bad ticks do not pass for turbulence.
 _MAX_MOVE = 10.0
@@ -22,7 +27,8 @@ def market_mood(enriched: DataFrame) -> DataFrame:
     """For each date, the ``MOOD`` features averaged over that session and those just before it.
 
     They are the tickers' mean absolute return, the size of their mean return, the excess of advancers
-    over decliners or the reverse as a share, and the share with heavy volume.
+    over decliners or the reverse as a share, and the share with heavy volume. The first two are also kept
+    unaveraged, with the prefix ``day_``.
     """
     change = F.col("daily_return")
     move = F.when(F.abs(change) > _MAX_MOVE, F.signum(change) * _MAX_MOVE).otherwise(change)
@@ -32,12 +38,23 @@ def market_mood(enriched: DataFrame) -> DataFrame:
         F.abs(F.avg(F.signum(move))).alias("one_sidedness"),
         F.avg(is_heavy_volume().cast("double")).alias("heavy_volume_share"),
     )
-    return days.withColumns({name: F.avg(name).over(MARKET.last(SMOOTHING_SESSIONS)) for name in MOOD})
+    smoothed = {name: F.avg(name).over(MARKET.last(SMOOTHING_SESSIONS)) for name in MOOD}
+    return days.withColumns({f"day_{name}": F.col(name) for name in VOLATILITY}).withColumns(smoothed)
 
 
 def train_regimes(mood: DataFrame) -> DataFrame:
-    """Two centres; the one with the larger moves is segment 1, the turbulent one."""
-    return learn_centres(mood.dropna(), MOOD, segments=2)
+    """Two centres, of which segment 1, with the larger moves, is the turbulent one; or one if all days are alike.
+
+    Any series can be cut in two, so phases are accepted only if large moves cluster in time beyond chance and
+    the centres' moves differ by ``MIN_VOLATILITY_RATIO``. Days whose average is not yet full are left out.
+    """
+    days = mood.withColumn("session", MARKET.bar_number()).where(F.col("session") > SMOOTHING_SESSIONS).dropna()
+    if clustered := [name for name in VOLATILITY if _clustering(days, name) >= MIN_CLUSTERING]:
+        centres = learn_centres(days, MOOD, segments=2)
+        learned = {(row.feature, row.segment): row.centre for row in centres.collect()}
+        if any(learned[name, 1] >= MIN_VOLATILITY_RATIO * learned[name, 0] for name in clustered):
+            return centres
+    return learn_centres(days, MOOD, segments=1)
 
 
 def label_regimes(centres: DataFrame, mood: DataFrame) -> DataFrame:
@@ -58,6 +75,15 @@ def label_regimes(centres: DataFrame, mood: DataFrame) -> DataFrame:
     )
 
 
+def _clustering(days: DataFrame, name: str) -> float:
+    """Lo and MacKinlay's variance ratio: by how many standard errors averages vary more than independent days allow."""
+    count, daily, averaged = days.agg(F.count("*"), F.var_pop(f"day_{name}"), F.var_pop(name)).first()
+    span = SMOOTHING_SESSIONS
+    if not daily:
+        return 0.0
+    return (span * averaged / daily - 1) / math.sqrt(2 * (2 * span - 1) * (span - 1) / (3 * span * count))
+
+
 def _turbulence(centres: DataFrame) -> Column:
     """A day's projection on the line between the two centres; null if there are not two."""
     learned = centres.orderBy("segment", "feature").collect()

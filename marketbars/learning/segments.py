@@ -74,5 +74,5 @@ def _k_means(vectors: DataFrame, segments: int) -> list[list[float]]:
     for attempt in range(_ATTEMPTS):
         model = KMeans(k=segments, seed=attempt, initSteps=2 ** (attempt + 1), maxIter=200, tol=1e-3).fit(vectors)
         if sum(size > 0 for size in model.summary.clusterSizes) == segments:
-            break
-    return [list(centre) for centre in model.clusterCenters()]
+            return [list(centre) for centre in model.clusterCenters()]
+    raise ArithmeticError(f"k-means left one of {segments} segments empty in each of {_ATTEMPTS} attempts")

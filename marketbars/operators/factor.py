@@ -22,15 +22,13 @@ from marketbars.operators.indicators import daily_returns
 from marketbars.settings import MIN_OBSERVATIONS
 from marketbars.sources.workspace import stage
 
-MAX_DATES_IN_ONE_PASS = 2_048
+BLOCK_WIDTH = 64
 
-_SUBSPACE_WIDTH = 16
-_MAX_PASSES = 500
 _MAX_ANGLE = 1e-5
 _IMAGES_PER_SUM = 16
 
 
-def market_factor(bars: DataFrame, max_dates_in_one_pass: int = MAX_DATES_IN_ONE_PASS) -> DataFrame:
+def market_factor(bars: DataFrame, block_width: int = BLOCK_WIDTH) -> DataFrame:
     """Each ticker's ``loading`` on the factor, and the share of all variation that it explains.
 
     Tickers need enough returns, not all equal. Loadings have unit length and a sum of at least zero.
@@ -42,7 +40,7 @@ def market_factor(bars: DataFrame, max_dates_in_one_pass: int = MAX_DATES_IN_ONE
     if not calendar.num_rows:
         return series.select("ticker", "n_obs", F.lit(0.0).alias("loading"), F.lit(0.0).alias("explained_share"))
     days, total, squares = (column.to_numpy() for column in calendar.columns)
-    variation, factor = _leading_eigenpair(series, days, max_dates_in_one_pass)
+    variation, factor = _leading_eigenpair(series, days, block_width)
     weights = factor / np.sqrt(variation) * (-1 if total @ factor < 0 else 1)
 
     def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -72,21 +70,22 @@ def _standardized(returns: DataFrame) -> DataFrame:
     )
 
 
-def _leading_eigenpair(series: DataFrame, days: np.ndarray, max_dates_in_one_pass: int) -> tuple[float, np.ndarray]:
-    """Subspace iteration on the date-by-date Gram matrix. A basis that spans all dates ends it at once."""
-    if len(days) <= max_dates_in_one_pass:
-        basis = np.eye(len(days))
-    else:
-        basis = np.linalg.qr(np.random.default_rng(0).standard_normal((len(days), _SUBSPACE_WIDTH))).Q
-    for _ in range(_MAX_PASSES):
-        image = _gram_times(series, days, basis)
+def _leading_eigenpair(series: DataFrame, days: np.ndarray, block_width: int) -> tuple[float, np.ndarray]:
+    """Block Lanczos on the date-by-date Gram matrix.
+
+    Each pass adds a block to the basis, so it ends at the latest when the basis spans all dates; as a rule
+    after a few passes.
+    """
+    basis = np.linalg.qr(np.random.default_rng(0).standard_normal((len(days), block_width))).Q
+    image = _gram_times(series, days, basis)
+    while True:
         values, vectors = np.linalg.eigh(basis.T @ image)
         leading = basis @ vectors[:, -1]
         residual = np.linalg.norm(image @ vectors[:, -1] - values[-1] * leading)
-        if residual <= max(_MAX_ANGLE * (values[-1] - values[-2]), 1e-12 * values[-1]):
+        if basis.shape[1] == len(days) or residual <= max(_MAX_ANGLE * (values[-1] - values[-2]), 1e-12 * values[-1]):
             return values[-1], leading
-        basis = np.linalg.qr(image).Q
-    raise ArithmeticError(f"No factor stood out within {_MAX_PASSES} passes")
+        block = np.linalg.qr(np.hstack([basis, image[:, -block_width:]])).Q[:, basis.shape[1] :]
+        basis, image = np.hstack([basis, block]), np.hstack([image, _gram_times(series, days, block)])
 
 
 def _gram_times(series: DataFrame, days: np.ndarray, basis: np.ndarray) -> np.ndarray:

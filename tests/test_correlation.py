@@ -72,14 +72,14 @@ def test_the_forest_is_that_of_adding_the_best_pairs_first(spark, awkward_dir):
     assert {tuple(row[:3]): row.corr for row in forest} == {pair[:3]: pytest.approx(pair[3]) for pair in expected}
 
 
-@pytest.mark.parametrize("max_dates_in_one_pass", [factor.MAX_DATES_IN_ONE_PASS, 10])
-def test_the_market_factor_is_the_leading_singular_vector(spark, max_dates_in_one_pass):
+@pytest.mark.parametrize("block_width", [factor.BLOCK_WIDTH, 3, 500])
+def test_the_market_factor_is_the_leading_singular_vector(spark, block_width):
     history = bars(spark, market_rows(25, 120, seed=9), bar_rows("FLAT", [5] * 90), bar_rows("SHORT", [1, 3, 2]))
     matrix = return_matrix(history).drop(columns="FLAT")
     scores = ((matrix - matrix.mean()) / matrix.std()).fillna(0).to_numpy()
     _, singular_values, (leading, *_) = np.linalg.svd(scores)
 
-    result = factor.market_factor(history, max_dates_in_one_pass).toArrow().sort_by("ticker").to_pydict()
+    result = factor.market_factor(history, block_width).toArrow().sort_by("ticker").to_pydict()
     assert (result["ticker"], result["n_obs"]) == (list(matrix.columns), list(matrix.count()))
     assert np.linalg.norm(result["loading"] - leading * np.sign(leading.sum())) < 1e-4
     assert result["explained_share"] == pytest.approx([singular_values[0] ** 2 / (scores**2).sum()] * 25)

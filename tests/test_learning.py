@@ -5,6 +5,7 @@ from datetime import date
 import numpy as np
 import pytest
 from pyspark.ml.classification import LogisticRegressionModel
+from pyspark.ml.clustering import KMeansSummary
 from pyspark.sql import functions as F
 
 from marketbars import schemas
@@ -118,6 +119,12 @@ def test_as_many_segments_are_used_as_there_are_distinct_points(spark, distinct)
     assert {row[0] for row in points.select(segments.nearest_segment(centres)).collect()} == set(range(len(distinct)))
 
 
+def test_an_empty_segment_is_never_accepted(spark, monkeypatch):
+    monkeypatch.setattr(KMeansSummary, "clusterSizes", [2, 0])
+    with pytest.raises(ArithmeticError, match="empty"):
+        segments.learn_centres(frame(spark, [(1.0,), (2.0,)], "x double"), ["x"], 2)
+
+
 def test_planted_errors_below_the_jump_limit_score_highest(spark):
     random = np.random.default_rng(12)
     closes = [closes_from(random.normal(0, 1 + number / 10, 100)) for number in range(20)]
@@ -139,6 +146,28 @@ def test_planted_errors_below_the_jump_limit_score_highest(spark):
     ]
 
 
+@pytest.mark.parametrize("share", [0, 0.001, 0.02])
+def test_the_bars_to_review_follow_the_number_of_errors(spark, share):
+    random = np.random.default_rng(14)
+    wrong, volumes = random.random((40, 250)) < share, random.lognormal(10, 0.3, (40, 250))
+    closes = [closes_from(random.normal(0, 1.5, 250)) * np.where(errors, 1.3, 1) for errors in wrong]
+    measures = stage(anomalies.bar_measures(bars(spark, *map(bar_rows, map(str, range(40)), closes, volumes))), "measures")
+    reviewed = anomalies.score_anomalies(anomalies.train_anomalies(measures), measures).where("review").collect()
+    flagged = {(row.ticker, row.date) for row in reviewed}
+    planted = {(str(ticker), day(number)) for ticker, number in np.argwhere(wrong)}
+    assert len(flagged & planted) >= 0.95 * len(planted)
+    assert len(flagged - planted) <= 1 + 0.05 * len(planted)
+
+
+@pytest.mark.parametrize(("seed", "common"), [(0, 0.0), (1, 0.6), (2, 0.6), (3, 2.5), (4, 2.5)])
+def test_a_market_of_constant_volatility_is_calm_throughout(spark, seed, common):
+    random = np.random.default_rng(seed)
+    returns = random.normal(0, common, 400) + random.normal(0, 1, (12, 400))
+    series = map(bar_rows, map(str, range(12)), map(closes_from, returns), random.lognormal(10, 0.3, returns.shape))
+    mood = stage(regimes.market_mood(enrich(bars(spark, *series))), "mood")
+    assert set(as_pandas(regimes.label_regimes(regimes.train_regimes(mood), mood)).regime) == {"calm"}
+
+
 def test_a_planted_turbulent_phase_is_recovered(spark):
     random = np.random.default_rng(13)
     stormy = (np.arange(300) >= 120) & (np.arange(300) < 190)
