@@ -18,14 +18,15 @@ from marketbars.operators.summaries import indicator_panels
 from marketbars.plans.analysis import run_analysis
 from marketbars.plans.daily import run_daily, run_scheduled_days
 from marketbars.plans.extension import extend_store
-from marketbars.plans.imports import run_bar_import, run_quote_files, run_wide_downloads
+from marketbars.plans.imports import run_bar_import, run_download_matrices, run_quote_files, run_wide_downloads
+from marketbars.plans.maintenance import run_adjusted_history
 from marketbars.plans.running import RunReport
 from marketbars.session import build_session
 from marketbars.settings import DAILY_RUN_TIME, DEFAULT_LOOKBACK, DEFAULTS, IndicatorSettings, Period
 from marketbars.sources import inputs
 from marketbars.sources.outputs import Outputs
-from marketbars.sources.quote_files import read_landing_folder, stream_landing_folder
-from marketbars.sources.store import MAX_TICKER_FOLDERS, BarStore
+from marketbars.sources.quote_files import read_landing_folder
+from marketbars.sources.store import BarStore
 from marketbars.streaming import alerts, indicators, monitoring, quotes, refresh
 
 log = logging.getLogger(__name__)
@@ -38,7 +39,7 @@ class Commands:
         self.spark = spark
         self.options = options
         self.settings: IndicatorSettings = options.settings
-        self.outputs = Outputs(spark, options.out, options.max_ticker_folders)
+        self.outputs = Outputs(spark, options.out, options.store_buckets)
 
     def daily(self) -> list[RunReport]:
         """Collect, clean and enrich the watched tickers; replace the store and its summary."""
@@ -49,8 +50,8 @@ class Commands:
         last = self._run_date()
         first = self.options.first_date or last
         days = [first + timedelta(days=offset) for offset in range((last - first).days + 1)]
-        lookback = self.options.lookback
-        return run_scheduled_days(self._feed(), self._watchlists(), days, self.outputs, self.settings, lookback)
+        choices = self.settings, self.options.lookback, self.options.track_changes
+        return run_scheduled_days(self._feed(), self._watchlists(), days, self.outputs, *choices)
 
     def csv_folder(self) -> list[RunReport]:
         """Run the whole job on a landing folder of CSV files."""
@@ -60,6 +61,16 @@ class Commands:
         """Run the whole job on each download that has one column group per ticker."""
         return [run_wide_downloads(inputs.read_wide_quotes(self.spark, self.options.wide), self.outputs, self.settings)]
 
+    def matrices(self) -> None:
+        """Write each wide download's returns by date and their correlations, with a column for each ticker."""
+        run_download_matrices(inputs.read_wide_quotes(self.spark, self.options.wide), self.outputs)
+
+    def adjusted_history(self) -> list[RunReport]:
+        """Merge archive and feed, adjust for splits and dividends, enrich, and replace the store and its summary."""
+        archive = inputs.read_daily_bars(self.spark, self.options.bars)
+        actions = inputs.read_declared(self.spark, self.options.actions, schemas.CORPORATE_ACTIONS)
+        return [run_adjusted_history(archive, self._feed(), actions, self.outputs, self.settings)]
+
     def import_store(self) -> list[RunReport]:
         """Take over a folder of Parquet partitioned by ticker that another tool wrote."""
         bars = inputs.read_ticker_folders(self.spark, self.options.source)
@@ -71,13 +82,13 @@ class Commands:
         log.info("Added %d bars to %s", added, self.outputs.store.path)
 
     def analyse(self) -> None:
-        """Write snapshot, signals, rebased prices, chart data and correlations from a store."""
-        run_analysis(BarStore(self.spark, self.options.store), self._watchlists(), self.outputs, self.settings).show()
+        """Write snapshot, signals, rebased prices, chart data and correlations from whichever columns a store has."""
+        run_analysis(BarStore(self.spark, self.options.store), self._watchlists(), self.outputs).show()
 
     def panel(self) -> None:
         """Write the chart data of one ticker, reading only that ticker from a store."""
         history = BarStore(self.spark, self.options.store).load_ticker(self.options.ticker)
-        self.outputs.table("indicator_panel").replace(indicator_panels(history, self.settings))
+        self.outputs.table("indicator_panel").replace(indicator_panels(history))
 
     def query(self) -> None:
         """Run a ready-made query and write its result to a table of the same name."""
@@ -85,8 +96,8 @@ class Commands:
         self.outputs.table(query.__name__).replace(query(self.spark, self.options.data))
 
     def consolidate(self) -> None:
-        """Rewrite the store as one version, once many saves or appends have made it slow to read."""
-        self.outputs.store.replace(self.outputs.store.load())
+        """Rewrite the store as one plain dataset after saves or appends, and print its folder."""
+        print(self.outputs.store.replace(self.outputs.store.load()))
 
     def superseded(self) -> None:
         """List the folders of old versions, which can be expired once their readers are done."""
@@ -100,8 +111,8 @@ class Commands:
 
     def ingest_files(self) -> StreamingQuery:
         """Upsert the bars of CSV files as they land."""
-        files = stream_landing_folder(self.spark, self.options.folder, self.options.files_per_batch)
-        return quotes.start_file_ingest(files, self.outputs, self.options.every)
+        options = self.options
+        return quotes.start_folder_ingest(options.folder, options.files_per_batch, self.outputs, options.every)
 
     def quote_board(self) -> StreamingQuery:
         """Keep a board of each ticker's newest quote."""
@@ -159,10 +170,11 @@ def _ready_made_query(name: str) -> Callable[[SparkSession, str], DataFrame]:
 _OPTIONS = {
     "out": dict(required=True, help="folder for the results"),
     "settings": dict(type=IndicatorSettings.from_toml, default=DEFAULTS, help="TOML file with an [indicators] table"),
-    "max-ticker-folders": dict(type=int, default=MAX_TICKER_FOLDERS, help="with more tickers, they share files"),
+    "store-buckets": dict(type=int, help="partition a new store by this many hashes of the ticker, not by ticker"),
     "feed": dict(required=True, help="Parquet of raw quotes"),
     "bars": dict(required=True, help="Parquet of clean bars"),
     "wide": dict(required=True, help="Parquet of wide downloads"),
+    "actions": dict(required=True, help="Parquet of splits and dividends"),
     "deliveries": dict(required=True, help="Parquet of requests to the provider"),
     "folder": dict(required=True, help="landing folder of CSV files"),
     "source": dict(required=True, help="folder with a ticker=… folder for each ticker"),
@@ -173,17 +185,20 @@ _OPTIONS = {
     "run-date": dict(type=date.fromisoformat, help="last day of the period; today at the exchange by default"),
     "first-date": dict(type=date.fromisoformat, help="first day to backfill; the run date by default"),
     "lookback": dict(default=DEFAULT_LOOKBACK, help="length of the period, such as 5d, 3mo, 2y, ytd or max"),
+    "track-changes": dict(action="store_true", help="append what each day changed in the store to table changes"),
     "every": dict(help='keep running and poll at an interval such as "1 minute"; by default stop when caught up'),
     "files-per-batch": dict(type=int, default=1_000),
 }
-_EVERY_JOB = ("out", "settings", "max-ticker-folders")
+_EVERY_JOB = ("out", "settings", "store-buckets")
 _PERIOD = ("run-date", "lookback")
 _STREAM = ("every", "files-per-batch")
 _JOBS = {
     Commands.daily: ("feed", "universe", *_PERIOD),
-    Commands.scheduled: ("feed", "universe", *_PERIOD, "first-date"),
+    Commands.scheduled: ("feed", "universe", *_PERIOD, "first-date", "track-changes"),
     Commands.csv_folder: ("folder",),
     Commands.wide_downloads: ("wide",),
+    Commands.matrices: ("wide",),
+    Commands.adjusted_history: ("bars", "feed", "actions"),
     Commands.import_store: ("source",),
     Commands.extend: ("bars",),
     Commands.analyse: ("store", "universe"),

@@ -8,10 +8,16 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def column_named(name: str) -> Column:
+    """A column whose name comes from the data, and may hold dots or backticks."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def names_where(conditions: Mapping[str, Column]) -> Column:
     """The names whose condition holds, as an ascending array; explode it for a row per name."""
     nothing = F.array().cast("array<string>")
-    return F.concat(*[F.when(conditions[name], F.array(F.lit(name))).otherwise(nothing) for name in sorted(conditions)])
+    chosen = [F.when(conditions[name], F.array(F.lit(name))).otherwise(nothing) for name in sorted(conditions)]
+    return F.concat(*chosen) if chosen else nothing
 
 
 def one_row_each(*rows: Mapping[str, Column]) -> Column:

@@ -74,6 +74,30 @@ def rejected(typed: DataFrame) -> DataFrame:
     return bad.select(*origin, "ticker", "raw.*", F.col("status").alias("reason"))
 
 
+def sift(typed: DataFrame) -> DataFrame:
+    """Reduce the rows of ``coerce_types`` to all that a run needs of them, so that the feed is parsed once.
+
+    Usable and empty rows leave one row per bar and status, and rejected ones a row each, all with their number
+    of ``copies``. ``sifted_winners`` and ``sifted_rejects`` take the result apart again.
+    """
+    origin = [name for name in _ORIGIN_COLUMNS if name in typed.columns]
+    reject = F.when(F.col("status").isin(*REJECTED), F.struct(*origin, "ticker", "raw.*"))
+    rows = typed.select(*origin, *BAR_COLUMNS, "status", reject.alias("reject")).drop("delivery_id")
+    return dedupe_bars(rows, Series(("ticker", "status", "reject"))).drop(*origin)
+
+
+def sifted_winners(sifted: DataFrame) -> DataFrame:
+    """What ``dedupe_bars`` gives for the usable rows."""
+    return sifted.where(F.col("status") == "ok").select(*BAR_COLUMNS, "copies")
+
+
+def sifted_rejects(sifted: DataFrame) -> DataFrame:
+    """What ``rejected`` gives."""
+    bad = sifted.where(F.col("status").isin(*REJECTED))
+    each = bad.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+    return each.select("reject.*", F.col("status").alias("reason"))
+
+
 def arrival_precedence(quotes: DataFrame) -> list[Column]:
     """How copies of a bar rank, by whichever of the origin columns the quotes have."""
     highest = [F.col(name) for name in _HIGHEST_WINS if name in quotes.columns]
@@ -146,28 +170,38 @@ def unpriced_tickers(winners: DataFrame) -> DataFrame:
     return tickers.where(F.size("missing_fields") > 0)
 
 
-def cleaning_report(raw: DataFrame, winners: DataFrame) -> DataFrame:
-    """One row that accounts for every raw row, given the rows of ``dedupe_bars`` made from them.
+def cleaning_account(winners: DataFrame) -> DataFrame:
+    """What cleaning does with each ticker's rows of ``dedupe_bars``.
 
-    rows_in = rows_unusable + duplicates_removed + rows_unpriced + rows_out.
+    rows_usable = duplicates_removed + rows_unpriced + rows_out.
     """
     filled = fill_prices(winners.select(*BAR_COLUMNS, "copies", _missing_prices().alias("gaps")))
     bars = filled.withColumns(
         {"unfilled": _missing_prices(), "jump": is_jump(F.col("close"), TICKER.previous("close"))}
     )
     kept = F.col("unfilled") == 0
-    totals = bars.agg(
-        _total(F.col("copies")).alias("rows_usable"),
-        _total(F.col("copies") - 1).alias("duplicates_removed"),
-        _total(F.col("gaps") - F.col("unfilled")).alias("cells_filled"),
-        _total(F.col("unfilled")).alias("cells_missing"),
+    return bars.groupBy("ticker").agg(
+        F.sum("copies").alias("rows_usable"),
+        F.sum(F.col("copies") - 1).alias("duplicates_removed"),
+        F.sum(F.col("gaps") - F.col("unfilled")).alias("cells_filled"),
+        F.sum("unfilled").alias("cells_missing"),
         F.count_if(~kept).alias("rows_unpriced"),
         F.count_if(kept & F.col("jump")).alias("jumps"),
         F.count_if(kept).alias("rows_out"),
     )
-    counted = totals.withColumn("rows_in", raw.agg(F.count("*")).scalar())
-    unusable = (F.col("rows_in") - F.col("rows_usable")).alias("rows_unusable")
-    return counted.select("rows_in", unusable, *totals.columns[1:])
+
+
+def cleaning_report(sifted: DataFrame) -> DataFrame:
+    """One row that accounts for every raw row, given their rows of ``sift``.
+
+    rows_in = rows_unusable + duplicates_removed + rows_unpriced + rows_out.
+    """
+    account = cleaning_account(sifted_winners(sifted)).drop("ticker")
+    unusable = sifted.where(F.col("status") != "ok").select(F.col("copies").alias("rows_unusable"))
+    return account.unionByName(unusable, allowMissingColumns=True).agg(
+        (_total(F.col("rows_usable")) + _total(F.col("rows_unusable"))).alias("rows_in"),
+        *[_total(F.col(name)).alias(name) for name in ("rows_unusable", *account.columns[1:])],
+    )
 
 
 def _is_absent(name: str, data_type: str) -> Column:

@@ -14,7 +14,7 @@ from marketbars.functions.series import TICKER
 from marketbars.operators.indicators import crosses, daily_return, is_heavy_volume, mean_close, with_moving_averages
 from marketbars.operators.medians import exact_medians
 from marketbars.operators.runs import summarize_runs
-from marketbars.schemas import SIGNALS
+from marketbars.schemas import SIGNALS, present
 from marketbars.settings import DEFAULTS, IndicatorSettings
 from marketbars.sources.workspace import stage
 
@@ -22,8 +22,8 @@ HORIZONS = (1, 5, 20)
 
 
 def latest_signals(enriched: DataFrame) -> DataFrame:
-    """``ticker, signals``: the ascending names of the flags that are set on its latest bar."""
-    flags = {name: F.max_by(name, "date") for name in SIGNALS}
+    """``ticker, signals``: the ascending names of the flags that the bars have, and its latest bar has set."""
+    flags = {name: F.max_by(name, "date") for name in present(enriched, SIGNALS)}
     return enriched.groupBy("ticker").agg(names_where(flags).alias("signals"))
 
 

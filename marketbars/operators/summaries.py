@@ -12,7 +12,7 @@ from marketbars.functions.reshape import one_row_each
 from marketbars.functions.series import TICKER, Series, date_if_valid, last_valid
 from marketbars.functions.text import label
 from marketbars.operators.indicators import daily_return
-from marketbars.schemas import CROSSES, VALUES, has_column, require_columns
+from marketbars.schemas import CROSSES, VALUES, present, require_columns, rsi_column, windowed_columns
 from marketbars.settings import DEFAULTS, PANEL_DAYS, SESSIONS_PER_YEAR, IndicatorSettings
 
 EXTENT = ("bars", "first_date", "last_date")
@@ -28,20 +28,23 @@ def ticker_summary(enriched: DataFrame, settings: IndicatorSettings = DEFAULTS,
     """``last_values`` of the dashboard's columns. RSI, averages and crosses are shown if present."""
     always = ["close", "daily_return", "cumulative_return", "volume", "volume_ratio"]
     optional = [settings.rsi, settings.short_sma, settings.long_sma, *CROSSES]
-    shown = always + [name for name in optional if has_column(enriched, name)]
-    return last_values(require_columns(enriched, always), shown, series)
+    return last_values(require_columns(enriched, always), always + present(enriched, optional), series)
 
 
-def latest_snapshot(enriched: DataFrame, settings: IndicatorSettings = DEFAULTS) -> DataFrame:
-    """The latest known figures of each ticker, and how many days it lags the newest bar of all."""
-    shown = ["close", "daily_return", "cumulative_return", settings.rsi, "volume_ratio"]
+def latest_snapshot(enriched: DataFrame) -> DataFrame:
+    """The latest known figures of each ticker, and how many days it lags the newest bar of all.
+
+    Returns, RSI and volume ratio are shown if the bars have them, whatever the RSI's window.
+    """
+    rsi = windowed_columns(enriched, "rsi")[:1]
+    shown = present(enriched, ["close", "daily_return", "cumulative_return", *rsi, "volume_ratio"])
     latest = enriched.groupBy("ticker").agg(
         F.max("date").alias("last_date"),
         *map(last_valid, shown),
-        F.max(date_if_valid(settings.rsi)).alias("rsi_date"),
+        *[F.max(date_if_valid(name)).alias("rsi_date") for name in rsi],
     )
     days_behind = F.datediff(enriched.agg(F.max("date")).scalar(), "last_date")
-    return latest.select("ticker", "last_date", days_behind.alias("days_behind"), *shown, "rsi_date")
+    return latest.select("ticker", "last_date", days_behind.alias("days_behind"), *latest.columns[2:])
 
 
 def rebase_prices(bars: DataFrame) -> DataFrame:
@@ -56,11 +59,15 @@ def trailing_days(bars: DataFrame, days: int = PANEL_DAYS) -> DataFrame:
     return bars.withColumn("_age", age).where(F.col("_age") < days).drop("_age")
 
 
-def indicator_panels(enriched: DataFrame, settings: IndicatorSettings = DEFAULTS, days: int = PANEL_DAYS) -> DataFrame:
-    """The data behind each ticker's chart. The RSI is required; averages and bands are shown if present."""
-    oscillator = [settings.rsi, "rsi_oversold", "rsi_overbought"]
-    overlays = [settings.short_sma, settings.long_sma, "bb_upper", "bb_lower"]
-    shown = ["close", *[name for name in overlays if has_column(enriched, name)], *oscillator]
+def panel_lines(enriched: DataFrame) -> list[str]:
+    """The columns that a chart draws: the close, whichever averages and bands there are, and the RSI."""
+    bands = present(enriched, ["bb_upper", "bb_lower"])
+    return ["close", *windowed_columns(enriched, "sma"), *bands, rsi_column(enriched) or DEFAULTS.rsi]
+
+
+def indicator_panels(enriched: DataFrame, days: int = PANEL_DAYS) -> DataFrame:
+    """The data behind each ticker's chart: its ``panel_lines``, of which an RSI is required, and any RSI zones."""
+    shown = [*panel_lines(enriched), *present(enriched, ["rsi_oversold", "rsi_overbought"])]
     recent = trailing_days(require_columns(enriched, shown), days)
     return recent.select("ticker", label("ticker").alias("label"), "date", *shown)
 

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,7 +11,6 @@ from marketbars.functions.text import label
 from marketbars.operators.indicators import daily_returns
 from marketbars.operators.keyed import for_each_list, salted_join
 from marketbars.operators.signals import latest_signals
-from marketbars.settings import EXCHANGE_SUFFIX
 from marketbars.sources.workspace import stage
 
 
@@ -37,15 +34,8 @@ def watchlist_index(bars: DataFrame, watchlists: DataFrame) -> DataFrame:
     return days.withColumn("index_level", 100 * F.product(growth_factor("mean_return")).over(WATCHLIST.so_far))
 
 
-def pivot_returns(bars: DataFrame, tickers: Sequence[str]) -> DataFrame:
-    """Daily returns with a row per date and a column, named by its label, for each given ticker."""
-    returns = daily_returns(bars.where(F.col("ticker").isin(list(tickers))))
-    matrix = returns.groupBy("date").pivot("ticker", list(tickers)).avg("daily_return")
-    return matrix.toDF("date", *[ticker.replace(EXCHANGE_SUFFIX, "") for ticker in tickers])
-
-
 def return_matrices(bars: DataFrame, watchlists: DataFrame) -> DataFrame:
-    """``pivot_returns`` for all lists at once: ``labels`` and ``daily_returns`` are parallel arrays.
+    """Each list's daily returns with a row per date: ``labels`` and ``daily_returns`` are parallel arrays.
 
     No group is larger than one row of the result.
     """

@@ -1,8 +1,13 @@
-"""The analysis run: the tables behind the reports and charts, from a written bar store."""
+"""The analysis run: the tables behind the reports and charts, from a written bar store.
+
+It needs no settings. Each table follows whichever indicator columns the store has, and none is recomputed.
+"""
 
 from __future__ import annotations
 
-from functools import partial, reduce
+import logging
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,57 +16,79 @@ from marketbars.functions.text import label
 from marketbars.operators.correlation import watchlist_correlation
 from marketbars.operators.keyed import for_each_list
 from marketbars.operators.signals import latest_signals
-from marketbars.operators.summaries import indicator_panels, latest_snapshot, rebase_prices
+from marketbars.operators.summaries import indicator_panels, latest_snapshot, panel_lines, rebase_prices
 from marketbars.operators.watchlists import active_signals
-from marketbars.plans.running import side_by_side
-from marketbars.settings import DEFAULTS, IndicatorSettings
+from marketbars.schemas import has_column, rsi_column
 from marketbars.sources.outputs import Outputs
 from marketbars.sources.store import BarStore
-from marketbars.sources.workspace import cached
+from marketbars.sources.workspace import cached, side_by_side
+
+log = logging.getLogger(__name__)
 
 
-def run_analysis(
-    store: BarStore, watchlists: DataFrame, outputs: Outputs, settings: IndicatorSettings = DEFAULTS
-) -> DataFrame:
-    """Write the analysis tables, and write and return ``overview``: a row per list and stored ticker."""
-    with cached(store.load().repartition("ticker")) as enriched:
+def analyse_tickers(store: BarStore, outputs: Outputs) -> DataFrame:
+    """Write ``latest_snapshot``, ``latest_signals`` and, given an RSI, ``indicator_panels``.
+
+    Returns a row per ticker, with the same columns for any store: what a store lacks is null or empty.
+    """
+    stored = store.load()
+    tickers, rsi = _write_tables(stored, outputs), rsi_column(stored)
+    tickers = tickers.withColumnRenamed(rsi, "rsi") if rsi else tickers
+    figures = ("close", "daily_return", "cumulative_return", "rsi", "volume_ratio")
+    lacking = {name: F.lit(None).cast("double") for name in figures if name not in tickers.columns}
+    return tickers.withColumns(lacking).select(
+        "ticker",
+        F.lit(rsi).cast("string").alias("rsi_column"),
+        *figures,
+        "signals",
+        F.lit(sorted(panel_lines(stored)) if rsi else []).cast("array<string>").alias("panel_columns"),
+        "panel_bars",
+    )
+
+
+def run_analysis(store: BarStore, watchlists: DataFrame, outputs: Outputs) -> DataFrame:
+    """Write the tables of ``analyse_tickers``, ``rebased_prices``, and each list's ``active_signals`` and
+    ``correlations``. Write and return ``overview``: a row per list and stored ticker.
+    """
+    stored = store.load()
+    views = {"active_signals": partial(active_signals, watchlists=watchlists), "rebased_prices": rebase_prices}
+    if has_column(stored, "daily_return"):
+        views["correlations"] = partial(watchlist_correlation, watchlists=watchlists)
+    else:
+        log.warning("The store has no daily returns, so the correlations are skipped")
+    tickers = _write_tables(stored, outputs, **views).drop("last_date", "days_behind", "rsi_date")
+    rebased = outputs.table("rebased_prices").read().groupBy("ticker").agg(F.max_by("rebased", "date").alias("rebased"))
+    overview = for_each_list(watchlists, tickers.join(rebased, "ticker")).select(
+        "list_id", "ticker", label("ticker").alias("label"), *tickers.columns[1:-1], "rebased", "panel_bars"
+    )
+    if "correlations" in views:
+        overview = _with_strong_peers(overview, outputs.table("correlations").read())
+    outputs.table("overview").replace(overview)
+    return outputs.table("overview").read()
+
+
+def _write_tables(stored: DataFrame, outputs: Outputs, **views: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Write the tables per ticker and the given ones; return the snapshot with ``signals`` and ``panel_bars``."""
+    views |= {"latest_snapshot": latest_snapshot, "latest_signals": latest_signals}
+    if rsi_column(stored):
+        views["indicator_panels"] = indicator_panels
+    else:
+        log.warning("The store has no RSI column, so the indicator panels are skipped")
+    with cached(stored.repartition("ticker")) as enriched:
         enriched.count()
-        views = {
-            "latest_snapshot": partial(latest_snapshot, settings=settings),
-            "latest_signals": latest_signals,
-            "active_signals": partial(active_signals, watchlists=watchlists),
-            "rebased_prices": rebase_prices,
-            "indicator_panels": partial(indicator_panels, settings=settings),
-            "correlations": partial(watchlist_correlation, watchlists=watchlists),
-        }
 
         def write(name: str) -> None:
             outputs.table(name).replace(views[name](enriched))
 
         side_by_side(outputs.spark, *[partial(write, name) for name in views])
-    outputs.table("overview").replace(_overview(outputs, watchlists, settings))
-    return outputs.table("overview").read()
+    tickers = outputs.table("latest_snapshot").read().join(outputs.table("latest_signals").read(), "ticker")
+    if "indicator_panels" not in views:
+        return tickers.withColumn("panel_bars", F.lit(0).cast("bigint"))
+    panels = outputs.table("indicator_panels").read().groupBy("ticker").agg(F.count("*").alias("panel_bars"))
+    return tickers.join(panels, "ticker")
 
 
-def _overview(outputs: Outputs, watchlists: DataFrame, settings: IndicatorSettings) -> DataFrame:
-    def read(name: str) -> DataFrame:
-        return outputs.table(name).read()
-
-    per_ticker = [
-        read("latest_snapshot"),
-        read("latest_signals"),
-        read("rebased_prices").groupBy("ticker").agg(F.max_by("rebased", "date").alias("rebased")),
-        read("indicator_panels").groupBy("ticker").agg(F.count("*").alias("panel_bars")),
-    ]
-    strong_peers = (
-        read("correlations")
-        .where(F.col("strong") & (F.col("ticker_a") != F.col("ticker_b")))
-        .groupBy("list_id", F.col("ticker_a").alias("ticker"))
-        .agg(F.count("*").alias("strong_peers"))
-    )
-    listed = for_each_list(watchlists, reduce(lambda one, other: one.join(other, "ticker"), per_ticker))
-    return listed.join(strong_peers, ["list_id", "ticker"], "left").select(
-        *("list_id", "ticker", label("ticker").alias("label"), "close", "daily_return", "cumulative_return"),
-        *(settings.rsi, "volume_ratio", "signals", "rebased", "panel_bars"),
-        F.coalesce("strong_peers", F.lit(0)).alias("strong_peers"),
-    )
+def _with_strong_peers(overview: DataFrame, correlations: DataFrame) -> DataFrame:
+    strong = correlations.where(F.col("strong") & (F.col("ticker_a") != F.col("ticker_b")))
+    peers = strong.groupBy("list_id", F.col("ticker_a").alias("ticker")).agg(F.count("*").alias("strong_peers"))
+    return overview.join(peers, ["list_id", "ticker"], "left").fillna(0, ["strong_peers"])

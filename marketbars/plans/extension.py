@@ -7,6 +7,8 @@ a null ``growth`` marks the new ones.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,7 +18,9 @@ from marketbars.operators.indicators import cumulative_return, enrich
 from marketbars.schemas import BAR_COLUMNS
 from marketbars.settings import DEFAULTS, IndicatorSettings
 from marketbars.sources.outputs import Outputs
-from marketbars.sources.workspace import stage
+from marketbars.sources.workspace import cached, stage
+
+log = logging.getLogger(__name__)
 
 _TAIL_COLUMNS = ("ticker", "date", "close", "volume")
 
@@ -25,14 +29,30 @@ def extend_store(new_bars: DataFrame, outputs: Outputs, settings: IndicatorSetti
     """Append enriched bars of new days to the store, or start it; return how many were added.
 
     Bars that are not after their ticker's last stored day are left out, so a repeated load adds nothing.
+    Those of them that the store does not hold, or holds with other values, are kept in ``late_bars``.
     """
     bars, tail = new_bars.select(*BAR_COLUMNS), _stored_tail(outputs, settings)
-    if tail is None:
-        added = outputs.store.replace(enrich(bars, settings), tickers=bars)
-    else:
-        added = outputs.store.append(_continue_indicators(tail, bars, settings), tickers=bars)
-    outputs.table("store_tail").replace(_new_tail(tail, added, settings), **_tail_tags(outputs, settings))
-    return added.count()
+    if tail is not None:
+        _quarantine_late_bars(bars, tail, outputs)
+    with cached(enrich(bars, settings) if tail is None else _continue_indicators(tail, bars, settings)) as added:
+        count = added.count()
+        outputs.store.append(added)
+        outputs.table("store_tail").replace(_new_tail(tail, added, settings), **_tail_tags(outputs, settings))
+    return count
+
+
+def _quarantine_late_bars(bars: DataFrame, tail: DataFrame, outputs: Outputs) -> None:
+    """The history is read only if a load reaches back into it, and then only from that day on."""
+    ends = tail.groupBy("ticker").agg(F.max("date").alias("last_stored"))
+    old = bars.join(ends, "ticker").where(F.col("date") <= F.col("last_stored")).select(*BAR_COLUMNS)
+    earliest, quarantine = old.agg(F.min("date")).first()[0], outputs.table("late_bars")
+    if earliest is None:
+        return
+    known = outputs.store.load().where(F.col("date") >= earliest).select(*BAR_COLUMNS)
+    with cached(old.subtract(known.union(quarantine.read()) if quarantine.exists() else known)) as late:
+        if count := late.count():
+            quarantine.append(late)
+            log.warning("%d bars came too late to be appended; see %s", count, quarantine.path)
 
 
 def _continue_indicators(tail: DataFrame, bars: DataFrame, settings: IndicatorSettings) -> DataFrame:

@@ -10,18 +10,20 @@ from pyspark.sql import functions as F
 from marketbars.functions.parsing import whole_volume
 from marketbars.functions.series import Series
 from marketbars.operators.cleaning import complete_bars, dedupe_bars, quoted_bars
-from marketbars.operators.collection import missing_from_downloads, unpivot_quotes
-from marketbars.operators.indicators import enrich
+from marketbars.operators.collection import downloaded_tickers, missing_from_downloads, unpivot_quotes
+from marketbars.operators.indicators import daily_return, enrich
+from marketbars.operators.matrices import correlation_table, return_table
 from marketbars.operators.summaries import ticker_summary
-from marketbars.plans.running import RunReport, publish_bars, recorded, side_by_side
+from marketbars.plans.running import RunReport, publish_bars, recorded, require_data
 from marketbars.plans.stages import NO_BAR_IN_FILES
 from marketbars.schemas import BAR_COLUMNS
 from marketbars.settings import DEFAULTS, IndicatorSettings
 from marketbars.sources.outputs import Outputs
 from marketbars.sources.quote_files import file_quotes, inspect_files, rejected_files
-from marketbars.sources.workspace import cached
+from marketbars.sources.workspace import cached, side_by_side
 
 DOWNLOADED_TICKER = Series(("download_id", "ticker"))
+NO_BAR_IN_DOWNLOADS = "No download gives a bar"
 
 
 def run_quote_files(
@@ -35,7 +37,7 @@ def run_quote_files(
 
     def job() -> RunReport:
         inspected = inspect_files(files)
-        with cached(dedupe_bars(file_quotes(inspected)).select(*BAR_COLUMNS)) as winners:
+        with cached(dedupe_bars(file_quotes(inspected)).select(*BAR_COLUMNS, "copies")) as winners:
             report, _ = side_by_side(
                 outputs.spark,
                 lambda: publish_bars(winners, outputs, settings, updated_at, NO_BAR_IN_FILES),
@@ -48,7 +50,7 @@ def run_quote_files(
 
 def run_bar_import(bars: DataFrame, outputs: Outputs, settings: IndicatorSettings = DEFAULTS) -> RunReport:
     """Clean and enrich any table that has the seven bar columns, and replace the store and the summary."""
-    with cached(quoted_bars(bars).select(*BAR_COLUMNS)) as winners:
+    with cached(quoted_bars(bars).select(*BAR_COLUMNS, "copies")) as winners:
         return recorded(outputs, lambda: publish_bars(winners, outputs, settings, None, "The table has no bar"))
 
 
@@ -56,23 +58,41 @@ def run_wide_downloads(wide: DataFrame, outputs: Outputs, settings: IndicatorSet
     """Clean and enrich each download by itself, all in one job, by making it part of the series key.
 
     Writes ``download_bars`` in download, ticker and date order, their ``download_summary``, and
-    ``skipped_tickers``.
+    ``skipped_tickers``. If no download gives a bar, ``NoDataError`` is raised and the old output stays.
     """
     bars, summary = outputs.table("download_bars"), outputs.table("download_summary")
 
+    def write_bars() -> str:
+        require_data(unpivot_quotes(wide), NO_BAR_IN_DOWNLOADS)
+        enriched = enrich(_clean_downloads(wide), settings, DOWNLOADED_TICKER)
+        return bars.replace(enriched.sortWithinPartitions(*DOWNLOADED_TICKER.keys, "date"))
+
     def job() -> RunReport:
-        quotes = unpivot_quotes(wide).withColumn("volume", whole_volume(F.col("volume")))
-        clean = complete_bars(dedupe_bars(quotes, DOWNLOADED_TICKER), DOWNLOADED_TICKER)
-        enriched = enrich(clean, settings, DOWNLOADED_TICKER)
-        side_by_side(
-            outputs.spark,
-            lambda: bars.replace(enriched.sortWithinPartitions(*DOWNLOADED_TICKER.keys, "date")),
-            lambda: outputs.table("skipped_tickers").replace(missing_from_downloads(wide)),
+        store_path, _ = side_by_side(
+            outputs.spark, write_bars, lambda: outputs.table("skipped_tickers").replace(missing_from_downloads(wide))
         )
-        summary.replace(ticker_summary(bars.read(), settings, DOWNLOADED_TICKER))
+        stored = bars.read()
+        summary_path = summary.replace(ticker_summary(stored, settings, DOWNLOADED_TICKER))
         rows, tickers = summary.read().agg(F.sum("bars"), F.count_distinct("ticker")).first()
         return RunReport(
-            "success", rows or 0, tickers, len(enriched.columns), store_path=bars.path, summary_path=summary.path
+            "success", rows or 0, tickers, len(stored.columns), store_path=store_path, summary_path=summary_path
         )
 
     return recorded(outputs, job)
+
+
+def run_download_matrices(wide: DataFrame, outputs: Outputs) -> None:
+    """Write the tables behind each download's heat map, both with a labelled column for each ticker.
+
+    ``return_matrix`` has a row per download and date, and ``correlation_matrix`` one per download and label.
+    """
+    change = daily_return(DOWNLOADED_TICKER.previous("close"))
+    returns = _clean_downloads(wide).withColumn("daily_return", change)
+    outputs.table("return_matrix").replace(return_table(returns, downloaded_tickers(wide), ["download_id"]))
+    correlations = correlation_table(outputs.table("return_matrix").read(), ["download_id"])
+    outputs.table("correlation_matrix").replace(correlations)
+
+
+def _clean_downloads(wide: DataFrame) -> DataFrame:
+    quotes = unpivot_quotes(wide).withColumn("volume", whole_volume(F.col("volume")))
+    return complete_bars(dedupe_bars(quotes, DOWNLOADED_TICKER), DOWNLOADED_TICKER)

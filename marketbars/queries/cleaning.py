@@ -9,6 +9,7 @@ from marketbars.plans.stages import run_cleaning, run_typing
 from marketbars.schemas import BAR_COLUMNS
 from marketbars.sources.inputs import DataFolder
 from marketbars.sources.outputs import Outputs
+from marketbars.sources.workspace import stage
 
 
 def clean_bars(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,5 +41,5 @@ def unpriced_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cleaning_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row that accounts for what cleaning does with every feed row."""
-    feed = DataFolder(spark, data_dir).quote_feed()
-    return cleaning.cleaning_report(feed, cleaning.quoted_bars(feed))
+    typed = cleaning.coerce_types(DataFolder(spark, data_dir).quote_feed())
+    return cleaning.cleaning_report(stage(cleaning.sift(typed), "sifted-quotes"))

@@ -9,6 +9,7 @@ CHARTED_TICKER = "QAVOR4.SA"
 
 RUN_PERIOD = Period.ending(date(2025, 3, 31))
 SCHEDULED_DAYS = (date(2025, 3, 29), date(2025, 3, 30), date(2025, 3, 31))
+COMPARED_DAYS = (date(2025, 3, 28), date(2025, 3, 31))
 AUDITED_MOMENT = run_cutoff(date(2025, 2, 28))
 
 HISTORY_UPDATED_AT = run_cutoff(date(2023, 3, 31))
@@ -16,3 +17,6 @@ LOAD_BOUNDARIES = (date(2023, 2, 28), date(2023, 3, 30))
 TRAINING_CUTOFF = date(2022, 10, 1)
 
 SHORT_TERM_SETTINGS = IndicatorSettings(short_window=10, long_window=30, rsi_window=7, band_window=10)
+
+# For stores that are written often or only read whole, where a folder per ticker would not pay.
+STORE_BUCKETS = 8

@@ -1,24 +1,84 @@
 """The results of the whole jobs in DuckDB's SQL."""
 
+from collections.abc import Iterable
+from datetime import date
+
 from marketbars.plans.daily import NOTHING_COLLECTED
 from marketbars.queries.correlation_sql import WATCHLIST_CORRELATION
-from marketbars.queries.defaults import SCHEDULED_DAYS
-from marketbars.queries.ingest_sql import COLLECTED_QUOTES, DOWNLOAD_QUOTES, RECEIVED_FILE_QUOTES, WATCHED_QUOTES
+from marketbars.queries.defaults import COMPARED_DAYS, SCHEDULED_DAYS
+from marketbars.queries.ingest_sql import (
+    COLLECTED_QUOTES,
+    DOWNLOAD_QUOTES,
+    MISSING_TICKERS,
+    RECEIVED_FILE_QUOTES,
+    WATCHED_QUOTES,
+)
 from marketbars.queries.reports_sql import INDICATOR_PANELS, LATEST_BARS, LATEST_SNAPSHOT, REBASED_PRICES
-from marketbars.queries.shared_sql import LIST_MEMBERS, SUMMARY_VALUES, cleaned, enriched, for_each, winners_of
-from marketbars.schemas import SIGNALS
+from marketbars.queries.shared_sql import (
+    IS_JUMP,
+    LIST_MEMBERS,
+    SUMMARY_VALUES,
+    cleaned,
+    enriched,
+    for_each,
+    last_values,
+    winners_of,
+)
+from marketbars.queries.storage_sql import UPSERTED_BARS, back_adjusted
+from marketbars.schemas import PRICES, SIGNALS
+from marketbars.settings import IndicatorSettings
 
-DAILY_STORE = enriched(cleaned(winners_of(COLLECTED_QUOTES)))
+_DAY_KEYS = "run_date, ticker"
 
-_SEEN_ON_DAY = f"""
+
+def _stores_after(days: Iterable[date]) -> str:
+    seen_on_day = f"""
     SELECT DATE '$' AS run_date, * FROM ({WATCHED_QUOTES})
     WHERE received_at <= TIMESTAMPTZ '$ 21:30:00+00' AND date > DATE '$' - INTERVAL 2 YEAR AND date <= DATE '$'"""
-_DAY_KEYS = "run_date, ticker"
-_DAY_WINNERS = winners_of(for_each(_SEEN_ON_DAY, map(str, SCHEDULED_DAYS), " UNION ALL "), keys=_DAY_KEYS)
+    winners = winners_of(for_each(seen_on_day, map(str, days), " UNION ALL "), keys=_DAY_KEYS)
+    return enriched(cleaned(winners, _DAY_KEYS), keys=_DAY_KEYS)
+
+
+def _names_of(flags: Iterable[str]) -> str:
+    return for_each("if($, ['$'], [])", sorted(flags), " || ")
+
+
+DAILY_STORE = enriched(cleaned(winners_of(COLLECTED_QUOTES)))
 
 SCHEDULED_SUMMARIES = f"""
     SELECT {_DAY_KEYS}, count(*) AS bars, min(date) AS first_date, max(date) AS last_date, {SUMMARY_VALUES}
-    FROM ({enriched(cleaned(_DAY_WINNERS, _DAY_KEYS), keys=_DAY_KEYS)}) GROUP BY {_DAY_KEYS}"""
+    FROM ({_stores_after(SCHEDULED_DAYS)}) GROUP BY {_DAY_KEYS}"""
+
+TICKER_AUDIT = f"""
+    WITH collected AS (
+        SELECT ticker, sum(copies)::BIGINT AS quotes, count(*) AS days,
+               count(*) * ({for_each("(count($) = 0)::INT", PRICES, " + ")}) AS unfilled
+        FROM ({winners_of(COLLECTED_QUOTES)}) GROUP BY ticker
+    ), stored AS (
+        SELECT ticker, count(*) AS bars, count(*) FILTER ({IS_JUMP}) AS jumps
+        FROM (SELECT *, lag(close) OVER (PARTITION BY ticker ORDER BY date) AS prev_close FROM ({DAILY_STORE}))
+        GROUP BY ticker
+    )
+    SELECT ticker, if(bars > 0, 'stored', 'unpriced') AS outcome, quotes AS rows_collected,
+           quotes - days AS duplicates_removed, unfilled AS cells_missing, coalesce(bars, 0) AS bars_stored,
+           coalesce(jumps, 0) AS jumps
+    FROM collected LEFT JOIN stored USING (ticker)
+    UNION SELECT ticker, reason, 0, 0, 0, 0, 0 FROM ({MISSING_TICKERS})"""
+
+STORE_CHANGES = f"""
+    WITH stores AS MATERIALIZED (SELECT *, {_names_of(SIGNALS)} AS signals FROM ({_stores_after(COMPARED_DAYS)}))
+    SELECT ticker, date,
+           CASE WHEN a.close IS NULL THEN 'added' WHEN b.close IS NULL THEN 'removed'
+                WHEN a.volume <> b.volume OR {for_each("abs(a.$ - b.$) > 1e-6", PRICES, " OR ")} THEN 'restated'
+                WHEN a.signals <> b.signals THEN 'signals_changed' END AS change,
+           a.close AS old_close, b.close AS new_close, a.signals AS old_signals, b.signals AS new_signals
+    FROM (FROM stores WHERE run_date = DATE '{COMPARED_DAYS[0]}') a
+    FULL JOIN (FROM stores WHERE run_date = DATE '{COMPARED_DAYS[1]}') b USING (ticker, date)
+    WHERE change IS NOT NULL"""
+
+ADJUSTED_HISTORY = f"""
+    WITH adjusted AS MATERIALIZED ({back_adjusted(f"SELECT * EXCLUDE (action) FROM ({UPSERTED_BARS})")})
+    SELECT bars.*, factor FROM ({enriched("FROM adjusted")}) bars JOIN adjusted USING (ticker, date)"""
 
 WATCHLIST_RUNS = f"""
     WITH lists AS (
@@ -48,14 +108,39 @@ DOWNLOAD_SUMMARIES = f"""
     SELECT {_DOWNLOAD_KEYS}, count(*) AS bars, max(date) AS last_date, {SUMMARY_VALUES}
     FROM ({enriched(_DOWNLOAD_BARS, keys=_DOWNLOAD_KEYS)}) GROUP BY {_DOWNLOAD_KEYS}"""
 
+DOWNLOAD_MATRICES = f"""
+    PIVOT (
+        WITH returns AS MATERIALIZED (
+            SELECT download_id, date, replace(ticker, '.SA', '') AS label, daily_return AS value
+            FROM ({enriched(_DOWNLOAD_BARS, keys=_DOWNLOAD_KEYS)}) WHERE daily_return IS NOT NULL
+        )
+        SELECT download_id, 'returns' AS matrix, date::VARCHAR AS row_label, lower(label) AS name, value FROM returns
+        UNION ALL
+        SELECT download_id, 'correlation', a.label, lower(b.label),
+               CASE WHEN min(a.value) < max(a.value) AND min(b.value) < max(b.value) THEN corr(a.value, b.value) END
+        FROM returns a JOIN returns b USING (download_id, date) GROUP BY download_id, a.label, b.label
+    ) ON name USING max(value)"""
+
+TWO_STORES_ANALYSED = f"""
+    SELECT 'custom' AS store, ticker, 'rsi_7' AS rsi_column,
+           {last_values(["close", "daily_return", "cumulative_return", "rsi", "volume_ratio"])},
+           arg_max({_names_of(["rsi_oversold", "rsi_overbought"])}, date) AS signals,
+           ['bb_lower', 'bb_upper', 'close', 'rsi_7', 'sma_20'] AS panel_columns,
+           count(*) FILTER (date > last_date - 180) AS panel_bars
+    FROM (
+        SELECT *, rsi_7 AS rsi, max(date) OVER (PARTITION BY ticker) AS last_date
+        FROM ({enriched("FROM daily_bars", IndicatorSettings(rsi_window=7))})
+    ) GROUP BY ticker
+    UNION ALL
+    SELECT 'plain', ticker, NULL, arg_max(close, date), NULL, NULL, NULL, NULL, [], [], 0
+    FROM daily_bars GROUP BY ticker"""
+
 ANALYSIS_OVERVIEW = f"""
     SELECT list_id, ticker, replace(ticker, '.SA', '') AS label, close, daily_return, cumulative_return, rsi_14,
            volume_ratio, signals, rebased, panel_bars, coalesce(strong_peers, 0) AS strong_peers
     FROM ({LIST_MEMBERS})
     JOIN ({LATEST_SNAPSHOT}) USING (ticker)
-    JOIN (
-        SELECT ticker, {for_each("if($, ['$'], [])", sorted(SIGNALS), " || ")} AS signals FROM ({LATEST_BARS})
-    ) USING (ticker)
+    JOIN (SELECT ticker, {_names_of(SIGNALS)} AS signals FROM ({LATEST_BARS})) USING (ticker)
     JOIN (SELECT ticker, arg_max(rebased, date) AS rebased FROM ({REBASED_PRICES}) GROUP BY ticker) USING (ticker)
     JOIN (SELECT ticker, count(*) AS panel_bars FROM ({INDICATOR_PANELS}) GROUP BY ticker) USING (ticker)
     LEFT JOIN (

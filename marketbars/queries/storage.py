@@ -13,7 +13,14 @@ from marketbars.operators.adjustments import back_adjust
 from marketbars.operators.cleaning import clean_bars, usable_quotes
 from marketbars.operators.indicators import enrich
 from marketbars.plans import extension, maintenance
-from marketbars.queries.defaults import AUDITED_MOMENT, BENCHMARK, CHARTED_TICKER, HISTORY_UPDATED_AT, LOAD_BOUNDARIES
+from marketbars.queries.defaults import (
+    AUDITED_MOMENT,
+    BENCHMARK,
+    CHARTED_TICKER,
+    HISTORY_UPDATED_AT,
+    LOAD_BOUNDARIES,
+    STORE_BUCKETS,
+)
 from marketbars.sources.inputs import DataFolder
 from marketbars.sources.outputs import Outputs
 from marketbars.sources.summary_csv import SummaryCsv
@@ -24,7 +31,7 @@ def store_round_trip(spark: SparkSession, data_dir: str, rerun_ticker: str = BEN
     bars, store = DataFolder(spark, data_dir).daily_bars(), Outputs.fresh(spark, "round-trip").store
     store.save(bars)
     store.save(bars.where(F.col("ticker") == rerun_ticker))
-    SummaryCsv(spark, f"{store.path}/summary").replace(summaries.last_values(bars, ["close", "volume"]))
+    SummaryCsv(spark, store.path).replace(summaries.last_values(bars, ["close", "volume"]))
     return store.load()
 
 
@@ -50,7 +57,7 @@ def ticker_summary(spark: SparkSession, data_dir: str, updated_at: datetime | No
 
 def upsert_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored history after the cleaned feed is merged into it, with what happened to each bar."""
-    data, store = DataFolder(spark, data_dir), Outputs.fresh(spark, "upsert", max_ticker_folders=0).store
+    data, store = DataFolder(spark, data_dir), Outputs.fresh(spark, "upsert", STORE_BUCKETS).store
     store.replace(data.daily_bars().withColumn("action", F.lit("kept")))
     maintenance.upsert_bars(store, clean_bars(data.quote_feed()))
     return store.load()
@@ -58,7 +65,7 @@ def upsert_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extend_store(spark: SparkSession, data_dir: str, boundaries: Sequence[date] = LOAD_BOUNDARIES) -> DataFrame:
     """An enriched store that is built load by load, each ending on a boundary but the last."""
-    bars, outputs = DataFolder(spark, data_dir).daily_bars(), Outputs.fresh(spark, "extend", max_ticker_folders=0)
+    bars, outputs = DataFolder(spark, data_dir).daily_bars(), Outputs.fresh(spark, "extend", STORE_BUCKETS)
     for boundary in boundaries:
         extension.extend_store(bars.where(F.col("date") <= boundary), outputs)
         bars = bars.where(F.col("date") > boundary)

@@ -48,18 +48,21 @@ BARS_KNOWN_AT = f"""
     SELECT * FROM ({BAR_REVISIONS}) WHERE valid_from <= TIMESTAMPTZ '{AUDITED_MOMENT}'
     QUALIFY revision = max(revision) OVER (PARTITION BY ticker, date)"""
 
-BACK_ADJUSTED_BARS = f"""
-    WITH actions AS (
-        SELECT *, (SELECT arg_max(close, date) FROM daily_bars b
-                   WHERE b.ticker = a.ticker AND date < ex_date) AS close_before
+
+def back_adjusted(bars: str) -> str:
+    return f"""
+    WITH bars AS MATERIALIZED ({bars}), actions AS (
+        SELECT *, (SELECT arg_max(close, date) FROM bars b WHERE b.ticker = a.ticker AND date < ex_date) AS close_before
         FROM (SELECT DISTINCT * FROM corporate_actions) a
-        WHERE isfinite(amount) AND amount > 0
-          AND ex_date <= (SELECT max(date) FROM daily_bars b WHERE b.ticker = a.ticker)
+        WHERE isfinite(amount) AND amount > 0 AND ex_date <= (SELECT max(date) FROM bars b WHERE b.ticker = a.ticker)
     ), factors AS (
         SELECT ticker, ex_date, if(kind = 'split', 1 / amount, 1 - amount / close_before) AS step FROM actions
         WHERE kind = 'split' OR (kind = 'dividend' AND amount < close_before)
     )
     SELECT ticker, date, {for_each("$ * factor AS $", PRICES)}, volume, factor FROM (
         SELECT b.*, coalesce(product(step), 1) AS factor
-        FROM daily_bars b LEFT JOIN factors f ON b.ticker = f.ticker AND ex_date > date GROUP BY ALL
+        FROM bars b LEFT JOIN factors f ON b.ticker = f.ticker AND ex_date > date GROUP BY ALL
     )"""
+
+
+BACK_ADJUSTED_BARS = back_adjusted(STORED_BARS)

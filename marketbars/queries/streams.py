@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketbars.queries.defaults import RUN_PERIOD
+from marketbars.queries.defaults import RUN_PERIOD, STORE_BUCKETS
 from marketbars.settings import DEFAULTS, Period
 from marketbars.sources.inputs import DataFolder
 from marketbars.sources.outputs import Outputs
@@ -14,7 +14,7 @@ from marketbars.streaming.backfill import backfill
 
 def refresh_store(spark: SparkSession, data_dir: str, period: Period = RUN_PERIOD) -> DataFrame:
     """The enriched store after all deliveries have streamed in."""
-    data, outputs = DataFolder(spark, data_dir), Outputs.fresh(spark, "refresh", max_ticker_folders=0)
+    data, outputs = DataFolder(spark, data_dir), Outputs.fresh(spark, "refresh", STORE_BUCKETS)
     backfill(refresh.start_refresh, data.quote_feed(), outputs=outputs, watchlists=data.watchlists(), period=period)
     return outputs.store.load()
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
@@ -33,6 +34,21 @@ def has_column(rows: DataFrame, name: str) -> bool:
     return name.lower() in (column.lower() for column in rows.columns)
 
 
+def present(rows: DataFrame, names: Iterable[str]) -> list[str]:
+    """Those of the names that ``rows`` has a column for."""
+    return [name for name in names if has_column(rows, name)]
+
+
+def windowed_columns(rows: DataFrame, indicator: str) -> list[str]:
+    """The columns that are named by an indicator and a window, such as ``sma_20``, shortest window first."""
+    names = [name.lower() for name in rows.columns if re.fullmatch(f"{indicator}_[0-9]+", name.lower())]
+    return sorted(names, key=lambda name: int(name.rpartition("_")[2]))
+
+
+def rsi_column(rows: DataFrame) -> str | None:
+    return next(iter(windowed_columns(rows, "rsi")), None)
+
+
 def require_columns(rows: DataFrame, required: Iterable[str] = BAR_COLUMNS) -> DataFrame:
     """Return ``rows`` unchanged, or fail naming every required column that it lacks."""
     missing = sorted(name for name in required if not has_column(rows, name))

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -18,6 +20,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = str(path).rstrip("/")
+        self._spark = spark
         self._to_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._to_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -41,6 +44,26 @@ class Folder:
         self._files.mkdirs(path)
         self._files.deleteOnExit(path)
 
+    @contextmanager
+    def scratch(self) -> Iterator[Folder]:
+        """A new hidden folder inside this one, which is removed at the end of the block."""
+        name = f"_scratch-{uuid.uuid4().hex}"
+        self._files.mkdirs(self._child(name))
+        try:
+            yield Folder(self._spark, f"{self.path}/{name}")
+        finally:
+            self._files.delete(self._child(name), True)
+
+    def publish(self, name: str, target: str) -> None:
+        """Make a finished file the content of the file ``target``, in one step where the file system can."""
+        jvm = self._spark._jvm
+        rename = getattr(jvm, "org.apache.hadoop.fs.Options$Rename")
+        options = self._spark.sparkContext._gateway.new_array(rename, 1)
+        options[0] = rename.OVERWRITE
+        context = getattr(jvm, "org.apache.hadoop.fs.FileContext")
+        files = context.getFileContext(self._files.getUri(), self._files.getConf())
+        files.rename(self._child(name), self._to_path(target), options)
+
     def create_text(self, name: str, text: str) -> None:
         """Write a small new file; fails if it exists."""
         stream = self._files.create(self._child(name), False)

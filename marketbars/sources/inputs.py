@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 from marketbars import schemas
 from marketbars.functions.times import utc_day
 from marketbars.schemas import require_columns
+from marketbars.sources.files import literal_path
 from marketbars.sources.workspace import session_setting, stage
 
 
@@ -67,6 +68,13 @@ def stream_folder(spark: SparkSession, folder: str, schema: StructType | str, fi
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
+def files_of_batch(spark: SparkSession, checkpoint: str, batch_number: int) -> DataFrame:
+    """The ``uri`` of each file that a stream with one file source took into a batch, from the source's own log."""
+    log = f"{literal_path(checkpoint)}/sources/0/{batch_number}{{,.compact}}"
+    entries = spark.read.schema("path string, batchId bigint").json(log)
+    return entries.where(F.col("batchId") == batch_number).select(F.col("path").alias("uri"))
+
+
 def watchlist_of(spark: SparkSession, tickers: Iterable[str]) -> DataFrame:
     """A watchlist table that holds one list of the given tickers."""
     entries = F.lit(list(tickers)).cast("array<string>")

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import SparkSession
 
 from marketbars.sources.files import Folder
-from marketbars.sources.store import MAX_TICKER_FOLDERS, BarStore
+from marketbars.sources.store import BarStore
 from marketbars.sources.summary_csv import SummaryCsv
 from marketbars.sources.table import Table
 from marketbars.sources.workspace import work_folder
@@ -15,33 +15,32 @@ from marketbars.sources.workspace import work_folder
 
 @dataclass(frozen=True)
 class Outputs:
-    """``store`` and ``summary``, and a folder for each further table such as ``quarantine``."""
+    """``store`` and ``summary.csv``, and a folder for each further table such as ``quarantine``."""
 
     spark: SparkSession
     root: str
-    max_ticker_folders: int = MAX_TICKER_FOLDERS
+    store_buckets: int | None = None
 
     @classmethod
-    def fresh(cls, spark: SparkSession, purpose: str, max_ticker_folders: int = MAX_TICKER_FOLDERS) -> Outputs:
+    def fresh(cls, spark: SparkSession, purpose: str, store_buckets: int | None = None) -> Outputs:
         """Outputs in a new part of the shared work folder, for a run that stands alone."""
-        return cls(spark, work_folder(spark, purpose), max_ticker_folders)
+        return cls(spark, work_folder(spark, purpose), store_buckets)
 
     def path(self, name: str) -> str:
         return f"{str(self.root).rstrip('/')}/{name}"
 
     @property
     def store(self) -> BarStore:
-        return BarStore(self.spark, self.path("store"), self.max_ticker_folders)
+        return BarStore(self.spark, self.path("store"), self.store_buckets)
 
     @property
     def summary(self) -> SummaryCsv:
-        return SummaryCsv(self.spark, self.path("summary"))
+        return SummaryCsv(self.spark, self.root)
 
     def table(self, name: str) -> Table:
         return Table(self.spark, self.path(name))
 
     def superseded(self) -> list[str]:
         """The folders of all old versions, which a retention job may expire once their readers are done."""
-        special = {"store": self.store, "summary": self.summary}
         names = Folder(self.spark, self.root).names_descending("*")
-        return sorted(path for name in names for path in special.get(name, self.table(name)).superseded())
+        return sorted(path for name in names for path in self.table(name).superseded())

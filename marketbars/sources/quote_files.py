@@ -29,15 +29,20 @@ _BINARY_FILES = "path string, modificationTime timestamp, length bigint, content
 
 
 def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The CSV files under a folder as ``file_id, file_name, received_at, body``.
+    """The CSV files under a folder as ``file_id, file_name, received_at, body``, those of zero bytes included."""
+    files = _csv_files(spark.read).load(folder)
+    listed = spark.createDataFrame(pa.table({"uri": pa.array(files.inputFiles(), pa.string())}))
+    return with_empty_files(_as_file_table(files), listed)
+
 
-    Spark lists files of zero bytes but reads no row from them. They are added by name, with a null
-    body, so that a delivery that failed to copy is reported.
+def with_empty_files(files: DataFrame, listed: DataFrame) -> DataFrame:
+    """Add, with a null body, the files whose ``uri`` is listed but that gave no row.
+
+    Spark lists files of zero bytes but does not read them, and a delivery that failed to copy should be reported.
     """
-    files = _csv_files(spark.read).load(folder)
-    listed = spark.createDataFrame(pa.table({"path": pa.array(files.inputFiles(), pa.string())}))
-    unread = listed.join(files.select(F.input_file_name().alias("path")), "path", "left_anti")
-    return _as_file_table(files.unionByName(unread, allowMissingColumns=True))
+    as_path = F.regexp_replace(F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B"))), r"^(\w+):///", "$1:/")
+    unread = listed.select(as_path.alias("file_name")).join(files.select("file_name"), "file_name", "left_anti")
+    return files.unionByName(unread.withColumn("file_id", F.xxhash64("file_name")), allowMissingColumns=True)
 
 
 def stream_landing_folder(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:

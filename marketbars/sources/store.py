@@ -1,54 +1,48 @@
 """The bar store: Snappy Parquet partitioned by ticker, each ticker in date order.
 
-Each write is a version that holds the written bars and an index of the whole store::
+Writing the whole store gives an ordinary dataset, which any Parquet reader can open::
 
-    <store>/v00000002-…/bars/ticker=ABCD3.SA/part-….snappy.parquet
-    <store>/v00000002-…/index/               which versions hold each ticker's bars
+    <store>/version=00000002-…/ticker=ABCD3.SA/part-….snappy.parquet
 
-Saving some tickers thus leaves the files of all others alone, and takes effect in one step.
+Saving some tickers adds a dataset of just those beside it, and lists them in its ``_replaced``. So it leaves
+the files of all others alone and takes effect in one step. Loading is one scan, less the replaced tickers.
 """
 
 from __future__ import annotations
 
-import math
-from functools import reduce
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from marketbars.errors import TickerNotFoundError
 from marketbars.schemas import BAR_KEY, require_columns
-from marketbars.sources.files import literal_path
-from marketbars.sources.versions import Version, Versions
-from marketbars.sources.workspace import session_setting
-
-MAX_TICKER_FOLDERS = 50_000
-_TICKERS_PER_BUCKET = 4_000
-_MIN_BUCKETS = 8
+from marketbars.sources.files import Folder, literal_path
+from marketbars.sources.versions import Part, Version, Versions
+from marketbars.sources.workspace import session_setting, side_by_side
 
 # The characters that Spark and Hive percent-encode in the name of a partition folder.
 _ESCAPED_IN_FOLDERS = "\"#%'*/:=?[\\]^{\x7f" + "".join(map(chr, range(1, 32)))
-# Junk that arrives as a ticker may be too long for a folder name once escaped, or not survive as one.
-_MAX_TICKER_BYTES = 80
-_NO_FOLDER_NAME = r"\x00|\A__HIVE_DEFAULT_PARTITION__\z"
+_MAX_NAME_BYTES = 255 - len("ticker=")
+# Junk that arrives as a ticker may not fit or survive as a folder's name. Such bars share the folder of this
+# stand-in, and have their ticker in a column of its files.
+_STAND_IN, _FULL_TICKER = "__OVERFLOW__", "full_ticker"
+_REPLACED = "_replaced/tickers"
 
 
 class BarStore:
     """Bars of many tickers under one folder.
 
-    A write of more than ``max_ticker_folders`` tickers is partitioned by a hash of the ticker
-    instead, since a small file for each of millions of tickers would swamp the file system. Jobs
-    that write often pass 0 to always do so. Readers need not know which layout was used.
-
-    A write returns its bars as read back from the files. It takes, as ``tickers``, a cheap table that
-    lists at least the tickers written; that spares computing the bars twice.
+    Each ticker gets a folder, however many there are. With ``buckets``, a store is instead partitioned by that
+    many hashes of the ticker, which suits jobs that write often. Saves and appends follow the layout of the store
+    that they add to, and readers need not know it.
     """
 
-    def __init__(self, spark: SparkSession, path: str, max_ticker_folders: int = MAX_TICKER_FOLDERS) -> None:
+    def __init__(self, spark: SparkSession, path: str, buckets: int | None = None) -> None:
         self._spark = spark
         self._versions = Versions(spark, path)
-        self._max_ticker_folders = max_ticker_folders
+        self._buckets = buckets
         self.path = self._versions.path
 
     def version(self) -> str | None:
@@ -56,118 +50,124 @@ class BarStore:
         latest = self._versions.latest()
         return latest.name if latest else None
 
-    def replace(self, bars: DataFrame, tickers: DataFrame | None = None) -> DataFrame:
-        """Make ``bars`` the whole store."""
-        return self._write(bars, _buckets_for(_distinct(tickers, bars), self._max_ticker_folders))
+    def replace(self, bars: DataFrame) -> str:
+        """Make ``bars`` the whole store, and return the folder of the dataset that holds exactly them."""
+        with self._versions.publish(require_columns(bars, BAR_KEY).schema, buckets=self._buckets) as version:
+            self._write(bars, version)
+        return version.path
 
-    def save(self, bars: DataFrame, tickers: DataFrame | None = None) -> DataFrame:
-        """Replace the history of some tickers and keep all others. One listed without bars is dropped."""
-        tickers, latest = _distinct(tickers, bars), self._latest_matching(bars)
-        if latest is None:
-            return self.replace(bars, tickers)
-        kept = self._index(latest).join(tickers, "ticker", "left_anti")
-        return self._write(bars, _buckets_for(tickers, self._max_ticker_folders), kept, intact_from=latest.number + 1)
+    def save(self, bars: DataFrame, tickers: DataFrame | None = None) -> None:
+        """Replace the history of the tickers of ``bars``, and keep all others.
 
-    def append(self, bars: DataFrame, tickers: DataFrame | None = None) -> DataFrame:
-        """Add bars of new days. They are few per ticker, so tickers always share files."""
-        tickers, latest = _distinct(tickers, bars), self._latest_matching(bars)
-        if latest is None:
-            return self.replace(bars, tickers)
-        return self._write(bars, _buckets_for(tickers, 0), self._index(latest), latest.tags["intact_from"])
+        ``tickers`` may list at least those, which spares computing the bars twice. One listed without bars is dropped.
+        """
+        self._add(bars, (bars if tickers is None else tickers).select("ticker"))
 
-    def load(self) -> DataFrame:
-        """All bars. Stray files in the store's folders are ignored."""
-        latest = self._versions.require_latest()
+    def append(self, bars: DataFrame) -> None:
+        """Add bars of new days."""
+        self._add(bars, None)
 
-        def live_bars(version: Version) -> DataFrame:
-            if version.number >= latest.tags["intact_from"]:
-                return self._read(version)
-            current = self._index(latest).where(F.col("version") == version.name)
-            return self._read(version).join(current, "ticker", "left_semi")
-
-        return reduce(DataFrame.unionByName, map(live_bars, [latest, *self._earlier_live(latest)]))
+    def load(self, version: str | None = None) -> DataFrame:
+        """All bars, now or as of an earlier version. Stray files in the store's folders are ignored."""
+        state = self._versions.named(version) if version else self._versions.require_latest()
+        return self._standing(state, state.parts)
 
     def load_ticker(self, ticker: str) -> DataFrame:
         """The bars of one ticker, matched exactly. Only its own folders are listed and read."""
-        index = self._index(self._versions.require_latest())
-        versions = self._versions_in(index.where(F.col("ticker") == ticker))
-        if not versions:
-            raise TickerNotFoundError(f"No bars of ticker {ticker!r} in {self.path}")
-        parts = [self._read(version, self._folder_of(ticker, version)) for version in versions]
-        return reduce(DataFrame.unionByName, parts).where(F.col("ticker") == ticker)
+        latest = self._versions.require_latest()
+        replaced, since = self._replaced(latest, latest.parts), None
+        if replaced is not None:
+            since = replaced.where(F.col("ticker") == ticker).agg(F.max("by_version")).first()[0]
+        parts = [part for part in latest.parts if part.name >= f"version={since or ''}"]
+        if present := self._existing(parts, self._folder_of(ticker, latest.tags["buckets"])):
+            bars = self._scan(latest, map(literal_path, present)).where(F.col("ticker") == ticker)
+            if not bars.isEmpty():
+                return bars.select(*latest.schema.names)
+        raise TickerNotFoundError(f"No bars of ticker {ticker!r} in {self.path}")
 
     def superseded(self) -> list[str]:
         """Folders that new readers no longer use, for a retention job to expire."""
-        latest = self._versions.latest()
-        return self._versions.paths_except([latest, *self._earlier_live(latest)] if latest else [])
+        return self._versions.superseded()
 
-    def _write(
-        self, bars: DataFrame, buckets: int | None, kept: DataFrame | None = None, intact_from: int = 0
-    ) -> DataFrame:
-        """``kept`` is what stays of the index. Versions numbered ``intact_from`` or higher have lost no ticker."""
-        if buckets:
-            laid_out = bars.repartition(buckets, "ticker").withColumn("bucket", _bucket(F.col("ticker"), buckets))
-            writer = laid_out.sortWithinPartitions("bucket", *BAR_KEY).write.partitionBy("bucket")
-        else:
-            writer = bars.repartition("ticker").sortWithinPartitions(*BAR_KEY).write.partitionBy("ticker")
-        tags = {"buckets": buckets, "whole": kept is None, "intact_from": intact_from}
-        with self._versions.publish(bars.schema, **tags) as version:
-            writer.parquet(f"{version.path}/bars", compression="snappy")
-            written = self._read(version)
-            index = written.select("ticker").distinct().withColumn("version", F.lit(version.name))
-            (index if kept is None else index.unionByName(kept)).write.parquet(f"{version.path}/index")
-        return written
-
-    def _latest_matching(self, bars: DataFrame) -> Version | None:
-        """The latest version, once it is clear that ``bars`` can be stored beside its bars."""
+    def _add(self, bars: DataFrame, replaced: DataFrame | None) -> None:
         latest = self._versions.latest()
-        if latest and _column_types(bars.schema) != _column_types(latest.schema):
+        if latest is None:
+            self.replace(bars)
+            return
+        if _column_types(bars.schema) != _column_types(latest.schema):
             raise ValueError(f"{self.path} holds {latest.schema.simpleString()}, not {bars.schema.simpleString()}")
-        return latest
-
-    def _index(self, version: Version) -> DataFrame:
-        return self._spark.read.schema("ticker string, version string").parquet(literal_path(f"{version.path}/index"))
-
-    def _versions_in(self, index: DataFrame) -> list[Version]:
-        return [self._versions.named(row.version) for row in index.select("version").distinct().collect()]
-
-    def _earlier_live(self, latest: Version) -> list[Version]:
-        if latest.tags["whole"]:
-            return []
-        return self._versions_in(self._index(latest).where(F.col("version") != latest.name))
+        kept, merged = latest.split_for_addition()
+        if merged:
+            bars = self._standing(latest, merged, less=replaced).unionByName(bars)
+        if (earlier := self._replaced(latest, merged)) is not None:
+            replaced = earlier.select("ticker") if replaced is None else earlier.select("ticker").union(replaced)
+        with self._versions.publish(latest.schema, kept, merged, **latest.tags) as version:
+            self._write(bars.select(*latest.schema.names), version)
+            if replaced is not None:
+                listed = replaced.distinct().withColumn("by_version", F.lit(version.name.partition("=")[2]))
+                listed.write.parquet(f"{version.path}/{_REPLACED}")
+
+    def _write(self, bars: DataFrame, version: Version) -> None:
+        def write(rows: DataFrame, folder: str, *partitions: str) -> None:
+            ordered = rows.repartition("ticker").sortWithinPartitions(*dict.fromkeys([*partitions, *BAR_KEY]))
+            named = ordered if partitions else ordered.withColumnRenamed("ticker", _FULL_TICKER)
+            named.write.parquet(folder, partitionBy=list(partitions), compression="snappy")
 
-    def _folder_of(self, ticker: str, version: Version) -> str:
         if version.tags["buckets"]:
-            bucket = self._spark.range(1).select(_bucket(F.lit(ticker), version.tags["buckets"])).first()[0]
-            return f"bucket={bucket}"
-        return "ticker=" + "".join(f"%{ord(char):02X}" if char in _ESCAPED_IN_FOLDERS else char for char in ticker)
-
-    def _read(self, version: Version, folder: str = "") -> DataFrame:
+            write(bars.withColumn("bucket", _bucket(F.col("ticker"), version.tags["buckets"])), version.path, "bucket")
+            return
+        fits = _can_name_folder(F.col("ticker"))
+        unfit = bars.where(~fits)
+        _, all_fit = side_by_side(self._spark, lambda: write(bars.where(fits), version.path, "ticker"), unfit.isEmpty)
+        if not all_fit:
+            write(unfit, f"{version.path}/ticker={_STAND_IN}")
+
+    def _standing(self, state: Version, parts: Sequence[Part], less: DataFrame | None = None) -> DataFrame:
+        """The bars of the parts whose ticker no later one of them replaced, and that is not in ``less``."""
+        bars, replaced = self._scan(state, [part.partitions for part in parts]), self._replaced(state, parts)
+        if replaced is not None:
+            outdated = (bars["ticker"] == replaced["ticker"]) & (bars["version"] < replaced["by_version"])
+            bars = bars.join(replaced, outdated, "left_anti")
+        return (bars if less is None else bars.join(less, "ticker", "left_anti")).select(*state.schema.names)
+
+    def _replaced(self, state: Version, parts: Sequence[Part]) -> DataFrame | None:
+        lists = self._existing(parts, _REPLACED)
+        return self._versions.scan(lists, "ticker string, by_version string", partitioned=False) if lists else None
+
+    def _scan(self, state: Version, patterns: Iterable[str]) -> DataFrame:
         """Read with the stored schema, so that a ticker such as 00700 is not taken for a number."""
-        root = f"{version.path}/bars"
-        reader = self._spark.read.schema(version.schema).options(basePath=root, pathGlobFilter="*.parquet")
+        schema = StructType([*state.schema, *[StructField(name, StringType()) for name in (_FULL_TICKER, "version")]])
         # By default Spark starts a task for each folder it lists, which costs more than the listing.
         listing_tasks = 2 * self._spark.sparkContext.defaultParallelism
         with session_setting(self._spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", listing_tasks):
-            return reader.parquet(literal_path(f"{root}/{folder}")).select(*version.schema.names)
-
-
-def _distinct(tickers: DataFrame | None, bars: DataFrame) -> DataFrame:
-    require_columns(bars, BAR_KEY)
-    return (bars if tickers is None else tickers).select("ticker").distinct()
+            bars = self._versions.scan(patterns, schema, partitioned=True)
+        if not self._existing(state.parts, f"ticker={_STAND_IN}"):
+            return bars
+        return bars.withColumn("ticker", F.coalesce(F.nullif("ticker", F.lit(_STAND_IN)), _FULL_TICKER))
+
+    def _existing(self, parts: Iterable[Part], name: str) -> list[str]:
+        """The folder of that name in each of the parts that has one."""
+        return list(filter(Folder(self._spark, self.path).contains, [f"{part.name}/{name}" for part in parts]))
+
+    def _folder_of(self, ticker: str, buckets: int | None) -> str:
+        place = _bucket(F.lit(ticker), buckets) if buckets else _can_name_folder(F.lit(ticker))
+        answer = self._spark.range(1, numPartitions=1).select(place).first()[0]
+        if buckets:
+            return f"bucket={answer}"
+        escaped = "".join(f"%{ord(char):02X}" if char in _ESCAPED_IN_FOLDERS else char for char in ticker)
+        return f"ticker={escaped if answer else _STAND_IN}"
 
 
-def _buckets_for(tickers: DataFrame, max_ticker_folders: int) -> int | None:
-    """The number of hash buckets to write, or None for a folder per ticker."""
-    unfit = (F.octet_length("ticker") > _MAX_TICKER_BYTES) | F.col("ticker").rlike(_NO_FOLDER_NAME)
-    count, unfit_for_folders = tickers.agg(F.count("*"), F.count_if(unfit)).first()
-    if count <= max_ticker_folders and not unfit_for_folders:
-        return None
-    return max(_MIN_BUCKETS, math.ceil(count / _TICKERS_PER_BUCKET))
+def _can_name_folder(ticker: Column) -> Column:
+    """An escaped character takes three bytes, so only a long ticker has to be measured."""
+    size, unescaped = F.octet_length(ticker), F.octet_length(F.translate(ticker, _ESCAPED_IN_FOLDERS, ""))
+    fits = (size * 3 <= _MAX_NAME_BYTES) | (size * 3 - unescaped * 2 <= _MAX_NAME_BYTES)
+    reserved = ticker.isin("", _STAND_IN, "__HIVE_DEFAULT_PARTITION__") | ticker.contains("\0")
+    return ticker.isNotNull() & fits & ~reserved
 
 
 def _bucket(ticker: Column, buckets: int) -> Column:
-    """Uses the hash of ``repartition``, so that each task writes exactly one bucket."""
+    """Uses the hash of ``repartition``, so that a task writes few buckets."""
     return F.pmod(F.hash(ticker), F.lit(buckets))
 
 

@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-import math
+import json
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from marketbars.sources.files import literal_path
-from marketbars.sources.versions import Versions
+from marketbars.sources.files import Folder, literal_path
 
-ROWS_PER_FILE = 5_000_000
+_FILE = "summary.csv"
+_COLUMN_TYPES = "_summary_schema.json"
 
 # Spaces around a ticker are part of it, and times are written in UTC whatever the session uses.
 _FORMAT = {
@@ -25,37 +26,33 @@ _FORMAT = {
 
 
 class SummaryCsv:
-    """A CSV with a header that each run replaces."""
+    """The file ``summary.csv`` in a folder: one CSV with a header, whose content each run replaces."""
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark = spark
-        self._versions = Versions(spark, path)
-        self.path = self._versions.path
+        self._folder = Folder(spark, folder)
+        self.path = f"{self._folder.path}/{_FILE}"
 
     def exists(self) -> bool:
-        return self._versions.latest() is not None
+        return self._folder.contains(_FILE)
 
     def replace(self, summary: DataFrame, updated_at: datetime | None = None) -> str:
-        """Write the rows in ticker order with one ``updated_at``, by default now; return their folder.
+        """Write the rows in ticker order with one ``updated_at``, by default now; return the file's path.
 
-        A time without a zone is taken as UTC. The result is a single file unless it has more than
-        ``ROWS_PER_FILE`` tickers, when several tasks each write a range of them.
+        A time without a zone is taken as UTC. The file is finished under another name and then renamed,
+        so a dashboard sees either the old summary or the new one.
         """
         moment = updated_at or datetime.now(timezone.utc)
         moment = moment if moment.tzinfo else moment.replace(tzinfo=timezone.utc)
-        files = max(1, math.ceil(summary.select("ticker").count() / ROWS_PER_FILE))
-        stamped = summary.withColumn("updated_at", F.lit(moment))
-        ordered = stamped.repartitionByRange(files, "ticker").sortWithinPartitions("ticker")
-        with self._versions.publish(ordered.schema) as version:
-            ordered.write.options(**_FORMAT).csv(version.path)
-        return version.path
+        ordered = summary.withColumn("updated_at", F.lit(moment)).repartition(1).sortWithinPartitions("ticker")
+        with self._folder.scratch() as draft:
+            ordered.write.options(**_FORMAT, maxRecordsPerFile=0).mode("append").csv(draft.path)
+            draft.create_text(_COLUMN_TYPES, ordered.schema.json())
+            draft.publish(_COLUMN_TYPES, f"{self._folder.path}/{_COLUMN_TYPES}")
+            draft.publish(next(draft.names_descending("part-*.csv")), self.path)
+        return self.path
 
     def read(self) -> DataFrame:
-        version = self._versions.require_latest()
-        reader = self._spark.read.schema(version.schema).options(**_FORMAT, multiLine=True, mode="FAILFAST")
-        return reader.csv(literal_path(version.path))
-
-    def superseded(self) -> list[str]:
-        """Folders that new readers no longer use, for a retention job to expire."""
-        latest = self._versions.latest()
-        return self._versions.paths_except([latest] if latest else [])
+        schema = StructType.fromJson(json.loads(self._folder.read_text(_COLUMN_TYPES)))
+        reader = self._spark.read.schema(schema).options(**_FORMAT, multiLine=True, mode="FAILFAST")
+        return reader.csv(literal_path(self.path))

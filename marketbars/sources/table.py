@@ -2,61 +2,64 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketbars.sources.files import literal_path
-from marketbars.sources.versions import Version, Versions
+from marketbars.sources.versions import Part, Version, Versions
 
 
 class Table:
     """The rows of the latest ``replace`` and of every ``append`` since.
 
-    Tags are committed together with the rows, so a restarted job can see what it last wrote.
+    Tags are committed together with the rows, so a restarted job can see what it last wrote. The tag
+    ``layout`` names a column to make folders by and then those to sort by, and must be the same on all appends.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._spark = spark
         self._versions = Versions(spark, path)
         self.path = self._versions.path
 
     def exists(self) -> bool:
         return self._versions.latest() is not None
 
+    def writes(self) -> int:
+        """How many writes have been committed so far."""
+        latest = self._versions.latest()
+        return latest.number if latest else 0
+
     def tag(self, name: str) -> Any:
         """A tag of the latest write, or None."""
         latest = self._versions.latest()
         return latest.tags.get(name) if latest else None
 
     def read(self) -> DataFrame:
-        return self._read(self.parts() or [self._versions.require_latest()])
-
-    def read_last_write(self) -> DataFrame:
-        return self._read([self._versions.require_latest()])
-
-    def replace(self, rows: DataFrame, **tags: Any) -> None:
-        self._write(rows, whole=True, **tags)
+        latest = self._versions.require_latest()
+        return self._read(latest, latest.parts)
 
-    def append(self, rows: DataFrame, **tags: Any) -> None:
-        self._write(rows, whole=False, **tags)
+    def replace(self, rows: DataFrame, **tags: Any) -> str:
+        """Return the folder that now holds exactly the table's rows."""
+        return self._write(rows, (), None, tags)
 
-    def parts(self) -> list[Version]:
-        """The versions that make up the table now, newest first."""
-        parts = []
-        for version in self._versions.newest_first():
-            parts.append(version)
-            if version.tags["whole"]:
-                break
-        return parts
+    def append(self, rows: DataFrame, thin: Callable[[DataFrame], DataFrame] = lambda rows: rows, **tags: Any) -> None:
+        """Add rows. Whenever earlier additions are merged with them, ``thin`` may drop what is no longer needed."""
+        latest = self._versions.latest()
+        kept, merged = latest.split_for_addition() if latest else ((), ())
+        self._write(thin(self._read(latest, merged).unionByName(rows)) if merged else rows, kept, merged, tags)
 
     def superseded(self) -> list[str]:
         """Folders that new readers no longer use, for a retention job to expire."""
-        return self._versions.paths_except(self.parts())
-
-    def _read(self, parts: list[Version]) -> DataFrame:
-        return self._spark.read.schema(parts[0].schema).parquet(*(literal_path(part.path) for part in parts))
-
-    def _write(self, rows: DataFrame, **tags: Any) -> None:
-        with self._versions.publish(rows.schema, **tags) as version:
-            rows.write.parquet(version.path, compression="snappy")
+        return self._versions.superseded()
+
+    def _read(self, latest: Version, parts: Sequence[Part]) -> DataFrame:
+        if "layout" not in latest.tags:
+            return self._versions.scan([part.name for part in parts], latest.schema, partitioned=False)
+        return self._versions.scan([part.partitions for part in parts], latest.schema, partitioned=True).drop("version")
+
+    def _write(self, rows: DataFrame, kept: Sequence[Part], merged: Sequence[Part] | None, tags: dict) -> str:
+        layout = tags.get("layout", ())
+        arranged = rows.hint("rebalance", layout[0]).sortWithinPartitions(*layout) if layout else rows
+        with self._versions.publish(rows.schema, kept, merged, **tags) as version:
+            arranged.write.parquet(version.path, partitionBy=list(layout[:1]), compression="snappy")
+        return version.path

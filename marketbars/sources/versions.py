@@ -2,49 +2,81 @@
 
 Every write goes to a new numbered folder and counts only once its marker file exists::
 
-    <table>/v00000007-1f3a9c2e/...            the data
-    <table>/v00000007-1f3a9c2e/_COMMITTED     written last
+    <table>/version=00000007-1f3a9c2e/...            the data
+    <table>/version=00000007-1f3a9c2e/_COMMITTED     written last
 
 A job that stops halfway leaves a folder that no reader looks at, and a running reader keeps the
 version it opened. No rename is involved, so the same holds on object stores. A table has one
 writer at a time.
+
+A version either stands alone or adds to earlier ones, which it names. Additions are merged like the
+digits of a counter, eight of one size into one of the next. So a table of n additions has O(log n)
+parts, and a row is rewritten O(log n) times.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
-from typing import Any
+from typing import Any, NamedTuple
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from marketbars.sources.files import Folder
+from marketbars.sources.files import Folder, literal_path
+
+PARTS_PER_MERGE = 8
 
 _DETAILS = "_version.json"
 _MARKER = "_COMMITTED"
-_NAME_PATTERN = "v" + "[0-9]" * 8 + "-*"
+_NAME_PATTERN = "version=" + "[0-9]" * 8 + "-*"
+
+
+class Part(NamedTuple):
+    """A version's folder, and how many additions have been merged into it; 0 if it was written whole."""
+
+    name: str
+    additions: int
+
+    @property
+    def partitions(self) -> str:
+        """A pattern for its partition folders without any stray file. The marker makes it match even if it is empty."""
+        return f"{self.name}/{{*=*,{_MARKER}}}"
 
 
 @dataclass(frozen=True)
 class Version:
-    name: str
+    """``parts`` are the folders that make up the table as of this version, oldest first and its own last."""
+
     path: str
     schema: StructType
     tags: dict[str, Any]
+    parts: tuple[Part, ...]
+
+    @property
+    def name(self) -> str:
+        return self.parts[-1].name
 
     @property
     def number(self) -> int:
-        return int(self.name[1:].partition("-")[0])
+        return int(self.name.partition("=")[2].partition("-")[0])
+
+    def split_for_addition(self) -> tuple[Sequence[Part], Sequence[Part]]:
+        """The parts that the next addition leaves as they are, and those that it takes into itself."""
+        first_merged, size, run = len(self.parts), 1, PARTS_PER_MERGE - 1
+        while [part.additions for part in self.parts[:first_merged][-run:]] == [size] * run:
+            first_merged, size = first_merged - run, size * PARTS_PER_MERGE
+        return self.parts[:first_merged], self.parts[first_merged:]
 
 
 class Versions:
     """The committed versions under one folder. Anything else in the folder is ignored."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
+        self._spark = spark
         self._folder = Folder(spark, path)
         self.path = self._folder.path
 
@@ -64,20 +96,34 @@ class Versions:
 
     def named(self, name: str) -> Version:
         details = json.loads(self._folder.read_text(f"{name}/{_DETAILS}"))
-        return Version(name, f"{self.path}/{name}", StructType.fromJson(details["schema"]), details["tags"])
+        parts = tuple(Part(*part) for part in details["parts"])
+        return Version(f"{self.path}/{name}", StructType.fromJson(details["schema"]), details["tags"], parts)
+
+    def scan(self, patterns: Iterable[str], schema: StructType | str, partitioned: bool) -> DataFrame:
+        """One scan of the Parquet files in the folders that match. Partitioned ones also get a column ``version``."""
+        reader = self._spark.read.schema(schema).option("pathGlobFilter", "*.parquet")
+        reader = reader.option("basePath", self.path) if partitioned else reader
+        return reader.parquet(*[f"{literal_path(self.path)}/{pattern}" for pattern in patterns])
 
-    def paths_except(self, live: list[Version]) -> list[str]:
-        """Folders older than the newest live version that are not live, abandoned ones included."""
-        names = {version.name for version in live}
-        newest = max(names, default="")
+    def superseded(self) -> list[str]:
+        """Folders older than the latest version that are not part of it, abandoned ones included."""
+        latest = self.latest()
+        live = {part.name for part in latest.parts} if latest else set()
         folders = self._folder.names_descending(_NAME_PATTERN)
-        return sorted(f"{self.path}/{name}" for name in folders if name < newest and name not in names)
+        return sorted(f"{self.path}/{name}" for name in folders if name < max(live, default="") and name not in live)
 
     @contextmanager
-    def publish(self, schema: StructType, **tags: Any) -> Iterator[Version]:
-        """Yield the next version to write into, and commit it if the block ends without an error."""
+    def publish(
+        self, schema: StructType, kept: Sequence[Part] = (), merged: Sequence[Part] | None = None, **tags: Any
+    ) -> Iterator[Version]:
+        """Yield the next version to write into, and commit it if the block ends without an error.
+
+        It stands alone, unless it is given the two results of ``split_for_addition``.
+        """
         latest = self.latest()
-        name = f"v{latest.number + 1 if latest else 1:08d}-{uuid.uuid4().hex[:8]}"
-        yield Version(name, f"{self.path}/{name}", schema, tags)
-        self._folder.create_text(f"{name}/{_DETAILS}", json.dumps({"schema": schema.jsonValue(), "tags": tags}))
+        name = f"version={latest.number + 1 if latest else 1:08d}-{uuid.uuid4().hex[:8]}"
+        parts = (*kept, Part(name, 0 if merged is None else 1 + sum(part.additions for part in merged)))
+        yield Version(f"{self.path}/{name}", schema, tags, parts)
+        details = {"schema": schema.jsonValue(), "tags": tags, "parts": parts}
+        self._folder.create_text(f"{name}/{_DETAILS}", json.dumps(details))
         self._folder.create_text(f"{name}/{_MARKER}", "")

@@ -6,9 +6,13 @@ import re
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
+from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from marketbars.sources.files import Folder, literal_path
@@ -17,6 +21,8 @@ _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _lock = threading.RLock()
 _staging_folders: dict[str, str] = {}
+_local_folders: dict[str, str] = {}
+_scratch_folder: ContextVar[str | None] = ContextVar("scratch_folder", default=None)
 
 
 def work_folder(spark: SparkSession, purpose: str) -> str:
@@ -28,13 +34,31 @@ def stage(rows: DataFrame, purpose: str) -> DataFrame:
     """Write ``rows`` to the shared folder and read them back.
 
     This cuts the lineage, and tells the optimizer the true size of the rows for later joins. Staged
-    tables last until the application ends.
+    tables last until the application ends, or else the enclosing ``short_lived_stages``.
     """
-    path = f"{_staging_folder(rows.sparkSession)}/{purpose}-{uuid.uuid4().hex}"
+    path = f"{_scratch_folder.get() or _staging_folder(rows.sparkSession)}/{purpose}-{uuid.uuid4().hex}"
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(path))
 
 
+@contextmanager
+def short_lived_stages(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that are staged inside the block when it ends, so that a stream does not pile them up."""
+    with Folder(spark, _staging_folder(spark)).scratch() as folder:
+        outer = _scratch_folder.set(folder.path)
+        try:
+            yield
+        finally:
+            _scratch_folder.reset(outer)
+
+
+def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+    """Run independent Spark actions at once, so that one's slow tail does not idle the cluster."""
+    with ThreadPoolExecutor(len(actions)) as threads:
+        started = [threads.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
+    return [future.result() for future in started]
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` in the executors while several sinks read them. Lost blocks are recomputed."""
@@ -77,5 +101,6 @@ def _shared_folder(spark: SparkSession) -> str:
         return folder
     if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError(f"Set {_SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="marketbars-"))
-    return context.getCheckpointDir()
+    if context.applicationId not in _local_folders:
+        _local_folders[context.applicationId] = f"file:{tempfile.mkdtemp(prefix='marketbars-')}"
+    return _local_folders[context.applicationId]

@@ -11,7 +11,8 @@ from marketbars.operators.signals import cross_signals
 from marketbars.schemas import BAR_KEY
 from marketbars.settings import DEFAULTS, IndicatorSettings
 from marketbars.sources.outputs import Outputs
-from marketbars.streaming.batches import UpsertTable, append_once, has_batch, start_batches
+from marketbars.sources.workspace import cached
+from marketbars.streaming.batches import BatchId, UpsertTable, append_once, has_batch, start_batches
 
 _ALERT = ("list_id", "ticker", "date", "signal", "close")
 
@@ -30,30 +31,36 @@ def start_cross_alerts(
     """
     closes, outbox, sent = UpsertTable(outputs.table("closes"), BAR_KEY), outputs.table("outbox"), _last_sent(outputs)
 
-    def news(batch: DataFrame) -> DataFrame:
+    def news(touched: DataFrame) -> DataFrame:
         """The alerts that are due but do not stand, and those that stand but are no longer due."""
-        touched = only_tickers(batch)
         crosses = cross_signals(closes.read_tickers(touched), settings)
         alerts = for_each_list(watchlists, crosses).select(*_ALERT, F.lit(1).alias("due"))
         if sent.exists():
-            both = alerts.unionByName(touched(standing_alerts(outputs)).withColumn("due", F.lit(-1)))
+            standing = _standing(sent.read_near(touched)).transform(only_tickers(touched))
+            both = alerts.unionByName(standing.withColumn("due", F.lit(-1)))
             alerts = both.groupBy(*_ALERT).agg(F.sum("due").alias("due")).where(F.col("due") != 0)
         return alerts.select(*_ALERT, F.when(F.col("due") > 0, "raise").otherwise("withdraw").alias("action"))
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
+    def handle(batch: DataFrame, batch_id: BatchId) -> None:
         if not has_batch(outbox, batch_id):
             closes.upsert(batch.select(*BAR_KEY, "close"), batch_id)
-            append_once(outbox, news(batch).withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
-        sent.upsert(outbox.read_last_write(), batch_id)
+            with cached(batch.select("ticker").distinct()) as touched:
+                numbered = news(touched).withColumn("batch_id", F.lit(outbox.writes()).cast("bigint"))
+                append_once(outbox, numbered, batch_id)
+        sent.upsert(outbox.read().where(F.col("batch_id") == outbox.writes() - 1).drop("batch_id"), batch_id)
 
     return start_batches(bars, handle, outputs, every)
 
 
 def standing_alerts(outputs: Outputs) -> DataFrame:
     """The alerts that have been raised and not withdrawn since."""
-    return _last_sent(outputs).read().where(F.col("action") == "raise").drop("action")
+    return _standing(_last_sent(outputs).read())
+
+
+def _standing(last_sent: DataFrame) -> DataFrame:
+    return last_sent.where(F.col("action") == "raise").select(*_ALERT)
 
 
 def _last_sent(outputs: Outputs) -> UpsertTable:
     """The last action on each alert, which spares reading the ever-growing outbox."""
-    return UpsertTable(outputs.table("last_sent"), _ALERT)
+    return UpsertTable(outputs.table("last_sent"), ["ticker", "list_id", "date", "signal", "close"])

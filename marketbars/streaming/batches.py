@@ -2,38 +2,62 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from marketbars.operators.keyed import best_per_key
+from marketbars.operators.keyed import best_per_key, only_tickers
+from marketbars.sources.files import Folder
 from marketbars.sources.outputs import Outputs
 from marketbars.sources.table import Table
+from marketbars.sources.workspace import session_setting, short_lived_stages
 
-MAX_PARTS = 16
+STATE_PARTITIONS = 32
+
+_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+class BatchId(NamedTuple):
+    """A stream that has lost its checkpoint is a new stream, and numbers its batches from 0 again."""
+
+    stream: str
+    number: int
 
 
 def start_batches(
     stream: DataFrame,
-    handle: Callable[[DataFrame, int], None],
+    handle: Callable[[DataFrame, BatchId], None],
     outputs: Outputs,
     every: str | None = None,
     output_mode: str = "append",
 ) -> StreamingQuery:
-    """Start a stream. It polls at an interval such as "1 minute", or else stops once it has caught up."""
-    writer = stream.writeStream.foreachBatch(handle).outputMode(output_mode)
+    """Start a stream. It polls at an interval such as "1 minute", or else stops once it has caught up.
+
+    State is never expired, so it is kept in RocksDB, off the executors' heap.
+    """
+    checkpoint = Folder(outputs.spark, outputs.path("checkpoint"))
+
+    def handle_batch(batch: DataFrame, number: int) -> None:
+        with short_lived_stages(outputs.spark):
+            handle(batch, BatchId(json.loads(checkpoint.read_text("metadata"))["id"], number))
+
+    writer = stream.writeStream.foreachBatch(handle_batch).outputMode(output_mode)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    return writer.option("checkpointLocation", outputs.path("checkpoint")).start()
+    with session_setting(outputs.spark, _STATE_STORE_SETTING, _ROCKSDB):
+        return writer.option("checkpointLocation", checkpoint.path).start()
 
 
-def has_batch(table: Table, batch_id: int) -> bool:
+def has_batch(table: Table, batch_id: BatchId) -> bool:
     """Whether a batch is in the table already. After a restart Spark repeats only the last batch."""
-    return table.tag("batch_id") == batch_id
+    return table.tag("batch_id") == list(batch_id)
 
 
-def append_once(table: Table, rows: DataFrame, batch_id: int) -> None:
+def append_once(table: Table, rows: DataFrame, batch_id: BatchId) -> None:
     if not has_batch(table, batch_id):
         table.append(rows, batch_id=batch_id)
 
@@ -41,8 +65,9 @@ def append_once(table: Table, rows: DataFrame, batch_id: int) -> None:
 class UpsertTable:
     """A table with one row per key: the one of highest ``precedence``, then of the latest batch.
 
-    A batch writes only its own rows, one per key, and readers pick the winners. Every ``max_parts`` batches the
-    parts are merged into one, so the cost of reading does not grow with the age of the stream.
+    A batch writes only its own rows, and readers pick the winners; losers go when ``Table`` merges its parts.
+    Rows lie in key order, in a fixed number of partitions by a hash of the key's first column. A batch thus
+    reads only the partitions that it touches. The number is that with which the table was first written.
     """
 
     def __init__(
@@ -50,33 +75,43 @@ class UpsertTable:
         table: Table,
         key: Sequence[str],
         precedence: Callable[[DataFrame], list[Column]] = lambda rows: [],
-        max_parts: int = MAX_PARTS,
+        partitions: int = STATE_PARTITIONS,
     ) -> None:
         self._table = table
         self._key = key
         self._precedence = precedence
-        self._max_parts = max_parts
+        self._partitions = table.tag("partitions") or partitions
 
     def exists(self) -> bool:
         return self._table.exists()
 
-    def upsert(self, rows: DataFrame, batch_id: int) -> None:
+    def upsert(self, rows: DataFrame, batch_id: BatchId) -> None:
         if has_batch(self._table, batch_id):
             # A stateful stream commits its state only if the batch is computed.
             rows.write.format("noop").mode("append").save()
             return
-        rows = rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        if len(self._table.parts()) < self._max_parts:
-            self._table.append(rows, batch_id=batch_id)
-        else:
-            self._table.replace(self._winners(self._table.read().unionByName(rows)), batch_id=batch_id)
+        placed = rows.withColumns({"write": F.lit(self._table.writes()).cast("bigint"), "partition": self._partition()})
+        layout = {"layout": ["partition", *self._key], "partitions": self._partitions}
+        self._table.append(placed, self._winners, batch_id=batch_id, **layout)
 
     def read(self) -> DataFrame:
-        return self._winners(self._table.read()).drop("batch_id")
+        return self._winners(self._table.read()).drop("write", "partition")
+
+    def read_near(self, touched: DataFrame) -> DataFrame:
+        """The rows of the partitions that hold the keys of ``touched``."""
+        return self._winners(self._partitions_of(touched)).drop("write", "partition")
+
+    def read_tickers(self, touched: DataFrame) -> DataFrame:
+        """From a table of bars, those of the tickers of ``touched``, partitioned for windows by ticker."""
+        rows = self._partitions_of(touched).transform(only_tickers(touched))
+        return self._winners(rows.repartition("ticker")).drop("write", "partition")
+
+    def _partition(self) -> Column:
+        return F.pmod(F.hash(self._key[0]), F.lit(self._partitions))
 
-    def read_tickers(self, only: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """The rows that a transform from ``only_tickers`` keeps, partitioned for windows by ticker."""
-        return self._winners(only(self._table.read()).repartition("ticker")).drop("batch_id")
+    def _partitions_of(self, touched: DataFrame) -> DataFrame:
+        numbers = touched.agg(F.collect_set(self._partition())).first()[0]
+        return self._table.read().where(F.col("partition").isin(numbers))
 
     def _winners(self, rows: DataFrame) -> DataFrame:
-        return best_per_key(rows, self._key, [*self._precedence(rows), F.col("batch_id")])
+        return best_per_key(rows, self._key, [*self._precedence(rows), F.col("write")])

@@ -14,7 +14,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from marketbars.operators.indicators import enrich_latest
 from marketbars.settings import DEFAULTS, IndicatorSettings
 from marketbars.sources.outputs import Outputs
-from marketbars.streaming.batches import UpsertTable, start_batches
+from marketbars.streaming.batches import BatchId, UpsertTable, start_batches
 
 
 def start_indicators(
@@ -26,7 +26,7 @@ def start_indicators(
     those, so the values are the batch job's to the last bit. The cumulative return is left out.
     """
 
-    def handle(changed: DataFrame, batch_id: int) -> None:
+    def handle(changed: DataFrame, batch_id: BatchId) -> None:
         recent = changed.select("ticker", "bars", F.inline(F.arrays_zip("day", "close", "volume")))
         dated = recent.select("ticker", F.date_from_unix_date("day").alias("date"), "bars", "close", "volume")
         _published(outputs).upsert(enrich_latest(dated, settings), batch_id)
@@ -46,20 +46,25 @@ def _published(outputs: Outputs) -> UpsertTable:
 def _recent_bars(bars: DataFrame, keep: int) -> DataFrame:
     """For each changed ticker, its bar count and its last ``keep`` bars as arrays.
 
-    The state also lists the days seen, so that a bar that is sent again does not count twice.
+    The state also lists the days seen, so that a bar that is sent again does not count twice. As in the
+    other streams, the bar of the later batch wins, and within a batch that with the highest values.
     """
     bar_type = np.dtype([("day", "<i4"), ("close", "<f8"), ("volume", "<i8")])
 
+    def newest(rows: np.ndarray) -> np.ndarray:
+        """The first row of each of the last ``keep`` days, in date order."""
+        return rows[np.unique(rows["day"], return_index=True)[1][-keep:]]
+
     def update(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         seen_bytes, recent_bytes = state.getOption or (b"", b"")
         seen, recent = np.frombuffer(seen_bytes, bar_type["day"]), np.frombuffer(recent_bytes, bar_type)
-        known_before = len(seen)
+        arrived = np.empty(0, bar_type)
         for chunk in chunks:
-            arrived = np.rec.fromarrays([chunk[name].to_numpy() for name in bar_type.names], dtype=bar_type)
-            merged = np.concatenate([recent, arrived])
-            recent = merged[np.unique(merged["day"], return_index=True)[1][-keep:]]
-            seen = np.union1d(seen, arrived["day"])
-        if len(seen) > known_before:
+            rows = np.rec.fromarrays([chunk[name].to_numpy() for name in bar_type.names], dtype=bar_type)
+            arrived = newest(np.sort(np.concatenate([arrived, rows]))[::-1])
+            seen = np.union1d(seen, rows["day"])
+        recent = newest(np.concatenate([arrived, recent]))
+        if (seen.tobytes(), recent.tobytes()) != (seen_bytes, recent_bytes):
             state.update((seen.tobytes(), recent.tobytes()))
             arrays = {name: [recent[name].copy()] for name in bar_type.names}
             yield pd.DataFrame({"ticker": key, "bars": len(seen), **arrays})

@@ -12,7 +12,8 @@ from marketbars.functions.times import seconds_between, utc_day
 from marketbars.operators.audit import requested_tickers
 from marketbars.operators.cleaning import coerce_types, usable_quotes
 from marketbars.sources.outputs import Outputs
-from marketbars.streaming.batches import UpsertTable, start_batches
+from marketbars.sources.workspace import stage
+from marketbars.streaming.batches import BatchId, UpsertTable, start_batches
 
 HEALTH_WINDOW = "10 minutes"
 BACKDATED_AFTER_DAYS = 7
@@ -70,11 +71,13 @@ def start_overdue_requests(
         .withColumn("outcome", outcome)
     )
 
-    def handle(changed: DataFrame, batch_id: int) -> None:
+    def handle(changed: DataFrame, batch_id: BatchId) -> None:
         """Write what is overdue, and what was listed but has now been answered in time."""
         noteworthy = F.isnotnull("outcome")
         if _overdue(outputs).exists():
-            listed = overdue_requests(outputs).select(*_REQUEST, F.lit(True).alias("listed"))
+            changed = stage(changed, "changed-requests")
+            nearby = _overdue(outputs).read_near(changed).where(noteworthy)
+            listed = nearby.select(*_REQUEST, F.lit(True).alias("listed"))
             changed, noteworthy = changed.join(listed, _REQUEST, "left"), noteworthy | F.col("listed")
         _overdue(outputs).upsert(changed.where(noteworthy).drop("listed"), batch_id)
 

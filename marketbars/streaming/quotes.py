@@ -8,13 +8,19 @@ from pyspark.sql.streaming import StreamingQuery
 
 from marketbars.functions.numeric import percent_change
 from marketbars.operators.cleaning import arrival_precedence, dedupe_bars, usable_quotes
-from marketbars.operators.keyed import only_tickers, top_per_key
-from marketbars.plans.running import side_by_side
+from marketbars.operators.keyed import top_per_key
 from marketbars.schemas import BAR_COLUMNS, BAR_KEY
+from marketbars.sources.inputs import files_of_batch
 from marketbars.sources.outputs import Outputs
-from marketbars.sources.quote_files import file_quotes, inspect_files, rejected_files
-from marketbars.sources.workspace import cached
-from marketbars.streaming.batches import UpsertTable, append_once, start_batches
+from marketbars.sources.quote_files import (
+    file_quotes,
+    inspect_files,
+    rejected_files,
+    stream_landing_folder,
+    with_empty_files,
+)
+from marketbars.sources.workspace import cached, side_by_side
+from marketbars.streaming.batches import BatchId, UpsertTable, append_once, start_batches
 
 
 def start_file_ingest(files: DataFrame, outputs: Outputs, every: str | None = None) -> StreamingQuery:
@@ -22,16 +28,17 @@ def start_file_ingest(files: DataFrame, outputs: Outputs, every: str | None = No
 
     The file that was received last wins a bar, in whichever order the files are read.
     """
+    return start_batches(files, lambda batch, batch_id: _ingest(batch, batch_id, outputs), outputs, every)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        inspected = inspect_files(batch)
-        side_by_side(
-            outputs.spark,
-            lambda: _file_bars(outputs).upsert(dedupe_bars(file_quotes(inspected)).drop("copies"), batch_id),
-            lambda: append_once(outputs.table("quarantine"), rejected_files(inspected), batch_id),
-        )
 
-    return start_batches(files, handle, outputs, every)
+def start_folder_ingest(folder: str, files_per_batch: int, outputs: Outputs, every: str | None = None) -> StreamingQuery:
+    """``start_file_ingest`` on a landing folder, where files of zero bytes are quarantined too."""
+
+    def handle(batch: DataFrame, batch_id: BatchId) -> None:
+        listed = files_of_batch(outputs.spark, outputs.path("checkpoint"), batch_id.number)
+        _ingest(with_empty_files(batch, listed), batch_id, outputs)
+
+    return start_batches(stream_landing_folder(outputs.spark, folder, files_per_batch), handle, outputs, every)
 
 
 def current_file_bars(outputs: Outputs) -> DataFrame:
@@ -47,11 +54,11 @@ def start_quote_board(feed: DataFrame, outputs: Outputs, every: str | None = Non
     """
     board = _board(outputs)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
+    def handle(batch: DataFrame, batch_id: BatchId) -> None:
         quotes = usable_quotes(batch).select("ticker", "date", "close", "volume", "received_at", "seq")
         with cached(_two_newest(quotes)) as newest:
             if board.exists():
-                standing = board.read_tickers(only_tickers(newest)).select("ticker", F.inline("quotes"))
+                standing = board.read_tickers(newest).select("ticker", F.inline("quotes"))
                 board.upsert(_board_rows(_two_newest(newest.unionByName(standing).repartition("ticker"))), batch_id)
             else:
                 board.upsert(_board_rows(newest), batch_id)
@@ -64,6 +71,15 @@ def quote_board(outputs: Outputs) -> DataFrame:
     return _board(outputs).read().drop("quotes")
 
 
+def _ingest(files: DataFrame, batch_id: BatchId, outputs: Outputs) -> None:
+    inspected = inspect_files(files)
+    side_by_side(
+        outputs.spark,
+        lambda: _file_bars(outputs).upsert(dedupe_bars(file_quotes(inspected)).drop("copies"), batch_id),
+        lambda: append_once(outputs.table("quarantine"), rejected_files(inspected), batch_id),
+    )
+
+
 def _file_bars(outputs: Outputs) -> UpsertTable:
     return UpsertTable(outputs.table("file_bars"), BAR_KEY, arrival_precedence)
 

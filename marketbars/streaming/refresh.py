@@ -9,14 +9,13 @@ from pyspark.sql.streaming import StreamingQuery
 from marketbars.operators.cleaning import arrival_precedence, coerce_types, complete_bars, dedupe_bars, rejected, usable
 from marketbars.operators.collection import adjust_prices, within
 from marketbars.operators.indicators import enrich
-from marketbars.operators.keyed import only_tickers
 from marketbars.operators.summaries import ticker_summary
-from marketbars.plans.running import publish_summary, side_by_side
+from marketbars.plans.running import publish_enriched, publish_summary
 from marketbars.schemas import BAR_KEY
 from marketbars.settings import DEFAULTS, IndicatorSettings, Period
 from marketbars.sources.outputs import Outputs
-from marketbars.sources.workspace import cached
-from marketbars.streaming.batches import UpsertTable, append_once, start_batches
+from marketbars.sources.workspace import cached, side_by_side
+from marketbars.streaming.batches import BatchId, UpsertTable, append_once, start_batches
 
 
 def start_refresh(
@@ -37,15 +36,16 @@ def start_refresh(
     summaries, watched = outputs.table("tickers"), outputs.table("watched")
 
     def rebuilt(tickers: DataFrame) -> DataFrame:
-        return enrich(complete_bars(within(delivered.read_tickers(only_tickers(tickers)), period)), settings)
+        return enrich(complete_bars(within(delivered.read_tickers(tickers), period)), settings)
 
     def update(touched: DataFrame) -> None:
-        summary = ticker_summary(outputs.store.save(rebuilt(touched), touched), settings)
-        if summaries.exists():
-            summary = summary.unionByName(summaries.read().join(touched, "ticker", "left_anti"))
-        publish_summary(summary, outputs)
+        bars = rebuilt(touched)
+        with cached(ticker_summary(bars, settings)) as summary:
+            side_by_side(outputs.spark, lambda: outputs.store.save(bars, touched), summary.count)
+            untouched = summaries.read().join(touched, "ticker", "left_anti") if summaries.exists() else summary.limit(0)
+            publish_summary(summary.unionByName(untouched), outputs)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
+    def handle(batch: DataFrame, batch_id: BatchId) -> None:
         typed = coerce_types(batch)
         quotes = adjust_prices(usable(typed).drop("delivery_id"))
         with cached(batch.select("ticker").distinct().join(watched.read(), "ticker", "left_semi")) as touched:
@@ -61,6 +61,6 @@ def start_refresh(
     setup = f"{period} {settings} {requested.agg(F.bit_xor(F.xxhash64('ticker'))).first()[0]}"
     if watched.tag("setup") != setup:
         if delivered.exists():
-            publish_summary(ticker_summary(outputs.store.replace(rebuilt(requested), requested), settings), outputs)
+            publish_enriched(rebuilt(requested), outputs, settings)
         watched.replace(requested, setup=setup)
     return start_batches(feed, handle, outputs, every)

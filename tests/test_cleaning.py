@@ -102,8 +102,7 @@ def test_typed_input_with_other_case_and_extra_columns_is_cleaned(spark):
 
 
 def test_the_report_of_an_empty_feed_is_all_zeros(spark):
-    raw = feed(spark)
-    assert tuple(cleaning.cleaning_report(raw, cleaning.quoted_bars(raw)).first()) == (0,) * 8
+    assert tuple(cleaning.cleaning_report(cleaning.sift(cleaning.coerce_types(feed(spark)))).first()) == (0,) * 8
 
 
 def test_collection_keeps_the_period_and_adjusts_prices(spark):

@@ -1,16 +1,19 @@
 """The paths that only large or skewed inputs take, forced here by small limits."""
 
 import statistics
+from pathlib import Path
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from marketbars.operators import graphs, history, keyed
 from marketbars.operators.cleaning import usable_quotes
 from marketbars.operators.medians import exact_medians
-from marketbars.sources import quote_files, summary_csv
-from marketbars.streaming.batches import UpsertTable
+from marketbars.sources import quote_files, versions
+from marketbars.sources.workspace import session_setting
+from marketbars.streaming.batches import BatchId, UpsertTable
 from tests.building import feed, frame, quote
 from tests.comparing import assert_identical, connected_sets
 
@@ -96,17 +99,29 @@ def test_the_spanning_forest_is_the_cheapest(spark, edges, tasks):
     assert sorted(row.cost.rank for row in forest.collect()) == [cost["rank"] for *_, cost in connected_sets(edges)[1]]
 
 
-def test_an_upsert_table_merges_its_parts(spark, outputs):
-    table = UpsertTable(outputs.table("latest"), ["ticker"], max_parts=2)
-    for batch_id in range(4):
-        table.upsert(frame(spark, [("A", batch_id), (f"T{batch_id}", 0)], "ticker string, value int"), batch_id)
-    assert len(outputs.table("latest").parts()) == 2
+def test_an_upsert_table_merges_its_parts(spark, outputs, monkeypatch):
+    monkeypatch.setattr(versions, "PARTS_PER_MERGE", 2)
+    table = UpsertTable(outputs.table("latest"), ["ticker"])
+    for number in range(4):
+        table.upsert(frame(spark, [("A", number), (f"T{number}", 0)], "ticker string, value int"), BatchId("s", number))
+    assert outputs.table("latest").read().count() == 5
     assert dict(table.read().collect()) == {"A": 3, "T0": 0, "T1": 0, "T2": 0, "T3": 0}
 
 
-def test_a_huge_summary_is_written_by_several_tasks(skewed, outputs, monkeypatch):
-    monkeypatch.setattr(summary_csv, "ROWS_PER_FILE", 40)
+def test_a_small_batch_reads_only_its_own_partitions(spark, skewed, outputs):
+    table = UpsertTable(outputs.table("latest"), ["ticker"])
+    table.upsert(skewed, BatchId("s", 0))
+    files = list(Path(outputs.table("latest").path).glob("*/partition=*/*.parquet"))
+    others = [file for file in files if "T7" not in pq.ParquetFile(file).read()["ticker"].to_pylist()]
+    for file in others:
+        file.write_text("made unreadable by the test")
+    assert len(others) > 20
+    assert table.read_tickers(frame(spark, [("T7",)], "ticker string")).collect() == [(287, "T7")]
+
+
+def test_a_summary_is_one_file_however_it_is_partitioned(spark, skewed, outputs):
     summary = skewed.where(F.col("ticker").startswith("T"))
-    outputs.summary.replace(summary)
-    assert len(outputs.summary.read().inputFiles()) == 3
+    with session_setting(spark, "spark.sql.files.maxRecordsPerFile", 10):
+        outputs.summary.replace(summary.repartition(7))
+    assert len(outputs.summary.read().inputFiles()) == 1
     assert_identical(outputs.summary.read().drop("updated_at"), summary)

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketbars.errors import MissingColumnsError
-from marketbars.operators import quality, signals, summaries, watchlists
+from marketbars.operators import matrices, quality, signals, summaries
 from marketbars.operators.exponential import exponential_indicators
 from marketbars.operators.indicators import enrich, enrich_latest, with_returns, with_rsi, with_volume_ratio
 from marketbars.sources.workspace import session_setting
@@ -111,11 +111,20 @@ def test_exactly_half_is_no_jump(spark):
 
 def test_returns_pivot_to_a_column_per_ticker(spark):
     market = bars(spark, bar_rows("A.SA", [10, 11, 22]), bar_rows("B.X", [10, None, 5]), bar_rows("C", [1, 2, 3, 4]))
-    matrix = watchlists.pivot_returns(market, ["A.SA", "B.X"])
+    matrix = matrices.return_table(with_returns(market), ["A.SA", "B.X"])
     assert matrix.columns == ["date", "A", "B.X"]
     assert tuples(matrix, "*") == [(day(1), 10.0, None), (day(2), 100.0, -50.0)]
 
 
+def test_the_correlation_table_uses_the_dates_that_both_tickers_have(spark):
+    rows = [(day(0), 1.0, 3.0, 5.0, None), (day(1), 2.0, 1.0, 5.0, None), (day(2), 9.0, None, 6.0, None)]
+    table = frame(spark, rows, "date date, A double, `B.X` double, C double, D double")
+    correlations = {row.row_label: row[1:] for row in matrices.correlation_table(table).collect()}
+    assert correlations.pop("B.X") == (pytest.approx(-1), pytest.approx(1), None, None)
+    assert [correlations.pop("A")[2], correlations.pop("C")[0]] == pytest.approx([5 / (38 * 2 / 3) ** 0.5] * 2)
+    assert not correlations
+
+
 def test_recursions_carry_on_across_arrow_batches(spark):
     market = bars(spark, market_rows(12, 40, seed=4), bar_rows("LONE", [3]))
     in_one_batch = exponential_indicators(market).toArrow()

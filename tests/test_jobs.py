@@ -5,6 +5,7 @@ The quotes and files here, broken ones included, are made up for the tests.
 
 import json
 import os
+from dataclasses import replace
 from datetime import timedelta
 from pathlib import Path
 
@@ -14,10 +15,12 @@ import pytest
 from marketbars import cli, schemas
 from marketbars.errors import MissingColumnsError, NoDataError
 from marketbars.operators.indicators import enrich
-from marketbars.plans import daily, imports, stages
-from marketbars.settings import Period, run_cutoff
+from marketbars.plans import daily, imports, maintenance, stages
+from marketbars.plans.running import RunReport
+from marketbars.settings import IndicatorSettings, Period, run_cutoff
 from marketbars.sources.inputs import read_quote_feed, watchlist_of
 from marketbars.sources.summary_csv import SummaryCsv
+from marketbars.sources.table import Table
 from tests.building import bar_rows, bars, column, day, feed, frame, market_rows, quote, tuples
 
 PERIOD = Period(day(-1), day(200))
@@ -37,7 +40,8 @@ def test_a_daily_run_that_stopped_between_its_writes_can_be_repeated(spark, outp
 
     report = daily.run_daily(raw, watched, PERIOD, outputs)
     assert (report.status, report.rows, report.tickers, report.columns) == ("success", 2, 1, 22)
-    assert report.elapsed_sec > 0 and os.path.isdir(report.store_path) and os.path.isdir(report.summary_path)
+    assert report.elapsed_sec > 0 and report.summary_path == outputs.path("summary.csv")
+    assert tuples(spark.read.parquet(report.store_path), "ticker", "close") == [("A", 1), ("A", 2)]
     assert tuples(outputs.summary.read(), "ticker", "close", "daily_return") == [("A", 2, 100)]
     assert tuples(outputs.table("quarantine").read(), "date", "reason") == [("soon", "bad_date")]
     assert tuples(outputs.table("skipped_tickers").read(), "ticker", "reason") == [("E", "empty"), ("GONE", "absent")]
@@ -48,6 +52,66 @@ def test_a_daily_run_that_stopped_between_its_writes_can_be_repeated(spark, outp
     assert tuples(outputs.table("runs").read(), "status") == [("error",), ("error",), ("success",)]
 
 
+def test_a_daily_run_warns_of_duplicates_unpriced_tickers_and_jumps(spark, outputs, caplog):
+    quotes = quote("A", 0, 1), quote("A", 0, 1), quote("A", 1, 9), quote("U", 0, 1, low=None), quote("U", 1, 1, low="n/a")
+    unusable = quote("E", 0, None, volume=None), quote("UNWATCHED", 0, 1, date=None), quote("", 0, 1)
+    report = daily.run_daily(feed(spark, *quotes, *unusable), watchlist_of(spark, [*"AAUEX", ""]), PERIOD, outputs)
+    assert report.succeeded and "'unpriced_tickers': 1" in caplog.text
+    assert (report.duplicates_removed, report.cells_missing, report.unpriced_tickers, report.jumps) == (1, 2, 1, 1)
+    assert tuples(outputs.table("quarantine").read(), "ticker", "reason") == [("", "no_ticker"), ("UNWATCHED", "no_date")]
+    assert tuples(outputs.table("ticker_audit").read(), "*") == [
+        ("", "absent", 0, 0, 0, 0, 0),
+        ("A", "stored", 3, 1, 0, 2, 1),
+        ("E", "empty", 0, 0, 0, 0, 0),
+        ("U", "unpriced", 2, 0, 2, 0, 0),
+        ("X", "absent", 0, 0, 0, 0, 0),
+    ]
+
+
+def test_only_a_lack_of_data_lets_a_scheduled_day_go_missing():
+    def failed(error):
+        return replace(RunReport.of_error(error), run_date=day(1))
+
+    succeeded = RunReport("success", run_date=day(2))
+    assert daily.finished_days([failed(NoDataError("none")), succeeded]) == [day(2)]
+    with pytest.raises(RuntimeError, match="2024-01-02.*storage is down"):
+        daily.finished_days([failed(OSError("storage is down")), succeeded])
+
+
+@pytest.mark.parametrize("stopped_table", ["changes", "runs"])
+def test_changes_are_neither_lost_nor_doubled_by_a_stop(spark, outputs, monkeypatch, stopped_table):
+    first = [quote("A", number, 10, received_at=run_cutoff(day(1))) for number in (0, 1)]
+    second = [quote("A", number, 11, received_at=run_cutoff(day(2))) for number in (1, 2)]
+
+    def run(last):
+        tables = feed(spark, *first, *second), watchlist_of(spark, ["A"])
+        daily.finished_days(daily.run_scheduled_days(*tables, [day(last)], outputs, lookback="2d", track_changes=True))
+
+    def stop(table, *arguments, append=Table.append, **tags):
+        if table.path.endswith(stopped_table):
+            raise RuntimeError("stopped by the test")
+        append(table, *arguments, **tags)
+
+    run(1)
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped by the test"):
+        patch.setattr(Table, "append", stop)
+        run(2)
+    run(2)
+    assert tuples(outputs.table("changes").read(), "date", "change", "old_close", "new_close", "new_signals") == [
+        (day(0), "removed", 10, None, None),
+        (day(1), "restated", 10, 11, []),
+        (day(2), "added", None, 11, []),
+    ]
+
+
+def test_the_long_history_is_adjusted_once_across_both_sources(spark, outputs):
+    archive, raw = bars(spark, bar_rows("A", [40, 99])), feed(spark, quote("A", 1, 44, adj_close="1"), quote("A", 2, 11))
+    actions = frame(spark, [("A", day(2), "split", 4.0)] * 2, schemas.CORPORATE_ACTIONS)
+    for _ in range(2):
+        assert maintenance.run_adjusted_history(archive, raw, actions, outputs).succeeded
+    assert tuples(outputs.store.load(), "close", "factor", "daily_return") == [(10, 0.25, None), (11, 0.25, 10), (11, 1, 0)]
+
+
 def test_a_failed_day_blocks_no_other_and_is_made_up_for(spark, outputs, monkeypatch):
     quotes = [quote("A", number, 10 + number, received_at=run_cutoff(day(number))) for number in range(4)]
     late_fix = quote("A", 2, 20, received_at=run_cutoff(day(2)) + timedelta(seconds=1))
@@ -107,6 +171,9 @@ def test_wide_downloads_report_the_tickers_they_skip(spark, outputs):
     report = imports.run_wide_downloads(wide, outputs)
     assert (report.rows, report.tickers) == (2, 2)
     assert tuples(outputs.table("skipped_tickers").read(), "*") == [(1, "B", "absent"), (2, "A", "empty")]
+    with pytest.raises(NoDataError):
+        imports.run_wide_downloads(wide.where("seq = 1").drop("a"), outputs)
+    assert outputs.table("download_bars").read().count() == outputs.table("download_summary").read().count() == 2
 
 
 def test_the_command_line_signals_success_and_failure(spark, outputs, tmp_path, capsys):
@@ -133,6 +200,7 @@ def input_folders(spark, tmp_path_factory):
             "bigint(close) AS seq", "1L AS download_id", "date", "struct(open, high, low, close, volume) AS a"
         ),
         "deliveries": frame(spark, [(1, run_cutoff(day(0)), "2d", ["B"], None)], schemas.DELIVERIES),
+        "actions": frame(spark, [("A", day(3), "split", 2.0)], schemas.CORPORATE_ACTIONS),
     }
     for name, rows in tables.items():
         rows.write.parquet(str(root / name))
@@ -145,6 +213,8 @@ def input_folders(spark, tmp_path_factory):
     [
         ("scheduled --feed {0}/feed --tickers A --first-date 2024-01-01 --run-date 2024-01-01", "tickers"),
         ("wide-downloads --wide {0}/wide", "download_summary"),
+        ("matrices --wide {0}/wide", "correlation_matrix"),
+        ("adjusted-history --bars {0}/bars --feed {0}/feed --actions {0}/actions", "tickers"),
         ("extend --bars {0}/bars", "store_tail"),
         ("refresh --feed {0}/feed --tickers A --lookback max", "tickers"),
         ("ingest-files --folder {0}/csv", "file_bars"),
@@ -197,8 +267,8 @@ def test_a_store_that_pandas_appended_to_twice_can_be_taken_over(spark, outputs,
 
     cli.main(["superseded", "--out", outputs.root], spark)
     old_versions = [Path(line) for line in capsys.readouterr().out.splitlines()]
-    assert [(path.parent.name, path.name[:9]) for path in old_versions] == [
-        (name, "v00000001") for name in ("store", "summary", "tickers")
+    assert [(path.parent.name, path.name[:16]) for path in old_versions] == [
+        (name, "version=00000001") for name in ("cleaning_account", "store", "tickers")
     ]
 
 
@@ -229,3 +299,18 @@ def test_the_analysis_writes_every_table_from_a_store(spark, outputs, capsys):
     assert {name: outputs.table(name).read().count() for name in sizes} == sizes
     assert outputs.table("active_signals").exists()
     assert set(column(outputs.table("indicator_panel").read(), "ticker")) == {"T002"}
+
+
+@pytest.mark.parametrize("indicators", [["rsi_7", "rsi_oversold", "sma_3", "daily_return"], []], ids=["some", "none"])
+def test_the_analysis_follows_the_columns_of_the_store(spark, outputs, capsys, caplog, indicators):
+    falling = enrich(bars(spark, bar_rows("A", range(20, 10, -1))), IndicatorSettings(short_window=3, rsi_window=7))
+    outputs.store.replace(falling.select(*schemas.BAR_COLUMNS, *indicators))
+    command = "analyse", "--store", outputs.store.path, "--out", outputs.root, "--tickers", "A"
+    assert run_command(spark, capsys, *command)[0] == 0
+    shown, signals = outputs.table("latest_snapshot").read().columns[3:], outputs.table("active_signals").read()
+    if indicators:
+        assert (shown, tuples(signals, "signal")) == (["close", "daily_return", "rsi_7", "rsi_date"], [("rsi_oversold",)])
+        assert outputs.table("indicator_panels").read().columns[3:] == ["close", "sma_3", "rsi_7", "rsi_oversold"]
+    else:
+        assert (shown, signals.count()) == (["close"], 0)
+        assert not outputs.table("indicator_panels").exists() and "panels are skipped" in caplog.text

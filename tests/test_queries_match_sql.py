@@ -36,6 +36,11 @@ STATED_IN_SQL = {
     runs.scheduled_reruns: runs_sql.SCHEDULED_SUMMARIES,
     runs.run_metrics: runs_sql.WATCHLIST_RUNS,
     runs.analysis_report: runs_sql.ANALYSIS_OVERVIEW,
+    runs.daily_run_audit: runs_sql.TICKER_AUDIT,
+    runs.run_changes: runs_sql.STORE_CHANGES,
+    runs.adjusted_history_run: runs_sql.ADJUSTED_HISTORY,
+    runs.labelled_matrices: runs_sql.DOWNLOAD_MATRICES,
+    runs.adaptive_analysis: runs_sql.TWO_STORES_ANALYSED,
     ingest.collect_quotes: ingest_sql.COLLECTED_QUOTES,
     ingest.missing_tickers: ingest_sql.MISSING_TICKERS,
     ingest.validate_quote_files: ingest_sql.FILE_VERDICTS,

@@ -3,6 +3,7 @@
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
+import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -12,14 +13,15 @@ from marketbars.operators.cleaning import usable_quotes
 from marketbars.operators.indicators import enrich
 from marketbars.plans import extension, maintenance
 from marketbars.schemas import BAR_COLUMNS
+from marketbars.sources import versions
 from marketbars.sources.files import Folder
-from marketbars.sources.store import MAX_TICKER_FOLDERS, BarStore
+from marketbars.sources.store import BarStore
 from tests.awkward_tables import ODD_TICKERS
 from tests.building import bar_rows, bars, column, day, feed, frame, market_rows, quote, tuples
 from tests.comparing import assert_identical
 
 
-@pytest.fixture(params=[MAX_TICKER_FOLDERS, 0], ids=["ticker_folders", "hash_buckets"])
+@pytest.fixture(params=[None, 8], ids=["ticker_folders", "hash_buckets"])
 def store(spark, tmp_path, request):
     return BarStore(spark, str(tmp_path / "store [1]"), request.param)
 
@@ -48,10 +50,43 @@ def test_odd_tickers_come_back_exactly_and_can_be_loaded_alone(spark, store):
         assert len(store.load_ticker(ticker).inputFiles()) == 1
 
 
-@pytest.mark.parametrize("ticker", ["error: " * 100, "A\0B", "__HIVE_DEFAULT_PARTITION__"], ids=["long", "nul", "hive"])
-def test_a_ticker_that_cannot_name_a_folder_is_stored_all_the_same(spark, outputs, ticker):
-    outputs.store.save(bars(spark, bar_rows(ticker, [1]), bar_rows("A", [2])))
+@pytest.mark.parametrize(
+    "ticker",
+    ["error: " * 100, ":" * 83, "A\0B", "__HIVE_DEFAULT_PARTITION__", "__OVERFLOW__"],
+    ids=["long", "long_escaped", "nul", "hive", "stand_in"],
+)
+def test_a_ticker_that_cannot_name_a_folder_is_stored_without_moving_the_others(spark, outputs, ticker):
+    history = bars(spark, bar_rows(ticker, [1]), bar_rows("A", [2]), bar_rows("B" * 248, [3]))
+    folders = {path.name for path in Path(outputs.store.replace(history)).glob("[a-z]*")}
+    assert folders == {"ticker=A", f"ticker={'B' * 248}", "ticker=__OVERFLOW__"}
     assert tuples(outputs.store.load_ticker(ticker), "ticker", "close") == [(ticker, 1)]
+    outputs.store.save(history.where(F.col("ticker") == ticker))
+    assert_identical(outputs.store.load(), history)
+
+
+def test_any_parquet_reader_finds_exactly_the_current_bars_at_the_returned_path(spark, outputs):
+    outputs.store.replace(bars(spark, bar_rows("A", [1, 2]), bar_rows("GONE", [3])))
+    current = bars(spark, bar_rows("A", [4]), bar_rows("^007", [5, 6]))
+    path = outputs.store.replace(current)
+    assert_identical(spark.read.parquet(path).select(*BAR_COLUMNS), current)
+    assert sorted(pd.read_parquet(path)[["ticker", "close"]].itertuples(index=False)) == tuples(current, "ticker", "close")
+
+
+def test_the_plan_of_a_load_does_not_grow_with_the_saves(spark, outputs, capsys):
+    def plan_size():
+        outputs.store.load().explain()
+        return len(capsys.readouterr().out.splitlines())
+
+    expected, sizes = {"KEPT": 0}, []
+    outputs.store.replace(bars(spark, bar_rows("KEPT", [0]), bar_rows("DROPPED", [0])))
+    outputs.store.save(bars(spark), frame(spark, [("DROPPED",)], "ticker string"))
+    for number in range(1, 31):
+        expected[f"T{number % 11}"] = number
+        outputs.store.save(bars(spark, bar_rows(f"T{number % 11}", [number])))
+        sizes += [plan_size()] if number in (2, 30) else []
+    assert sizes[0] == sizes[1]
+    assert sorted(tuples(outputs.store.load(), "ticker", "close")) == sorted(expected.items())
+    assert column(outputs.store.load_ticker("T9"), "close") == [20]
 
 
 def test_a_save_replaces_only_its_own_tickers(spark, store):
@@ -59,7 +94,6 @@ def test_a_save_replaces_only_its_own_tickers(spark, store):
     for _ in range(2):
         store.save(bars(spark, bar_rows("A", [5])), frame(spark, [("A",), ("C",)], "ticker string"))
     assert tuples(store.load(), "ticker", "close") == [("A", 5), ("B", 3)]
-    assert len(store.superseded()) == 1
     with pytest.raises(TickerNotFoundError, match="'C'"):
         store.load_ticker("C")
 
@@ -73,14 +107,15 @@ def test_appended_bars_join_the_history_until_it_is_replaced(spark, store):
     assert column(store.load(), "close") == [4, 2, 5]
     store.replace(bars(spark))
     assert store.load().collect() == []
+    assert len(store.superseded()) == 4
 
 
 def test_files_are_snappy_and_in_date_order_and_strays_are_ignored(spark, outputs):
     outputs.store.save(bars(spark, bar_rows("A", range(30))[::-1]).repartition(3))
-    (file,) = Path(outputs.store.path).glob("*/bars/ticker=A/*.parquet")
+    (file,) = Path(outputs.store.path).glob("*/ticker=A/*.parquet")
     assert pq.ParquetFile(file).metadata.row_group(0).column(0).compression == "SNAPPY"
     assert pq.ParquetFile(file).read()["date"].to_pylist() == [day(number) for number in range(30)]
-    for folder in list(file.parents)[:4]:
+    for folder in list(file.parents)[:3]:
         (folder / "summary.csv").write_text("ticker,close\nA,1\n")
     assert outputs.store.load().count() == 30
 
@@ -97,11 +132,12 @@ def test_bars_with_other_columns_cannot_be_mixed_in(spark, outputs):
 def test_the_summary_is_one_csv_that_loses_nothing(spark, outputs):
     rows = [(ticker, 0.1 + 0.2, None) for ticker in [*ODD_TICKERS, "A\\B", "#1", "null"]]
     summary = frame(spark, rows, "ticker string, close double, rsi double")
-    outputs.summary.replace(summary.limit(1))
+    file = Path(outputs.summary.replace(summary.limit(1)))
     age = F.lit(datetime.now(timezone.utc)) - F.col("updated_at")
     assert timedelta(0) <= outputs.summary.read().select(age).first()[0] < timedelta(minutes=5)
 
-    (file,) = Path(outputs.summary.replace(summary.repartition(4), datetime(2024, 1, 2, 21, 30))).glob("*.csv")
+    assert outputs.summary.replace(summary.repartition(4), datetime(2024, 1, 2, 21, 30)) == str(file)
+    assert list(Path(outputs.root).rglob("*.csv")) == [file]
     assert file.read_text().splitlines()[:2] == [
         "ticker,close,rsi,updated_at",
         " PAD.SA ,0.30000000000000004,,2024-01-02T21:30:00.000000",
@@ -120,8 +156,8 @@ def test_a_stopped_merge_leaves_the_old_table_and_a_repeated_one_changes_no_bar(
     maintenance.upsert_bars(store, source)
     assert column(store.load(), "close") == [1, 2, 9, 4, 7]
     assert store.load_ticker("B").inputFiles() == untouched
-    abandoned_and_first_merge = 2
-    assert len(store.superseded()) == abandoned_and_first_merge
+    (abandoned,) = store.superseded()
+    assert not Path(abandoned, "_COMMITTED").exists()
 
 
 def test_a_stopped_compaction_loses_nothing_and_a_repeated_one_changes_nothing(spark, outputs, stopped_before_commit):
@@ -148,3 +184,21 @@ def test_extending_equals_enriching_everything_despite_stops_and_repeats(spark,
 
     assert_identical(outputs.store.load(), enrich(history.select(*BAR_COLUMNS)))
     assert stored_files <= set(outputs.store.load().inputFiles())
+    assert not outputs.table("late_bars").exists()
+
+
+def test_a_bar_that_comes_too_late_to_be_appended_is_kept_aside_once(spark, outputs, caplog):
+    extension.extend_store(bars(spark, bar_rows("A", [1, None, 3])), outputs)
+    added = [extension.extend_store(bars(spark, bar_rows("A", [1, 2, 9, 4])), outputs) for _ in range(2)]
+    assert (added, column(outputs.store.load(), "close")) == ([1, 0], [1, 3, 4])
+    assert column(outputs.table("late_bars").read(), "close") == [2, 9]
+    assert "2 bars came too late" in caplog.text
+
+
+def test_an_appended_table_keeps_few_parts(spark, outputs, monkeypatch):
+    monkeypatch.setattr(versions, "PARTS_PER_MERGE", 3)
+    table = outputs.table("log")
+    for number in range(13):
+        table.append(spark.range(number, number + 1, numPartitions=1))
+    assert sorted(row.id for row in table.read().collect()) == list(range(13))
+    assert len({Path(file).parent for file in table.read().inputFiles()}) == len([9, 3, 1])

@@ -16,7 +16,8 @@ from marketbars import schemas
 from marketbars.operators.indicators import enrich
 from marketbars.settings import IndicatorSettings, Period
 from marketbars.sources.inputs import stream_folder, watchlist_of
-from marketbars.sources.quote_files import stream_landing_folder
+from marketbars.sources.outputs import Outputs
+from marketbars.sources.workspace import session_setting
 from marketbars.streaming import alerts, indicators, monitoring, quotes, refresh
 from tests.building import NOON, arrow_table, bar_rows, bars, day, market_rows, numbered, quote, tuples
 from tests.comparing import assert_identical
@@ -108,9 +109,33 @@ def test_csv_files_are_upserted_as_they_land(spark, outputs, tmp_path, with_repl
     folder.mkdir()
     (folder / "good.csv").write_text(f"{header}2024-01-01,1,1,1,1,1,A\n2024-01-01,2,2,2,2,2,A\n")
     (folder / "bad.csv").write_text(f"{header}yesterday,3,3,3,3,3,A\n")
-    with_replay(lambda: quotes.start_file_ingest(stream_landing_folder(spark, str(folder), 5), outputs))
-    assert tuples(quotes.current_file_bars(outputs), "close", "line_no") == [(1, 2)]
-    assert tuples(outputs.table("quarantine").read(), "status") == [("bad_date",)]
+    (folder / "cut + lost 5%.csv").touch()
+    (folder / "a + b 5%.csv").write_text(f"{header}2024-01-01,4,4,4,4,4,B\n")
+    with session_setting(spark, "spark.sql.streaming.fileSource.log.compactInterval", 2):
+        with_replay(lambda: quotes.start_folder_ingest(str(folder), 5, outputs))
+        (folder / "later.csv").touch()
+        quotes.start_folder_ingest(str(folder), 5, outputs).awaitTermination()
+    assert tuples(quotes.current_file_bars(outputs), "close", "line_no") == [(1, 2), (4, 2)]
+    rejected = tuples(outputs.table("quarantine").read(), F.substring_index("file_name", "/", -1), "status")
+    assert rejected == [("bad.csv", "bad_date"), ("cut + lost 5%.csv", "empty"), ("later.csv", "empty")]
+
+
+def test_a_stream_that_lost_its_checkpoint_skips_no_batch(outputs, feed_landing, monkeypatch):
+    feed_landing.drop(quote("A", 0, 1))
+    quotes.start_quote_board(feed_landing.stream.where("ticker = 'B'"), outputs).awaitTermination()
+    monkeypatch.setattr(Outputs, "path", lambda self, name: f"{self.root}/{name.replace('checkpoint', 'another')}")
+    quotes.start_quote_board(feed_landing.stream, outputs).awaitTermination()
+    assert tuples(quotes.quote_board(outputs), "ticker") == [("A",)]
+
+
+def test_live_indicators_take_a_corrected_bar_and_keep_their_state_off_the_heap(outputs, bar_landing):
+    bar_landing.drop(*bar_rows("A", [10, 30]))
+    indicators.start_indicators(bar_landing.stream, outputs).awaitTermination()
+    bar_landing.drop(*bar_rows("A", [None, 20]))
+    query = indicators.start_indicators(bar_landing.stream, outputs)
+    query.awaitTermination()
+    assert tuples(indicators.current_indicators(outputs), "bars", "close", "sma_20") == [(2, 20, 15)]
+    assert "rocksdb" in query.lastProgress.json
 
 
 def test_live_indicators_ignore_order_and_repeats(spark, outputs, bar_landing, with_replay):

@@ -1,11 +1,12 @@
 """Where intermediate results go, and that helpers leave the session as they found it."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
 from marketbars.sources.files import Folder
-from marketbars.sources.workspace import cached, session_setting, stage, work_folder
+from marketbars.sources.workspace import cached, session_setting, short_lived_stages, side_by_side, stage, work_folder
 
 
 def cluster_session(settings):
@@ -26,6 +27,13 @@ def test_a_staged_table_is_read_from_files(spark):
     assert staged.inputFiles() and staged.count() == 5
 
 
+def test_only_the_tables_staged_inside_a_short_lived_block_go(spark):
+    (lasting,) = stage(spark.range(1, numPartitions=1), "lasting").inputFiles()
+    with short_lived_stages(spark):
+        (passing,) = side_by_side(spark, lambda: stage(spark.range(1, numPartitions=1), "passing"))[0].inputFiles()
+    assert [Path.from_uri(file).exists() for file in (lasting, passing)] == [True, False]
+
+
 def test_an_existing_folder_is_never_marked_for_removal(spark, tmp_path):
     with pytest.raises(FileExistsError):
         Folder(spark, str(tmp_path)).create_for_this_run()
