@@ -3,7 +3,10 @@
 A host's rate of bad pages has a beta prior centred on the rate of its registered domain, whose prior is centred
 on that of its suffix, and so on up to the whole crawl. How strongly a level follows the one above is estimated
 from the spread of its rates. So a host with few labels inherits the reputation of its neighbours, and one with
-many earns its own. The labels of a name are left out of its own prior, so that they count only once.
+many earns its own.
+
+Evidence first goes up, where a name's labels are discounted to what they can say about its parent, so that one
+huge host does not speak for its whole domain. Priors then come down, each without the name's own evidence.
 """
 
 from __future__ import annotations
@@ -21,7 +24,7 @@ from marketbars.sources.workspace import stage
 # Second-level labels under which country domains commonly register names, as in co.uk and com.br.
 SECOND_LEVELS = ("ac", "co", "com", "edu", "gov", "net", "org")
 
-_LEVELS = ("suffix", "domain", "site")
+_LEVELS = ["crawl", "suffix", "domain", "site"]
 _WEAKEST_PRIOR, _STRONGEST_PRIOR = 2.0, 1_000.0
 _GRID_STEPS = 256
 
@@ -52,11 +55,7 @@ def host_reputation(counts: DataFrame, confidence: float = 0.9, suffixes: Sequen
         raise ValueError("The confidence must lie in (0, 1)")
     named = counts.select("host", "labelled", "bad").withColumns(name_levels(F.col("host"), suffixes))
     hosts = stage(named.withColumn("crawl", F.lit("")), "hosts")
-    keys = ["crawl"]
-    above = _summed(hosts, keys).withColumns({"prior_mean": F.lit(0.5), "strength": F.lit(_WEAKEST_PRIOR)})
-    for level in _LEVELS:
-        above = _shrink(_summed(hosts, [*keys, level]), above, keys)
-        keys.append(level)
+    sites = _with_priors(_summed(hosts, _LEVELS, F.lit(1.0)), _LEVELS)
     weight = F.col("labelled") + F.col("strength")
     mean = (F.col("bad") + F.col("strength") * F.col("prior_mean")) / weight
 
@@ -65,7 +64,7 @@ def host_reputation(counts: DataFrame, confidence: float = 0.9, suffixes: Sequen
         return pa.array(beta_quantile(alpha.to_numpy(), beta.to_numpy(), 1 - confidence))
 
     bound = lower_bound(mean * weight, (1 - mean) * weight)
-    rated = hosts.drop("labelled", "bad").join(above, keys)
+    rated = hosts.drop("labelled", "bad").join(sites, _LEVELS)
     return rated.select("host", "domain", "suffix", mean.alias("bad_rate"), bound.alias("bad_rate_bound"))
 
 
@@ -84,27 +83,38 @@ def beta_quantile(alpha: np.ndarray, beta: np.ndarray, probability: float) -> np
     return np.exp(-np.logaddexp(0, -log_odds))
 
 
-def _summed(hosts: DataFrame, keys: list[str]) -> DataFrame:
-    return stage(hosts.groupBy(*keys).agg(F.sum("labelled").alias("labelled"), F.sum("bad").alias("bad")), "outcomes")
+def _summed(names: DataFrame, keys: list[str], discount: Column) -> DataFrame:
+    totals = [F.sum(F.col(count) * discount).alias(count) for count in ("labelled", "bad")]
+    return stage(names.groupBy(*keys).agg(*totals), "outcomes")
 
 
-def _shrink(children: DataFrame, parents: DataFrame, keys: list[str]) -> DataFrame:
-    """Give each child a prior: its parent's posterior without the child's own labels, widened by the level's spread."""
-    family = children.join(parents.select(*keys, F.struct("*").alias("parent")), keys)
-    bad = F.col("parent.bad") - F.col("bad") + F.col("parent.strength") * F.col("parent.prior_mean")
-    labelled = F.col("parent.labelled") - F.col("labelled") + F.col("parent.strength")
-    family = stage(family.withColumns({"prior_mean": bad / labelled, "strength": labelled}), "priors")
-    of_parent, of_level = F.col("strength"), _prior_strength(family)
-    return family.withColumn("strength", of_parent * of_level / (of_parent + of_level + 1)).drop("parent")
+def _with_priors(names: DataFrame, keys: list[str]) -> DataFrame:
+    """Add each name's ``prior_mean`` and ``strength``: its parent's posterior, widened by the level's spread."""
+    above = keys[:-1]
+    if not above:
+        return names.withColumns({"prior_mean": F.lit(0.5), "strength": F.lit(_WEAKEST_PRIOR)})
+    of_level = _level_strength(names, above)
+    discount = (of_level + 1) / (of_level + F.col("labelled"))
+    parents = _with_priors(_summed(names, above, discount), above).select(*above, F.struct("*").alias("parent"))
+    bad = F.col("parent.bad") - F.col("bad") * discount + F.col("parent.strength") * F.col("parent.prior_mean")
+    of_parent = F.col("parent.labelled") - F.col("labelled") * discount + F.col("parent.strength")
+    prior = {"prior_mean": bad / of_parent, "strength": of_parent * of_level / (of_parent + of_level + 1)}
+    return names.join(parents, above).withColumns(prior).drop("parent")
 
 
-def _prior_strength(family: DataFrame) -> float:
+def _level_strength(names: DataFrame, parent: list[str]) -> float:
     """The beta-binomial's α + β, from the variance between siblings against that within them (one-way ANOVA)."""
-    n, total = F.col("labelled"), F.col("parent.labelled")
-    rate, parent_rate = F.col("bad") / n, F.col("parent.bad") / total
-    terms = [F.lit(1.0) - n / total, n - 1, n * (rate - parent_rate) ** 2, n * rate * (1 - rate), n * (1 - n / total)]
-    free_between, free_within, between, within, size = family.where(n > 0).agg(*map(F.sum, terms)).first()
-    if not free_within or free_between < 0.5:
+    n, bad = F.col("labelled"), F.col("bad")
+    terms = {
+        "free_between": F.count("*") - 1,
+        "free_within": F.sum(n - 1),
+        "between": F.sum(bad * bad / n) - F.sum(bad) ** 2 / F.sum(n),
+        "within": F.sum(bad - bad * bad / n),
+        "size": F.sum(n) - F.sum(n * n) / F.sum(n),
+    }
+    per_parent = names.where(n > 0).groupBy(*parent).agg(*[term.alias(name) for name, term in terms.items()])
+    free_between, free_within, between, within, size = per_parent.agg(*map(F.sum, terms)).first()
+    if not free_between or free_within < 1:
         return _WEAKEST_PRIOR
     noise = within / free_within
     spread = (between - free_between * noise) / size

@@ -74,10 +74,11 @@ def test_beta_quantiles_are_those_of_a_large_sample(probability):
 
 def test_shrunk_rates_beat_raw_ones_and_the_bound_holds(spark):
     chance = np.random.default_rng(0)
-    domains = np.repeat(chance.beta(2, 6, 40), 15)
-    truth, labelled = chance.beta(domains * 30, (1 - domains) * 30), chance.integers(1, 12, 600)
+    domains = np.repeat(chance.beta(2, 6, 400), 15)
+    truth, labelled = chance.beta(domains * 30, (1 - domains) * 30), chance.integers(1, 12, 6_000)
+    labelled[::150] = 5_000
     bad = chance.binomial(labelled, truth)
-    rows = [(f"h{n:03}.d{n // 15}.example", int(labelled[n]), int(bad[n])) for n in range(600)]
+    rows = [(f"h{n:04}.d{n // 15}.example", int(labelled[n]), int(bad[n])) for n in range(6_000)]
     rated = host_reputation(frame(spark, rows, COUNTS)).orderBy("host").toArrow()
     assert np.mean((rated["bad_rate"].to_numpy() - truth) ** 2) < 0.25 * np.mean((bad / labelled - truth) ** 2)
     assert np.mean(rated["bad_rate_bound"].to_numpy() <= truth) == pytest.approx(0.9, abs=0.05)
