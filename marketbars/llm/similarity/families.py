@@ -16,23 +16,24 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from marketbars.llm.corpus import broadcast_if_small
 from marketbars.llm.words import owners
-from marketbars.sources.workspace import stage
 
 FAMILY_SETS = 512
 FAMILY_SHINGLES = 1_000_000
 
 _MATRIX_COLUMNS = 4_096
 _FAMILIES = (
-    "family bigint, pivot array<bigint>, ids array<bigint>, sizes array<bigint>, copies array<bigint>,"
+    "family bigint, core bigint, pivot array<bigint>, ids array<bigint>, sizes array<bigint>, copies array<bigint>,"
     " differences array<array<bigint>>"
 )
 
 
 class _Set(NamedTuple):
     leader: int
+    core: int | None
     doc_id: int
     copies: int
     signature: np.ndarray
@@ -63,29 +64,25 @@ class _Family:
         return matrix
 
 
-def form_families(sets: DataFrame, distinct: DataFrame, family_sets: int = FAMILY_SETS) -> DataFrame:
-    """Group the sets that ``distinct`` (``doc_id, copies, signature``) names, a row per family.
+def form_families(sets: DataFrame, family_sets: int = FAMILY_SETS) -> DataFrame:
+    """A row per family, formed from sets that have the same ``leader`` and ``core``.
 
-    Each min-hash of a set votes for the lowest set that has it too, and sets with the same winner are
-    sorted next to each other. Ranges of that order go to the tasks, so a huge group is cut into many.
+    Tasks get ranges of the sets in that order, so a huge group is cut into many families.
     """
-    ballots = distinct.select("doc_id", "copies", F.explode("signature").alias("min_hash"))
-    lowest = stage(ballots.groupBy("min_hash").agg(F.min("doc_id").alias("vote")), "votes")
-    winner = F.mode("vote", deterministic=True).alias("leader")
-    leaders = stage(ballots.join(lowest, "min_hash").groupBy("doc_id", "copies").agg(winner), "leaders")
-    led = sets.join(broadcast_if_small(leaders), "doc_id").select(*_Set._fields)
-    ordered = led.repartitionByRange("leader", "doc_id").sortWithinPartitions("leader", "doc_id")
-    return ordered.mapInArrow(partial(_gather, family_sets=family_sets), _FAMILIES)
+    order = "leader", "core", "doc_id"
+    ordered = sets.select(*_Set._fields).repartitionByRange(*order).sortWithinPartitions(*order)
+    schema = to_arrow_schema(StructType.fromDDL(_FAMILIES))
+    return ordered.mapInArrow(partial(_gather, family_sets=family_sets, schema=schema), _FAMILIES)
 
 
 def compare_families(families: DataFrame, pairs: DataFrame, threshold: Fraction) -> DataFrame:
-    """Find the links inside every family, and between those of each ``family, partner`` in ``pairs``.
+    """Find the links inside every family that is not of a core, and between each ``family, partner`` of ``pairs``.
 
     A comparison returns no pairs but ``doc_id, n_links, lowest`` per linked set: how many documents it
     links to there, and the lowest set that it is connected with there.
     """
     packed = families.select("family", F.struct("*").alias("one"))
-    within = packed.where(F.size("one.ids") > 1).select("one", F.col("one").alias("other"))
+    within = packed.where(F.isnull("one.core") & (F.size("one.ids") > 1)).select("one", F.col("one").alias("other"))
     between = pairs.join(packed, "family").join(packed.toDF("partner", "other"), "partner").select("one", "other")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -96,23 +93,27 @@ def compare_families(families: DataFrame, pairs: DataFrame, threshold: Fraction)
     return within.union(between).mapInArrow(compare, "doc_id bigint, n_links bigint, lowest bigint")
 
 
-def _gather(batches: Iterator[pa.RecordBatch], family_sets: int) -> Iterator[pa.RecordBatch]:
-    sets = (_Set(*row) for batch in batches for row in zip(*[column.to_numpy(False) for column in batch.columns]))
+def _gather(batches: Iterator[pa.RecordBatch], family_sets: int, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    def values(column: pa.Array) -> Iterable:
+        return column.to_numpy(False) if pa.types.is_nested(column.type) else column.to_pylist()
+
+    sets = (member for batch in batches for member in map(_Set, *map(values, batch.columns)))
     rows, held = [], 0
     for neighbours in _bounded_runs(sets, family_sets):
         rows += _split_by_similarity(neighbours)
         held += sum(len(member.shingles) for member in neighbours)
         if held >= FAMILY_SHINGLES:
-            yield pa.RecordBatch.from_pylist(rows)
+            yield pa.RecordBatch.from_pylist(rows, schema)
             rows, held = [], 0
     if rows:
-        yield pa.RecordBatch.from_pylist(rows)
+        yield pa.RecordBatch.from_pylist(rows, schema)
 
 
 def _bounded_runs(sets: Iterable[_Set], family_sets: int) -> Iterator[list[_Set]]:
     run, held = [], 0
     for member in sets:
-        if run and (member.leader != run[0].leader or len(run) == family_sets or held >= FAMILY_SHINGLES):
+        is_full = len(run) == family_sets or held >= FAMILY_SHINGLES
+        if run and (is_full or (member.leader, member.core) != (run[0].leader, run[0].core)):
             yield run
             run, held = [], 0
         run.append(member)
@@ -131,6 +132,7 @@ def _split_by_similarity(sets: list[_Set]) -> Iterator[dict]:
         left = left[~similar]
         yield {
             "family": pivot.doc_id,
+            "core": pivot.core,
             "pivot": pivot.shingles,
             "ids": [member.doc_id for member in members],
             "sizes": [len(member.shingles) for member in members],

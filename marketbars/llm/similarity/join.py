@@ -2,9 +2,10 @@
 
 1. A set with too many shingles that no other set has cannot link, and is set aside (``shingles``).
 2. Equal sets are represented by their lowest document.
-3. Highly similar sets form families of bounded size (``families``).
-4. A prefix index with block skipping pairs the families that may link (``skip_index``).
-5. Exact overlaps are derived from those of the families' pivots, and the links are merged into components.
+3. In a large group of near copies, the sets close to its centre link without being compared (``groups``).
+4. Highly similar sets form families of bounded size (``families``).
+5. A prefix index with block skipping pairs the families that may still link (``skip_index``).
+6. Exact overlaps are derived from those of the families' pivots, and the links are merged into components.
 
 No step drops a link. The only approximation is that a shingle is known by a 64-bit hash.
 """
@@ -17,8 +18,9 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketbars.llm.corpus import ids_and_texts, one_row_per_id, only_documents, without_documents
+from marketbars.llm.corpus import broadcast_if_small, ids_and_texts, one_row_per_id, only_documents, without_documents
 from marketbars.llm.similarity.families import FAMILY_SETS, compare_families, form_families
+from marketbars.llm.similarity.groups import elect_leaders, find_cores
 from marketbars.llm.similarity.shingles import count_shared_shingles, shingle_sets
 from marketbars.llm.similarity.skip_index import LIST_ENTRIES, candidate_pairs
 from marketbars.operators.graphs import connected_components
@@ -54,40 +56,44 @@ def jaccard_join(documents: DataFrame, settings: JoinSettings = JoinSettings())
     nothing. Texts of any length are read whole. Rows that share a ``doc_id`` are one document with the
     greatest of their texts, rows without one are left out, and other columns are ignored.
     """
-    return _join(one_row_per_id(ids_and_texts(documents)), settings)
+    return _join(one_row_per_id(ids_and_texts(documents)), settings, count_links=True)
 
 
 def drop_near_duplicates(documents: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
     """Keep one row, with all its columns, of the lowest document of each component of ``jaccard_join``.
 
-    Rows without a ``doc_id`` or without words link with nothing, so they all stay.
+    Rows without a ``doc_id`` or without words link with nothing, so they all stay. Links are not counted
+    here, which spares comparing near copies that are known to be connected.
     """
     documents = one_row_per_id(documents)
-    joined = _join(ids_and_texts(documents), settings)
+    joined = _join(ids_and_texts(documents), settings, count_links=False)
     return without_documents(documents, joined.where(F.col("doc_id") != F.col("component_id")))
 
 
-def _join(texts: DataFrame, settings: JoinSettings) -> DataFrame:
+def _join(texts: DataFrame, settings: JoinSettings, count_links: bool) -> DataFrame:
     threshold = settings.threshold
     texts = texts.where(F.isnotnull("doc_id"))
     screened = stage(count_shared_shingles(texts, settings.shingle_words), "shared-shingles")
     shares_enough = F.col("n_shared") * threshold.denominator >= F.col("n_shingles") * threshold.numerator
     contenders = only_documents(texts, screened.where(shares_enough & (F.col("n_shingles") > 0)))
-    linked = _link_sets(stage(shingle_sets(contenders, settings.shingle_words), "shingle-sets"), settings)
-    return screened.join(linked, "doc_id", "left").select(
+    sets = stage(shingle_sets(contenders, settings.shingle_words), "shingle-sets")
+    return screened.join(_link_sets(sets, settings, count_links), "doc_id", "left").select(
         "doc_id",
         "n_shingles",
         F.coalesce("component_id", "doc_id").alias("component_id"),
-        F.coalesce("n_links", F.lit(0)).alias("n_links"),
+        *[F.coalesce("n_links", F.lit(0)).alias("n_links")] if count_links else [],
     )
 
 
-def _link_sets(sets: DataFrame, settings: JoinSettings) -> DataFrame:
+def _link_sets(sets: DataFrame, settings: JoinSettings, count_links: bool) -> DataFrame:
     equal = sets.groupBy("digest", "signature").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
     distinct = stage(equal, "distinct-sets")
-    families = stage(form_families(sets, distinct, settings.family_sets), "families")
+    leaders = stage(elect_leaders(distinct), "leaders")
+    cores = find_cores(sets, leaders, settings.threshold, settings.family_sets, all_linked=count_links)
+    placed = sets.join(broadcast_if_small(leaders.join(cores.drop("n_links"), "doc_id", "left")), "doc_id")
+    families = stage(form_families(placed, settings.family_sets), "families")
     pairs = candidate_pairs(families, settings.threshold, settings.list_entries)
-    links = stage(compare_families(families, pairs, settings.threshold), "links")
+    links = stage(compare_families(families, pairs, settings.threshold).union(cores), "links")
     components = connected_components(links.select(F.col("doc_id").alias("source"), F.col("lowest").alias("target")))
     totals = links.groupBy("doc_id").agg(F.sum("n_links").alias("n_links"))
     answers = distinct.join(components.toDF("doc_id", "lowest"), "doc_id", "left").join(totals, "doc_id", "left")

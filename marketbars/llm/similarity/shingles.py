@@ -26,7 +26,7 @@ from marketbars.llm.words import (
     scatter,
 )
 
-SIGNATURE_LENGTH = 16
+SIGNATURE_LENGTH = 32
 TEXT_BYTES_PER_BUCKET = 16 * 1024 * 1024
 
 _TALLY = "doc_id bigint, n_shingles bigint, n_shared bigint"
@@ -44,7 +44,9 @@ def count_shared_shingles(texts: DataFrame, shingle_words: int) -> DataFrame:
     partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1
     buckets = partitions * math.ceil(text_bytes / partitions / TEXT_BYTES_PER_BUCKET)
-    postings = texts.mapInArrow(partial(_post, shingle_words=shingle_words, buckets=buckets), _POSTINGS)
+    # A task that is run again must cut the same pieces, since some buckets may have read its first output.
+    in_fixed_order = texts.sortWithinPartitions("doc_id")
+    postings = in_fixed_order.mapInArrow(partial(_post, shingle_words=shingle_words, buckets=buckets), _POSTINGS)
     tallies = postings.repartitionById(partitions, "bucket").groupBy("bucket").applyInArrow(_tally_bucket, _TALLY)
     return tallies.groupBy("doc_id").agg(F.sum("n_shingles").alias("n_shingles"), F.sum("n_shared").alias("n_shared"))
 

@@ -29,19 +29,29 @@ class _Entry(NamedTuple):
     size: int
     reach: int
     family: int
+    core: int
 
 
 def candidate_pairs(families: DataFrame, threshold: Fraction, list_entries: int = LIST_ENTRIES) -> DataFrame:
-    """``family, partner`` once for every two families that may have linked members.
+    """``family, partner`` once for every two families that may have linked members and are not of the same core.
 
     A list longer than ``list_entries`` is dealt into parts, and each two parts are probed in a task of their own.
+    The list's largest core gets parts of its own that never meet each other, so its size counts only linearly.
     """
     entries = stage(_prefix_entries(families, threshold), "prefixes")
-    lengths = stage(entries.groupBy("shingle").count().where(F.col("count") > 1), "list-lengths")
-    parts = F.ceil(F.col("count") / list_entries)
-    dealt = entries.join(lengths, "shingle").select(
-        "*", F.pmod(F.xxhash64("family"), parts).alias("own"), F.explode(F.sequence(F.lit(0), parts - 1)).alias("met")
+    lengths = (
+        entries.groupBy("shingle", "core")
+        .count()
+        .groupBy("shingle")
+        .agg(F.sum("count").alias("length"), F.max(F.struct("count", "core")).alias("largest"))
     )
+    mixed = stage(lengths.where(F.col("length") > F.col("largest.count")), "list-lengths")
+    open_parts = F.ceil((F.col("length") - F.col("largest.count")) / list_entries)
+    core_parts = F.floor(F.col("largest.count") / list_entries)
+    set_apart, dealing = (F.col("core") == F.col("largest.core")) & (core_parts > 0), F.xxhash64("family")
+    own = F.when(set_apart, open_parts + F.pmod(dealing, core_parts)).otherwise(F.pmod(dealing, open_parts))
+    met = F.sequence(F.lit(0), F.when(set_apart, open_parts).otherwise(open_parts + core_parts) - 1)
+    dealt = entries.join(mixed, "shingle").select("*", own.alias("own"), F.explode(met).alias("met"))
     lists = dealt.groupBy("shingle", F.least("own", "met"), F.greatest("own", "met")).agg(
         F.collect_list(F.struct(*_Entry._fields)).alias("entries")
     )
@@ -52,18 +62,19 @@ def _prefix_entries(families: DataFrame, threshold: Fraction) -> DataFrame:
     """A family enters as the union of its members with the size of the smallest, which can only widen its reach."""
     held = families.select(
         "family",
+        F.coalesce("core", "family").alias("core"),
         F.array_min("sizes").alias("size"),
         F.array_max("sizes").alias("largest"),
         F.explode(F.array_union("pivot", F.flatten("differences"))).alias("shingle"),
     )
     shared = stage(held.groupBy("shingle").count().where(F.col("count") > 1), "shingle-counts")
     commonest_first = F.sort_array(F.collect_list(F.struct("count", "shingle")), asc=False)["shingle"]
-    ordered = held.join(shared, "shingle").groupBy("family", "size", "largest").agg(commonest_first.alias("shingles"))
-    placed = ordered.select("family", "size", "largest", F.posexplode("shingles").alias("following", "shingle"))
+    ordered = held.join(shared, "shingle").groupBy(*held.columns[:-1]).agg(commonest_first.alias("shingles"))
+    placed = ordered.select("*", F.posexplode("shingles").alias("following", "shingle"))
     most_overlap = F.least(F.col("following") + 1, F.col("largest"))
     reach = F.floor(most_overlap * (threshold.numerator + threshold.denominator) / threshold.numerator) - F.col("size")
     in_prefix = F.col("reach") * threshold.denominator >= F.col("size") * threshold.numerator
-    return placed.select("shingle", "size", reach.alias("reach"), "family").where(in_prefix)
+    return placed.select("shingle", "size", reach.alias("reach"), "family", "core").where(in_prefix)
 
 
 def _probe_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -89,5 +100,6 @@ def _probe(entries: Iterator[_Entry]) -> Iterator[tuple[int, int]]:
         for probe in probes:
             for block in takewhile(lambda block: block and block[0].size <= probe.reach, blocks):
                 for entry in takewhile(lambda entry: entry.reach >= size, block):
-                    yield min(entry.family, probe.family), max(entry.family, probe.family)
+                    if entry.core != probe.core:
+                        yield min(entry.family, probe.family), max(entry.family, probe.family)
             blocks[-1].append(probe)

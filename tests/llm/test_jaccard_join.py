@@ -6,6 +6,7 @@ from itertools import combinations
 import pytest
 
 from marketbars.llm import corpus as corpus_module
+from marketbars.llm.similarity import join
 from marketbars.llm.similarity.join import JoinSettings, drop_near_duplicates, jaccard_join
 from tests.comparing import connected_sets
 from tests.llm.building import (
@@ -23,7 +24,8 @@ from tests.llm.building import (
 
 def compare_all_pairs(texts, width=5, threshold=Fraction(3, 4)):
     split = [(text or "").encode().lower().split() for text in texts]
-    sets = [{tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, bool(words)))} for words in split]
+    starts = [range(max(len(words) - width + 1, bool(words))) for words in split]
+    sets = [{tuple(words[start : start + width]) for start in own} for words, own in zip(split, starts)]
     pairs = combinations([number for number, shingles in enumerate(sets) if shingles], 2)
     links = [(a, b) for a, b in pairs if len(sets[a] & sets[b]) >= threshold * len(sets[a] | sets[b])]
     components = connected_sets(links)[0]
@@ -56,6 +58,27 @@ def test_sizes_components_and_links_equal_those_of_all_pairs(spark, texts, setti
     assert by_id(joined, "n_shingles", "component_id", "n_links") == expected
 
 
+def test_dropping_keeps_the_lowest_of_each_component_of_all_pairs(spark, texts):
+    lowest = {component for _, component, _ in compare_all_pairs(texts).values()}
+    kept = drop_near_duplicates(corpus(spark, texts), JoinSettings(family_sets=2, list_entries=2))
+    assert ids(kept) == sorted(lowest)
+
+
+@pytest.mark.parametrize(("operator", "changes"), [(jaccard_join, 1), (drop_near_duplicates, 3)])
+def test_the_families_of_a_large_group_of_near_copies_are_not_paired(spark, monkeypatch, operator, changes):
+    def refuse_pairs(families, pairs, threshold, compare=join.compare_families):
+        assert families.count() >= 30 and pairs.isEmpty()
+        return compare(families, pairs, threshold)
+
+    monkeypatch.setattr(join, "compare_families", refuse_pairs)
+    texts = [prose(1, 120), *[edited(prose(1, 120), seed, changes) for seed in range(399)]]
+    result = operator(corpus(spark, texts), JoinSettings(family_sets=8, list_entries=4))
+    if operator is jaccard_join:
+        assert by_id(result, "component_id", "n_links") == dict.fromkeys(range(400), (0, 399))
+    else:
+        assert ids(result) == [0]
+
+
 def test_one_row_of_each_group_stays_even_if_nothing_may_be_broadcast(spark, monkeypatch):
     monkeypatch.setattr(corpus_module, "MAX_BROADCAST_BYTES", -1)
     rows = document_rows([prose(1), edited(prose(1), 0, 1), prose(2), None, None, ""], lang=None, source=None)
@@ -69,7 +92,8 @@ def test_one_row_of_each_group_stays_even_if_nothing_may_be_broadcast(spark, mon
 
 @pytest.mark.parametrize("texts", [[], [None, " "]], ids=["no_rows", "no_words"])
 def test_a_corpus_without_shingles_has_no_links(spark, texts):
-    assert by_id(jaccard_join(corpus(spark, texts)), "n_shingles", "component_id", "n_links") == compare_all_pairs(texts)
+    joined = jaccard_join(corpus(spark, texts))
+    assert by_id(joined, "n_shingles", "component_id", "n_links") == compare_all_pairs(texts)
 
 
 def test_a_similarity_of_zero_is_refused():
