@@ -32,7 +32,8 @@ _MAX_WORD_EVIDENCE = 8.0
 _MIN_SCRIPT_SHARE = 0.01
 _BACKGROUND_SHARE = 0.01
 _LANGUAGES_PER_FULL_PIECE = 8
-_LABELLED = "doc_id bigint, lang_pred string, score double, spans array<struct<start: bigint, end: bigint, lang: string>>"
+_SPAN = "struct<start: bigint, end: bigint, lang: string>"
+_LABELLED = f"doc_id bigint, lang_pred string, score double, spans array<{_SPAN}>"
 
 
 @dataclass(frozen=True)
@@ -151,5 +152,6 @@ def _spans(texts: Texts, words: Words, cells: np.ndarray, has_letter: np.ndarray
     continuation_bytes = np.flatnonzero(texts.data >> 6 == 0b10)
     in_bytes = np.array([texts.bounds[text], words.byte_starts[bounds[kept]], words.byte_ends[bounds[kept + 1] - 1]])
     origins, starts, ends = in_bytes - np.searchsorted(continuation_bytes, in_bytes)
-    spans = pa.StructArray.from_arrays([starts - origins, ends - origins, names.take(language)], ["start", "end", "lang"])
+    columns = [starts - origins, ends - origins, names.take(language)]
+    spans = pa.StructArray.from_arrays(columns, ["start", "end", "lang"])
     return as_lists(spans, np.searchsorted(text, np.arange(len(texts.bounds))))

@@ -127,7 +127,8 @@ def _bin_moments(batches: Iterator[pa.RecordBatch], names: list[str]) -> Iterato
     """Per block and bin of distance, the upper triangle of the summed outer products of ``(1, point)``."""
     for batch in filter(len, batches):
         bins, sums = [], []
-        for block, centre, whitening in zip(*[batch[name].to_numpy(False) for name in ("block", "centre", "whitening")]):
+        arrays = [batch[name].to_numpy(False) for name in ("block", "centre", "whitening")]
+        for block, centre, whitening in zip(*arrays):
             points = block.reshape(-1, len(centre))
             distances = np.square((points - centre) @ whitening.reshape(len(centre), -1).T).sum(axis=1)
             order = np.argsort(distances)

@@ -43,9 +43,10 @@ class SecretModel:
 
     def score(self, findings: DataFrame) -> DataFrame:
         """Add or replace ``probability``: the share of the trees that take the finding for a secret."""
-        described = findings.select(F.struct("*").alias("row"), evaluated_once(_features(self.pieces)).alias("features"))
+        features = evaluated_once(_features(self.pieces)).alias("features")
         votes = F.aggregate(F.array(*map(F.expr, self.trees)), F.lit(0), lambda total, vote: total + vote)
-        return described.select(F.col("row").withField("probability", votes / len(self.trees)).alias("row")).select("row.*")
+        scored = F.col("row").withField("probability", votes / len(self.trees)).alias("row")
+        return findings.select(F.struct("*").alias("row"), features).select(scored).select("row.*")
 
 
 def find_candidates(documents: DataFrame, path_column: str = "source") -> DataFrame:

@@ -115,9 +115,11 @@ def resolve_revisits(records: DataFrame, *columns: str) -> DataFrame:
         F.min(F.struct(F.col("page_id").alias("refers_to"), *columns)).alias("original")
     )
     is_revisit = F.col("record_type").eqNullSafe("revisit")
-    revisits = records.where(is_revisit).join(stage(originals, "responses"), ["refers_to_id", "declared_digest"], "left")
+    responses = stage(originals, "responses")
+    revisits = records.where(is_revisit).join(responses, ["refers_to_id", "declared_digest"], "left")
     error = F.coalesce("error", F.when(F.isnull("original"), "the revisited response is missing"))
-    filled = revisits.withColumns({name: F.col("original")[name] for name in ("refers_to", *columns)} | {"error": error})
+    inherited = {name: F.col("original")[name] for name in ("refers_to", *columns)}
+    filled = revisits.withColumns(inherited | {"error": error})
     return records.where(~is_revisit).unionByName(filled.drop("original"), allowMissingColumns=True)
 
 

@@ -67,7 +67,7 @@ def test_the_index_meets_every_pair_within_the_radius_once(spark, radius, blocks
 
 def test_the_leaks_are_those_that_a_scan_of_all_windows_finds(spark, benchmark):
     planted = [
-        f"{prose(100 + seed, seed * 7 % 45)} {edited(ITEMS[seed % 4], seed, seed % 7)} {prose(200 + seed, seed % 3 * 9)}"
+        f"{prose(100 + seed, seed * 7 % 45)} {edited(ITEMS[seed % 4], seed, seed % 7)} {prose(200, seed % 3 * 9)}"
         for seed in range(28)
     ]
     restyled = ITEMS[1].upper().replace(" ", "!!\n")

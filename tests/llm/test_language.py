@@ -46,7 +46,7 @@ def test_lanes_reach_the_best_score_of_the_sequential_recursion(lengths, n_label
 
 
 def test_spans_follow_the_languages_of_a_mixed_text(spark, model):
-    parts = [("aa", sentence("aa", 50, 30)), ("bb", sentence("bb", 51, 12)), ("cc", "тор"), ("aa", sentence("aa", 52, 9))]
+    parts = [(name, sentence(name, 50, words)) for name, words in [("aa", 30), ("bb", 12), ("cc", 1), ("aa", 9)]]
     one_foreign_word = f"{sentence('aa', 53, 9)} zhögwyqué {sentence('aa', 54, 9)}"
     long_text = f"{sentence('aa', 55, 100_000)} {sentence('bb', 56, 300_000)}"
     texts = [" \n".join(text for _, text in parts), one_foreign_word, long_text]

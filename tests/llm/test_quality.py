@@ -36,7 +36,7 @@ def test_statistics_equal_a_plain_count(spark):
     assert by_id(measured, *names) == dict(enumerate(map(counted_plainly, texts)))
 
 
-@pytest.mark.parametrize(("probability", "degrees", "value"), [(0.95, 1, 3.8415), (0.5, 2, 1.3863), (0.999, 8, 26.1245)])
+@pytest.mark.parametrize("probability, degrees, value", [(0.95, 1, 3.8415), (0.5, 2, 1.3863), (0.999, 8, 26.1245)])
 def test_chi_square_quantiles_are_the_tabled_ones(probability, degrees, value):
     assert chi_square_quantile(probability, degrees) == pytest.approx(value, abs=1e-4)
 

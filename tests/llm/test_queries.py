@@ -22,7 +22,8 @@ CLEAN, COPY, NEAR_COPY, LEAKING, SHOUTING, SHARING = range(9_000, 9_006)
 def corpus_dir(tmp_path_factory):
     """The smallest sample tables, with odd and planted rows added."""
     clean = prose(1, 200)
-    planted = [clean, clean, edited(clean, 0, 3), f"{prose(2)} {prose(3, 25)}", prose(4).upper(), prose(1, 60) + prose(5)]
+    leaking, sharing_a_passage = f"{prose(2)} {prose(3, 25)}", f"{prose(1, 60)} {prose(5)}"
+    planted = [clean, clean, edited(clean, 0, 3), leaking, prose(4).upper(), sharing_a_passage]
     urls = [None, "", "HTTP://Example.NET/en/", "http://net", "a://b://c.org/fr/"]
     added = {
         "documents": (DOCUMENTS, document_rows(planted, CLEAN) + document_rows(ODD_TEXTS, 9_100, None, None)),

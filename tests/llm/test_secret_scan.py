@@ -46,7 +46,7 @@ def test_candidates_and_their_places_are_those_of_a_plain_search(spark):
     texts = [*ODD_TEXTS, token(4), crowded, f"{prose(1, 60_000)} {token(5)}", "c" * 300_000]
     rows = document_rows(texts, source=None)
     found = find_candidates(with_clashing_columns(documents(spark, rows, rows)))
-    matches = [(n, match.start(), match[0]) for n, text in enumerate(texts) for match in re.finditer(CANDIDATE, text or "")]
+    matches = [(n, hit.start(), hit[0]) for n, text in enumerate(texts) for hit in re.finditer(CANDIDATE, text or "")]
     assert tuples(found, "doc_id", "start", "value") == sorted(matches, key=repr)
     assert tuples(found.where(F.col("value") == token(1)), "before", "after") == [("é🙂 ", "==")]
 
@@ -73,7 +73,8 @@ def test_the_compiled_trees_vote_as_the_trained_ones(spark, monkeypatch):
 
 def test_a_scan_keeps_secrets_and_removes_false_positives_without_python(spark, model):
     text = f'checksum = "{token(201)}"\napi_key = "{token(202)}"\n{prose(1)}'
-    rows = [(1, text, None, "app/main.py", None), (2, text, None, "tests/data.py", None), (None, text, None, None, None)]
+    paths = {1: "app/main.py", 2: "tests/data.py", None: None}
+    rows = [(doc_id, text, None, path, None) for doc_id, path in paths.items()]
     scanned = scan_secrets(with_clashing_columns(documents(spark, rows)), model)
     assert scanned.count() == 6
     assert tuples(scanned.where("is_secret"), "doc_id", "value") == [(1, token(202)), (None, token(202))]
@@ -81,7 +82,8 @@ def test_a_scan_keeps_secrets_and_removes_false_positives_without_python(spark,
 
 
 def test_the_dictionary_has_the_commonest_words_with_ties_in_order(spark):
-    assert common_words(corpus(spark, ["Beta beta and alpha", "gamma and delta", None]), 3) == ["beta", "alpha", "delta"]
+    texts = ["Beta beta and alpha", "gamma and delta", None]
+    assert common_words(corpus(spark, texts), 3) == ["beta", "alpha", "delta"]
 
 
 def test_empty_tables_have_no_findings_and_teach_nothing(spark, model):

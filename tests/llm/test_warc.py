@@ -30,7 +30,10 @@ def test_pages_come_back_exactly_and_large_copies_revisit_the_lowest(spark, tmp_
     pages = [
         *[(page_id, "http://a.example/", "é" * 50) for page_id in (7, 3, 3, 9, None)],
         *[(page_id, None, "x" * 99) for page_id in (1, 2)],
-        *[(4, "http://a.example/\r\nPage-ID: 0", None), (5, "", ""), (6, "é", NESTED_RECORD), (8, "", prose(1, 900_000))],
+        (4, "http://a.example/\r\nPage-ID: 0", None),
+        (5, "", ""),
+        (6, "é", NESTED_RECORD),
+        (8, "", prose(1, 900_000)),
     ]
     folder = str(tmp_path / "crawl [1] 50%")
     table = with_clashing_columns(frame(spark, pages, PAGES))
@@ -56,7 +59,8 @@ def test_no_pages_give_no_archives(spark, tmp_path):
 
 def test_archives_of_other_tools_are_read_and_a_lost_response_is_reported(spark, tmp_path):
     digest = base64.b32encode(hashlib.sha1(b"body").digest()).decode()
-    header = f"WARC/1.0\r\nwarc-type:response\r\nContent-Type: application/http\r\nWARC-Payload-Digest: sha1:{digest}\r\n"
+    header = "WARC/1.0\r\nwarc-type:response\r\nContent-Type: application/http\r\n"
+    header += f"WARC-Payload-Digest: sha1:{digest}\r\n"
     response = gzip.compress(f"{header}Content-Length: 23\r\n\r\nHTTP/1.1 200 OK\r\n\r\nbody\r\n\r\n".encode())
     revisit = member(b"", **{"WARC-Type": "revisit", "WARC-Refers-To": "<urn:gone>"})
     (tmp_path / "other crawl.warc.gz").write_bytes(response + revisit)
