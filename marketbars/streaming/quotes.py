@@ -31,7 +31,9 @@ def start_file_ingest(files: DataFrame, outputs: Outputs, every: str | None = No
     return start_batches(files, lambda batch, batch_id: _ingest(batch, batch_id, outputs), outputs, every)
 
 
-def start_folder_ingest(folder: str, files_per_batch: int, outputs: Outputs, every: str | None = None) -> StreamingQuery:
+def start_folder_ingest(
+    folder: str, files_per_batch: int, outputs: Outputs, every: str | None = None
+) -> StreamingQuery:
     """``start_file_ingest`` on a landing folder, where files of zero bytes are quarantined too."""
 
     def handle(batch: DataFrame, batch_id: BatchId) -> None:

@@ -42,8 +42,8 @@ def start_refresh(
         bars = rebuilt(touched)
         with cached(ticker_summary(bars, settings)) as summary:
             side_by_side(outputs.spark, lambda: outputs.store.save(bars, touched), summary.count)
-            untouched = summaries.read().join(touched, "ticker", "left_anti") if summaries.exists() else summary.limit(0)
-            publish_summary(summary.unionByName(untouched), outputs)
+            earlier = summaries.read() if summaries.exists() else summary.limit(0)
+            publish_summary(summary.unionByName(earlier.join(touched, "ticker", "left_anti")), outputs)
 
     def handle(batch: DataFrame, batch_id: BatchId) -> None:
         typed = coerce_types(batch)

@@ -53,12 +53,14 @@ def test_a_daily_run_that_stopped_between_its_writes_can_be_repeated(spark, outp
 
 
 def test_a_daily_run_warns_of_duplicates_unpriced_tickers_and_jumps(spark, outputs, caplog):
-    quotes = quote("A", 0, 1), quote("A", 0, 1), quote("A", 1, 9), quote("U", 0, 1, low=None), quote("U", 1, 1, low="n/a")
+    unpriced = quote("U", 0, 1, low=None), quote("U", 1, 1, low="n/a")
+    quotes = quote("A", 0, 1), quote("A", 0, 1), quote("A", 1, 9), *unpriced
     unusable = quote("E", 0, None, volume=None), quote("UNWATCHED", 0, 1, date=None), quote("", 0, 1)
     report = daily.run_daily(feed(spark, *quotes, *unusable), watchlist_of(spark, [*"AAUEX", ""]), PERIOD, outputs)
     assert report.succeeded and "'unpriced_tickers': 1" in caplog.text
     assert (report.duplicates_removed, report.cells_missing, report.unpriced_tickers, report.jumps) == (1, 2, 1, 1)
-    assert tuples(outputs.table("quarantine").read(), "ticker", "reason") == [("", "no_ticker"), ("UNWATCHED", "no_date")]
+    quarantined = tuples(outputs.table("quarantine").read(), "ticker", "reason")
+    assert quarantined == [("", "no_ticker"), ("UNWATCHED", "no_date")]
     assert tuples(outputs.table("ticker_audit").read(), "*") == [
         ("", "absent", 0, 0, 0, 0, 0),
         ("A", "stored", 3, 1, 0, 2, 1),
@@ -105,11 +107,13 @@ def test_changes_are_neither_lost_nor_doubled_by_a_stop(spark, outputs, monkeypa
 
 
 def test_the_long_history_is_adjusted_once_across_both_sources(spark, outputs):
-    archive, raw = bars(spark, bar_rows("A", [40, 99])), feed(spark, quote("A", 1, 44, adj_close="1"), quote("A", 2, 11))
+    archive = bars(spark, bar_rows("A", [40, 99]))
+    raw = feed(spark, quote("A", 1, 44, adj_close="1"), quote("A", 2, 11))
     actions = frame(spark, [("A", day(2), "split", 4.0)] * 2, schemas.CORPORATE_ACTIONS)
     for _ in range(2):
         assert maintenance.run_adjusted_history(archive, raw, actions, outputs).succeeded
-    assert tuples(outputs.store.load(), "close", "factor", "daily_return") == [(10, 0.25, None), (11, 0.25, 10), (11, 1, 0)]
+    stored = tuples(outputs.store.load(), "close", "factor", "daily_return")
+    assert stored == [(10, 0.25, None), (11, 0.25, 10), (11, 1, 0)]
 
 
 def test_a_failed_day_blocks_no_other_and_is_made_up_for(spark, outputs, monkeypatch):
@@ -309,7 +313,8 @@ def test_the_analysis_follows_the_columns_of_the_store(spark, outputs, capsys, c
     assert run_command(spark, capsys, *command)[0] == 0
     shown, signals = outputs.table("latest_snapshot").read().columns[3:], outputs.table("active_signals").read()
     if indicators:
-        assert (shown, tuples(signals, "signal")) == (["close", "daily_return", "rsi_7", "rsi_date"], [("rsi_oversold",)])
+        assert shown == ["close", "daily_return", "rsi_7", "rsi_date"]
+        assert tuples(signals, "signal") == [("rsi_oversold",)]
         assert outputs.table("indicator_panels").read().columns[3:] == ["close", "sma_3", "rsi_7", "rsi_oversold"]
     else:
         assert (shown, signals.count()) == (["close"], 0)

@@ -151,7 +151,8 @@ def test_the_bars_to_review_follow_the_number_of_errors(spark, share):
     random = np.random.default_rng(14)
     wrong, volumes = random.random((40, 250)) < share, random.lognormal(10, 0.3, (40, 250))
     closes = [closes_from(random.normal(0, 1.5, 250)) * np.where(errors, 1.3, 1) for errors in wrong]
-    measures = stage(anomalies.bar_measures(bars(spark, *map(bar_rows, map(str, range(40)), closes, volumes))), "measures")
+    history = bars(spark, *map(bar_rows, map(str, range(40)), closes, volumes))
+    measures = stage(anomalies.bar_measures(history), "measures")
     reviewed = anomalies.score_anomalies(anomalies.train_anomalies(measures), measures).where("review").collect()
     flagged = {(row.ticker, row.date) for row in reviewed}
     planted = {(str(ticker), day(number)) for ticker, number in np.argwhere(wrong)}

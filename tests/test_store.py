@@ -69,7 +69,8 @@ def test_any_parquet_reader_finds_exactly_the_current_bars_at_the_returned_path(
     current = bars(spark, bar_rows("A", [4]), bar_rows("^007", [5, 6]))
     path = outputs.store.replace(current)
     assert_identical(spark.read.parquet(path).select(*BAR_COLUMNS), current)
-    assert sorted(pd.read_parquet(path)[["ticker", "close"]].itertuples(index=False)) == tuples(current, "ticker", "close")
+    in_pandas = pd.read_parquet(path)
+    assert sorted(zip(in_pandas.ticker, in_pandas.close)) == tuples(current, "ticker", "close")
 
 
 def test_the_plan_of_a_load_does_not_grow_with_the_saves(spark, outputs, capsys):
