@@ -10,7 +10,7 @@ from marketbars.operators import matrices, quality, signals, summaries
 from marketbars.operators.exponential import exponential_indicators
 from marketbars.operators.indicators import enrich, enrich_latest, with_returns, with_rsi, with_volume_ratio
 from marketbars.sources.workspace import session_setting
-from tests.building import bar_rows, bars, column, day, market_rows, tuples
+from tests.building import bar_rows, bars, column, day, frame, market_rows, tuples
 from tests.comparing import assert_identical, assert_same_table
 
 CASES = {
