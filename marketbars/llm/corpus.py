@@ -50,6 +50,11 @@ def unused_name(rows: DataFrame, name: str) -> str:
     return unused_name(rows, f"_{name}") if name in map(str.lower, rows.columns) else name
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The session's number. Named in a repartition, it keeps rows that are few but costly from sharing one task."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Measure a side of a join, which should be cheap to read, and mark it for broadcast if it fits.
 

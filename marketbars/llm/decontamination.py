@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketbars.functions.reshape import evaluated_once
-from marketbars.llm.corpus import broadcast_if_small, ids_and_texts, without_documents
+from marketbars.llm.corpus import broadcast_if_small, ids_and_texts, shuffle_partitions, without_documents
 from marketbars.llm.simhash import (
     MAX_SHINGLES,
     HammingIndex,
@@ -140,7 +140,7 @@ def _match_windows(regions: DataFrame, items: DataFrame, settings: LeakSettings)
     index = HammingIndex(settings.radius, settings.blocks)
     keyed = items.withColumn("key", F.explode(index.neighbour_keys(F.col("item_fingerprint"))))
     entries = stage(keyed.select("size", "key", "item_fingerprint"), "hamming-index")
-    spread = regions.repartition(int(regions.sparkSession.conf.get("spark.sql.shuffle.partitions")), "region")
+    spread = regions.repartition(shuffle_partitions(regions), "region")
     windows = spread.withColumn("offset", F.explode(_count_up(F.lit(0), F.col("windows"))))
     windows = windows.withColumn("window", F.slice("shingles", F.col("offset") + 1, F.col("size")))
     heavy = windows.where(total_weight(F.array_intersect("window", "known")) >= F.col("needed"))

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from marketbars.llm.corpus import broadcast_if_small, shuffle_partitions
 from marketbars.llm.words import owners
 
 FAMILY_SETS = 512
@@ -83,7 +84,10 @@ def compare_families(families: DataFrame, pairs: DataFrame, threshold: Fraction)
     """
     packed = families.select("family", F.struct("*").alias("one"))
     within = packed.where(F.isnull("one.core") & (F.size("one.ids") > 1)).select("one", F.col("one").alias("other"))
-    between = pairs.join(packed, "family").join(packed.toDF("partner", "other"), "partner").select("one", "other")
+    named = pairs.select(F.explode(F.array("family", "partner")).alias("family"))
+    paired = packed.join(broadcast_if_small(named), "family", "left_semi")
+    spread = pairs.repartition(shuffle_partitions(pairs), "family", "partner")
+    between = spread.join(paired, "family").join(paired.toDF("partner", "other"), "partner").select("one", "other")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):

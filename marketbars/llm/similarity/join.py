@@ -92,7 +92,7 @@ def _link_sets(sets: DataFrame, settings: JoinSettings, count_links: bool) -> Da
     cores = find_cores(sets, leaders, settings.threshold, settings.family_sets, all_linked=count_links)
     placed = sets.join(broadcast_if_small(leaders.join(cores.drop("n_links"), "doc_id", "left")), "doc_id")
     families = stage(form_families(placed, settings.family_sets), "families")
-    pairs = candidate_pairs(families, settings.threshold, settings.list_entries)
+    pairs = stage(candidate_pairs(families, settings.threshold, settings.list_entries), "candidates")
     links = stage(compare_families(families, pairs, settings.threshold).union(cores), "links")
     components = connected_components(links.select(F.col("doc_id").alias("source"), F.col("lowest").alias("target")))
     totals = links.groupBy("doc_id").agg(F.sum("n_links").alias("n_links"))

@@ -14,6 +14,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketbars.llm.corpus import shuffle_partitions
 from marketbars.llm.words import (
     WHITESPACE,
     Texts,
@@ -30,7 +31,7 @@ SIGNATURE_LENGTH = 32
 TEXT_BYTES_PER_BUCKET = 16 * 1024 * 1024
 
 _TALLY = "doc_id bigint, n_shingles bigint, n_shared bigint"
-_POSTINGS = f"bucket int, keys array<int>, owners array<bigint>, tallies array<struct<{_TALLY}>>"
+_POSTINGS = f"bucket int, lone array<int>, steps array<bigint>, repeated array<int>, tallies array<struct<{_TALLY}>>"
 _SETS = "doc_id bigint, digest binary, signature array<bigint>, shingles array<bigint>"
 
 
@@ -41,9 +42,9 @@ def count_shared_shingles(texts: DataFrame, shingle_words: int) -> DataFrame:
     array of its hash bucket. Shingles that collide there look shared, which can cost work but no link.
     A piece of a task's texts sends each shingle once, however many of them hold it.
     """
-    partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(texts)
     text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1
-    buckets = partitions * math.ceil(text_bytes / partitions / TEXT_BYTES_PER_BUCKET)
+    buckets = max(partitions, math.ceil(text_bytes / TEXT_BYTES_PER_BUCKET))
     # A task that is run again must cut the same pieces, since some buckets may have read its first output.
     in_fixed_order = texts.sortWithinPartitions("doc_id")
     postings = in_fixed_order.mapInArrow(partial(_post, shingle_words=shingle_words, buckets=buckets), _POSTINGS)
@@ -79,33 +80,53 @@ def _distinct_shingles(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray,
 
 
 def _post(batches: Iterator[pa.RecordBatch], shingle_words: int, buckets: int) -> Iterator[pa.RecordBatch]:
-    """A row per piece and bucket. A shingle that the piece itself repeats is counted here and sent without owner."""
+    """A row per piece and bucket, and the piece's tallies spread over its rows.
+
+    A shingle that the piece repeats is counted here. One that is ``lone`` in it needs its owner's id, which is
+    sent as the step from the id before; steps are mostly 0 and so compress to almost nothing.
+    """
     for piece in in_pieces(batches):
         shingles, bounds = _distinct_shingles(piece["text"], shingle_words)
-        repeated = is_repeated(shingles)
-        lone_owners = np.repeat(piece["doc_id"].to_numpy(), np.diff(bounds))[~repeated]
-        # One more key without owner gives even a piece without words a row to carry its tallies.
-        keys = np.concatenate([shingles[~repeated], np.unique(shingles[repeated]), [0]]).view(np.uint64)
-        bucket = ((keys >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.min_scalar_type(buckets))
-        order = np.argsort(bucket, kind="stable")
-        rows = runs(bucket[order])
+        is_shared = is_repeated(shingles)
+        lone, repeated = shingles[~is_shared], np.unique(shingles[is_shared].view(np.uint64))
+        lone_buckets, repeated_buckets = _buckets_of(lone, buckets), _buckets_of(repeated, buckets)
+        order = np.argsort(lone_buckets, kind="stable")
+        used = np.union1d(lone_buckets, repeated_buckets) if len(shingles) else np.zeros(1, lone_buckets.dtype)
+        rows, repeated_rows = (_bounds_by_bucket(own, used) for own in (lone_buckets[order], repeated_buckets))
+        owners = np.repeat(piece["doc_id"].to_numpy(), np.diff(bounds))[~is_shared][order]
+        previous = np.concatenate([[0], owners])
+        previous[rows] = 0
         tallies = pa.StructArray.from_arrays(
-            [piece["doc_id"], np.diff(bounds), count_within(repeated, bounds)], ["doc_id", "n_shingles", "n_shared"]
+            [piece["doc_id"], np.diff(bounds), count_within(is_shared, bounds)], ["doc_id", "n_shingles", "n_shared"]
         )
         yield pa.record_batch(
             {
-                "bucket": bucket[order[rows[:-1]]].astype(np.int32),
-                "keys": as_lists(keys[order].astype(np.int32), rows),
-                "owners": as_lists(pa.array(lone_owners).take(pa.array(order, mask=order >= len(lone_owners))), rows),
-                "tallies": as_lists(tallies, np.arange(len(rows)) * len(tallies) // (len(rows) - 1)),
+                "bucket": used.astype(np.int32),
+                "lone": as_lists(lone[order].astype(np.int32), rows),
+                "steps": as_lists(owners - previous[:-1], rows),
+                "repeated": as_lists(repeated.astype(np.int32), repeated_rows),
+                "tallies": as_lists(tallies, np.arange(len(rows)) * len(tallies) // len(used)),
             }
         )
 
 
+def _buckets_of(shingles: np.ndarray, buckets: int) -> np.ndarray:
+    """The upper half of a hash gives the bucket, in ascending order, and leaves the lower half as the key."""
+    half = np.uint64(32)
+    return ((shingles.view(np.uint64) >> half) * np.uint64(buckets) >> half).astype(np.min_scalar_type(buckets))
+
+
+def _bounds_by_bucket(ascending: np.ndarray, used: np.ndarray) -> np.ndarray:
+    return np.append(np.searchsorted(ascending, used), len(ascending))
+
+
 def _tally_bucket(postings: pa.Table) -> pa.Table:
-    """The tallies that came along, and one more for each shingle that turns out to be in another piece too."""
-    shared = is_repeated(pc.list_flatten(postings["keys"]).to_numpy())
-    sharers = pc.list_flatten(postings["owners"]).filter(shared).drop_null()
+    """The tallies that came along, and one more for each lone shingle that turns out to be in another piece too."""
+    lone, repeated = (pc.list_flatten(postings[name]).to_numpy() for name in ("lone", "repeated"))
+    is_shared = is_repeated(np.concatenate([lone, repeated]))[: len(lone)]
+    rows = bounds_of(pc.list_value_length(postings["steps"]).to_numpy())
+    walked = bounds_of(pc.list_flatten(postings["steps"]).to_numpy())
+    sharers = walked[1:][is_shared] - np.repeat(walked[rows[:-1]], count_within(is_shared, rows))
     carried = pa.Table.from_struct_array(pc.list_flatten(postings["tallies"].combine_chunks()))
     ones = np.ones(len(sharers), np.int64)
     return pa.concat_tables([carried, pa.table([sharers, np.zeros_like(ones), ones], schema=carried.schema)])

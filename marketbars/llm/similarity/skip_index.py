@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketbars.llm.corpus import broadcast_if_small
 from marketbars.sources.workspace import stage
 
 LIST_ENTRIES = 256
@@ -69,7 +70,8 @@ def _prefix_entries(families: DataFrame, threshold: Fraction) -> DataFrame:
     )
     shared = stage(held.groupBy("shingle").count().where(F.col("count") > 1), "shingle-counts")
     commonest_first = F.sort_array(F.collect_list(F.struct("count", "shingle")), asc=False)["shingle"]
-    ordered = held.join(shared, "shingle").groupBy(*held.columns[:-1]).agg(commonest_first.alias("shingles"))
+    counted = held.join(broadcast_if_small(shared), "shingle")
+    ordered = counted.groupBy(*held.columns[:-1]).agg(commonest_first.alias("shingles"))
     placed = ordered.select("*", F.posexplode("shingles").alias("following", "shingle"))
     most_overlap = F.least(F.col("following") + 1, F.col("largest"))
     reach = F.floor(most_overlap * (threshold.numerator + threshold.denominator) / threshold.numerator) - F.col("size")
