@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import LongType, StructField, StructType
 
-from marketbars.llm.words import WHITESPACE, Texts, Words, count_within, in_pieces, is_repeated, owners, ranges
+from marketbars.llm.words import WHITESPACE, Texts, Words, count_within, in_pieces, is_repeated, owners
 
 REPEAT_WINDOW = 8
 SYMBOLS = "#*$%&|<>"
@@ -72,7 +72,8 @@ def _repeated_words(words: Words) -> np.ndarray:
     repeats = np.flatnonzero(is_repeated(hashes + text.view(np.uint64)))
     first_words = repeats + (words.bounds - bounds)[text[repeats]]
     covered = np.zeros(len(words.codes), bool)
-    covered[ranges(first_words, np.full(len(first_words), REPEAT_WINDOW))] = True
+    for offset in range(REPEAT_WINDOW):
+        covered[first_words + offset] = True
     return count_within(covered, words.bounds)
 
 
