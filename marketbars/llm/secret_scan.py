@@ -91,7 +91,7 @@ def train_secret_model(
     """Fit the forest to findings with ``path, value, before, after, is_secret``.
 
     It sees the ``max_rows`` distinct findings with the lowest hash. Those without a value or a label are
-    left out, and ``ValueError`` is raised unless both labels remain.
+    left out. If only one label remains, the model always gives that; with none, it removes no candidate.
     """
     pieces = tuple(sorted({piece for word in dictionary for piece in re.findall("(?=([a-z]{4}))", word.lower())}))
     columns = ["path", "value", "before", "after", "is_secret"]
@@ -99,8 +99,9 @@ def train_secret_model(
     sample = usable.orderBy(F.xxhash64(*columns, F.lit(seed))).limit(max_rows)
     label = F.col("is_secret").cast("double").alias("label")
     examples = stage(sample.select(array_to_vector(_features(pieces)).alias("features"), label), "labelled-findings")
-    if examples.select("label").distinct().count() < 2:
-        raise ValueError("Training needs findings that are secrets and findings that are not")
+    labels = {row.label for row in examples.select("label").distinct().collect()}
+    if len(labels) < 2:
+        return SecretModel(pieces, trees=("0" if labels == {0} else "1",))
     forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=seed).fit(examples)
     printed = [iter(tree.toDebugString.splitlines()[1:]) for tree in forest.trees]
     return SecretModel(pieces, tuple(map(_tree_as_sql, printed)))

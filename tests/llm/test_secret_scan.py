@@ -86,7 +86,11 @@ def test_the_dictionary_has_the_commonest_words_with_ties_in_order(spark):
     assert common_words(corpus(spark, texts), 3) == ["beta", "alpha", "delta"]
 
 
-def test_empty_tables_have_no_findings_and_teach_nothing(spark, model):
+def test_an_empty_corpus_has_no_findings(spark, model):
     assert scan_secrets(corpus(spark, []), model).collect() == []
-    with pytest.raises(ValueError, match="Training needs"):
-        train_secret_model(findings(spark, []), [])
+
+
+@pytest.mark.parametrize(("taught", "verdict"), [("is_secret", True), ("NOT is_secret", False), ("false", True)])
+def test_a_model_taught_fewer_than_two_labels_always_says_the_same(spark, taught, verdict):
+    untaught = train_secret_model(findings(spark, [0]).where(taught), [])
+    assert tuples(scan_secrets(corpus(spark, [token(1)]), untaught), "is_secret") == [(verdict,)]
