@@ -82,6 +82,13 @@ SELECT page_id, payload_bytes, payload_digest, if(refers_to IS NULL, 'response',
 FROM payloads
 """
 
+QUOTED_ITEMS = r"""
+SELECT doc_id, item_id FROM documents JOIN benchmark ON contains(
+    regexp_replace(lower(documents.text), '[^\pL\pN]', '', 'g'),
+    regexp_replace(lower(benchmark.text), '[^\pL\pN]', '', 'g')
+)
+"""
+
 URL_RULE_MATCHES = f"""
 WITH rules(name, prefix) AS (VALUES ('net', '/'), ('example.net', '/en/'), ('example.com', '/de/'), ('org', '/fr/')),
 addresses AS (

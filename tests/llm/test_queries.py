@@ -1,6 +1,7 @@
 """The ready-made corpus queries against their SQL, and the pipeline on planted cases."""
 
 import os
+import zlib
 from collections import Counter
 
 import pyarrow as pa
@@ -13,7 +14,7 @@ from marketbars.llm.corpus import BENCHMARK, DOCUMENTS, PAGES, read_documents
 from marketbars.sources.workspace import stage
 from tests.building import arrow_table
 from tests.comparing import assert_same_table, run_sql
-from tests.llm.building import ODD_TEXTS, corpus, document_rows, edited, ids, prose, with_clashing_columns
+from tests.llm.building import ODD_TEXTS, by_id, corpus, document_rows, edited, ids, prose, with_clashing_columns
 
 CLEAN, COPY, NEAR_COPY, LEAKING, SHOUTING, SHARING = range(9_000, 9_006)
 
@@ -55,6 +56,18 @@ def test_query_matches_its_sql(spark, corpus_dir, query, sql):
     assert_same_table(query(spark, corpus_dir).toArrow().select(range(expected.num_columns)), expected)
 
 
+def test_the_shards_account_for_every_text(spark, corpus_dir):
+    stored = pq.read_table(f"{corpus_dir}/documents.parquet").to_pylist()
+    encoded = {row["doc_id"]: (row["text"] or "").encode() for row in stored}
+    expected = {doc_id: (len(text) + 1, zlib.crc32(text)) for doc_id, text in encoded.items()}
+    assert by_id(queries.document_shards(spark, corpus_dir), "size", "text_crc32") == expected
+
+
+def test_the_leaks_are_the_items_that_documents_quote(spark, corpus_dir):
+    quoted = run_sql(corpus_dir, queries_sql.QUOTED_ITEMS)
+    assert_same_table(queries.benchmark_leaks(spark, corpus_dir).select("doc_id", "item_id").toArrow(), quoted)
+
+
 def test_each_stage_decides_on_what_the_one_before_kept(spark, corpus_dir, monkeypatch):
     table, results = with_clashing_columns(read_documents(spark, corpus_dir)), []
 
