@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from marketbars.llm.corpus import broadcast_if_small, ids_and_texts, unused_name
 from marketbars.sources.workspace import stage
 
-_HASH_BITS = 60
-_BUCKET_BITS = 12
+_HASH_BITS = 56
+_BUCKET_BITS = 8
 
 
 def word_count(text: Column) -> Column:
