@@ -61,15 +61,13 @@ def fit_groups(points: DataFrame, dimensions: int, support: float, min_size: int
 
 
 def squared_distance(vector: Column, centre: Column, whitening: Column, dimensions: int) -> Column:
-    """The squared Mahalanobis distance. ``whitening`` is the inverse Cholesky factor, row by row."""
-    offset = F.zip_with(vector, centre, lambda value, middle: value - middle)
-
-    def coordinate(row: Column) -> Column:
-        products = F.zip_with(F.slice(whitening, row * dimensions + 1, dimensions), offset, lambda a, b: a * b)
-        return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
-
-    rows = F.sequence(F.lit(0), F.lit(dimensions - 1))
-    return F.aggregate(rows, F.lit(0.0), lambda total, row: total + F.pow(coordinate(row), 2))
+    """The squared Mahalanobis distance. ``whitening`` is the inverse Cholesky factor, lower triangular, row by row."""
+    offsets = [vector[column] - centre[column] for column in range(dimensions)]
+    whitened = [
+        sum(whitening[row * dimensions + column] * offsets[column] for column in range(row + 1))
+        for row in range(dimensions)
+    ]
+    return sum(coordinate**2 for coordinate in whitened)
 
 
 def chi_square_quantile(probability: float, degrees: int) -> float:
