@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 
 from marketbars.operators.keyed import MAX_BROADCAST_BYTES
 from marketbars.sources.inputs import read_declared
-from marketbars.sources.workspace import stage
+from marketbars.sources.workspace import session_setting, stage
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 PAGES = "page_id bigint, url string, html string"
 BENCHMARK = "item_id bigint, text string"
 
 _HASH_TABLE_BYTES_PER_ROW = 32
+_ARROW_BATCH_BYTES = 4 * 1024 * 1024
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,6 +51,12 @@ def unused_name(rows: DataFrame, name: str) -> str:
     return unused_name(rows, f"_{name}") if name in map(str.lower, rows.columns) else name
 
 
+def stage_pass(rows: DataFrame, purpose: str) -> DataFrame:
+    """``stage`` for a pass of Python over the texts. It keeps Arrow's batches small, as they lie outside the heap."""
+    with session_setting(rows.sparkSession, "spark.sql.execution.arrow.maxBytesPerBatch", _ARROW_BATCH_BYTES):
+        return stage(rows, purpose)
+
+
 def shuffle_partitions(rows: DataFrame) -> int:
     """The session's number. Named in a repartition, it keeps rows that are few but costly from sharing one task."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

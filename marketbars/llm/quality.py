@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketbars.llm.corpus import broadcast_if_small, ids_and_texts, without_documents
+from marketbars.llm.corpus import broadcast_if_small, ids_and_texts, stage_pass, without_documents
 from marketbars.llm.robust_covariance import chi_square_quantile, fit_groups, squared_distance
 from marketbars.llm.text_statistics import STATISTICS, text_statistics
 from marketbars.sources.workspace import stage
@@ -65,7 +65,7 @@ def judge_quality(documents: DataFrame, settings: QualitySettings = QualitySetti
     A null language or source is a value like any other. A null or empty text fails the fixed rules, and
     long ones are read whole. Repeated rows get the same verdict, and other columns are ignored.
     """
-    measured = stage(text_statistics(ids_and_texts(documents, "lang", "source")), "text-statistics")
+    measured = stage_pass(text_statistics(ids_and_texts(documents, "lang", "source")), "text-statistics")
     rows = measured.withColumns({"base_failed": fails_base_rules(), "groups": _groups_narrowest_first()})
     rows = rows.withColumn("vector", F.when(~F.col("base_failed"), _transformed()))
     points = rows.where("NOT base_failed").select("groups", "vector")

@@ -18,7 +18,14 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketbars.llm.corpus import broadcast_if_small, ids_and_texts, one_row_per_id, only_documents, without_documents
+from marketbars.llm.corpus import (
+    broadcast_if_small,
+    ids_and_texts,
+    one_row_per_id,
+    only_documents,
+    stage_pass,
+    without_documents,
+)
 from marketbars.llm.similarity.families import FAMILY_SETS, compare_families, form_families
 from marketbars.llm.similarity.groups import elect_leaders, find_cores
 from marketbars.llm.similarity.shingles import count_shared_shingles, shingle_sets
@@ -73,10 +80,10 @@ def drop_near_duplicates(documents: DataFrame, settings: JoinSettings = JoinSett
 def _join(texts: DataFrame, settings: JoinSettings, count_links: bool) -> DataFrame:
     threshold = settings.threshold
     texts = texts.where(F.isnotnull("doc_id"))
-    screened = stage(count_shared_shingles(texts, settings.shingle_words), "shared-shingles")
+    screened = stage_pass(count_shared_shingles(texts, settings.shingle_words), "shared-shingles")
     shares_enough = F.col("n_shared") * threshold.denominator >= F.col("n_shingles") * threshold.numerator
     contenders = only_documents(texts, screened.where(shares_enough & (F.col("n_shingles") > 0)))
-    sets = stage(shingle_sets(contenders, settings.shingle_words), "shingle-sets")
+    sets = stage_pass(shingle_sets(contenders, settings.shingle_words), "shingle-sets")
     return screened.join(_link_sets(sets, settings, count_links), "doc_id", "left").select(
         "doc_id",
         "n_shingles",
