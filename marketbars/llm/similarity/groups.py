@@ -38,9 +38,10 @@ def find_cores(sets: DataFrame, leaders: DataFrame, threshold: Fraction, min_set
     costs = stage(_costs(members, threshold), "costs")
     cheapest = stage(costs.groupBy("leader").agg(F.min("cost").alias("lowest_cost")), "lowest-costs")
     partner_cost = F.col("cost" if all_linked else "lowest_cost")
-    near = costs.join(cheapest, "leader").where(F.col("cost") + partner_cost <= F.col("slack"))
+    near = costs.join(broadcast_if_small(cheapest), "leader").where(F.col("cost") + partner_cost <= F.col("slack"))
     cores = stage(near.groupBy("leader").agg(F.min("doc_id").alias("core"), F.sum("copies").alias("total")), "cores")
-    return near.join(cores, "leader").select("doc_id", (F.col("total") - F.col("copies")).alias("n_links"), "core")
+    n_links = (F.col("total") - F.col("copies")).alias("n_links")
+    return near.join(broadcast_if_small(cores), "leader").select("doc_id", n_links, "core")
 
 
 def _costs(members: DataFrame, threshold: Fraction) -> DataFrame:

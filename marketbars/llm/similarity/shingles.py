@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from functools import partial
 from itertools import pairwise
@@ -44,7 +43,7 @@ def count_shared_shingles(texts: DataFrame, shingle_words: int) -> DataFrame:
     """
     partitions = shuffle_partitions(texts)
     text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1
-    buckets = max(partitions, math.ceil(text_bytes / TEXT_BYTES_PER_BUCKET))
+    buckets = partitions * max(1, round(text_bytes / partitions / TEXT_BYTES_PER_BUCKET))
     # A task that is run again must cut the same pieces, since some buckets may have read its first output.
     in_fixed_order = texts.sortWithinPartitions("doc_id")
     postings = in_fixed_order.mapInArrow(partial(_post, shingle_words=shingle_words, buckets=buckets), _POSTINGS)

@@ -52,10 +52,10 @@ def candidate_pairs(families: DataFrame, threshold: Fraction, list_entries: int
     set_apart, dealing = (F.col("core") == F.col("largest.core")) & (core_parts > 0), F.xxhash64("family")
     own = F.when(set_apart, open_parts + F.pmod(dealing, core_parts)).otherwise(F.pmod(dealing, open_parts))
     met = F.sequence(F.lit(0), F.when(set_apart, open_parts).otherwise(open_parts + core_parts) - 1)
-    dealt = entries.join(mixed, "shingle").select("*", own.alias("own"), F.explode(met).alias("met"))
-    lists = dealt.groupBy("shingle", F.least("own", "met"), F.greatest("own", "met")).agg(
-        F.collect_list(F.struct(*_Entry._fields)).alias("entries")
-    )
+    dealt = entries.join(broadcast_if_small(mixed), "shingle").withColumns({"own": own, "met": F.explode(met)})
+    # One key of its own, or Spark would leave all parts of a list where the join by shingle has put them.
+    meeting = F.xxhash64("shingle", F.least("own", "met"), F.greatest("own", "met"))
+    lists = dealt.groupBy(meeting).agg(F.collect_list(F.struct(*_Entry._fields)).alias("entries"))
     return lists.select("entries").mapInArrow(_probe_lists, "family bigint, partner bigint").distinct()
 
 
