@@ -20,7 +20,7 @@ from marketbars.errors import TickerNotFoundError
 from marketbars.schemas import BAR_KEY, require_columns
 from marketbars.sources.files import Folder, literal_path
 from marketbars.sources.versions import Part, Version, Versions
-from marketbars.sources.workspace import session_setting, side_by_side
+from marketbars.sources.workspace import side_by_side
 
 # The characters that Spark and Hive percent-encode in the name of a partition folder.
 _ESCAPED_IN_FOLDERS = "\"#%'*/:=?[\\]^{\x7f" + "".join(map(chr, range(1, 32)))
@@ -137,10 +137,7 @@ class BarStore:
     def _scan(self, state: Version, patterns: Iterable[str]) -> DataFrame:
         """Read with the stored schema, so that a ticker such as 00700 is not taken for a number."""
         schema = StructType([*state.schema, *[StructField(name, StringType()) for name in (_FULL_TICKER, "version")]])
-        # By default Spark starts a task for each folder it lists, which costs more than the listing.
-        listing_tasks = 2 * self._spark.sparkContext.defaultParallelism
-        with session_setting(self._spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", listing_tasks):
-            bars = self._versions.scan(patterns, schema, partitioned=True)
+        bars = self._versions.scan(patterns, schema, partitioned=True)
         if not self._existing(state.parts, f"ticker={_STAND_IN}"):
             return bars
         return bars.withColumn("ticker", F.coalesce(F.nullif("ticker", F.lit(_STAND_IN)), _FULL_TICKER))
