@@ -15,7 +15,8 @@ MOOD = ("mean_move", "market_move", "one_sidedness", "heavy_volume_share")
 VOLATILITY = MOOD[:2]
 SMOOTHING_SESSIONS = 10
 MIN_VOLATILITY_RATIO = 1.2
-MIN_CLUSTERING = 4.0
+# In standard errors; about one market of constant volatility in 300 reaches it by chance.
+MIN_CLUSTERING = 3.0
 
 # Moves are clipped to this many percent, so that splits and bad ticks do not pass for turbulence.
 _MAX_MOVE = 10.0
