@@ -62,14 +62,15 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Measure a side of a join, which should be cheap to read, and mark it for broadcast if it fits.
-
-    A larger one is joined by shuffle, where adaptive execution splits the partitions of heavy keys.
-    """
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Measure a side of a join, which should be cheap to read."""
     row_bytes = F.octet_length(F.to_json(F.struct("*"))) + _HASH_TABLE_BYTES_PER_ROW
-    size = rows.agg(F.sum(row_bytes)).first()[0] or 0
-    return F.broadcast(rows) if size <= MAX_BROADCAST_BYTES else rows
+    return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= MAX_BROADCAST_BYTES
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Mark a side for broadcast if it fits. Where one key may be heavy, use ``lookups.look_up`` instead."""
+    return F.broadcast(rows) if fits_broadcast(rows) else rows
 
 
 def only_documents(documents: DataFrame, ids: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketbars.llm.corpus import broadcast_if_small
+from marketbars.llm.lookups import look_up
 from marketbars.sources.workspace import stage
 
 
@@ -21,7 +22,7 @@ def elect_leaders(distinct: DataFrame) -> DataFrame:
     ballots = distinct.select("doc_id", "copies", F.explode("signature").alias("min_hash"))
     lowest = stage(ballots.groupBy("min_hash").agg(F.min("doc_id").alias("vote")), "votes")
     winner = F.mode("vote", deterministic=True).alias("leader")
-    return ballots.join(lowest, "min_hash").groupBy("doc_id", "copies").agg(winner)
+    return look_up(ballots, lowest, ["min_hash"], ["doc_id"]).groupBy("doc_id", "copies").agg(winner)
 
 
 def find_cores(sets: DataFrame, leaders: DataFrame, threshold: Fraction, min_sets: int, all_linked: bool) -> DataFrame:
@@ -34,14 +35,18 @@ def find_cores(sets: DataFrame, leaders: DataFrame, threshold: Fraction, min_set
     large = stage(leaders.groupBy("leader").count().where(F.col("count") > min_sets), "large-groups")
     if large.isEmpty():
         return leaders.limit(0).toDF("doc_id", "n_links", "core")
-    members = sets.join(broadcast_if_small(leaders.join(large, "leader")), "doc_id")
+    members = sets.join(broadcast_if_small(_with_group(leaders, large)), "doc_id")
     costs = stage(_costs(members, threshold), "costs")
     cheapest = stage(costs.groupBy("leader").agg(F.min("cost").alias("lowest_cost")), "lowest-costs")
     partner_cost = F.col("cost" if all_linked else "lowest_cost")
-    near = costs.join(broadcast_if_small(cheapest), "leader").where(F.col("cost") + partner_cost <= F.col("slack"))
+    near = _with_group(costs, cheapest).where(F.col("cost") + partner_cost <= F.col("slack"))
     cores = stage(near.groupBy("leader").agg(F.min("doc_id").alias("core"), F.sum("copies").alias("total")), "cores")
     n_links = (F.col("total") - F.col("copies")).alias("n_links")
-    return near.join(broadcast_if_small(cores), "leader").select("doc_id", n_links, "core")
+    return _with_group(near, cores).select("doc_id", n_links, "core")
+
+
+def _with_group(members: DataFrame, per_group: DataFrame) -> DataFrame:
+    return look_up(members, per_group, ["leader"], ["doc_id"])
 
 
 def _costs(members: DataFrame, threshold: Fraction) -> DataFrame:
@@ -53,5 +58,5 @@ def _costs(members: DataFrame, threshold: Fraction) -> DataFrame:
     lacks, adds = F.size(F.array_except("centre", "shingles")), F.size(F.array_except("shingles", "centre"))
     cost = lacks.cast("long") * threshold.denominator + adds.cast("long") * threshold.numerator
     slack = F.size("centre").cast("long") * (threshold.denominator - threshold.numerator)
-    compared = members.join(broadcast_if_small(centres), "leader")
+    compared = _with_group(members, centres)
     return compared.select("doc_id", "copies", "leader", cost.alias("cost"), slack.alias("slack"))

@@ -26,6 +26,7 @@ from marketbars.llm.corpus import (
     stage_pass,
     without_documents,
 )
+from marketbars.llm.lookups import look_up
 from marketbars.llm.similarity.families import FAMILY_SETS, compare_families, form_families
 from marketbars.llm.similarity.groups import elect_leaders, find_cores
 from marketbars.llm.similarity.shingles import count_shared_shingles, shingle_sets
@@ -109,4 +110,4 @@ def _link_sets(sets: DataFrame, settings: JoinSettings, count_links: bool) -> Da
         F.coalesce("lowest", "doc_id").alias("component_id"),
         (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
     )
-    return sets.select("doc_id", "digest").join(per_set, "digest").drop("digest")
+    return look_up(sets.select("doc_id", "digest"), stage(per_set, "answers"), ["digest"], ["doc_id"]).drop("digest")

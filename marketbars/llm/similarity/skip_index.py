@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketbars.llm.corpus import broadcast_if_small
+from marketbars.llm.lookups import look_up
 from marketbars.sources.workspace import stage
 
 LIST_ENTRIES = 256
@@ -52,7 +52,7 @@ def candidate_pairs(families: DataFrame, threshold: Fraction, list_entries: int
     set_apart, dealing = (F.col("core") == F.col("largest.core")) & (core_parts > 0), F.xxhash64("family")
     own = F.when(set_apart, open_parts + F.pmod(dealing, core_parts)).otherwise(F.pmod(dealing, open_parts))
     met = F.sequence(F.lit(0), F.when(set_apart, open_parts).otherwise(open_parts + core_parts) - 1)
-    dealt = entries.join(broadcast_if_small(mixed), "shingle").withColumns({"own": own, "met": F.explode(met)})
+    dealt = look_up(entries, mixed, ["shingle"], ["family"]).withColumns({"own": own, "met": F.explode(met)})
     # One key of its own, or Spark would leave all parts of a list where the join by shingle has put them.
     meeting = F.xxhash64("shingle", F.least("own", "met"), F.greatest("own", "met"))
     lists = dealt.groupBy(meeting).agg(F.collect_list(F.struct(*_Entry._fields)).alias("entries"))
@@ -70,7 +70,7 @@ def _prefix_entries(families: DataFrame, threshold: Fraction) -> DataFrame:
     )
     shared = stage(held.groupBy("shingle").count().where(F.col("count") > 1), "shingle-counts")
     commonest_first = F.sort_array(F.collect_list(F.struct("count", "shingle")), asc=False)["shingle"]
-    counted = held.join(broadcast_if_small(shared), "shingle")
+    counted = look_up(held, shared, ["shingle"], ["family"])
     ordered = counted.groupBy(*held.columns[:-1]).agg(commonest_first.alias("shingles"))
     placed = ordered.select("*", F.posexplode("shingles").alias("following", "shingle"))
     most_overlap = F.least(F.col("following") + 1, F.col("largest"))

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketbars.llm.corpus import broadcast_if_small, constant_table
+from marketbars.llm.lookups import look_up
 from marketbars.llm.quality import fails_base_rules
 from marketbars.llm.reputation import host_reputation
 from marketbars.llm.text_statistics import text_statistics
@@ -69,7 +70,7 @@ def judge_urls(
     hosts = stage(_with_rules(stage(host_reputation(counts, confidence, suffixes), "reputation"), rules), "hosts")
     fitting = F.array_max(F.filter("rules", lambda rule: F.col("path").startswith(rule["path"])))
     by_reputation = F.when(F.col("bad_rate_bound") > max_bad_rate, "block").otherwise("allow")
-    return addresses.join(broadcast_if_small(hosts), "host").select(
+    return look_up(addresses, hosts, ["host"], ["page_id", "path"]).select(
         "page_id",
         "host",
         "path",

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from marketbars.llm.corpus import broadcast_if_small
+from marketbars.llm.lookups import look_up
 from marketbars.llm.warc_records import Record, encode_record, read_records
 from marketbars.sources.files import literal_path
 from marketbars.sources.workspace import stage
@@ -73,7 +73,7 @@ def write_archives(
     large = rows.where(F.length("payload") >= min_revisit_bytes).groupBy("digest")
     spans = large.agg(F.min("page_id").alias("original"), F.max("page_id").alias("last"))
     originals = stage(spans.where(F.col("original") < F.col("last")).drop("last"), "original-pages")
-    planned = rows.join(broadcast_if_small(originals), "digest", "left")
+    planned = look_up(rows, originals, ["digest"], ["page_id", "url"], "left")
     planned = planned.withColumn("original", F.when(F.col("original") < F.col("page_id"), F.col("original")))
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     write = partial(_write, folder=folder, date=date, archive_bytes=archive_bytes)
@@ -108,15 +108,15 @@ def resolve_revisits(records: DataFrame, *columns: str) -> DataFrame:
     """Fill ``columns`` of each revisit from its response, whose page it gets as ``refers_to``.
 
     A revisit gets an ``error`` if no sound response has the id and the digest that it names.
-    ``records`` is read twice, so it should be a stored table.
+    ``records`` is read several times, so it should be a stored table.
     """
     sound = records.where((F.col("record_type") == "response") & F.isnull("error"))
     originals = sound.groupBy(F.col("record_id").alias("refers_to_id"), "declared_digest").agg(
         F.min(F.struct(F.col("page_id").alias("refers_to"), *columns)).alias("original")
     )
     is_revisit = F.col("record_type").eqNullSafe("revisit")
-    responses = stage(originals, "responses")
-    revisits = records.where(is_revisit).join(responses, ["refers_to_id", "declared_digest"], "left")
+    responses, named = stage(originals, "responses"), ["refers_to_id", "declared_digest"]
+    revisits = look_up(records.where(is_revisit), responses, named, ["record_id"], "left")
     error = F.coalesce("error", F.when(F.isnull("original"), "the revisited response is missing"))
     inherited = {name: F.col("original")[name] for name in ("refers_to", *columns)}
     filled = revisits.withColumns(inherited | {"error": error})

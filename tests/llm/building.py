@@ -11,6 +11,7 @@ SYLLABLES = "ka lo mi ru sen tor vi pa den ul".split()
 ODD_TEXTS = [None, "", " \t\n\r", "one", "Two Words", "ÄÖÜ ß İ 語 🙂\u00a0x\u2028y", "a\x00b\x1cc \vd\fe", "\n\nx\n\nx\n"]
 # Names that the operators use for their own columns.
 CLASHING_NAMES = "size count hash cell _cell earlier cut row id words n_words kept groups region value a.b".split()
+CLASHING_NAMES += ["key", "salt"]
 
 
 def prose(seed, words=60, syllables=SYLLABLES):

@@ -5,7 +5,6 @@ from itertools import combinations
 
 import pytest
 
-from marketbars.llm import corpus as corpus_module
 from marketbars.llm.similarity import join
 from marketbars.llm.similarity.join import JoinSettings, drop_near_duplicates, jaccard_join
 from tests.comparing import connected_sets
@@ -79,8 +78,12 @@ def test_the_families_of_a_large_group_of_near_copies_are_not_paired(spark, monk
         assert ids(result) == [0]
 
 
-def test_one_row_of_each_group_stays_even_if_nothing_may_be_broadcast(spark, monkeypatch):
-    monkeypatch.setattr(corpus_module, "MAX_BROADCAST_BYTES", -1)
+def test_split_groups_keep_their_links_if_nothing_may_be_broadcast(spark, texts, no_broadcasts):
+    joined = jaccard_join(corpus(spark, texts), JoinSettings(family_sets=3, list_entries=4))
+    assert by_id(joined, "n_shingles", "component_id", "n_links") == compare_all_pairs(texts)
+
+
+def test_one_row_of_each_group_stays_even_if_nothing_may_be_broadcast(spark, no_broadcasts):
     rows = document_rows([prose(1), edited(prose(1), 0, 1), prose(2), None, None, ""], lang=None, source=None)
     without_id, other_text = (None, prose(1), None, None, None), (2, "a lesser text", None, None, None)
     table = with_clashing_columns(documents(spark, rows, rows[:3], [without_id, other_text]))

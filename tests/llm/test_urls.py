@@ -19,7 +19,7 @@ def pages(spark, urls):
     return with_clashing_columns(frame(spark, [(number, url, None) for number, url in enumerate(urls)], PAGES))
 
 
-def test_the_longest_fitting_rule_decides(spark):
+def test_the_longest_fitting_rule_decides(spark, either_join):
     expected = {
         "HTTP://WWW.Example.NET/en/a?b#c": ("www.example.net", "/en/a", "example.net/en/", "allow"),
         "http://example.net/EN/": ("example.net", "/EN/", "net/", "block"),

@@ -26,7 +26,7 @@ def read(content):
     return list(read_records(io.BufferedReader(io.BytesIO(content))))
 
 
-def test_pages_come_back_exactly_and_large_copies_revisit_the_lowest(spark, tmp_path):
+def test_pages_come_back_exactly_and_large_copies_revisit_the_lowest(spark, tmp_path, either_join):
     pages = [
         *[(page_id, "http://a.example/", "é" * 50) for page_id in (7, 3, 3, 9, None)],
         *[(page_id, None, "x" * 99) for page_id in (1, 2)],
