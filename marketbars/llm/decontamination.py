@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from marketbars.functions.reshape import evaluated_once
 from marketbars.llm.corpus import broadcast_if_small, ids_and_texts, shuffle_partitions, without_documents
+from marketbars.llm.lookups import look_up, possibly_among
 from marketbars.llm.simhash import (
     MAX_SHINGLES,
     HammingIndex,
@@ -62,7 +63,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, settings: LeakSetting
     texts = ids_and_texts(documents)
     regions = stage(_cut_regions(texts, _suspect_regions(texts, items, settings), settings.shingle_words), "regions")
     matches = stage(_match_windows(regions.drop("doc_id", "start").distinct(), items, settings), "matches")
-    placed = regions.select("doc_id", "start", "region").join(matches, "region")
+    placed = look_up(regions.select("doc_id", "start", "region"), matches, ["region"], ["doc_id", "start"])
     placed = placed.withColumn("first_word", (F.col("start") + F.col("offset")).cast("long"))
     best = _best_window(placed, ["doc_id", "item_id"], "first_word")
     return best.select("doc_id", "item_id", "similarity", "distance", "first_word", "n_words")
@@ -103,6 +104,7 @@ def _suspect_regions(texts: DataFrame, items: DataFrame, settings: LeakSettings)
 
     A region is two sizes long and one begins at every multiple of the size, so each window lies in the region
     that it begins in. ``known`` are its shingles that items of that size have, and must weigh ``needed``.
+    A filter of fixed size screens the shingles where they are read, so a large benchmark does not move them all.
     """
     lightest = F.min(total_weight(F.array_distinct("item")))
     needs = items.groupBy("size").agg(F.floor(lightest * settings.similarity).alias("needed"))
@@ -111,7 +113,8 @@ def _suspect_regions(texts: DataFrame, items: DataFrame, settings: LeakSettings)
         "doc_id", "words", F.explode(_count_up(F.lit(0), F.col("n_shingles"))).alias("position")
     )
     shingle = shingle_at(F.col("words"), F.col("position"), settings.shingle_words)
-    hits = positions.select("doc_id", "position", shingle.alias("shingle")).join(broadcast_if_small(known), "shingle")
+    likely = possibly_among(positions.select("doc_id", "position", shingle.alias("shingle")), known, "shingle")
+    hits = look_up(likely, known, ["shingle"], ["doc_id", "position"])
     own_start = F.col("position") - F.col("position") % F.col("size")
     placed = hits.withColumn("start", F.explode(F.array(own_start, own_start - F.col("size"))))
     regions = placed.where(F.col("start") >= 0).groupBy("doc_id", "size", "start", "needed")

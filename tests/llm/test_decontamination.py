@@ -81,7 +81,7 @@ def test_the_leaks_are_those_that_a_scan_of_all_windows_finds(spark, benchmark):
     assert lightly_edited | {28, 29, 30} <= {leak[0] for leak in leaks} <= set(range(31))
 
 
-def test_all_rows_of_a_contaminated_document_go_wherever_the_leak_lies(spark, benchmark):
+def test_all_rows_of_a_contaminated_document_go_wherever_the_leak_lies(spark, benchmark, either_join):
     rows = document_rows([f"{prose(7, 60_000)} {ITEMS[3]}", ITEMS[0], prose(8), None], lang=None, source=None)
     table = with_clashing_columns(documents(spark, rows, rows[1:3], [(None, ITEMS[2], None, None, None)]))
     kept = drop_contaminated(table, benchmark)
