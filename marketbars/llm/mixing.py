@@ -12,11 +12,13 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketbars.llm.corpus import broadcast_if_small, ids_and_texts, unused_name
+from marketbars.llm.corpus import constant, ids_and_texts, shuffle_partitions, unused_name
+from marketbars.llm.lookups import look_up
 from marketbars.sources.workspace import stage
 
 _HASH_BITS = 56
@@ -29,9 +31,17 @@ def word_count(text: Column) -> Column:
 
 
 def cycled_weights(sources: DataFrame, cycle: Sequence[float]) -> DataFrame:
-    """``source, weight``: the sources in the order of their code points, null last, take the weights in turn."""
-    place = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
-    return sources.select("source", F.lit([float(weight) for weight in cycle])[place % len(cycle)].alias("weight"))
+    """``source, weight``: the sources in the order of their code points, null last, take the weights in turn.
+
+    Each task numbers one range of the sources, so there may be as many as a crawl has sites.
+    """
+    order, parts = F.asc_nulls_last("source"), shuffle_partitions(sources)
+    ranges = sources.select("source").repartitionByRange(parts, order)
+    ranged = stage(ranges.withColumn("part", F.spark_partition_id()), "source-ranges")
+    counts = dict(ranged.groupBy("part").count().collect())
+    earlier = constant(list(accumulate((counts.get(part, 0) for part in range(parts)), initial=0)), "array<bigint>")
+    place = earlier[F.col("part")] + F.row_number().over(Window.partitionBy("part").orderBy(order)) - 1
+    return ranged.select("source", F.lit([float(weight) for weight in cycle])[place % len(cycle)].alias("weight"))
 
 
 @dataclass(frozen=True)
@@ -72,8 +82,8 @@ class Mix:
 
     def _joined(self, documents: DataFrame, budget: float, name: str) -> DataFrame:
         cut = unused_name(documents, "cut")
-        cuts = self.cuts.where(F.col("budget") == budget).select(F.struct("source", "passes", "threshold").alias(cut))
-        joined = documents.join(broadcast_if_small(cuts), F.col("source").eqNullSafe(F.col(cut)["source"]), "left")
+        cuts = self.cuts.where(F.col("budget") == budget).select("source", F.struct("passes", "threshold").alias(cut))
+        joined = _look_up_source(documents, cuts, "left")
         under = _hash(F.col("doc_id"), self.seed) < F.col(cut)["threshold"]
         return joined.withColumn(name, F.coalesce(F.col(cut)["passes"] + under.cast("long"), F.lit(0))).drop(cut)
 
@@ -100,7 +110,7 @@ def plan_mix(census: Census, weights: DataFrame, budgets: Sequence[float], max_p
 def mix_report(census: Census, mix: Mix, budget: float) -> DataFrame:
     """Per row of the census: ``doc_id, size, source_size, target, taken`` words, ``source`` and ``copies``."""
     targets = mix.cuts.where(F.col("budget") == budget).select("source", "source_size", "target")
-    rows = _join_sources(mix.with_copies(census.rows, budget), broadcast_if_small(targets))
+    rows = _look_up_source(mix.with_copies(census.rows, budget), targets, "inner")
     taken = (F.col("size") * F.col("copies")).alias("taken")
     return rows.select("doc_id", "size", "source_size", "target", taken, "source", "copies")
 
@@ -109,8 +119,15 @@ def _hash(doc_id: Column, seed: int) -> Column:
     return F.shiftrightunsigned(F.xxhash64(doc_id.cast("long"), F.lit(seed)), 64 - _HASH_BITS)
 
 
-def _join_sources(rows: DataFrame, per_source: DataFrame, how: str = "inner", *other_keys: str) -> DataFrame:
-    """Join on the source, where null equals null."""
+def _look_up_source(documents: DataFrame, per_source: DataFrame, how: str, *other_keys: str) -> DataFrame:
+    """Give documents the columns of their source, which may be null and may hold most of them."""
+    key, spelled = unused_name(documents, "key"), F.coalesce(F.concat(F.lit("="), "source"), F.lit(""))
+    table = per_source.withColumn(key, spelled).drop("source")
+    return look_up(documents.withColumn(key, spelled), table, [key, *other_keys], ["doc_id"], how).drop(key)
+
+
+def _join_sources(rows: DataFrame, per_source: DataFrame, how: str, *other_keys: str) -> DataFrame:
+    """Join two tables of sources, where null equals null."""
     renamed = {key: f"their_{key}" for key in ("source", *other_keys)}
     matches = [F.col(ours).eqNullSafe(F.col(theirs)) for ours, theirs in renamed.items()]
     return rows.join(per_source.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
@@ -139,7 +156,7 @@ def _thresholds(rows: DataFrame, searches: DataFrame) -> DataFrame:
     searches, found = searches.withColumn("bucket", F.lit(0).cast("long")), []
     for level in reversed(range(math.ceil(_HASH_BITS / _BUCKET_BITS))):
         placed = rows.withColumn("bucket", F.shiftright("hash", (level + 1) * _BUCKET_BITS))
-        inside = _join_sources(placed, broadcast_if_small(searches), "inner", "bucket")
+        inside = _look_up_source(placed, searches, "inner", "bucket")
         finer = F.shiftright("hash", level * _BUCKET_BITS).alias("bucket")
         histogram = inside.groupBy("budget", "source", "wanted", finer).agg(
             F.sum("size").alias("size"), F.min("hash").alias("lowest"), F.max("hash").alias("highest")
