@@ -7,7 +7,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def literal_path(path: str) -> str:
@@ -15,6 +15,14 @@ def literal_path(path: str) -> str:
     return re.sub(r"([\\{}\[\]*?])", r"\\\1", path)
 
 
+def input_files(rows: DataFrame) -> DataFrame:
+    """The ``uri`` of each file that Spark has listed for ``rows``. The list stays in the JVM that holds it already."""
+    spark = rows.sparkSession
+    listed = getattr(spark._jvm, "scala.Predef").genericWrapArray(rows._jdf.inputFiles()).toVector()
+    uris = spark._jsparkSession.createDataset(listed, getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING())
+    return DataFrame(uris.toDF(), spark).toDF("uri")
+
+
 class Folder:
     """A folder on HDFS, an object store or a local disk, reached through Hadoop's file API."""
 

@@ -5,12 +5,12 @@ expressions instead. A file is comma-separated without quoting. Header names mat
 and outer spaces, and the first of equal names counts.
 
 An ordinary file is inspected and parsed where it is read, without a shuffle. A large one is cut into
-pieces of lines that are spread over the cluster, and its verdict is summed from theirs.
+pieces of lines that are spread over the cluster, and its verdict is summed from theirs. A file of a landing
+folder that is too large for one row is never held whole: many tasks each read a part of it.
 """
 
 from __future__ import annotations
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -19,9 +19,11 @@ from marketbars.functions.parsing import parse_date, parse_number, parse_volume
 from marketbars.functions.reshape import evaluated_once, names_where, one_row_each
 from marketbars.functions.text import is_blank
 from marketbars.schemas import BAR_COLUMNS, PRICES, VALUES
+from marketbars.sources.files import input_files, literal_path
 from marketbars.sources.workspace import stage
 
 LARGE_FILE_BYTES = 4 * 1024 * 1024
+MAX_BODY_BYTES = 128 * 1024 * 1024
 LINES_PER_PIECE = 10_000
 
 _FIRST_DATA_LINE = 2
@@ -29,10 +31,12 @@ _BINARY_FILES = "path string, modificationTime timestamp, length bigint, content
 
 
 def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The CSV files under a folder as ``file_id, file_name, received_at, body``, those of zero bytes included."""
+    """The CSV files under a folder as ``file_id, file_name, received_at, body``, those of zero bytes included.
+
+    A file of more than ``MAX_BODY_BYTES`` is marked ``by_reference`` and has no body; ``inspect_files`` reads it.
+    """
     files = _csv_files(spark.read).load(folder)
-    listed = spark.createDataFrame(pa.table({"uri": pa.array(files.inputFiles(), pa.string())}))
-    return with_empty_files(_as_file_table(files), listed)
+    return with_empty_files(_as_file_table(files), input_files(files))
 
 
 def with_empty_files(files: DataFrame, listed: DataFrame) -> DataFrame:
@@ -40,8 +44,7 @@ def with_empty_files(files: DataFrame, listed: DataFrame) -> DataFrame:
 
     Spark lists files of zero bytes but does not read them, and a delivery that failed to copy should be reported.
     """
-    as_path = F.regexp_replace(F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B"))), r"^(\w+):///", "$1:/")
-    unread = listed.select(as_path.alias("file_name")).join(files.select("file_name"), "file_name", "left_anti")
+    unread = listed.select(_file_name("uri")).join(files.select("file_name"), "file_name", "left_anti")
     return files.unionByName(unread.withColumn("file_id", F.xxhash64("file_name")), allowMissingColumns=True)
 
 
@@ -60,11 +63,15 @@ def inspect_files(files: DataFrame) -> DataFrame:
 
     ``status`` is the first that applies of empty, missing_columns, bad_date and accepted.
     """
+    by_reference = holds(F.col("by_reference")) if "by_reference" in files.columns else F.lit(False)
+    referenced, held = (files.where(kind).drop("by_reference") for kind in (by_reference, ~by_reference))
     is_large = holds(F.octet_length("body") > LARGE_FILE_BYTES)
-    pieces = _counted(_split_lines(files.where(~is_large)))
-    if not files.where(is_large).isEmpty():
-        spread = _cut(_split_lines(files.where(is_large))).repartition("file_id", "first_line")
-        pieces = pieces.unionByName(_with_file_totals(stage(_counted(spread), "file-pieces")))
+    pieces = _counted(_split_lines(held.where(~is_large)))
+    if not held.where(is_large).isEmpty():
+        spread = _cut(_split_lines(held.where(is_large))).repartition("file_id", "first_line")
+        pieces = pieces.unionByName(_with_file_totals(spread))
+    if not referenced.isEmpty():
+        pieces = pieces.unionByName(_with_file_totals(_read_in_parts(referenced)))
     missing = names_where({name: F.col("place")[name] == 0 for name in BAR_COLUMNS})
     status = (
         F.when(F.col("data_lines") == 0, "empty")
@@ -81,7 +88,7 @@ def file_verdicts(inspected: DataFrame) -> DataFrame:
 
 
 def rejected_files(inspected: DataFrame) -> DataFrame:
-    """The files to quarantine, whole and with their verdict."""
+    """The files to quarantine with their verdict: whole, or by their ``file_name`` if too large for a row."""
     return file_verdicts(inspected).where(F.col("status") != "accepted")
 
 
@@ -130,6 +137,41 @@ def _cut(files: DataFrame) -> DataFrame:
     return files.withColumn("offset", offset).withColumns(piece).drop("offset")
 
 
+def _read_in_parts(files: DataFrame) -> DataFrame:
+    """The pieces of files that are still where they landed, numbered by the lines of the pieces before them."""
+    pieces = _runs_of_lines(files.sparkSession, [row.file_name for row in files.select("file_name").collect()])
+    in_order = Window.partitionBy("file_name").orderBy("piece")
+    outline = pieces.select("file_name", "piece", F.size("lines").alias("count"), F.col("lines")[0].alias("top"))
+    numbered = outline.select(
+        "file_name",
+        "piece",
+        (F.sum("count").over(in_order) - F.col("count")).alias("before"),
+        F.isnull(F.lead("count").over(in_order)).alias("is_last"),
+        F.first("top").over(in_order).alias("body"),
+    )
+    headed = _split_lines(files.drop("body").join(numbered, "file_name")).drop("lines")
+    below_header = {
+        "first_line": F.greatest(F.col("before") + 1, F.lit(_FIRST_DATA_LINE)).cast("int"),
+        "lines": F.slice("lines", F.when(F.col("before") == 0, _FIRST_DATA_LINE).otherwise(1), F.size("lines")),
+        "body": F.lit(None).cast("string"),
+    }
+    placed = headed.join(pieces, ["file_name", "piece"]).withColumns(below_header)
+    return placed.where((F.size("lines") > 0) | F.col("is_last")).drop("piece", "before", "is_last")
+
+
+def _runs_of_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """``file_name, piece, lines``: up to ``LINES_PER_PIECE`` neighbouring lines; ``piece`` orders those of a file."""
+    lines = spark.read.text([literal_path(path) for path in paths], lineSep="\n").select(
+        _file_name("_metadata.file_path"),
+        "_metadata.file_block_start",
+        F.monotonically_increasing_id().alias("number"),
+        F.regexp_replace(F.make_valid_utf8("value"), r"\r\z", "").alias("line"),
+    )
+    piece = F.struct("file_block_start", F.expr(f"number div {LINES_PER_PIECE}").alias("run")).alias("piece")
+    in_order = F.sort_array(F.collect_list(F.struct("number", "line")))["line"]
+    return stage(lines.groupBy("file_name", piece).agg(in_order.alias("lines")), "file-lines")
+
+
 def _counted(pieces: DataFrame) -> DataFrame:
     def has_bad_date(line: Column) -> Column:
         text = F.split_part(line, F.lit(","), F.col("place.date"))
@@ -141,9 +183,9 @@ def _counted(pieces: DataFrame) -> DataFrame:
 
 
 def _with_file_totals(pieces: DataFrame) -> DataFrame:
-    counts = "data_lines", "bad_dates"
+    counted, counts = stage(_counted(pieces), "file-pieces"), ("data_lines", "bad_dates")
     totals = [F.sum(name).over(Window.partitionBy("file_id")).alias(name) for name in counts]
-    return pieces.drop(*counts).join(pieces.select("file_id", "first_line", *totals), ["file_id", "first_line"])
+    return counted.drop(*counts).join(counted.select("file_id", "first_line", *totals), ["file_id", "first_line"])
 
 
 def _field(fields: Column, name: str) -> Column:
@@ -157,10 +199,20 @@ def _csv_files(reader):
     return reader.format("binaryFile").schema(_BINARY_FILES).options(**options)
 
 
+def _file_name(uri: str) -> Column:
+    """The path that a column of percent-encoded addresses names."""
+    decoded = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+    return F.regexp_replace(decoded, r"^(\w+):///", "$1:/").alias("file_name")
+
+
 def _as_file_table(files: DataFrame) -> DataFrame:
-    return files.select(
+    """Spark opens a file only if its length passes the filter and its content is asked for."""
+    fits = F.col("length") <= MAX_BODY_BYTES
+    unopened = files.where(~fits).withColumn("content", F.lit(None).cast("binary"))
+    return files.where(fits).union(unopened).select(
         F.xxhash64("path").alias("file_id"),
         F.col("path").alias("file_name"),
         F.col("modificationTime").alias("received_at"),
         F.make_valid_utf8(F.col("content").cast("string")).alias("body"),
+        (~fits).alias("by_reference"),
     )
