@@ -5,7 +5,7 @@ from datetime import date
 
 import pytest
 
-from marketbars.operators import benchmark, cleaning, collection, market, quality, signals, summaries
+from marketbars.operators import benchmark, cleaning, collection, correlation, market, quality, signals, summaries
 from marketbars.operators.indicators import enrich, with_moving_averages
 from marketbars.settings import Period
 from marketbars.sources.inputs import watchlist_of
@@ -82,3 +82,8 @@ def test_the_period_and_a_short_watchlist_reach_the_scan(spark, plan_of, table):
 
 def test_the_benchmark_is_picked_in_the_scan(plan_of, table):
     assert "EqualTo(ticker,FUND)" in plan_of(benchmark.benchmark_beta(table("daily_bars"), "FUND"))
+
+
+def test_all_pairs_are_correlated_without_shuffling_a_series_to_each_tile(plan_of, table):
+    found = steps(plan_of(correlation.return_correlation(table("daily_bars"), block_tickers=10)))
+    assert "CartesianProduct" in found and not re.search("Exchange|Generate", " ".join(found))
