@@ -16,6 +16,8 @@ from marketbars.schemas import BAR_COLUMNS
 from marketbars.sources import versions
 from marketbars.sources.files import Folder
 from marketbars.sources.store import BarStore
+from marketbars.sources.ticker_folders import writing_folders
+from marketbars.sources.workspace import session_setting
 from tests.awkward_tables import ODD_TICKERS
 from tests.building import bar_rows, bars, column, day, feed, frame, market_rows, quote, tuples
 from tests.comparing import assert_identical
@@ -203,3 +205,25 @@ def test_an_appended_table_keeps_few_parts(spark, outputs, monkeypatch):
         table.append(spark.range(number, number + 1, numPartitions=1))
     assert sorted(row.id for row in table.read().collect()) == list(range(13))
     assert len({Path(file).parent for file in table.read().inputFiles()}) == len([9, 3, 1])
+
+
+def test_a_history_that_spans_batches_and_is_written_twice_is_one_file(spark, tmp_path):
+    history = bars(spark, bar_rows("A", range(8)), bar_rows("B", range(9)), bar_rows("C", [1]))
+    with session_setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", 4):
+        for _ in range(2):
+            assert_identical(writing_folders(history, str(tmp_path)), history)
+    assert sorted(file.parent.name for file in tmp_path.glob("*/*")) == ["ticker=A", "ticker=B", "ticker=C"]
+    assert_identical(spark.read.parquet(str(tmp_path)).select(*BAR_COLUMNS), history)
+
+
+def test_a_store_that_only_hadoop_reaches_has_the_same_folders_and_bars(spark, outputs, monkeypatch):
+    history = bars(spark, *[bar_rows(ticker, [1, 2]) for ticker in [*ODD_TICKERS, "^I=F", "", None, ":" * 83, "7"]])
+
+    def stored_folders():
+        path = Path(outputs.store.replace(history))
+        assert_identical(outputs.store.load(), history)
+        return {folder.name for folder in path.glob("ticker=*")}
+
+    mounted = stored_folders()
+    monkeypatch.setattr(Folder, "mounted_path", lambda folder: None)
+    assert stored_folders() == mounted
