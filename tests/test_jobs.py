@@ -14,6 +14,8 @@ import pytest
 
 from marketbars import cli, schemas
 from marketbars.errors import MissingColumnsError, NoDataError
+from marketbars.operators.cleaning import coerce_types, sift, sift_over_time
+from marketbars.operators.history import known_at
 from marketbars.operators.indicators import enrich
 from marketbars.plans import daily, imports, maintenance, stages
 from marketbars.plans.running import RunReport
@@ -22,6 +24,7 @@ from marketbars.sources.inputs import read_quote_feed, watchlist_of
 from marketbars.sources.summary_csv import SummaryCsv
 from marketbars.sources.table import Table
 from tests.building import bar_rows, bars, column, day, feed, frame, market_rows, quote, tuples
+from tests.comparing import assert_identical
 
 PERIOD = Period(day(-1), day(200))
 
@@ -319,3 +322,14 @@ def test_the_analysis_follows_the_columns_of_the_store(spark, outputs, capsys, c
     else:
         assert (shown, signals.count()) == (["close"], 0)
         assert not outputs.table("indicator_panels").exists() and "panels are skipped" in caplog.text
+
+
+def test_one_pass_over_the_feed_gives_each_day_what_had_arrived(spark):
+    cutoffs = [run_cutoff(day(number)) for number in range(4)]
+    quotes = [quote("A", 0, close, received_at=cutoffs[number]) for close, number in enumerate([0, 0, 2, 2, 3])]
+    quotes += [quote(None, 0, 1, received_at=cutoffs[1]), quote("A", 0, None, volume=None, received_at=cutoffs[1])]
+    typed = coerce_types(feed(spark, *quotes, quote("B", 0, 7, received_at=cutoffs[0] + timedelta(seconds=1))))
+    all_days = sift_over_time(typed, cutoffs[:3])
+    for cutoff in cutoffs[:3]:
+        alone = sift(typed.where(typed.received_at <= cutoff))
+        assert_identical(known_at(all_days, cutoff).select(*alone.columns), alone)
