@@ -78,7 +78,7 @@ STORE_CHANGES = f"""
 
 ADJUSTED_HISTORY = f"""
     WITH adjusted AS MATERIALIZED ({back_adjusted(f"SELECT * EXCLUDE (action) FROM ({UPSERTED_BARS})")})
-    SELECT bars.*, factor FROM ({enriched("FROM adjusted")}) bars JOIN adjusted USING (ticker, date)"""
+    SELECT bars.*, factor FROM ({enriched("FROM adjusted", ordered=True)}) bars JOIN adjusted USING (ticker, date)"""
 
 WATCHLIST_RUNS = f"""
     WITH lists AS (

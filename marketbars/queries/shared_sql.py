@@ -50,14 +50,18 @@ def cleaned(winners: str, keys: str = "ticker") -> str:
     ) WHERE {for_each("$ IS NOT NULL", PRICES, " AND ")}"""
 
 
-def enriched(bars: str, settings: IndicatorSettings = DEFAULTS, keys: str = "ticker") -> str:
+def enriched(bars: str, settings: IndicatorSettings = DEFAULTS, keys: str = "ticker", ordered: bool = False) -> str:
+    """With ``ordered``, closes are added in date order as the jobs add them, so that a mean on a tie rounds alike."""
     short, long, rsi, mean_volume = settings.short_sma, settings.long_sma, settings.rsi, settings.volume_sma
     series = f"PARTITION BY {keys} ORDER BY date"
 
     def last(count: int) -> str:
         return f"OVER ({series} ROWS {count - 1} PRECEDING)"
 
-    mean, reach = f"avg(close) {last(settings.band_window)}", f"2 * stddev_samp(close) {last(settings.band_window)}"
+    def mean_close(count: int) -> str:
+        return f"list_avg(list(close) {last(count)})" if ordered else f"avg(close) {last(count)}"
+
+    mean, reach = mean_close(settings.band_window), f"2 * stddev_samp(close) {last(settings.band_window)}"
     gain, loss = (f"avg((abs(change) {sign} change) / 2) {last(settings.rsi_window)}" for sign in "+-")
     return f"""
     SELECT {keys}, date, open, high, low, close, volume, {short}, {long}, {rsi}, bb_upper, bb_mid, bb_lower,
@@ -74,8 +78,8 @@ def enriched(bars: str, settings: IndicatorSettings = DEFAULTS, keys: str = "tic
                coalesce({short} < {long} AND lag({short} >= {long}) OVER ({series}), false) AS death_cross
         FROM (
             SELECT *, close - lag(close) OVER ({series}) AS change,
-                   {rounded(f"avg(close) {last(settings.short_window)}", 4)} AS {short},
-                   {rounded(f"avg(close) {last(settings.long_window)}", 4)} AS {long},
+                   {rounded(mean_close(settings.short_window), 4)} AS {short},
+                   {rounded(mean_close(settings.long_window), 4)} AS {long},
                    {rounded(f"{mean} + {reach}", 4)} AS bb_upper,
                    {rounded(mean, 4)} AS bb_mid,
                    {rounded(f"{mean} - {reach}", 4)} AS bb_lower,

@@ -55,12 +55,14 @@ def back_adjusted(bars: str) -> str:
         SELECT *, (SELECT arg_max(close, date) FROM bars b WHERE b.ticker = a.ticker AND date < ex_date) AS close_before
         FROM (SELECT DISTINCT * FROM corporate_actions) a
         WHERE isfinite(amount) AND amount > 0 AND ex_date <= (SELECT max(date) FROM bars b WHERE b.ticker = a.ticker)
-    ), factors AS (
+    ), steps AS (
         SELECT ticker, ex_date, if(kind = 'split', 1 / amount, 1 - amount / close_before) AS step FROM actions
         WHERE kind = 'split' OR (kind = 'dividend' AND amount < close_before)
+    ), factors AS (
+        SELECT ticker, ex_date, product(step) AS step FROM steps GROUP BY ALL
     )
     SELECT ticker, date, {for_each("$ * factor AS $", PRICES)}, volume, factor FROM (
-        SELECT b.*, coalesce(product(step), 1) AS factor
+        SELECT b.*, coalesce(product(step ORDER BY ex_date DESC), 1) AS factor
         FROM bars b LEFT JOIN factors f ON b.ticker = f.ticker AND ex_date > date GROUP BY ALL
     )"""
 

@@ -11,6 +11,7 @@ from pathlib import Path
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from marketbars import cli, schemas
 from marketbars.errors import MissingColumnsError, NoDataError
@@ -18,7 +19,7 @@ from marketbars.operators.cleaning import coerce_types, sift, sift_over_time
 from marketbars.operators.history import known_at
 from marketbars.operators.indicators import enrich
 from marketbars.plans import daily, imports, maintenance, stages
-from marketbars.plans.running import RunReport
+from marketbars.plans.running import RunReport, publish_enriched
 from marketbars.settings import IndicatorSettings, Period, run_cutoff
 from marketbars.sources.inputs import read_quote_feed, watchlist_of
 from marketbars.sources.summary_csv import SummaryCsv
@@ -333,3 +334,19 @@ def test_one_pass_over_the_feed_gives_each_day_what_had_arrived(spark):
     for cutoff in cutoffs[:3]:
         alone = sift(typed.where(typed.received_at <= cutoff))
         assert_identical(known_at(all_days, cutoff).select(*alone.columns), alone)
+
+
+@pytest.mark.parametrize("buckets", [None, 8])
+def test_store_and_summary_come_from_one_computation_of_the_bars(spark, outputs, buckets):
+    computed, outputs = spark.sparkContext.accumulator(0), replace(outputs, store_buckets=buckets)
+
+    @F.udf("double")
+    def counted(close):
+        computed.add(1)
+        return close
+
+    enriched = enrich(bars(spark, bar_rows("A", [1, 2, 3]), bar_rows("B", [4]))).withColumn("close", counted("close"))
+    report = publish_enriched(enriched, outputs, IndicatorSettings())
+    assert (report.rows, report.tickers, computed.value) == (4, 2, 4)
+    assert tuples(outputs.summary.read(), "ticker", "close") == [("A", 3), ("B", 4)]
+    assert column(outputs.store.load(), "close") == [1, 2, 3, 4]
