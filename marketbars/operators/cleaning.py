@@ -189,21 +189,24 @@ def unpriced_tickers(winners: DataFrame) -> DataFrame:
 def cleaning_account(winners: DataFrame) -> DataFrame:
     """What cleaning does with each ticker's rows of ``dedupe_bars``.
 
-    rows_usable = duplicates_removed + rows_unpriced + rows_out.
+    rows_usable = duplicates_removed + rows_unpriced + rows_out. No price has to be filled for this: only a wholly
+    empty column stays missing, and a filled close repeats its neighbour, so only delivered closes can jump.
     """
-    filled = fill_prices(winners.select(*BAR_COLUMNS, "copies", _missing_prices().alias("gaps")))
-    bars = filled.withColumns(
-        {"unfilled": _missing_prices(), "jump": is_jump(F.col("close"), TICKER.previous("close"))}
-    )
-    kept = F.col("unfilled") == 0
+    earlier = TICKER.by_date.rowsBetween(Window.unboundedPreceding, -1)
+    gaps = {f"no_{name}": F.isnull(name) for name in PRICES}
+    bars = winners.withColumns(gaps).select("ticker", "date", "close", "copies", *gaps)
+    bars = bars.withColumn("jump", is_jump(F.col("close"), F.last("close", ignorenulls=True).over(earlier)))
+    rows, gap_counts = F.count("*"), [F.count_if(name) for name in gaps]
+    unfilled = reduce(operator.add, [F.when(count == rows, rows).otherwise(0) for count in gap_counts])
+    kept = unfilled == 0
     return bars.groupBy("ticker").agg(
         F.sum("copies").alias("rows_usable"),
         F.sum(F.col("copies") - 1).alias("duplicates_removed"),
-        F.sum(F.col("gaps") - F.col("unfilled")).alias("cells_filled"),
-        F.sum("unfilled").alias("cells_missing"),
-        F.count_if(~kept).alias("rows_unpriced"),
-        F.count_if(kept & F.col("jump")).alias("jumps"),
-        F.count_if(kept).alias("rows_out"),
+        (reduce(operator.add, gap_counts) - unfilled).alias("cells_filled"),
+        unfilled.alias("cells_missing"),
+        F.when(kept, 0).otherwise(rows).alias("rows_unpriced"),
+        F.when(kept, F.count_if("jump")).otherwise(0).alias("jumps"),
+        F.when(kept, rows).otherwise(0).alias("rows_out"),
     )
 
 

@@ -87,3 +87,7 @@ def test_the_benchmark_is_picked_in_the_scan(plan_of, table):
 def test_all_pairs_are_correlated_without_shuffling_a_series_to_each_tile(plan_of, table):
     found = steps(plan_of(correlation.return_correlation(table("daily_bars"), block_tickers=10)))
     assert "CartesianProduct" in found and not re.search("Exchange|Generate", " ".join(found))
+
+
+def test_the_cleaning_account_takes_one_window_pass(plan_of, table):
+    assert steps(plan_of(cleaning.cleaning_account(cleaning.quoted_bars(table("quote_feed"))))).count("Window") == 1
