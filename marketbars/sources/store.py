@@ -81,6 +81,11 @@ class BarStore:
         state = self._versions.named(version) if version else self._versions.require_latest()
         return self._standing(state, state.parts)
 
+    def last_written(self) -> DataFrame:
+        """The bars of the latest write, with those of any earlier additions that were merged into it."""
+        latest = self._versions.require_latest()
+        return self._scan(latest, [latest.parts[-1].partitions]).select(*latest.schema.names)
+
     def no_bars(self) -> DataFrame:
         """An empty table with the store's columns. No ticker's folder is listed."""
         return self._spark.createDataFrame([], self._versions.require_latest().schema).limit(0)

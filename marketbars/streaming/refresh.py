@@ -39,11 +39,10 @@ def start_refresh(
         return enrich(complete_bars(within(delivered.read_tickers(tickers), period)), settings)
 
     def update(touched: DataFrame) -> None:
-        bars = rebuilt(touched)
-        with cached(ticker_summary(bars, settings)) as summary:
-            side_by_side(outputs.spark, lambda: outputs.store.save(bars, touched), summary.count)
-            earlier = summaries.read() if summaries.exists() else summary.limit(0)
-            publish_summary(summary.unionByName(earlier.join(touched, "ticker", "left_anti")), outputs)
+        outputs.store.save(rebuilt(touched), touched)
+        summary = ticker_summary(outputs.store.last_written(), settings).join(touched, "ticker", "left_semi")
+        earlier = summaries.read() if summaries.exists() else summary.limit(0)
+        publish_summary(summary.unionByName(earlier.join(touched, "ticker", "left_anti")), outputs)
 
     def handle(batch: DataFrame, batch_id: BatchId) -> None:
         typed = coerce_types(batch)

@@ -227,3 +227,11 @@ def test_a_store_that_only_hadoop_reaches_has_the_same_folders_and_bars(spark, o
     mounted = stored_folders()
     monkeypatch.setattr(Folder, "mounted_path", lambda folder: None)
     assert stored_folders() == mounted
+
+
+def test_the_bars_of_a_save_are_read_back_without_the_rest(spark, store):
+    store.save(bars(spark, bar_rows("A", [1]), bar_rows("B", [2])))
+    store.save(bars(spark, bar_rows("B", [3, 4])))
+    assert tuples(store.last_written(), "ticker", "close") == [("B", 3), ("B", 4)]
+    store.save(bars(spark), frame(spark, [("B",)], "ticker string"))
+    assert store.last_written().collect() == []
