@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable
 from dataclasses import dataclass
 
@@ -15,6 +16,8 @@ from marketbars.schemas import require_columns
 from marketbars.sources.files import literal_path
 from marketbars.sources.workspace import session_setting, stage
 
+BARS_PER_TASK = 250_000
+
 
 def read_declared(spark: SparkSession, path: str, schema: str, optional: Iterable[str] = ()) -> DataFrame:
     """Read Parquet with a declared schema, dropping extra columns and failing on missing ones.
@@ -32,8 +35,8 @@ def read_quote_feed(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_daily_bars(spark: SparkSession, path: str) -> DataFrame:
-    """Clean bars, one per ticker and date."""
-    return _spread(read_declared(spark, path, schemas.DAILY_BARS), "ticker")
+    """Clean bars, one per ticker and date, partitioned for windows by ticker."""
+    return spread_by_ticker(read_declared(spark, path, schemas.DAILY_BARS))
 
 
 def read_quote_file_table(spark: SparkSession, path: str) -> DataFrame:
@@ -81,11 +84,21 @@ def watchlist_of(spark: SparkSession, tickers: Iterable[str]) -> DataFrame:
     return spark.range(1).select(F.col("id").alias("list_id"), F.explode(entries).alias("ticker"))
 
 
+def spread_by_ticker(bars: DataFrame) -> DataFrame:
+    """Deal whole tickers of stored bars to all cores, in tasks of about ``BARS_PER_TASK`` bars at most.
+
+    Windows and groups by ticker then need no shuffle of their own. Spark would size that one by compressed bytes,
+    which are so few for a bar that a task sorts millions of them. Parquet's footers give the count.
+    """
+    cores = bars.sparkSession.sparkContext.defaultParallelism
+    return bars.repartition(cores * max(1, math.ceil(bars.count() / (cores * BARS_PER_TASK))), "ticker")
+
+
 def _spread(rows: DataFrame, key: str) -> DataFrame:
     """Let all cores share the work on an input that has fewer splits than there are cores.
 
     Such an input is a few megabytes per core at most; anything larger is left as it is. The key must
-    not be one that can be skewed: a unique number, or the ticker of clean bars.
+    not be one that can be skewed; a unique number is best.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartition(cores, key) if rows.rdd.getNumPartitions() < cores else rows

@@ -4,10 +4,12 @@ import re
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from marketbars.operators import benchmark, cleaning, collection, correlation, market, quality, signals, summaries
 from marketbars.operators.indicators import enrich, with_moving_averages
 from marketbars.settings import Period
+from marketbars.sources import inputs
 from marketbars.sources.inputs import watchlist_of
 from marketbars.sources.quote_files import read_quote_files
 
@@ -91,3 +93,10 @@ def test_all_pairs_are_correlated_without_shuffling_a_series_to_each_tile(plan_o
 
 def test_the_cleaning_account_takes_one_window_pass(plan_of, table):
     assert steps(plan_of(cleaning.cleaning_account(cleaning.quoted_bars(table("quote_feed"))))).count("Window") == 1
+
+
+def test_more_bars_get_more_tasks_and_still_one_shuffle(spark, plan_of, sample_dir, monkeypatch):
+    monkeypatch.setattr(inputs, "BARS_PER_TASK", 3_000)
+    bars = inputs.DataFolder(spark, sample_dir).daily_bars()
+    assert bars.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 2 * 3_000
+    assert steps(plan_of(quality.stale_price_runs(bars))).count("Exchange") == 1
