@@ -19,6 +19,7 @@ from marketbars.operators.signals import latest_signals
 from marketbars.operators.summaries import indicator_panels, latest_snapshot, panel_lines, rebase_prices
 from marketbars.operators.watchlists import active_signals
 from marketbars.schemas import has_column, rsi_column
+from marketbars.sources.inputs import spread_by_ticker
 from marketbars.sources.outputs import Outputs
 from marketbars.sources.store import BarStore
 from marketbars.sources.workspace import cached, side_by_side
@@ -74,7 +75,7 @@ def _write_tables(stored: DataFrame, outputs: Outputs, **views: Callable[[DataFr
         views["indicator_panels"] = indicator_panels
     else:
         log.warning("The store has no RSI column, so the indicator panels are skipped")
-    with cached(stored.repartition("ticker")) as enriched:
+    with cached(spread_by_ticker(stored)) as enriched:
         enriched.count()
 
         def write(name: str) -> None:

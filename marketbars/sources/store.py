@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from marketbars.errors import TickerNotFoundError
+from marketbars.functions.series import TICKER
 from marketbars.schemas import BAR_KEY, require_columns
 from marketbars.sources.files import Folder, literal_path
 from marketbars.sources.ticker_folders import FULL_TICKER, STAND_IN, can_name_folder, folder_name, writing_folders
@@ -127,7 +128,9 @@ class BarStore:
 
     def _write(self, bars: DataFrame, version: Version) -> None:
         def write(rows: DataFrame, folder: str, *partitions: str) -> None:
-            ordered = rows.repartition("ticker").sortWithinPartitions(*dict.fromkeys([*partitions, *BAR_KEY]))
+            # Unlike a repartition, the window keeps the tasks of bars that are partitioned by ticker already.
+            numbered = rows.withColumn("_bar", TICKER.bar_number())
+            ordered = numbered.sortWithinPartitions(*dict.fromkeys([*partitions, "ticker", "_bar"])).drop("_bar")
             named = ordered if partitions else ordered.withColumnRenamed("ticker", FULL_TICKER)
             named.write.parquet(folder, partitionBy=list(partitions), compression="snappy")
 

@@ -235,3 +235,12 @@ def test_the_bars_of_a_save_are_read_back_without_the_rest(spark, store):
     assert tuples(store.last_written(), "ticker", "close") == [("B", 3), ("B", 4)]
     store.save(bars(spark), frame(spark, [("B",)], "ticker string"))
     assert store.last_written().collect() == []
+
+
+def test_bars_partitioned_by_ticker_are_written_by_the_same_tasks_in_date_order(spark, tmp_path):
+    history = bars(spark, market_rows(40, 8, seed=1)[::-1]).repartition(5, "ticker")
+    files = list(Path(BarStore(spark, str(tmp_path), buckets=1).replace(history)).glob("*/*.parquet"))
+    assert len(files) == 5
+    for file in files:
+        stored = pq.ParquetFile(file).read()
+        assert stored == stored.sort_by([("ticker", "ascending"), ("date", "ascending")])
