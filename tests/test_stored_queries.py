@@ -25,3 +25,8 @@ def test_a_round_trip_makes_a_single_file_for_each_ticker(spark, data_dir):
     loaded = storage.store_round_trip(spark, data_dir, "B")
     assert column(loaded, "close") == [1, 2, 3, 5, 4]
     assert files_by_folder(loaded) == {"ticker=A": 1, "ticker=B": 1}
+
+
+def test_a_panel_comes_from_the_single_file_of_its_ticker(spark, data_dir):
+    panel = storage.indicator_panel(spark, data_dir, "A")
+    assert (column(panel, "sma_20"), files_by_folder(panel)) == ([1, 1.5, 2], {"ticker=A": 1})
