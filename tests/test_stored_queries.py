@@ -30,3 +30,8 @@ def test_a_round_trip_makes_a_single_file_for_each_ticker(spark, data_dir):
 def test_a_panel_comes_from_the_single_file_of_its_ticker(spark, data_dir):
     panel = storage.indicator_panel(spark, data_dir, "A")
     assert (column(panel, "sma_20"), files_by_folder(panel)) == ([1, 1.5, 2], {"ticker=A": 1})
+
+
+def test_a_history_comes_from_the_single_file_of_its_ticker(spark, data_dir):
+    history = storage.load_ticker(spark, data_dir, "B")
+    assert (column(history, "daily_return"), files_by_folder(history)) == ([None, -20], {"ticker=B": 1})
