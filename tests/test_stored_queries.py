@@ -1,12 +1,14 @@
 """What the queries on stored bars leave on disk and ask of a task. The bars and quotes are made up for the tests."""
 
+import re
 from pathlib import Path
 from urllib.parse import unquote, urlparse
 
 import pytest
 
-from marketbars.queries import storage
-from tests.building import bar_rows, bars, column
+from marketbars.queries import reports, storage
+from marketbars.sources import inputs
+from tests.building import bar_rows, bars, column, tuples
 
 
 @pytest.fixture
@@ -35,3 +37,12 @@ def test_a_panel_comes_from_the_single_file_of_its_ticker(spark, data_dir):
 def test_a_history_comes_from_the_single_file_of_its_ticker(spark, data_dir):
     history = storage.load_ticker(spark, data_dir, "B")
     assert (column(history, "daily_return"), files_by_folder(history)) == ([None, -20], {"ticker=B": 1})
+
+
+def test_the_boards_are_the_same_when_the_bars_take_more_tasks(spark, data_dir, monkeypatch, capsys):
+    expected = tuples(reports.top_movers(spark, data_dir), "*")
+    monkeypatch.setattr(inputs, "BARS_PER_TASK", 1)
+    boards = reports.top_movers(spark, data_dir)
+    boards.explain()
+    (tasks,) = re.findall(r"hashpartitioning\(ticker#\d+, (\d+)\)", capsys.readouterr().out)
+    assert int(tasks) >= 5 and len(expected) == 3 and tuples(boards, "*") == expected
