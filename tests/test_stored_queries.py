@@ -6,9 +6,9 @@ from urllib.parse import unquote, urlparse
 
 import pytest
 
-from marketbars.queries import reports, storage
+from marketbars.queries import reports, runs, storage
 from marketbars.sources import inputs
-from tests.building import bar_rows, bars, column, tuples
+from tests.building import bar_rows, bars, column, feed, quote, tuples
 
 
 @pytest.fixture
@@ -46,3 +46,10 @@ def test_the_boards_are_the_same_when_the_bars_take_more_tasks(spark, data_dir,
     boards.explain()
     (tasks,) = re.findall(r"hashpartitioning\(ticker#\d+, (\d+)\)", capsys.readouterr().out)
     assert int(tasks) >= 5 and len(expected) == 3 and tuples(boards, "*") == expected
+
+
+def test_a_daily_run_makes_a_single_file_for_each_ticker(spark, data_dir):
+    feed(spark, quote("A", 0, 1), quote("A", 1, 2), quote("B", 0, 3)).write.parquet(f"{data_dir}/quote_feed.parquet")
+    inputs.watchlist_of(spark, ["A", "B"]).write.parquet(f"{data_dir}/watchlists.parquet")
+    stored = runs.daily_run(spark, data_dir)
+    assert (column(stored, "close"), files_by_folder(stored)) == ([1, 2, 3], {"ticker=A": 1, "ticker=B": 1})
