@@ -5,7 +5,9 @@ from pathlib import Path
 from urllib.parse import unquote, urlparse
 
 import pytest
+from pyspark.sql import functions as F
 
+from marketbars.plans import running
 from marketbars.queries import reports, runs, storage
 from marketbars.sources import inputs
 from tests.building import bar_rows, bars, column, feed, quote, tuples
@@ -53,3 +55,18 @@ def test_a_daily_run_makes_a_single_file_for_each_ticker(spark, data_dir):
     inputs.watchlist_of(spark, ["A", "B"]).write.parquet(f"{data_dir}/watchlists.parquet")
     stored = runs.daily_run(spark, data_dir)
     assert (column(stored, "close"), files_by_folder(stored)) == ([1, 2, 3], {"ticker=A": 1, "ticker=B": 1})
+
+
+def test_a_daily_run_enriches_more_bars_in_more_tasks(spark, data_dir, monkeypatch):
+    tickers, sizes, publish = [f"T{number}" for number in range(60)], [], running.publish_enriched
+    feed(spark, *[quote(ticker, 0, 1) for ticker in tickers]).write.parquet(f"{data_dir}/quote_feed.parquet")
+    inputs.watchlist_of(spark, tickers).write.parquet(f"{data_dir}/watchlists.parquet")
+
+    def measured(enriched, *arguments):
+        sizes.extend(enriched.rdd.glom().map(len).collect())
+        return publish(enriched, *arguments)
+
+    monkeypatch.setattr(inputs, "BARS_PER_TASK", 5)
+    monkeypatch.setattr(running, "publish_enriched", measured)
+    assert column(runs.daily_run(spark, data_dir), "ticker") == sorted(tickers)
+    assert sum(sizes) == 60 and max(sizes) < 3 * 5
