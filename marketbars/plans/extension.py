@@ -48,7 +48,7 @@ def _quarantine_late_bars(bars: DataFrame, tail: DataFrame, outputs: Outputs) ->
     earliest, quarantine = old.agg(F.min("date")).first()[0], outputs.table("late_bars")
     if earliest is None:
         return
-    known = outputs.store.load().where(F.col("date") >= earliest).select(*BAR_COLUMNS)
+    known = outputs.store.load(selective=True).where(F.col("date") >= earliest).select(*BAR_COLUMNS)
     with cached(old.subtract(known.union(quarantine.read()) if quarantine.exists() else known)) as late:
         if count := late.count():
             quarantine.append(late)

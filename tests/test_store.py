@@ -13,7 +13,7 @@ from marketbars.operators.cleaning import usable_quotes
 from marketbars.operators.indicators import enrich
 from marketbars.plans import extension, maintenance
 from marketbars.schemas import BAR_COLUMNS
-from marketbars.sources import versions
+from marketbars.sources import ticker_folders, versions
 from marketbars.sources.files import Folder
 from marketbars.sources.store import BarStore
 from marketbars.sources.ticker_folders import writing_folders
@@ -244,3 +244,33 @@ def test_bars_partitioned_by_ticker_are_written_by_the_same_tasks_in_date_order(
     for file in files:
         stored = pq.ParquetFile(file).read()
         assert stored == stored.sort_by([("ticker", "ascending"), ("date", "ascending")])
+
+
+def test_tasks_read_a_store_of_many_folders_exactly_as_spark_does(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(ticker_folders, "FOLDERS_PER_TASK", 6)
+    store, tickers = BarStore(spark, str(tmp_path / "store [1]")), [*ODD_TICKERS, "^I=F", "", None, ":" * 83, "A"]
+    store.save(enrich(bars(spark, *[bar_rows(ticker, [1, 2]) for ticker in tickers])))
+    store.save(enrich(bars(spark, bar_rows("A", range(10_001)), bar_rows(":" * 83, [4]))))
+    store.append(enrich(bars(spark, bar_rows("007", [5], first_day=2))))
+    scanned, folder = store.load(selective=True), next(Path(store.path).glob("*/ticker=7"))
+    for stray in ("summary.csv", "../summary.csv", "../ticker=notes.csv", ".draft.parquet", "_draft.parquet"):
+        (folder / stray).write_text("ticker,close\nA,1\n")
+    loaded = store.load()
+    assert [any("/ticker=" in file for file in rows.inputFiles()) for rows in (loaded, scanned)] == [False, True]
+    assert loaded.schema == scanned.schema and loaded.count() == 2 * (len(tickers) - 2) + 10_001 + 1 + 1
+    assert_identical(loaded, scanned)
+
+
+def test_a_store_that_tasks_read_is_not_taken_for_a_small_table(spark, outputs, monkeypatch, capsys):
+    monkeypatch.setattr(ticker_folders, "FOLDERS_PER_TASK", 1)
+    outputs.store.save(bars(spark, bar_rows("A", [1]), bar_rows("B", [2])))
+    outputs.store.load().join(outputs.store.load(), ["ticker", "date"]).explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
+def test_many_folders_keep_columns_of_any_type(spark, outputs, monkeypatch):
+    monkeypatch.setattr(ticker_folders, "FOLDERS_PER_TASK", 1)
+    extras = {"seen_at": F.timestamp_seconds("volume"), "range": F.array("low", "high")}
+    history = bars(spark, bar_rows("A", [1]), bar_rows("B", [2])).withColumns(extras)
+    outputs.store.save(history)
+    assert_identical(outputs.store.load(), history)
