@@ -26,6 +26,7 @@ from marketbars.sources.ticker_folders import (
     can_name_folder,
     folder_name,
     read_many_folders,
+    write_folders,
     writing_folders,
 )
 from marketbars.sources.versions import Part, Version, Versions
@@ -148,7 +149,7 @@ class BarStore:
             write(bars.withColumn("bucket", _bucket(F.col("ticker"), version.tags["buckets"])), version.path, "bucket")
             return
         if root := Folder(self._spark, version.path).mounted_path():
-            writing_folders(bars, root).write.format("noop").mode("append").save()
+            write_folders(bars, root)
             return
         fits = can_name_folder(F.col("ticker"))
         unfit = bars.where(~fits)

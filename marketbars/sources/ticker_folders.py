@@ -50,26 +50,21 @@ def folder_name(ticker: str) -> str:
     return "ticker=" + "".join(f"%{ord(char):02X}" if char in _ESCAPED_IN_FOLDERS else char for char in ticker)
 
 
-def writing_folders(bars: DataFrame, root: str) -> DataFrame:
-    """The same bars; computing all of them writes each ticker's file, in date order, under ``root``.
+def write_folders(bars: DataFrame, root: str) -> int:
+    """Write each ticker's file, in date order, under ``root``. Only the number of bars comes back from the tasks.
 
     Bars that are partitioned by ticker already are not shuffled again. A task that is run again writes the same files.
     """
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces: list[pa.RecordBatch] = []
-        for batch in batches:
-            taken = 0
-            for start in np.flatnonzero(batch["_starts"]):
-                pieces.append(batch[taken:start])
-                _write_history(pieces, root)
-                pieces, taken = [], start
-            pieces.append(batch[taken:])
-            yield batch.drop_columns(["_starts", "_fits"])
-        _write_history(pieces, root)
+        yield pa.record_batch({"bars": [sum(map(len, _written(batches, root)))]})
+
+    return sum(task.bars for task in _marked(bars).mapInArrow(write, "bars bigint").collect())
 
-    marked = bars.withColumns({"_starts": TICKER.bar_number() == 1, "_fits": can_name_folder(F.col("ticker"))})
-    return marked.mapInArrow(write, bars.schema)
+
+def writing_folders(bars: DataFrame, root: str) -> DataFrame:
+    """The same bars; computing all of them writes the files of ``write_folders``."""
+    return _marked(bars).mapInArrow(lambda batches: _written(batches, root), bars.schema)
 
 
 def read_many_folders(spark: SparkSession, roots: Sequence[str], schema: StructType) -> DataFrame | None:
@@ -123,6 +118,24 @@ def _repeated(text: str, times: int) -> pa.Array:
     return pa.repeat(pa.scalar(text, pa.string()), times)
 
 
+def _marked(bars: DataFrame) -> DataFrame:
+    return bars.withColumns({"_starts": TICKER.bar_number() == 1, "_fits": can_name_folder(F.col("ticker"))})
+
+
+def _written(batches: Iterator[pa.RecordBatch], root: str) -> Iterator[pa.RecordBatch]:
+    """Pass on the marked bars without their marks, and write each history once it is whole."""
+    pieces: list[pa.RecordBatch] = []
+    for batch in batches:
+        taken = 0
+        for start in np.flatnonzero(batch["_starts"]):
+            pieces.append(batch[taken:start])
+            _write_history(pieces, root)
+            pieces, taken = [], start
+        pieces.append(batch[taken:])
+        yield batch.drop_columns(["_starts", "_fits"])
+    _write_history(pieces, root)
+
+
 def _write_history(pieces: list[pa.RecordBatch], root: str) -> None:
     """The file is named by its ticker and finished under a hidden name, so two attempts leave one whole file."""
     if not any(map(len, pieces)):

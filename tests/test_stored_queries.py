@@ -70,3 +70,17 @@ def test_a_daily_run_enriches_more_bars_in_more_tasks(spark, data_dir, monkeypat
     monkeypatch.setattr(running, "publish_enriched", measured)
     assert column(runs.daily_run(spark, data_dir), "ticker") == sorted(tickers)
     assert sum(sizes) == 60 and max(sizes) < 3 * 5
+
+
+def test_the_bars_stored_for_a_panel_are_not_sent_back_by_their_writers(spark, data_dir, monkeypatch):
+    frames, returned = type(spark.range(0)), []
+    map_in_arrow = frames.mapInArrow
+
+    def watched(*arguments):
+        returned.append(map_in_arrow(*arguments))
+        return returned[-1]
+
+    monkeypatch.setattr(frames, "mapInArrow", watched)
+    assert column(storage.indicator_panel(spark, data_dir, "A"), "sma_20") == [1, 1.5, 2]
+    (counts,) = returned
+    assert counts.columns == ["bars"] and sum(task.bars for task in counts.collect()) == 5
