@@ -149,6 +149,10 @@ def _write_history(pieces: list[pa.RecordBatch], root: str) -> None:
     folder = Path(root, folder_name(ticker.decode(errors="replace") if fits else STAND_IN))
     folder.mkdir(parents=True, exist_ok=True)
     content, draft = pa.BufferOutputStream(), folder / f".draft-{uuid.uuid4().hex}"
-    pq.write_table(stored, content, compression="snappy", use_dictionary=False, store_schema=False)
+    # Bars are looked up by ticker and date. Ranges of the other columns would only add to the cost of every file.
+    keys = [name for name in stored.schema.names if name.lower() in ("date", FULL_TICKER)]
+    pq.write_table(
+        stored, content, compression="snappy", use_dictionary=False, write_statistics=keys, store_schema=False
+    )
     draft.write_bytes(content.getvalue())
     draft.replace(folder / f"part-{hashlib.sha256(repr(ticker).encode()).hexdigest()[:32]}.snappy.parquet")

@@ -4,13 +4,14 @@ import re
 from pathlib import Path
 from urllib.parse import unquote, urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from marketbars.plans import running
 from marketbars.queries import reports, runs, storage
 from marketbars.sources import inputs
-from tests.building import bar_rows, bars, column, feed, quote, tuples
+from tests.building import bar_rows, bars, column, day, feed, quote, tuples
 
 
 @pytest.fixture
@@ -84,3 +85,12 @@ def test_the_bars_stored_for_a_panel_are_not_sent_back_by_their_writers(spark, d
     assert column(storage.indicator_panel(spark, data_dir, "A"), "sma_20") == [1, 1.5, 2]
     (counts,) = returned
     assert counts.columns == ["bars"] and sum(task.bars for task in counts.collect()) == 5
+
+
+def test_the_file_of_a_history_records_only_its_range_of_dates(spark, data_dir):
+    history = storage.load_ticker(spark, data_dir, "A")
+    (file,) = history.inputFiles()
+    columns = pq.read_metadata(unquote(urlparse(file).path)).row_group(0).to_dict()["columns"]
+    ranges = {chunk["path_in_schema"]: chunk["statistics"] for chunk in columns if chunk["is_stats_set"]}
+    assert {name: (span["min"], span["max"]) for name, span in ranges.items()} == {"date": (day(0), day(2))}
+    assert column(history.where(F.col("close") > 1), "close") == [2, 3]
