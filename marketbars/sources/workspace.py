@@ -12,7 +12,7 @@ from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
 from typing import Any
 
-from pyspark import inheritable_thread_target
+from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from marketbars.sources.files import Folder, literal_path
@@ -73,6 +73,16 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def kept_on_disk(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like ``cached``, for rows of any size: they lie on the executors' disks and take no memory from the tasks."""
+    rows.persist(StorageLevel.DISK_ONLY)
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
 @contextmanager
 def session_setting(spark: SparkSession, name: str, value: object) -> Iterator[None]:
     """Change a setting of the session for the length of a block, one thread at a time."""

@@ -14,7 +14,7 @@ from marketbars.plans.running import publish_enriched, publish_summary
 from marketbars.schemas import BAR_KEY
 from marketbars.settings import DEFAULTS, IndicatorSettings, Period
 from marketbars.sources.outputs import Outputs
-from marketbars.sources.workspace import cached, side_by_side
+from marketbars.sources.workspace import cached, kept_on_disk, side_by_side
 from marketbars.streaming.batches import BatchId, UpsertTable, append_once, start_batches
 
 
@@ -45,16 +45,18 @@ def start_refresh(
         publish_summary(summary.unionByName(earlier.join(touched, "ticker", "left_anti")), outputs)
 
     def handle(batch: DataFrame, batch_id: BatchId) -> None:
-        typed = coerce_types(batch)
-        quotes = adjust_prices(usable(typed).drop("delivery_id"))
-        with cached(batch.select("ticker").distinct().join(watched.read(), "ticker", "left_semi")) as touched:
+        # Spark would read all columns of a batch's files again for each action on it.
+        with (
+            kept_on_disk(coerce_types(batch).drop("date_text")) as typed,
+            cached(typed.select("ticker").distinct().join(watched.read(), "ticker", "left_semi")) as touched,
+        ):
+            quotes = adjust_prices(usable(typed).drop("delivery_id"))
+            delivered.upsert(dedupe_bars(quotes).drop("copies"), batch_id)
             side_by_side(
                 outputs.spark,
-                touched.count,
-                lambda: delivered.upsert(dedupe_bars(quotes).drop("copies"), batch_id),
                 lambda: append_once(outputs.table("quarantine"), rejected(typed), batch_id),
+                lambda: update(touched),
             )
-            update(touched)
 
     requested = watchlists.select("ticker").distinct()
     setup = f"{period} {settings} {requested.agg(F.bit_xor(F.xxhash64('ticker'))).first()[0]}"

@@ -92,6 +92,40 @@ def test_the_store_follows_corrections_and_a_moving_period(spark, outputs, feed_
     assert tuples(outputs.store.load(), "ticker", "close") == [("D", 3), ("LATER", 4)]
 
 
+def test_a_refresh_reads_each_landed_row_once(spark, outputs, feed_landing):
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("bigint")
+    def counted(seq):
+        reads.add(1)
+        return seq
+
+    feed_landing.drop(quote("A", 0, 1), quote("A", 1, 2), quote(None, 0, 3))
+    stream = feed_landing.stream.withColumn("seq", counted("seq"))
+    refresh.start_refresh(stream, watchlist_of(spark, ["A"]), Period(day(-1), day(9)), outputs).awaitTermination()
+    assert reads.value == 3
+    assert outputs.store.load().count() == 2 and outputs.table("quarantine").read().count() == 1
+
+
+def test_a_refresh_takes_repeated_unusable_and_no_rows(spark, outputs, feed_landing):
+    def refreshed(*rows):
+        feed_landing.drop(*rows)
+        watched = watchlist_of(spark, ["A", "A", "EMPTY", " ", None])
+        refresh.start_refresh(feed_landing.stream, watched, Period(day(-1), day(9)), outputs).awaitTermination()
+        return tuples(outputs.store.load(), "ticker", "close"), tuples(outputs.summary.read(), "ticker", "close")
+
+    unusable = quote(" ", 0, 1), quote("A", 0, 9, date=None), quote("A", 0, 9, date="soon")
+    twice = [quote("A", 0, 5, seq=70), quote(None, 0, "junk", seq=71)] * 2
+    assert refreshed(*unusable, *twice, quote("EMPTY", 0, None, volume=None)) == ([("A", 5)], [("A", 5)])
+    assert refreshed() == ([("A", 5)], [("A", 5)])
+    assert tuples(outputs.table("quarantine").read(), "reason", "ticker", "date", "close") == [
+        ("bad_date", "A", "soon", "9"),
+        ("no_date", "A", None, "9"),
+        ("no_ticker", " ", "2024-01-01", "1"),
+        *[("no_ticker", None, "2024-01-01", "junk")] * 2,
+    ]
+
+
 def test_the_board_takes_late_and_corrected_quotes(outputs, feed_landing, with_replay):
     feed_landing.drop(quote("A", 0, 1), quote("A", 5, 30, minutes=5), quote("B", 0, 7))
     quotes.start_quote_board(feed_landing.stream, outputs).awaitTermination()
