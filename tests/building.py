@@ -73,6 +73,18 @@ def feed(spark, *quotes):
     return frame(spark, numbered(quotes), schemas.QUOTE_FEED)
 
 
+def counting(rows):
+    """The same rows, and an accumulator of how many of them Spark has read so far."""
+    reads = rows.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    return rows.mapInArrow(count, rows.schema), reads
+
+
 def column(rows, name):
     """The values of a column in ticker and date order."""
     return [row[name] for row in sorted(rows.collect(), key=lambda row: (row.ticker, row.date))]

@@ -15,16 +15,16 @@ from pyspark.sql import functions as F
 
 from marketbars import cli, schemas
 from marketbars.errors import MissingColumnsError, NoDataError
-from marketbars.operators.cleaning import coerce_types, sift, sift_over_time
+from marketbars.operators.cleaning import coerce_types, quoted_bars, sift, sift_over_time
 from marketbars.operators.history import known_at
 from marketbars.operators.indicators import enrich
 from marketbars.plans import daily, imports, maintenance, stages
-from marketbars.plans.running import RunReport, publish_enriched
+from marketbars.plans.running import RunReport, publish_bars, publish_enriched
 from marketbars.settings import IndicatorSettings, Period, run_cutoff
 from marketbars.sources.inputs import read_quote_feed, watchlist_of
 from marketbars.sources.summary_csv import SummaryCsv
 from marketbars.sources.table import Table
-from tests.building import bar_rows, bars, column, day, feed, frame, market_rows, quote, tuples
+from tests.building import bar_rows, bars, column, counting, day, feed, frame, market_rows, quote, tuples
 from tests.comparing import assert_identical
 
 PERIOD = Period(day(-1), day(200))
@@ -74,6 +74,36 @@ def test_a_daily_run_warns_of_duplicates_unpriced_tickers_and_jumps(spark, outpu
     ]
 
 
+def test_a_daily_run_reads_its_feed_and_watchlists_once(spark, outputs):
+    raw, quote_reads = counting(feed(spark, quote("A", 0, 1), quote("A", 1, 2), quote(None, 0, 3)))
+    watched, entry_reads = counting(watchlist_of(spark, ["A", "GONE"]))
+    assert daily.run_daily(raw, watched, PERIOD, outputs).rows == 2
+    assert (quote_reads.value, entry_reads.value) == (3, 2)
+
+
+def test_published_bars_are_read_only_for_their_account_and_the_store(spark, outputs):
+    winners, reads = counting(quoted_bars(feed(spark, quote("A", 0, 1), quote("A", 1, 2), quote("B", 0, 3))))
+    assert publish_bars(winners, outputs, IndicatorSettings(), None, "No bar").rows == 3
+    assert reads.value == 2 * 3
+
+
+def test_a_daily_run_accounts_for_null_repeated_and_unusable_rows(spark, outputs):
+    empty = [quote("U", 1, None, volume=None), *[quote("E", number, None, volume=None) for number in (0, 0, 1)]]
+    outside, twice = [quote("E", 300, 1), quote("OLD", -5, 1)], [quote(None, 0, 1, seq=70)] * 2
+    raw = feed(spark, quote("U", 0, 1, low=None), *empty, *outside, *twice)
+    lists = frame(spark, [(1, "U"), (1, "E"), (1, "E"), (1, None), (None, "E"), (2, "OLD")], schemas.WATCHLISTS)
+    report = daily.run_daily(raw, lists, PERIOD, outputs)
+    assert (report.status, report.rows, report.unpriced_tickers) == ("success", 0, 1)
+    skipped, audit = outputs.table("skipped_tickers"), outputs.table("ticker_audit")
+    assert tuples(skipped.read(), "*") == [(1, "E", "empty"), (2, "OLD", "absent")]
+    assert tuples(audit.read(), "ticker", "outcome") == [("E", "empty"), ("OLD", "absent"), ("U", "unpriced")]
+
+    with pytest.raises(NoDataError):
+        daily.run_daily(raw, frame(spark, [], schemas.WATCHLISTS), PERIOD, outputs)
+    assert skipped.read().count() == 0 and outputs.table("quarantine").read().count() == 2
+    assert tuples(outputs.table("cleaning_account").read(), "ticker", "rows_unpriced") == [("U", 1)]
+
+
 def test_only_a_lack_of_data_lets_a_scheduled_day_go_missing():
     def failed(error):
         return replace(RunReport.of_error(error), run_date=day(1))
