analysis_report: build all tables from one narrow read of the store

Symptom: The overview read the rebased prices and panels back from their files, the latest signals were computed twice, and all 22 stored columns were read, shuffled and cached although 15 are used.
Evidence: On 3.7 million bars the two read-backs made 4.7 of the 19.9 million rows read, the watchlists were scanned 7 times, and dealing out the store shuffled 342 MB.
Fix: Keep only the used columns and the watchlist entries for the whole run, take the overview's last rebased price and panel size from those bars in one pass, and reuse the latest signals for the active ones.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1291 -> 1383 s, shuffle 5.24 -> 3.94 GB, spill 0.00 -> 0.00 GB, read 40.11 -> 20.92 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 117 -> 117 MB; at 6 GB of input CPU 6733 -> 6317 s, shuffle 31.24 -> 23.53 GB, spill 0.00 -> 0.00 GB, read 184.46 -> 107.20 GB, longest task 17 -> 21 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 2772 -> 2216 s, shuffle 11.76 -> 10.46 GB, spill 0.00 -> 0.00 GB, read 42.62 -> 23.43 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 169 -> 169 MB.

@@ -16,9 +16,9 @@ from marketbars.functions.text import label
 from marketbars.operators.correlation import watchlist_correlation
 from marketbars.operators.keyed import for_each_list
 from marketbars.operators.signals import latest_signals
-from marketbars.operators.summaries import indicator_panels, latest_snapshot, panel_lines, rebase_prices
+from marketbars.operators.summaries import indicator_panels, latest_snapshot, panel_lines, rebase_prices, trailing_days
 from marketbars.operators.watchlists import active_signals
-from marketbars.schemas import has_column, rsi_column
+from marketbars.schemas import BAR_KEY, SIGNALS, has_column, rsi_column
 from marketbars.sources.inputs import spread_by_ticker
 from marketbars.sources.outputs import Outputs
 from marketbars.sources.store import BarStore
@@ -33,8 +33,13 @@ def analyse_tickers(store: BarStore, outputs: Outputs) -> DataFrame:
     Returns a row per ticker, with the same columns for any store: what a store lacks is null or empty.
     """
     stored = store.load()
-    tickers, rsi = _write_tables(stored, outputs), rsi_column(stored)
-    tickers = tickers.withColumnRenamed(rsi, "rsi") if rsi else tickers
+    with cached(_bars_to_analyse(stored)) as enriched:
+        tickers = _write_tables(enriched, outputs)
+    if rsi := rsi_column(stored):
+        panels = outputs.table("indicator_panels").read().groupBy("ticker").agg(F.count("*").alias("panel_bars"))
+        tickers = tickers.withColumnRenamed(rsi, "rsi").join(panels, "ticker")
+    else:
+        tickers = tickers.withColumn("panel_bars", F.lit(0).cast("bigint"))
     figures = ("close", "daily_return", "cumulative_return", "rsi", "volume_ratio")
     lacking = {name: F.lit(None).cast("double") for name in figures if name not in tickers.columns}
     return tickers.withColumns(lacking).select(
@@ -51,42 +56,54 @@ def run_analysis(store: BarStore, watchlists: DataFrame, outputs: Outputs) -> Da
     """Write the tables of ``analyse_tickers``, ``rebased_prices``, and each list's ``active_signals`` and
     ``correlations``. Write and return ``overview``: a row per list and stored ticker.
     """
-    stored = store.load()
-    views = {"active_signals": partial(active_signals, watchlists=watchlists), "rebased_prices": rebase_prices}
-    if has_column(stored, "daily_return"):
-        views["correlations"] = partial(watchlist_correlation, watchlists=watchlists)
-    else:
-        log.warning("The store has no daily returns, so the correlations are skipped")
-    tickers = _write_tables(stored, outputs, **views).drop("last_date", "days_behind", "rsi_date")
-    rebased = outputs.table("rebased_prices").read().groupBy("ticker").agg(F.max_by("rebased", "date").alias("rebased"))
-    overview = for_each_list(watchlists, tickers.join(rebased, "ticker")).select(
-        "list_id", "ticker", label("ticker").alias("label"), *tickers.columns[1:-1], "rebased", "panel_bars"
-    )
-    if "correlations" in views:
-        overview = _with_strong_peers(overview, outputs.table("correlations").read())
-    outputs.table("overview").replace(overview)
+    with cached(_bars_to_analyse(store.load())) as enriched, cached(watchlists.select("list_id", "ticker")) as entries:
+        entries.count()
+        views = {"active_signals": partial(active_signals, watchlists=entries), "rebased_prices": rebase_prices}
+        if has_column(enriched, "daily_return"):
+            views["correlations"] = partial(watchlist_correlation, watchlists=entries)
+        else:
+            log.warning("The store has no daily returns, so the correlations are skipped")
+        tickers = _write_tables(enriched, outputs, **views).drop("last_date", "days_behind", "rsi_date")
+        tickers = tickers.join(_chart_figures(enriched), "ticker")
+        overview = for_each_list(entries, tickers).select(
+            "list_id", "ticker", label("ticker").alias("label"), *tickers.columns[1:]
+        )
+        if "correlations" in views:
+            overview = _with_strong_peers(overview, outputs.table("correlations").read())
+        outputs.table("overview").replace(overview)
     return outputs.table("overview").read()
 
 
-def _write_tables(stored: DataFrame, outputs: Outputs, **views: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Write the tables per ticker and the given ones; return the snapshot with ``signals`` and ``panel_bars``."""
-    views |= {"latest_snapshot": latest_snapshot, "latest_signals": latest_signals}
-    if rsi_column(stored):
+def _bars_to_analyse(stored: DataFrame) -> DataFrame:
+    """The stored bars, dealt out by ticker, with only the columns that some table draws on."""
+    used = {*BAR_KEY, *panel_lines(stored), "daily_return", "cumulative_return", "volume_ratio", *SIGNALS}
+    return spread_by_ticker(stored.select(*[name for name in stored.columns if name.lower() in used]))
+
+
+def _write_tables(enriched: DataFrame, outputs: Outputs, **views: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Write the tables per ticker and the given ones from the cached bars; return the snapshot with ``signals``."""
+    views["latest_snapshot"] = latest_snapshot
+    if rsi_column(enriched):
         views["indicator_panels"] = indicator_panels
     else:
         log.warning("The store has no RSI column, so the indicator panels are skipped")
-    with cached(spread_by_ticker(stored)) as enriched:
-        enriched.count()
 
-        def write(name: str) -> None:
-            outputs.table(name).replace(views[name](enriched))
+    def write(name: str) -> None:
+        outputs.table(name).replace(views[name](enriched))
 
+    # This table goes ahead and fills both caches. Spark reuses it in the views that build on it.
+    with cached(latest_signals(enriched)) as signals:
+        outputs.table("latest_signals").replace(signals)
         side_by_side(outputs.spark, *[partial(write, name) for name in views])
-    tickers = outputs.table("latest_snapshot").read().join(outputs.table("latest_signals").read(), "ticker")
-    if "indicator_panels" not in views:
-        return tickers.withColumn("panel_bars", F.lit(0).cast("bigint"))
-    panels = outputs.table("indicator_panels").read().groupBy("ticker").agg(F.count("*").alias("panel_bars"))
-    return tickers.join(panels, "ticker")
+    return outputs.table("latest_snapshot").read().join(outputs.table("latest_signals").read(), "ticker")
+
+
+def _chart_figures(enriched: DataFrame) -> DataFrame:
+    """Each ticker's last ``rebased`` price and its ``panel_bars``, in one pass: a panel always holds the last bar."""
+    bars, panel_bars = rebase_prices(enriched).drop("label"), F.lit(0).cast("bigint")
+    if rsi_column(enriched):
+        bars, panel_bars = trailing_days(bars), F.count("*")
+    return bars.groupBy("ticker").agg(F.max_by("rebased", "date").alias("rebased"), panel_bars.alias("panel_bars"))
 
 
 def _with_strong_peers(overview: DataFrame, correlations: DataFrame) -> DataFrame:

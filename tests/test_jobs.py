@@ -18,7 +18,7 @@ from marketbars.errors import MissingColumnsError, NoDataError
 from marketbars.operators.cleaning import coerce_types, quoted_bars, sift, sift_over_time
 from marketbars.operators.history import known_at
 from marketbars.operators.indicators import enrich
-from marketbars.plans import daily, imports, maintenance, stages
+from marketbars.plans import analysis, daily, imports, maintenance, stages
 from marketbars.plans.running import RunReport, publish_bars, publish_enriched
 from marketbars.settings import IndicatorSettings, Period, run_cutoff
 from marketbars.sources.inputs import read_quote_feed, watchlist_of
@@ -355,6 +355,39 @@ def test_the_analysis_follows_the_columns_of_the_store(spark, outputs, capsys, c
         assert not outputs.table("indicator_panels").exists() and "panels are skipped" in caplog.text
 
 
+def test_the_analysis_reads_its_watchlists_once_and_no_written_bars_back(spark, outputs, monkeypatch):
+    outputs.store.replace(enrich(bars(spark, bar_rows("A", [8, 10, 6]))))
+    (watched, reads), read_back = counting(watchlist_of(spark, ["A", "GONE"])), set()
+
+    def noted(table, read=Table.read):
+        read_back.add(Path(table.path).name)
+        return read(table)
+
+    monkeypatch.setattr(Table, "read", noted)
+    assert tuples(analysis.run_analysis(outputs.store, watched, outputs), "rebased", "panel_bars") == [(75, 3)]
+    assert reads.value == 2 and not read_back & {"rebased_prices", "indicator_panels"}
+
+
+@pytest.mark.parametrize("with_panels", [True, False])
+def test_the_overview_takes_null_repeated_and_zero_bars(spark, outputs, with_panels):
+    long = [*bar_rows("LONG", [8, 9, 10]), *bar_rows("LONG", [6], first_day=181) * 2]
+    nulls = [("UNDATED", None, 1.0), ("PART", None, 2.0), ("OPEN", day(1), None), (None, day(0), 1.0)]
+    odd = [dict(zip(("ticker", "date", "close"), row)) for row in nulls]
+    stored = bars(spark, long, odd, bar_rows("ZERO", [0, 1]), bar_rows("PART", [4, 3]), bar_rows("OPEN", [1]))
+    outputs.store.replace(enrich(stored) if with_panels else stored)
+    watched = watchlist_of(spark, ["LONG", "LONG", "OPEN", "PART", "UNDATED", "ZERO", None])
+    found = tuples(analysis.run_analysis(outputs.store, watched, outputs), "ticker", "rebased", "panel_bars")
+    if with_panels:
+        assert found == [("LONG", 75, 3), ("OPEN", None, 2), ("PART", 150, 2), ("ZERO", None, 2)]
+    else:
+        assert found == [("LONG", 75, 0), ("OPEN", None, 0), ("PART", 150, 0), ("UNDATED", None, 0), ("ZERO", None, 0)]
+
+
+def test_an_empty_store_has_an_empty_overview(spark, outputs):
+    outputs.store.replace(enrich(bars(spark)))
+    assert analysis.run_analysis(outputs.store, watchlist_of(spark, ["A"]), outputs).count() == 0
+
+
 def test_one_pass_over_the_feed_gives_each_day_what_had_arrived(spark):
     cutoffs = [run_cutoff(day(number)) for number in range(4)]
     quotes = [quote("A", 0, close, received_at=cutoffs[number]) for close, number in enumerate([0, 0, 2, 2, 3])]
